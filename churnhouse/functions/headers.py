@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from churnhouse.functions.text import WHITE_SPACE, fold_case
+from churnhouse.functions.text import fold_case
 
 
 @dataclass(frozen=True)
@@ -37,10 +37,7 @@ class Layout:
         """Find each column's position, counted from 1, in one list of headers."""
         found = []
         for space, candidate_lists in self._rules():
-            places = {
-                header.strip(WHITE_SPACE).lower().replace(" ", space): place
-                for place, header in enumerate(headers, start=1)
-            }
+            places = {header.strip().lower().replace(" ", space): place for place, header in enumerate(headers, 1)}
             found += [next(filter(None, map(places.get, names)), None) for names in candidate_lists]
         return dict(zip(self.columns, found, strict=True))
 

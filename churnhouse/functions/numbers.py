@@ -11,15 +11,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
-from churnhouse.functions.text import padded_pattern, strip
+from churnhouse.functions.text import padded_pattern
 
 NumberType = DecimalType | IntegerType
 
-_NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_BELOW_ZERO = r"-[0.]*+[1-9]"
-_PLAIN_DECIMAL = r"^-?[0-9]++\.?[0-9]*+\z"
-_PLAIN_INT = r"^[0-9]{1,9}\z"
-_NEGLIGIBLE = 1e-30
+_DIGITS = r"(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
+_NUMBER = rf"[+-]?{_DIGITS}(?:[eE][+-]?[0-9]++)?"
+_NOT_ZERO = r"(?=[0.]*+[1-9])"
+# Leaves out zeros and vanishing exponents: a decimal cast rejects `0e50` and expands `1e-999999999` digit by digit.
+_MAGNITUDE = rf"{_NOT_ZERO}({_DIGITS}(?:[eE](?:\+?[0-9]++|-0*[0-9]{{1,5}}))?)"
+# Nearly all values have one of these forms, which can be cast as they are.
+_PLAIN_DECIMAL = r"^[0-9]++\.?[0-9]*+\z"
+_PLAIN_INT = r"^[0-9]++\z"
 
 
 def is_number(raw: Column) -> Column:
@@ -29,28 +32,19 @@ def is_number(raw: Column) -> Column:
 
 def is_negative(raw: Column) -> Column:
     """Tell whether a text is a number below zero, which `-0` is not. Null gives null."""
-    return raw.rlike(padded_pattern(f"(?={_BELOW_ZERO}){_NUMBER}"))
+    return raw.rlike(padded_pattern(f"(?=-{_NOT_ZERO}){_NUMBER}"))
 
 
 def is_non_negative(raw: Column) -> Column:
     """Tell whether a text is a number of zero or more. Null gives null."""
-    return raw.rlike(padded_pattern(f"(?!{_BELOW_ZERO}){_NUMBER}"))
+    return raw.rlike(padded_pattern(f"(?!-{_NOT_ZERO}){_NUMBER}"))
 
 
 def parse_rounded(raw: Column, target: NumberType) -> Column:
     """Round a number to `target`, halves away from zero. Junk and numbers out of range give null."""
-    if isinstance(target, IntegerType):
-        return _literal(raw).try_cast("decimal(10,0)").try_cast(target)
-    return _literal(raw).try_cast(target)
-
-
-def parse_floor(raw: Column) -> Column:
-    """Round a number down to an int. Junk and numbers out of range give null."""
-    # Reading 28 places could carry a run of nines into the whole part. No int has twelve digits, so zeroing every
-    # twelfth nine stops the carry and changes no result.
-    no_carry = F.replace(_literal(raw), F.lit("9" * 12), F.lit("9" * 11 + "0"))
-    floored = F.floor(no_carry.try_cast("decimal(38,28)")).try_cast("int")
-    return F.when(raw.rlike(_PLAIN_INT), raw.try_cast("int")).otherwise(floored)
+    signed = F.concat_ws("", F.when(is_negative(raw), "-"), _magnitude_or_zero(raw, signs="+-"))
+    rounded = signed.try_cast("decimal(10,0)") if isinstance(target, IntegerType) else signed
+    return F.when(is_number(raw), rounded.try_cast(target))
 
 
 def parse_clamped(raw: Column, target: NumberType) -> Column:
@@ -61,28 +55,31 @@ def parse_clamped(raw: Column, target: NumberType) -> Column:
 
 
 def parse_measure(raw: Column, target: NumberType) -> Column:
-    """Clean a charge or a tenure: missing, junk and negative values become 0, and an int drops its fraction."""
-    return F.greatest(_measure_or_null(raw, target), F.lit(0).cast(target))
+    """Clean a charge or a tenure: missing, junk and negative values become 0, and one too large for `target` null.
+
+    A decimal is rounded half up, and an int drops its fraction.
+    """
+    text = _magnitude_or_zero(raw, signs="+")
+    if isinstance(target, DecimalType):
+        return F.when(raw.rlike(_PLAIN_DECIMAL), raw).otherwise(text).try_cast(target)
+    # Reading 28 places could carry a run of nines into the whole part. No int has twelve digits, so zeroing every
+    # twelfth nine stops the carry and changes no result.
+    no_carry = F.replace(text, F.lit("9" * 12), F.lit("9" * 11 + "0"))
+    whole = F.floor(no_carry.try_cast("decimal(38,28)")).cast("string")
+    return F.when(raw.rlike(_PLAIN_INT), raw).otherwise(whole).try_cast(target)
 
 
 def measure_overflows(raw: Column, target: NumberType) -> Column:
-    """Tell whether a measure is too large for `target`. Never null."""
+    """Tell whether a measure is too large for `target`. Null gives false."""
     # Only a long text or one with an exponent can overflow, so this test parses hardly any row.
     safe_length = len(str(int(_range_of(target)[1]) + 1)) - 1
     suspect = (F.octet_length(raw) > safe_length) | raw.contains("e") | raw.contains("E")
-    return F.when(suspect, is_non_negative(raw) & F.isnull(_measure_or_null(raw, target))).otherwise(False)
-
-
-def _measure_or_null(raw: Column, target: NumberType) -> Column:
-    return parse_floor(raw) if isinstance(target, IntegerType) else parse_rounded(raw, target)
+    return suspect & F.isnull(parse_measure(raw, target))
 
 
-def _literal(raw: Column) -> Column:
-    """Return the number as text that is safe to cast to a decimal, or null for junk."""
-    bare = strip(raw)
-    # A decimal cast would expand `1e-999999999` digit by digit and would reject `0e50`.
-    tamed = F.when(F.abs(bare.try_cast("double")) < _NEGLIGIBLE, "0").otherwise(bare)
-    return F.when(raw.rlike(_PLAIN_DECIMAL), raw).when(is_number(raw), tamed)
+def _magnitude_or_zero(raw: Column, signs: str) -> Column:
+    """Return the digits of a number that has one of `signs` or none, ready to cast, and `0` for any other value."""
+    return F.concat_ws("", F.lit("0"), F.regexp_extract(raw, padded_pattern(f"[{signs}]?{_MAGNITUDE}"), 1))
 
 
 def _range_of(target: NumberType) -> tuple[Decimal, Decimal]:

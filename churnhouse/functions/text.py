@@ -1,26 +1,21 @@
 """Trimming, cutting and folding of text."""
 
+from collections.abc import Mapping
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode White_Space property. Spark's own `trim` removes only U+0020.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
 
 def padded_pattern(pattern: str) -> str:
     """Return a Java regular expression for a whole text that is `pattern` amid optional white space."""
-    return rf"^\p{{IsWhite_Space}}*+(?:{pattern})\p{{IsWhite_Space}}*+\z"
+    return rf"^(?U:\s*+)(?:{pattern})(?U:\s*+)\z"
 
 
 def strip(text: Column | str) -> Column:
-    """Remove surrounding Unicode white space. Null stays null."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove surrounding Unicode white space. Null stays null. Spark's own `trim` removes only plain spaces."""
+    return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)
 
 
 def is_blank(text: Column | str) -> Column:
@@ -33,6 +28,11 @@ def cut(text: Column | str, width: int) -> Column:
     return F.substring(text, 1, width)
 
 
+def translated(text: Column | str, table: Mapping[str, str | float]) -> Column:
+    """Look a text up in a short, non-empty table, giving null if it is not listed."""
+    return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), text)
+
+
 def fold_case(text: Column | str) -> Column:
     """Trim and lowercase, so that spellings that differ in case or padding compare equal."""
     return F.lower(strip(text))

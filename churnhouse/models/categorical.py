@@ -1,28 +1,79 @@
-"""Linear models over categorical features.
+"""Linear models over categorical text columns.
 
 Rows with equal features are merged into one weighted row before training, so the optimiser iterates over the distinct
-combinations, whose number barely grows with the data.
+combinations, whose number barely grows with the data. A trained model is a short table of effects that analysts can
+read, and it scores rows with a plain column expression.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnhouse.functions.text import translated
 from churnhouse.scratch import checkpoint
 
-# A trait seen in a smaller share of the combinations, usually a typo, gets no coefficient. This bounds the model's size.
-_MIN_TRAIT_SHARE = 0.002
+# A value with a smaller share of the weight, usually a typo, gets no effect. This also bounds the model's size.
+_MIN_VALUE_SHARE = 0.001
+_INTERCEPT = "(intercept)"
+_SAVED_SCHEMA = "feature string, value string, effect double"
 
 
-def traits(features: Mapping[str, Column]) -> Column:
-    """Return a row's features as an array of `name=value` texts. Null is a value, written as the bare name."""
-    return F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in features.items()))
+@dataclass(frozen=True)
+class CategoricalModel:
+    """An intercept, and per feature the effect of each common value. Null and other values have no effect."""
 
+    intercept: float
+    effects: Mapping[str, Mapping[str, float]]
 
-def fit_on_traits(estimator: Estimator, combinations: DataFrame) -> PipelineModel:
-    """Fit an estimator to rows of `traits`, `label` and `weight`. The model ignores traits that it has not seen."""
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", binary=True, minDF=_MIN_TRAIT_SHARE)
-    return Pipeline(stages=[encoder, estimator]).fit(checkpoint(combinations))
+    @classmethod
+    def fit(
+        cls, estimator: LinearRegression | LogisticRegression, combinations: DataFrame, features: Sequence[str]
+    ) -> "CategoricalModel":
+        """Fit `estimator` to rows of `features`, `label` and `weight`. Without rows, the model always gives 0."""
+        combinations = checkpoint(combinations)
+        total = combinations.agg(F.sum("weight")).first()[0]
+        if total is None:
+            return cls(0.0, {})
+        values = combinations.unpivot("weight", list(features), "feature", "value").dropna()
+        weights = values.groupBy("feature", "value").agg(F.sum("weight").alias("weight"))
+        common = sorted(weights.where(F.col("weight") >= _MIN_VALUE_SHARE * total).collect())
+
+        # The constant last entry gives the estimator a feature even if no value is common.
+        indicators = F.array(*(F.equal_null(row.feature, F.lit(row.value)) for row in common), F.lit(False))
+        encoded = combinations.withColumn("features", array_to_vector(indicators.cast("array<double>")))
+        fitted = estimator.fit(encoded, {estimator.weightCol: "weight"})
+        rows = [(row.feature, row.value, float(effect)) for row, effect in zip(common, fitted.coefficients.toArray())]
+        return cls._from_rows([(_INTERCEPT, "", fitted.intercept), *rows])
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "CategoricalModel":
+        """Read a saved model."""
+        return cls._from_rows(spark.read.schema(_SAVED_SCHEMA).parquet(folder).collect())
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, as a Parquet table of `feature`, `value` and `effect`."""
+        effects = {_INTERCEPT: {"": self.intercept}, **self.effects}
+        rows = [
+            {"feature": feature, "value": value, "effect": effect}
+            for feature, of_values in effects.items()
+            for value, effect in of_values.items()
+        ]
+        spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1).write.parquet(folder)
+
+    def prediction(self) -> Column:
+        """Return the intercept plus the effects of a row's values."""
+        effects = (F.coalesce(translated(name, of_values), F.lit(0.0)) for name, of_values in self.effects.items())
+        return sum(effects, F.lit(self.intercept))
+
+    @classmethod
+    def _from_rows(cls, rows: Sequence[tuple[str, str, float]]) -> "CategoricalModel":
+        effects: dict[str, dict[str, float]] = {}
+        for feature, value, effect in sorted(rows):
+            effects.setdefault(feature, {})[value] = effect
+        return cls(effects.pop(_INTERCEPT)[""], effects)

@@ -8,43 +8,48 @@ from churnhouse.functions.dates import month_start
 from churnhouse.functions.numbers import is_non_negative
 from churnhouse.functions.text import fold_case
 from churnhouse.model import PLAN_COLUMNS, SERVICES
-from churnhouse.models.categorical import fit_on_traits, traits
-from churnhouse.warehouse.history import as_last_loaded
+from churnhouse.models.categorical import CategoricalModel
+from churnhouse.scratch import materialize
+from churnhouse.warehouse.history import as_of, valid_until_next_load
 from churnhouse.warehouse.members import customer_services
 from churnhouse.warehouse.staging import clean
 
 _ADD_ONS = tuple(name for name in SERVICES if name not in PLAN_COLUMNS)
 _RIDGE = 1e-3
+# Charges above this quantile are learnt as if they equalled it, so that mistyped amounts do not pull the prices.
+_OUTLIER_QUANTILE = 0.995
+_QUANTILE_ACCURACY = 1000
 
 
 def impute_charges(core: DataFrame, services: DataFrame) -> DataFrame:
     """Return each fact's `actual` monthly charge, if usable, and the `predicted` one.
 
-    A fee is modelled as a sum of prices, one per ordered service. The prices are fitted to the median fee of each
-    combination of services, so mistyped amounts do not pull them. `split` is `missing` without an actual charge,
-    `test` in the latest month, which is held out to measure the error, and otherwise `train`.
+    A fee is modelled as a sum of prices: one for each plan column of the fact, and one for each other service that
+    its customer had by then. `split` is `missing` without an actual charge, `test` in the latest month, which is held
+    out to measure the error, and otherwise `train`.
     """
     facts = clean(core.withColumn("usable", is_non_negative(F.col("monthly_charges"))))
-    latest_month = facts.agg(month_start(F.max("load_date"))).first()[0]
-    held_out = F.when(F.col("load_date") >= F.lit(latest_month), "test").otherwise("train")
     add_ons = customer_services(services, _ADD_ONS, within=["load_date"])
-    add_ons = add_ons.select("customer_id", "load_date", traits({name: F.lower(name) for name in _ADD_ONS}).alias("own"))
-    rows = as_last_loaded(facts, add_ons, "load_date", spread_by=["row_id"]).select(
-        "row_id",
-        F.when(F.col("usable"), held_out).otherwise("missing").alias("split"),
-        F.when(F.col("usable"), F.col("monthly_charges")).alias("actual"),
-        F.concat(
-            traits({name: fold_case(name) for name in PLAN_COLUMNS}), F.coalesce("own", F.lit(["add_ons_unknown"]))
-        ).alias("traits"),
+    add_ons = valid_until_next_load(add_ons.withColumns({name: F.lower(name) for name in _ADD_ONS}))
+    rows = materialize(
+        as_of(facts, add_ons, "load_date", spread_by=["row_id"]).select(
+            "row_id",
+            month_start("load_date").alias("month_start"),
+            F.when(F.col("usable"), F.col("monthly_charges")).alias("actual"),
+            *(fold_case(name).alias(name) for name in PLAN_COLUMNS),
+            *_ADD_ONS,
+        )
     )
+    is_latest = F.col("month_start") == F.lit(rows.agg(F.max("month_start")).first()[0])
+    rows = rows.withColumn("split", F.when(F.isnull("actual"), "missing").when(is_latest, "test").otherwise("train"))
 
-    medians = (
-        rows.where("split = 'train'")
-        .groupBy("traits")
-        .agg(F.percentile_approx(F.col("actual").cast("double"), 0.5, 100).alias("label"), F.count("*").alias("weight"))
-    )
-    # An all but weightless case keeps the model defined when there is nothing to learn from.
-    prior = core.sparkSession.range(1, numPartitions=1).selectExpr("array('prior')", "0D", "1E-9")
-    regression = LinearRegression(weightCol="weight", regParam=_RIDGE, solver="normal")
-    predicted = fit_on_traits(regression, medians.union(prior)).transform(rows)
-    return predicted.selectExpr("row_id", "split", "actual", "greatest(prediction, 0D) AS predicted")
+    prices = _learn_prices(rows.where("split = 'train'"))
+    return rows.select("row_id", "split", "actual", F.greatest(prices.prediction(), F.lit(0.0)).alias("predicted"))
+
+
+def _learn_prices(training: DataFrame) -> CategoricalModel:
+    actual = F.col("actual").cast("double")
+    ceiling = training.agg(F.percentile_approx(actual, _OUTLIER_QUANTILE, _QUANTILE_ACCURACY)).first()[0]
+    mean_fee = F.avg(F.least(actual, F.lit(ceiling)))
+    combinations = training.groupBy(*SERVICES).agg(mean_fee.alias("label"), F.count("*").alias("weight"))
+    return CategoricalModel.fit(LinearRegression(regParam=_RIDGE, solver="normal"), combinations, list(SERVICES))

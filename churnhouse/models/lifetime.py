@@ -1,15 +1,15 @@
 """What each active customer is still expected to bring in, for ranking retention offers."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnhouse.models import risk
+from churnhouse.models.categorical import CategoricalModel
 from churnhouse.operators.numbering import number_rows
 
 
 def expected_lifetime_value(
-    snapshots: DataFrame, model: PipelineModel, horizon_months: int = 60, yearly_discount: float = 0.1
+    snapshots: DataFrame, model: CategoricalModel, horizon_months: int = 60, yearly_discount: float = 0.1
 ) -> DataFrame:
     """Project the customers who are active in the last loaded month over the next `horizon_months`.
 

@@ -1,17 +1,16 @@
 """The chance that an active customer churns in the next loaded month, by logistic regression."""
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnhouse.functions.ratios import band
 from churnhouse.model import PLAN_COLUMNS
-from churnhouse.models.categorical import fit_on_traits, traits
+from churnhouse.models.categorical import CategoricalModel
+from churnhouse.operators.joins import stack
 from churnhouse.reports.movements import price_move
 from churnhouse.reports.snapshots import customer_timeline, linked_snapshots
-from churnhouse.warehouse.history import as_last_loaded
+from churnhouse.warehouse.history import as_of, valid_until_next_load
 from churnhouse.warehouse.members import customer_attributes, customer_services
 
 # The first months of tenure bands. Risk falls fastest early on, so the early bands are narrow.
@@ -19,6 +18,7 @@ TENURE_EDGES = (1, 3, 6, 12, 18, 24, 36, 48, 72)
 
 _ATTRIBUTES = ("senior_citizen", "partner")
 _SERVICES = ("online_security", "tech_support")
+_FEATURES = (*PLAN_COLUMNS, *_ATTRIBUTES, *_SERVICES, "tenure_band", "price_move", "churned_before")
 _RIDGE = 1e-4
 
 
@@ -46,35 +46,33 @@ def active_snapshots(facts: DataFrame, demographics: DataFrame, services: DataFr
         customer_attributes(demographics, _ATTRIBUTES, within=["load_date"]),
         customer_services(services, _SERVICES, within=["load_date"]),
     ):
-        active = as_last_loaded(active, dated, "month_end", spread_by=[])
+        active = as_of(active, valid_until_next_load(dated), "month_end", spread_by=[])
+        active = active.drop("effective_from", "effective_to")
     return active.drop("month_end")
 
 
-def train(snapshots: DataFrame) -> PipelineModel:
-    """Learn from those `active_snapshots` whose outcome is known."""
-    known = snapshots.where("churned_next IS NOT NULL")
-    combinations = known.groupBy(_traits(), F.col("churned_next").alias("label")).agg(F.count("*").alias("weight"))
-    # One imagined case of each outcome keeps the model defined when no churn, or nothing at all, has been observed.
-    prior = snapshots.sparkSession.range(2, numPartitions=1).selectExpr("array('prior')", "id", "1")
-    regression = LogisticRegression(weightCol="weight", regParam=_RIDGE, tol=1e-4)
-    return fit_on_traits(regression, combinations.union(prior))
+def train(snapshots: DataFrame) -> CategoricalModel:
+    """Learn the effects on the log-odds of churn from those `active_snapshots` whose outcome is known."""
+    known = _with_features(snapshots.where("churned_next IS NOT NULL"))
+    combinations = known.groupBy(*_FEATURES, F.col("churned_next").alias("label")).agg(F.count("*").alias("weight"))
+    # One imagined case of each outcome keeps the model finite when no churn, or nothing at all, has been observed.
+    prior = snapshots.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "1 AS weight")
+    return CategoricalModel.fit(LogisticRegression(regParam=_RIDGE, tol=1e-4), stack([combinations, prior]), _FEATURES)
 
 
-def score(snapshots: DataFrame, model: PipelineModel) -> DataFrame:
+def score(snapshots: DataFrame, model: CategoricalModel) -> DataFrame:
     """Add the `risk` of churning in the next month to `active_snapshots`."""
-    scored = model.transform(snapshots.select("*", _traits()))
-    return scored.select(*snapshots.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
+    return _with_features(snapshots).withColumn("risk", 1 / (1 + F.exp(-model.prediction())))
 
 
 def backtest(snapshots: DataFrame, model_folder: str, months: int = 4) -> DataFrame:
     """Train on all but the last `months` loaded months, save the model to a new folder, and score those with it."""
-    is_recent = F.col("months_after") < months
-    train(snapshots.where(~is_recent)).save(model_folder)
-    scored = score(snapshots.where(is_recent), PipelineModel.load(model_folder))
+    spark, is_recent = snapshots.sparkSession, F.col("months_after") < months
+    train(snapshots.where(~is_recent)).save(spark, model_folder)
+    scored = score(snapshots.where(is_recent), CategoricalModel.load(spark, model_folder))
     return scored.select("customer_id", "month_start", "churned_next", "risk")
 
 
-def _traits() -> Column:
-    features = {name: F.col(name) for name in (*PLAN_COLUMNS, *_ATTRIBUTES, "churned_before", "price_move")}
-    features |= {name: F.lower(name) for name in _SERVICES}
-    return traits({**features, "tenure_band": band("tenure_months", TENURE_EDGES)}).alias("traits")
+def _with_features(snapshots: DataFrame) -> DataFrame:
+    banded = snapshots.withColumn("tenure_band", band("tenure_months", TENURE_EDGES))
+    return banded.withColumns({name: F.expr(f"lower(string({name}))") for name in _FEATURES})

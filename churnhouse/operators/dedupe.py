@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 Order = Sequence[Column | str]
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order, **totals: Column) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order, /, **totals: Column) -> DataFrame:
     """Keep the row that sorts first for each key, adding the named aggregates over all of the key's rows."""
     return _one_per_key(F.min_by, rows, keys, order, totals)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Order, **totals: Column) -> DataFrame:
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Order, /, **totals: Column) -> DataFrame:
     """Keep the row that sorts last for each key, adding the named aggregates over all of the key's rows."""
     return _one_per_key(F.max_by, rows, keys, order, totals)
 

@@ -1,10 +1,14 @@
-"""Following links of any length in a logarithmic number of joins."""
+"""Following links of any length in a logarithmic number of joins.
+
+Every pass is written to shared storage. That cuts the lineage, and gives the next pass's joins true sizes instead of
+estimates that multiply from pass to pass.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnhouse.operators.joins import lookup
-from churnhouse.scratch import checkpoint
+from churnhouse.scratch import materialize
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -18,12 +22,12 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Returns:
         `node`, the end of its chain as `target`, and `hops`. Both are null where the chain runs into a cycle.
     """
-    chains = checkpoint(links.selectExpr("node", "target", "1L AS hops", "false AS ended"))
+    chains = materialize(links.selectExpr("node", "target", "1L AS hops", "false AS ended"))
     unfinished = chains.count()
     while unfinished:
         onward = chains.selectExpr("node AS target", "struct(target, hops, ended) AS onward")
         # Hops only grow until the longest chain has ended, so those counted around a cycle cannot overflow.
-        chains = checkpoint(
+        chains = materialize(
             lookup(chains, onward, ["target"], spread_by=["node"]).selectExpr(
                 "node",
                 "coalesce(onward.target, target) AS target",
@@ -64,4 +68,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _between_groups(edges: DataFrame) -> DataFrame:
     """Keep each edge between two different nodes once, pointing from the greater to the lesser."""
-    return checkpoint(edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
+    return materialize(edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())

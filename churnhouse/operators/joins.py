@@ -1,6 +1,7 @@
 """Lookups and anti joins whose plan follows the size of their inputs."""
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 # A key outside the most frequent 256 holds under 0.4% of the rows, which adaptive execution can still split.
 _SALTED_KEYS = 256
+# Salts land on partitions at random, so it takes several for each to fill them evenly.
+_SALTS_PER_PARTITION = 16
 _PROBE_FRACTION = 0.01
 
 
@@ -22,6 +25,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Return the number of partitions that the frame's session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Put frames below each other by column name, padding absent columns with null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
@@ -40,7 +48,7 @@ def lookup(
     """Left-join `table` to `rows` without sending all rows of a frequent key to one task.
 
     A table within the broadcast threshold is broadcast. Otherwise both sides are shuffled, and the rows of the most
-    frequent keys, null included, are spread over all partitions, each of which gets a copy of their table rows.
+    frequent keys, null included, are split by a salt, each value of which gets a copy of their table rows.
 
     Args:
         rows: The large side. Every row is kept.
@@ -51,7 +59,14 @@ def lookup(
         nulls_match: Whether null key values equal each other.
         condition: A further condition that a match must meet.
         probe: A frame with the same keys as `rows` that is cheaper to read, for finding the frequent ones.
+
+    Raises:
+        TypeError: If a key column's type differs between the sides, which would then salt its values differently.
     """
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if mismatched := [name for name in on if row_types[name] != table_types[name]]:
+        raise TypeError(f"Key columns must have the same type on both sides: {', '.join(mismatched)}")
+
     # Struct comparison treats nulls as equal.
     key = F.struct(*on) if nulls_match or len(on) > 1 else F.col(on[0])
     if not nulls_match:
@@ -65,12 +80,10 @@ def lookup(
     if fits_broadcast(table):
         right = F.broadcast(right)
     elif spread_by:
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        frequent = _frequent_hashes(rows if probe is None else probe, key)
-        salt = F.pmod(F.xxhash64(*spread_by), F.lit(salts))
-        left = left.withColumn("_salt", F.when(_hashes_to("_key", frequent), salt).otherwise(0))
-        last_salt = F.when(_hashes_to("_table_key", frequent), salts - 1).otherwise(0).cast("bigint")
-        right = right.withColumn("_table_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        salts = _salts_per_key(rows if probe is None else probe, key)
+        left = left.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), _salt_count("_key", salts)))
+        every_salt = F.sequence(F.lit(0), _salt_count("_table_key", salts) - 1)
+        right = right.withColumn("_table_salt", F.explode(every_salt))
         matches &= F.expr("_salt = _table_salt")
     return left.join(right, matches, "left").drop("_key", "_table_key", "_salt", "_table_salt")
 
@@ -85,11 +98,20 @@ def without_keys(rows: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataF
     return rows.select("*", key).join(stored_keys, "_key", "left_anti").drop("_key")
 
 
-def _frequent_hashes(rows: DataFrame, key: Column) -> list[int]:
-    """Estimate which keys are the most frequent. The answer steers placement only and never changes a result."""
+def _salts_per_key(rows: DataFrame, key: Column) -> dict[int, int]:
+    """Share out the salts among the hashes of the most frequent keys, in proportion to their estimated rows.
+
+    The estimate steers placement only. It never drops a row or changes a result.
+    """
     counts = rows.sample(_PROBE_FRACTION, seed=0).groupBy(F.xxhash64(key).alias("hash")).count()
-    return [row.hash for row in counts.orderBy(F.desc("count"), "hash").take(_SALTED_KEYS)]
+    frequent = dict(counts.orderBy(F.desc("count"), "hash").take(_SALTED_KEYS))
+    salts, total = _SALTS_PER_PARTITION * shuffle_partitions(rows), sum(frequent.values())
+    return {key_hash: math.ceil(salts * count / total) for key_hash, count in frequent.items() if salts * count > total}
 
 
-def _hashes_to(name: str, hashes: Sequence[int]) -> Column:
-    return F.expr(f"xxhash64({name}) IN ({', '.join(map(str, hashes))})") if hashes else F.lit(False)
+def _salt_count(name: str, salts: Mapping[int, int]) -> Column:
+    if not salts:
+        return F.lit(1).cast("bigint")
+    hashes, counts = (", ".join(f"{number}L" for number in numbers) for numbers in (salts, salts.values()))
+    key_hash = f"xxhash64({name})"
+    return F.expr(f"IF({key_hash} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{key_hash}], 1)")

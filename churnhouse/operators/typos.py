@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnhouse.operators.dedupe import first_per_key
+from churnhouse.operators.joins import shuffle_partitions
 
 _WHOLE = 0
 # Remainders longer than this travel as a digest, so a long text adds linear rather than quadratic shuffle volume.
@@ -21,7 +22,7 @@ def nearest_within_one_edit(queries: DataFrame, known: DataFrame) -> DataFrame:
     """Find the best known entry at most one inserted, deleted or replaced character from each query.
 
     Args:
-        queries: Distinct values of `text`.
+        queries: Rows with a `text`.
         known: Entries with a `text`, which may repeat, and an orderable `entry` whose least value is preferred.
 
     Returns:
@@ -33,6 +34,8 @@ def nearest_within_one_edit(queries: DataFrame, known: DataFrame) -> DataFrame:
         .groupBy("gap", "rest")
         .agg(F.min("entry").alias("entry"), F.count("*").alias("entries"), F.count_if("starts_run").alias("longer"))
     )
+    # Each query grows into dozens of rows, so their partitions must not be merged for being small.
+    queries = queries.select("text").distinct().repartition(shuffle_partitions(queries), F.xxhash64("text"))
     asked = _patterns(queries)
     equal_or_replaced = asked.selectExpr("text", "gap", "rest", f"IF(gap = {_WHOLE}, 'equal', 'replaced') AS edit")
     shorter = asked.where("starts_run").selectExpr("text", f"{_WHOLE} AS gap", "rest", "'shorter' AS edit")

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnhouse.model import ATTRIBUTES, SERVICES
+from churnhouse.model import ATTRIBUTES, PLAN_COLUMNS, SERVICES
 from churnhouse.plans.inputs import read_facts
+from churnhouse.quality.spellings import standardize
 from churnhouse.reports import associations, lifecycle, movements
 from churnhouse.reports.snapshots import latest_snapshots, monthly_snapshots
 from churnhouse.sources.extracts import read_table
@@ -47,6 +48,15 @@ def churn_after_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.churn_after_price_change(read_facts(spark, data_dir))
 
 
+def plan_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which changes of contract, connection and payment customers make, with their effect on fee and churn.
+
+    Spellings are standardised first, so that an abbreviation in one load does not pass for a change of plan.
+    """
+    facts = standardize(read_facts(spark, data_dir), read_table(spark, data_dir, "category_map"), PLAN_COLUMNS)
+    return movements.plan_migrations(facts)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each monthly cohort of customers: how many stay active, and what they pay, month by month."""
     return lifecycle.cohort_retention(read_facts(spark, data_dir))
@@ -57,6 +67,11 @@ def subscription_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.subscription_spells(read_facts(spark, data_dir))
 
 
+def winback_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the share of each month's churned customers who came back within three, six and twelve months."""
+    return lifecycle.winback_rates(read_facts(spark, data_dir))
+
+
 def tenure_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a life table per contract: the chance of churning at each month of tenure and of surviving past it."""
     return lifecycle.survival_curve(read_facts(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from churnhouse.plans.shared_sql import (
     ATTRIBUTES,
+    ENTRIES,
     HOMES,
     ORDERED,
     PROFILES,
@@ -9,7 +10,9 @@ from churnhouse.plans.shared_sql import (
     SNAPSHOTS,
     money,
     percent,
+    ratio,
     same,
+    standardized,
     statement,
 )
 
@@ -81,7 +84,8 @@ CHURN_AFTER_PRICE_CHANGE = statement(
     SELECT b.contract,
            CASE WHEN b.monthly_charges < a.monthly_charges THEN 'cut'
                 WHEN b.monthly_charges = a.monthly_charges THEN 'same'
-                WHEN b.monthly_charges <= 1.05 * a.monthly_charges THEN 'small_rise' ELSE 'large_rise' END AS price_move,
+                WHEN b.monthly_charges <= 1.05 * a.monthly_charges THEN 'small_rise'
+                ELSE 'large_rise' END AS price_move,
            count(*) AS cases, sum(c.churn_flag)::BIGINT AS churned, {percent("churned", "cases")} AS churn_rate_pct
     FROM snapshots b JOIN loaded USING (month_start)
     JOIN snapshots a ON a.customer_id = b.customer_id AND a.month_start = previous_month
@@ -105,14 +109,17 @@ COHORT_RETENTION = statement(
 SUBSCRIPTION_SPELLS = statement(
     SNAPSHOTS,
     f"""
-    SELECT customer_id, spell_no, min(month_start) AS first_month, max(month_start) AS last_month, count(*) AS snapshots,
+    SELECT customer_id, spell_no, min(month_start) AS first_month, max(month_start) AS last_month,
+           count(*) AS snapshots,
            {money("monthly_charges")} AS billed, arg_max(churn_flag, month_start) = 1 AS ended_in_churn,
            date_diff('month', lag(max(month_start)) OVER (PARTITION BY customer_id ORDER BY spell_no),
                      min(month_start))::INT AS months_away
     FROM numbered GROUP BY customer_id, spell_no""",
     marked="""
-        SELECT *, lag(churn_flag, 1, 1) OVER (PARTITION BY customer_id ORDER BY month_start) AS starts FROM snapshots""",
-    numbered="SELECT *, (sum(starts) OVER (PARTITION BY customer_id ORDER BY month_start))::INT AS spell_no FROM marked",
+        SELECT *, lag(churn_flag, 1, 1) OVER (PARTITION BY customer_id ORDER BY month_start) AS starts
+        FROM snapshots""",
+    numbered="""
+        SELECT *, (sum(starts) OVER (PARTITION BY customer_id ORDER BY month_start))::INT AS spell_no FROM marked""",
 )
 
 TENURE_SURVIVAL_CURVE = statement(
@@ -148,7 +155,8 @@ SERVICE_BUNDLE_CHURN = statement(
     held="""
         SELECT customer_id, churn_flag, NULL::VARCHAR AS bundle, 0 AS items, '' AS last_service FROM holders
         UNION ALL
-        SELECT c.customer_id, c.churn_flag, concat_ws(';', bundle, service || '=' || value) AS larger, items + 1, service
+        SELECT c.customer_id, c.churn_flag, concat_ws(';', bundle, service || '=' || value) AS larger,
+               items + 1, service
         FROM held h JOIN choices c ON c.customer_id = h.customer_id AND service > last_service
         QUALIFY 20 * count(*) OVER (PARTITION BY larger) >= everyone""",
 )
@@ -160,7 +168,8 @@ CHURN_DRIVER_STRENGTH = statement(
            sum(pow(observed - expected, 2) / expected) AS chi_square, sqrt(chi_square / everyone) AS cramers_v
     FROM cells GROUP BY feature, everyone""",
     described="""
-        SELECT churn_flag, profiles.* REPLACE (senior_citizen::VARCHAR AS senior_citizen), ordered.* EXCLUDE (customer_id)
+        SELECT churn_flag, profiles.* REPLACE (senior_citizen::VARCHAR AS senior_citizen),
+               ordered.* EXCLUDE (customer_id)
         FROM latest LEFT JOIN profiles USING (customer_id) LEFT JOIN ordered USING (customer_id)""",
     answers=f"FROM described UNPIVOT INCLUDE NULLS (category FOR feature IN ({ATTRIBUTES}, {SERVICES}))",
     flags="""
@@ -171,3 +180,40 @@ CHURN_DRIVER_STRENGTH = statement(
                count(*) * flagged / everyone AS expected
         FROM answers, flags GROUP BY feature, category, flag, flagged, everyone""",
 )
+
+PLAN_MIGRATIONS = statement(
+    SNAPSHOTS | ENTRIES,
+    f"""
+    SELECT plan_column, a.value AS old_value, b.value AS new_value, count(*) AS moves,
+           {ratio("sum(b.fee - a.fee)", "count(b.fee - a.fee)", 10)} AS avg_fee_change, count(c.row_id) AS followed,
+           {percent("sum(c.churn_flag)", "followed")} AS churn_rate_pct
+    FROM choices a JOIN choices b USING (customer_id, plan_column)
+    JOIN loaded l ON l.month_start = b.month_start AND previous_month = a.month_start
+    LEFT JOIN snapshots c ON c.customer_id = b.customer_id AND c.month_start = next_month
+    WHERE a.value != b.value GROUP BY 1, 2, 3""",
+    plans=f"""
+        SELECT row_id, {standardized("contract")} AS contract, {standardized("internet_service")} AS internet_service,
+               {standardized("payment_method")} AS payment_method
+        FROM core_extract""",
+    choices="""
+        SELECT customer_id, month_start, nullif(monthly_charges, 0) AS fee, plan_column, lower(text) AS value
+        FROM (FROM plans UNPIVOT (text FOR plan_column IN (contract, internet_service, payment_method)))
+        JOIN snapshots USING (row_id) WHERE churn_flag = 0""",
+)
+
+
+def _back_within(months: int) -> str:
+    deadline = f"month_start + INTERVAL {months} MONTH"
+    share = percent(f"count(*) FILTER (back_in <= {deadline})", "count(*)")
+    return f"IF({deadline} <= (SELECT max(month_start) FROM loaded), {share}, NULL) AS within_{months}_pct"
+
+
+WINBACK_RATES = statement(
+    SNAPSHOTS,
+    f"""
+    SELECT month_start, count(*) AS churned, count(back_in) AS won_back,
+           {_back_within(3)}, {_back_within(6)}, {_back_within(12)}
+    FROM followed WHERE churn_flag = 1 GROUP BY month_start""",
+    followed="""
+        SELECT *, lead(month_start) OVER (PARTITION BY customer_id ORDER BY month_start) AS back_in FROM snapshots""",
+)

@@ -44,7 +44,8 @@ LOAD_DIM_CUSTOMER = statement(_CUSTOMERS, "FROM customers")
 
 DATABASE_ROUNDTRIP = LOAD_DIM_CUSTOMER
 
-LOAD_DIM_SERVICES = f"SELECT DISTINCT {CONFORMED_SERVICES} FROM (FROM services_extract UNION ALL BY NAME FROM core_extract)"
+LOAD_DIM_SERVICES = f"""
+    SELECT DISTINCT {CONFORMED_SERVICES} FROM (FROM services_extract UNION ALL BY NAME FROM core_extract)"""
 
 LOAD_DIM_GEOGRAPHY = statement(GEOGRAPHY, "FROM geography")
 

@@ -57,7 +57,9 @@ RESOLVE_HEADER_ALIASES = statement(_SHEETS, "FROM matches")
 STAGE_MIXED_LAYOUTS = statement(
     _SHEETS
     | {
-        "picked": _rows_of("'core', 'fallback'", "customer_id, monthly_charges, total_charges, tenure_months, churn_label"),
+        "picked": _rows_of(
+            "'core', 'fallback'", "customer_id, monthly_charges, total_charges, tenure_months, churn_label"
+        ),
         "labelled": "SELECT * REPLACE (IF(has_label, churn_label, 'Unknown') AS churn_label) FROM picked",
     }
     | facts_of("labelled"),
@@ -71,7 +73,8 @@ PROJECT_KNOWN_COLUMNS = statement(
         SELECT sheet_id, replace({fold_case("header")}, ' ', '_') AS column_name, max(col_no) AS col_no
         FROM headings
         WHERE source_name IN ('services', 'core', 'fallback') AND column_name IN {tuple(SERVICE_WIDTHS)}
-           OR source_name = 'location' AND column_name IN ('state', 'city', 'zip_code', 'county', 'latitude', 'longitude')
+           OR source_name = 'location' AND column_name IN (
+                  'state', 'city', 'zip_code', 'county', 'latitude', 'longitude')
            OR source_name = 'population' AND column_name IN (
                   'city', 'state', 'population', 'population_density', 'median_income', 'unemployment_rate')
         GROUP BY ALL""",
@@ -89,7 +92,8 @@ CUSTOMERS_FROM_MIXED_LAYOUTS = statement(
     id_sheets="SELECT IF(main IN (SELECT sheet_id FROM id_columns), main, demographics) AS sheet_id FROM deliveries",
     ids="""
         SELECT DISTINCT delivery_id, left(cells[col_no], 64) AS customer_id
-        FROM data_rows JOIN id_sheets USING (sheet_id) JOIN id_columns USING (sheet_id) WHERE customer_id IS NOT NULL""",
+        FROM data_rows JOIN id_sheets USING (sheet_id) JOIN id_columns USING (sheet_id)
+        WHERE customer_id IS NOT NULL""",
     answers=_rows_of("'demographics'", f"customer_id, {ATTRIBUTES}"),
     profiles=f"""
         SELECT delivery_id, left(customer_id, 64) AS customer_id, {CONFORMED_ATTRIBUTES} FROM answers

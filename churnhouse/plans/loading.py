@@ -69,10 +69,11 @@ def incremental_monthly_load(
     loaded = monthly.load(warehouse, read_core_or_fallback(spark, data_dir), sources, dates)
 
     period = F.struct(*MONTH).alias("period")
-    first_facts = warehouse.read(FACT, loaded.dates).where(is_new).groupBy("customer_sk").agg(F.min("date_sk"))
-    per_date = first_facts.toDF("customer_sk", "date_sk").groupBy("date_sk").count()
-    joined = per_date.join(warehouse.read(DIM_TIME), "date_sk").groupBy(period).agg(F.sum("count").alias("new_customers"))
-    report = query_kpi_view(warehouse).select("*", period).join(joined, "period", "left")
+    new_facts = warehouse.read(FACT, loaded.dates).where(is_new)
+    per_date = new_facts.groupBy("customer_sk").agg(F.min("date_sk").alias("date_sk")).groupBy("date_sk").count()
+    dated = per_date.join(warehouse.read(DIM_TIME), "date_sk")
+    newcomers = dated.groupBy(period).agg(F.sum("count").alias("new_customers"))
+    report = query_kpi_view(warehouse).select("*", period).join(newcomers, "period", "left")
     return report.drop("period").fillna({"new_customers": 0}).coalesce(1).orderBy(*MONTH)
 
 

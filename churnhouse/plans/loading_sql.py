@@ -1,17 +1,21 @@
 """What the jobs in `loading` return, in DuckDB's SQL. Generated keys, whose values are open, are left out."""
 
-from churnhouse.plans.shared_sql import DATES, FACTS, KPIS, OBSERVED, ORDERED, PLACES, PROFILES, facts_of, money, statement
+from churnhouse.plans.shared_sql import (
+    DATES,
+    FACTS,
+    KPIS,
+    OBSERVED,
+    ORDERED,
+    PLACES,
+    PROFILES,
+    SOURCE_ROWS,
+    facts_of,
+    money,
+    statement,
+)
 
-_RAW = {
-    "core_rows": """
-        SELECT 'core' AS source_name, row_id, load_date, customer_id, monthly_charges, total_charges, tenure_months,
-               churn_label
-        FROM core_extract""",
-    "fallback_rows": "SELECT 'fallback', row_id, load_date, id, monthlycharges, totalcharges, tenure, churn "
-    "FROM fallback_extract",
-}
 _CHOSEN = "FROM core_rows UNION ALL FROM fallback_rows WHERE load_date NOT IN (SELECT load_date FROM core_rows)"
-_CHOSEN_FACTS = _RAW | {"chosen": _CHOSEN} | facts_of("chosen")
+_CHOSEN_FACTS = SOURCE_ROWS | {"chosen": _CHOSEN} | facts_of("chosen")
 _SUMS = f"sum(churn_flag)::BIGINT AS churned_rows, {money('monthly_charges')} AS monthly_sum"
 
 STAGE_CHURN = statement(FACTS, f"SELECT row_id, date_sk, customer_id, {OBSERVED} FROM facts")
@@ -45,11 +49,12 @@ APPEND_MODE_PROMOTION = statement(
     FACTS,
     f"SELECT run_year AS year, 12 AS month, {KPIS} FROM promoted GROUP BY run_year",
     promoted="""
-        SELECT 2023 AS run_year, * FROM facts WHERE load_date <= DATE '2023-12-31' UNION ALL SELECT 2024, * FROM facts""",
+        SELECT 2023 AS run_year, * FROM facts WHERE load_date <= DATE '2023-12-31'
+        UNION ALL SELECT 2024, * FROM facts""",
 )
 
 RELOAD_ONE_DATE = statement(
-    _RAW
+    SOURCE_ROWS
     | {
         "shared": "SELECT max(load_date) AS last_shared FROM core_rows SEMI JOIN fallback_rows USING (load_date)",
         "corrected": """

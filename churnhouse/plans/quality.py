@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from churnhouse.model import DIM_GEOGRAPHY, DIM_POPULATION, DIM_SERVICES, FACT, QUARANTINE, SERVICES, STAGING
 from churnhouse.operators.joins import stack
-from churnhouse.plans.inputs import copy_of_stored, read_core
-from churnhouse.quality import identifiers, profiles, spellings
-from churnhouse.quality.reconciliation import reconcile
-from churnhouse.sources.extracts import read_table
+from churnhouse.plans.inputs import copy_of_stored, read_core, read_facts
+from churnhouse.quality import identifiers, plausibility, profiles, reconciliation, spellings
+from churnhouse.sources.extracts import read_fallback, read_table
 from churnhouse.warehouse.facts import append_facts, orphans
-from churnhouse.warehouse.staging import RAW_COLUMNS, require_all_accounted_for, stage
+from churnhouse.warehouse.staging import RAW_COLUMNS, clean, require_all_accounted_for, stage
 from churnhouse.warehouse.store import Warehouse
 
 _CUSTOMER_SOURCES = ("core", "demographics", "location", "services")
@@ -18,8 +17,8 @@ _CUSTOMER_SOURCES = ("core", "demographics", "location", "services")
 
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored facts whose customer or date key points to no dimension row."""
-    facts, customers, dates = (read_table(spark, data_dir, f"stored_{name}") for name in ("facts", "customers", "dates"))
-    return orphans(facts, {"customer_sk": customers, "date_sk": dates})
+    customers, dates = read_table(spark, data_dir, "stored_customers"), read_table(spark, data_dir, "stored_dates")
+    return orphans(read_table(spark, data_dir, "stored_facts"), {"customer_sk": customers, "date_sk": dates})
 
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +33,7 @@ def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, core = copy_of_stored(spark, data_dir, FACT), read_core(spark, data_dir)
     stage(warehouse, core)
     append_facts(warehouse, warehouse.read(STAGING).withColumn("customer_sk", F.lit(None)), strict=False)
-    return reconcile(warehouse, core)
+    return reconciliation.reconcile(warehouse, core)
 
 
 def standardize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +85,18 @@ def heavy_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the intended id for core ids that the services extract lacks because of case, padding or one typo."""
     return identifiers.suggest_repairs(read_core(spark, data_dir), read_table(spark, data_dir, "services_extract"))
+
+
+def source_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far the fallback extract agrees with core on the dates both have, to judge it as a substitute."""
+    return reconciliation.source_disagreements(read_facts(spark, data_dir), clean(read_fallback(spark, data_dir)))
+
+
+def load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag core loads whose size, churn rate or share of invalid rows is far from that of the loads before."""
+    return plausibility.load_anomalies(read_core(spark, data_dir))
+
+
+def snapshot_history_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the monthly snapshots in which a continuing customer's tenure jumps or total charges fall."""
+    return plausibility.history_breaks(read_facts(spark, data_dir))

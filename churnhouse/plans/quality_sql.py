@@ -1,22 +1,23 @@
 """What the jobs in `quality` return, in DuckDB's SQL."""
 
 from churnhouse.plans.shared_sql import (
+    ENTRIES,
     FACTS,
     REASONS,
     SERVICE_WIDTHS,
     SERVICES,
+    SNAPSHOTS,
+    SOURCE_ROWS,
+    facts_of,
     fold_accents,
     fold_case,
     number,
+    percent,
+    standardized,
     statement,
     strip,
 )
 
-_ENTRIES = {
-    "entries": f"""
-        SELECT column_name, {fold_case("variant_text")} AS variant, min(standard_text) AS standard_text
-        FROM category_map WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL"""
-}
 _IDS = {
     "ids": " UNION ALL ".join(
         f"SELECT '{name}_extract' AS table_name, customer_id FROM {name}_extract WHERE customer_id IS NOT NULL"
@@ -36,7 +37,8 @@ def _within_one_edit(one: str, other: str) -> str:
 def _audit(table: str, name: str, oversized: str, unparsable: str = "false") -> str:
     return f"""
         SELECT '{table}' AS table_name, '{name}' AS column_name, count({name}) AS filled_values,
-               count(*) FILTER ({oversized}) AS oversized_values, count({name}) FILTER ({unparsable}) AS unparsable_values,
+               count(*) FILTER ({oversized}) AS oversized_values,
+               count({name}) FILTER ({unparsable}) AS unparsable_values,
                max(length({name}))::INT AS max_length
         FROM {table}"""
 
@@ -54,7 +56,8 @@ FOREIGN_KEY_CHECK = """
     SELECT fact_sk, 'customer_sk' AS key_column, customer_sk AS key_value
     FROM stored_facts ANTI JOIN stored_customers USING (customer_sk) WHERE customer_sk IS NOT NULL
     UNION ALL
-    SELECT fact_sk, 'date_sk', date_sk FROM stored_facts ANTI JOIN stored_dates USING (date_sk) WHERE date_sk IS NOT NULL"""
+    SELECT fact_sk, 'date_sk', date_sk
+    FROM stored_facts ANTI JOIN stored_dates USING (date_sk) WHERE date_sk IS NOT NULL"""
 
 QUARANTINE_INVALID_ROWS = statement(
     REASONS,
@@ -73,19 +76,14 @@ RECONCILE_ROW_COUNTS = statement(
 )
 
 STANDARDIZE_CATEGORIES = statement(
-    _ENTRIES,
-    "SELECT row_id, customer_id, {} FROM services_extract s".format(
-        ", ".join(
-            f"""coalesce((SELECT standard_text FROM entries
-                          WHERE column_name = '{name}' AND variant = {fold_case(f"s.{name}")}),
-                         {strip(f"s.{name}")}) AS {name}"""
-            for name in SERVICE_WIDTHS
-        )
-    ),
+    ENTRIES,
+    f"""
+    SELECT row_id, customer_id, {", ".join(f"{standardized(name)} AS {name}" for name in SERVICE_WIDTHS)}
+    FROM services_extract""",
 )
 
 RESOLVE_CATEGORY_CHAINS = statement(
-    _ENTRIES,
+    ENTRIES,
     """
     SELECT column_name, value, row_count, IF(endless, NULL, text) AS final_value, IF(endless, NULL, hops) AS hops,
            endless AS cyclic
@@ -151,7 +149,8 @@ PROFILE_SOURCE_COLUMNS = statement(
            first(value ORDER BY frequency DESC, value) AS top_value, max(frequency) AS top_count
     FROM cells GROUP BY load_date, column_name""",
     cells="""
-        SELECT load_date, column_name, value, count(value) OVER (PARTITION BY load_date, column_name, value) AS frequency
+        SELECT load_date, column_name, value,
+               count(value) OVER (PARTITION BY load_date, column_name, value) AS frequency
         FROM core_extract UNPIVOT INCLUDE NULLS (value FOR column_name IN (
             customer_id, monthly_charges, total_charges, tenure_months, churn_label, internet_service, contract,
             payment_method, notes))""",
@@ -182,7 +181,8 @@ HEAVY_CUSTOMER_IDS = statement(
 SUGGEST_ID_REPAIRS = statement(
     {},
     f"""
-    SELECT o.customer_id, first(k.customer_id ORDER BY o.text != k.text, k.own_rows DESC, k.customer_id) AS suggested_id,
+    SELECT o.customer_id,
+           first(k.customer_id ORDER BY o.text != k.text, k.own_rows DESC, k.customer_id) AS suggested_id,
            min((o.text != k.text)::INT) AS distance, count(*) AS candidates, o.own_rows AS core_rows
     FROM orphans o JOIN known k ON {_within_one_edit("o.text", "k.text")} GROUP BY o.customer_id, o.own_rows""",
     known=f"""
@@ -192,3 +192,47 @@ SUGGEST_ID_REPAIRS = statement(
         SELECT customer_id, {fold_case("customer_id")} AS text, count(*) AS own_rows
         FROM core_extract ANTI JOIN services_extract USING (customer_id) WHERE text != '' GROUP BY ALL""",
 )
+
+SOURCE_DISAGREEMENTS = statement(
+    SOURCE_ROWS | facts_of("(FROM core_rows UNION ALL FROM fallback_rows)"),
+    """
+    SELECT load_date, count(*) AS fallback_customers, count(*) - count(c.row_id) AS not_in_core,
+           count(*) FILTER (f.monthly_charges != c.monthly_charges) AS other_monthly_charges,
+           count(*) FILTER (f.total_charges != c.total_charges) AS other_total_charges,
+           count(*) FILTER (f.tenure_months != c.tenure_months) AS other_tenure_months,
+           count(*) FILTER (f.churn_flag != c.churn_flag) AS other_churn_flag
+    FROM (FROM final WHERE source_name = 'fallback') f
+    LEFT JOIN (FROM final WHERE source_name = 'core') c USING (load_date, customer_id)
+    WHERE load_date IN (SELECT load_date FROM facts WHERE source_name = 'core') GROUP BY load_date""",
+    final="""
+        FROM facts WHERE customer_id IS NOT NULL
+        QUALIFY row_id = max(row_id) OVER (PARTITION BY source_name, load_date, customer_id)""",
+)
+
+LOAD_ANOMALIES = statement(
+    REASONS,
+    """
+    SELECT load_date, measure, value,
+           quantile_disc(value, 0.5) OVER (
+               PARTITION BY measure ORDER BY load_date ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING) AS usual,
+           coalesce(value > 1.5 * usual OR usual > 1.5 * value, false) AS anomalous
+    FROM loads UNPIVOT (value FOR measure IN (row_count, churn_rate_pct, invalid_pct))""",
+    loads=f"""
+        SELECT load_date, count(*)::DECIMAL(20,2) AS row_count,
+               {percent("sum(churn_flag)", "count(*)")} AS churn_rate_pct,
+               {percent("count(nullif(reasons, ''))", "count(*)")} AS invalid_pct
+        FROM reasoned GROUP BY load_date""",
+)
+
+SNAPSHOT_HISTORY_BREAKS = statement(
+    SNAPSHOTS,
+    """
+    SELECT s.customer_id, s.month_start, s.tenure_months,
+           nullif(p.tenure_months, 0) + date_diff('month', p.month_start, s.month_start) AS expected_tenure,
+           s.total_charges, p.total_charges AS previous_total,
+           coalesce(nullif(s.tenure_months, 0) != expected_tenure, false) AS tenure_jumps,
+           coalesce(nullif(s.total_charges, 0) < previous_total, false) AS total_falls
+    FROM snapshots s JOIN loaded USING (month_start)
+    JOIN snapshots p ON p.customer_id = s.customer_id AND p.month_start = previous_month
+    WHERE p.churn_flag = 0 AND (tenure_jumps OR total_falls)""",
+)

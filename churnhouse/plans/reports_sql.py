@@ -57,13 +57,16 @@ LATE_ARRIVAL_RESTATEMENT = statement(
     FROM facts GROUP BY year, month""",
 )
 
-TENURE_ANALYSIS = statement(FACTS, f"SELECT year, month, tenure_months // 12 AS tenure_band, {KPIS} FROM facts GROUP BY ALL")
+TENURE_ANALYSIS = statement(
+    FACTS, f"SELECT year, month, tenure_months // 12 AS tenure_band, {KPIS} FROM facts GROUP BY ALL"
+)
 
 CUSTOMER_SEGMENTS = statement(
     FACTS | ORDERED,
     f"""
     SELECT year, month, len([edge FOR edge IN [12, 24, 48] IF edge <= tenure_months])::INT AS tenure_band,
-           len([edge FOR edge IN [35, 70, 100] IF edge <= monthly_charges])::INT AS charge_band, ordered.contract, {KPIS}
+           len([edge FOR edge IN [35, 70, 100] IF edge <= monthly_charges])::INT AS charge_band,
+           ordered.contract, {KPIS}
     FROM facts LEFT JOIN ordered USING (customer_id) GROUP BY ALL""",
 )
 
@@ -73,7 +76,8 @@ CHURN_BY_DEMOGRAPHICS = statement(
     SELECT year, month, attribute_name, attribute_value, {KPIS}
     FROM described UNPIVOT INCLUDE NULLS (attribute_value FOR attribute_name IN ({ATTRIBUTES})) GROUP BY ALL""",
     described="""
-        SELECT * REPLACE (senior_citizen::VARCHAR AS senior_citizen) FROM facts LEFT JOIN profiles USING (customer_id)""",
+        SELECT * REPLACE (senior_citizen::VARCHAR AS senior_citizen)
+        FROM facts LEFT JOIN profiles USING (customer_id)""",
 )
 
 SERVICE_USAGE = statement(
@@ -82,7 +86,8 @@ SERVICE_USAGE = statement(
     SELECT year, month, service_name, service_value, {KPIS}, {percent("count(*)", "any_value(month_size)")} AS share_pct
     FROM described UNPIVOT INCLUDE NULLS (service_value FOR service_name IN ({SERVICES})) GROUP BY ALL""",
     described="""
-        SELECT year, month, churn_flag, monthly_charges, count(*) OVER (PARTITION BY year, month) AS month_size, ordered.*
+        SELECT year, month, churn_flag, monthly_charges,
+               count(*) OVER (PARTITION BY year, month) AS month_size, ordered.*
         FROM facts LEFT JOIN ordered USING (customer_id)""",
 )
 
@@ -109,7 +114,8 @@ CHURN_HOTSPOTS = statement(
     f"""
     SELECT year, state,
            (row_number() OVER (PARTITION BY year, state
-                               ORDER BY sum(churn_flag) / count(*) DESC, count(*) DESC, city, zip_code))::INT AS place_rank,
+                               ORDER BY sum(churn_flag) / count(*) DESC, count(*) DESC, city, zip_code))::INT
+           AS place_rank,
            city, zip_code, {KPIS}, {money("monthly_charges", "churn_flag = 1")} AS monthly_lost
     FROM facts JOIN homes USING (customer_id) WHERE state || city || zip_code IS NOT NULL
     GROUP BY year, state, city, zip_code HAVING count(*) >= 30 QUALIFY place_rank <= 5""",

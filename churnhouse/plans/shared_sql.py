@@ -89,12 +89,20 @@ def yes_no(text: str) -> str:
                     WHEN lower({text}) IN ('no', 'n', 'false', '0') THEN 0 END"""
 
 
+def standardized(name: str) -> str:
+    """Give the standard text that the step `entries` has for a column's value, or else the trimmed value."""
+    entry = f"SELECT standard_text FROM entries WHERE column_name = '{name}' AND variant = {fold_case(name)}"
+    return f"coalesce(({entry}), {strip(name)})"
+
+
 def facts_of(raw: str) -> Steps:
     """Return the steps `parsed`, `judged` and `facts`, which clean the raw core rows of a table or step."""
     return {
         "parsed": f"""
             SELECT *, {number("monthly_charges")} AS monthly, {number("total_charges")} AS total,
-                   {number("tenure_months")} AS tenure, strftime(load_date, '%Y%m%d')::BIGINT AS date_sk
+                   {number("tenure_months")} AS tenure, strftime(load_date, '%Y%m%d')::BIGINT AS date_sk,
+                   coalesce({fold_case("churn_label")} IN ('yes', 'true', 'churned', '1'), false)::TINYINT
+                   AS churn_flag
             FROM {raw}""",
         "judged": """
             SELECT *, coalesce(length(customer_id) > 64 OR length(churn_label) > 32 OR round(monthly, 2) >= 100000000
@@ -104,7 +112,6 @@ def facts_of(raw: str) -> Steps:
             SELECT * REPLACE (TRY_CAST(round(greatest(monthly, 0), 2) AS DECIMAL(10,2)) AS monthly_charges,
                               TRY_CAST(round(greatest(total, 0), 2) AS DECIMAL(12,2)) AS total_charges,
                               TRY_CAST(floor(greatest(tenure, 0)) AS INT) AS tenure_months),
-                   coalesce({fold_case("churn_label")} IN ('yes', 'true', 'churned', '1'), false)::TINYINT AS churn_flag,
                    year(load_date)::INT AS year, month(load_date)::INT AS month
             FROM judged WHERE NOT misfit""",
     }
@@ -124,6 +131,14 @@ CONFORMED_ATTRIBUTES = f"""left(gender, 16) AS gender, ({yes_no("senior_citizen"
 CONFORMED_SERVICES = ", ".join(f"left({strip(name)}, {width}) AS {name}" for name, width in SERVICE_WIDTHS.items())
 IS_LATE = "received_at >= load_date + INTERVAL 2 DAY"
 
+SOURCE_ROWS = {
+    "core_rows": """
+        SELECT 'core' AS source_name, row_id, load_date, customer_id, monthly_charges, total_charges, tenure_months,
+               churn_label
+        FROM core_extract""",
+    "fallback_rows": """
+        SELECT 'fallback', row_id, load_date, id, monthlycharges, totalcharges, tenure, churn FROM fallback_extract""",
+}
 FACTS = facts_of("core_extract")
 REASONS = FACTS | {
     "reasoned": f"""
@@ -189,6 +204,12 @@ DATES = {
     "dates": """
         SELECT *, false AS is_new FROM stored_dates
         UNION ALL
-        SELECT strftime(d, '%Y%m%d')::BIGINT AS new_key, d, year(d)::INT, quarter(d)::INT, month(d)::INT, day(d)::INT, true
+        SELECT strftime(d, '%Y%m%d')::BIGINT AS new_key, d,
+               year(d)::INT, quarter(d)::INT, month(d)::INT, day(d)::INT, true
         FROM load_dates WHERE new_key NOT IN (SELECT date_sk FROM stored_dates)""",
 }
+ENTRIES = {
+    "entries": f"""
+        SELECT column_name, {fold_case("variant_text")} AS variant, min(standard_text) AS standard_text
+        FROM category_map WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL"""
+}

@@ -49,7 +49,7 @@ def suggest_repairs(core: DataFrame, trusted: DataFrame) -> DataFrame:
     ids = checkpoint(ids).where("text != ''")
     orphans = ids.where("trusted_rows = 0")
     known = ids.where("trusted_rows > 0").selectExpr("text", "struct(-trusted_rows AS rarity, customer_id) AS entry")
-    nearest = nearest_within_one_edit(orphans.select("text").distinct(), known)
+    nearest = nearest_within_one_edit(orphans, known)
     repairs = lookup(orphans, nearest, ["text"], spread_by=["customer_id"]).where("entry IS NOT NULL")
     return repairs.selectExpr("customer_id", "entry.customer_id AS suggested_id", "distance", "candidates", "core_rows")
 

@@ -1,10 +1,11 @@
-"""Comparing what a source delivered with what the warehouse holds."""
+"""Comparing what a source delivered with what the warehouse, or another source, holds."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnhouse.functions.dates import date_key
-from churnhouse.model import FACT, QUARANTINE, STAGING
+from churnhouse.model import FACT, MEASURES, QUARANTINE, STAGING
+from churnhouse.operators.dedupe import last_per_key
 from churnhouse.operators.joins import stack
 from churnhouse.warehouse.store import Warehouse
 
@@ -22,4 +23,30 @@ def reconcile(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     }
     counts = stack(rows.groupBy("date_sk").agg(F.count("*").alias(name)) for name, rows in stages.items())
     per_date = counts.groupBy("date_sk").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in stages))
-    return per_date.withColumn("balanced", F.expr("source_rows = staged_rows + refused_rows AND fact_rows = staged_rows"))
+    return per_date.selectExpr("*", "source_rows = staged_rows + refused_rows AND fact_rows = staged_rows AS balanced")
+
+
+def source_disagreements(core_facts: DataFrame, fallback_facts: DataFrame) -> DataFrame:
+    """Count, for each date that both sources have, the fallback's customers that core lacks or describes otherwise.
+
+    Where a source repeats a customer within a date, its last row counts.
+    """
+    key, compared = ["load_date", "customer_id"], [*MEASURES, "churn_flag"]
+
+    def per_customer(facts: DataFrame, other: DataFrame, name: str) -> DataFrame:
+        # At most one row per calendar day.
+        other_dates = F.broadcast(other.select("load_date").distinct())
+        shared = facts.where("customer_id IS NOT NULL").join(other_dates, "load_date", "left_semi")
+        return last_per_key(shared.select(*key, "row_id", F.struct(*compared).alias(name)), key, ["row_id"])
+
+    core = per_customer(core_facts, fallback_facts, "core")
+    fallback = per_customer(fallback_facts, core_facts, "fallback")
+    return (
+        fallback.join(core, key, "left")
+        .groupBy("load_date")
+        .agg(
+            F.count("*").alias("fallback_customers"),
+            F.count_if(F.isnull("core")).alias("not_in_core"),
+            *(F.expr(f"count_if(core.{name} != fallback.{name}) AS other_{name}") for name in compared),
+        )
+    )

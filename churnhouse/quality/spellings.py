@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnhouse.functions.text import fold_accents, fold_case, strip
+from churnhouse.functions.text import fold_accents, fold_case, strip, translated
 from churnhouse.operators.graphs import connected_components, follow_chains
 from churnhouse.operators.joins import lookup
 from churnhouse.operators.typos import one_edit_links
-from churnhouse.scratch import checkpoint
+from churnhouse.scratch import checkpoint, materialize
+
+_INLINE_ENTRIES = 1000
 
 
 def corrections(category_map: DataFrame) -> DataFrame:
@@ -19,15 +21,21 @@ def corrections(category_map: DataFrame) -> DataFrame:
 
 
 def standardize(raw: DataFrame, category_map: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each value that the map lists, in any case or padding, by its standard text, and trim the others."""
-    # All columns look up the same table, so that one broadcast serves them all.
-    entries = checkpoint(corrections(category_map))
-    rows = raw = raw.withColumns({name: strip(name) for name in columns})
+    """Replace each value that the map lists, in any case or padding, by its standard text, and trim the others.
+
+    A short map becomes part of the expressions, so the rows are neither joined nor shuffled. A long one is joined.
+    """
+    entries = corrections(category_map)
+    trimmed = raw.withColumns({name: strip(name) for name in columns})
+    listed = entries.take(_INLINE_ENTRIES + 1)
+    if len(listed) > _INLINE_ENTRIES:
+        return _corrected_by_joins(trimmed, materialize(entries), columns)
+
+    corrected = {}
     for name in columns:
-        key = {"column_name": F.lit(name), "variant": F.lower(name)}
-        found = lookup(rows.withColumns(key), entries, list(key), spread_by=["row_id"], probe=raw.withColumns(key))
-        rows = found.withColumn(name, F.coalesce("standard_text", name)).drop(*key, "standard_text")
-    return rows
+        if standard := {entry.variant: entry.standard_text for entry in listed if entry.column_name == name}:
+            corrected[name] = F.coalesce(translated(F.lower(name), standard), name)
+    return trimmed.withColumns(corrected)
 
 
 def resolve_chains(raw: DataFrame, category_map: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -78,3 +86,13 @@ def cluster_cities(location: DataFrame) -> DataFrame:
     return lookup(grouped, sizes, ["root"], spread_by=["city"]).selectExpr(
         "state", "city", "row_count", "root.city AS standard_city", "1 + zeroifnull(variants) AS group_size"
     )
+
+
+def _corrected_by_joins(trimmed: DataFrame, entries: DataFrame, columns: Sequence[str]) -> DataFrame:
+    rows = trimmed
+    for name in columns:
+        key = {"variant": F.lower(name)}
+        standard = entries.where(F.col("column_name") == name).drop("column_name")
+        found = lookup(rows.withColumns(key), standard, list(key), spread_by=["row_id"], probe=trimmed.withColumns(key))
+        rows = found.withColumn(name, F.coalesce("standard_text", name)).drop(*key, "standard_text")
+    return rows

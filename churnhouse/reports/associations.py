@@ -5,16 +5,19 @@ Both reports take one row per customer, with a `churn_flag` and the columns to e
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from churnhouse.functions.ratios import percent
-from churnhouse.operators.joins import lookup
 from churnhouse.scratch import checkpoint
 
-_COLUMNS_PER_PASS = 3
+_COLUMNS_PER_PASS = 4
+# Twelve services at a share of 5% need at most 60 of these.
+_BUNDLE_BITS = 63
 
 
 def association_strength(customers: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -44,34 +47,71 @@ def association_strength(customers: DataFrame, features: Sequence[str]) -> DataF
 def frequent_bundles(customers: DataFrame, services: Sequence[str], min_share: Fraction = Fraction(1, 20)) -> DataFrame:
     """Return every set of `column=value` items that at least `min_share` of customers hold, with its holders' churn.
 
-    Customers with equal choices are counted together. A few columns at a time, each row then splits into the variants
-    that keep or leave out each item, equal rows merge, and rows whose items so far are too rare are dropped, since no
-    superset can be common. So the work follows the number of common bundles, not that of all subsets.
+    A customer's common items are packed into one number, and equal numbers are counted together. A few columns at a
+    time, each row then splits into the variants that keep or leave out each item, and equal rows merge. Rows whose
+    items so far are too rare are dropped, since no superset of them can be common. The work thus follows the number
+    of common bundles, not that of all subsets.
     """
-    columns = sorted(services)
-    counts = [F.sum(name).alias(name) for name in ("customers", "churned")]
-    rows = checkpoint(
-        customers.groupBy(*(F.expr(f"nullif({name}, '') AS {name}") for name in columns)).agg(
-            F.count("*").alias("customers"), F.sum("churn_flag").alias("churned")
-        )
+    baskets = checkpoint(
+        customers.groupBy(*services).agg(F.count("*").alias("customers"), F.sum("churn_flag").alias("churned"))
     )
-    is_common = F.col("customers") >= math.ceil(min_share * (rows.agg(F.sum("customers")).first()[0] or 0))
-
-    for start in range(0, len(columns), _COLUMNS_PER_PASS):
-        decided, undecided = columns[: start + _COLUMNS_PER_PASS], columns[start + _COLUMNS_PER_PASS :]
-        for name in decided[start:]:
-            rows = rows.withColumn(name, F.expr(f"explode(IF({name} IS NULL, array(NULL), array({name}, NULL)))"))
-        rows = rows.groupBy(*columns).agg(*counts)
-        if undecided:
-            rows = checkpoint(rows)
-            common = rows.groupBy(*decided).agg(*counts).where(is_common).selectExpr(*decided, "true AS common")
-            rows = lookup(rows, common, decided, spread_by=undecided, nulls_match=True).where("common").drop("common")
-
-    items = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in columns)))
-    return rows.where(is_common & (F.size(items) > 0)).select(
-        F.array_join(items, ";").alias("bundle"),
-        F.size(items).alias("items"),
+    is_common = F.col("customers") >= math.ceil(min_share * (baskets.agg(F.sum("customers")).first()[0] or 0))
+    counts = [F.sum(name).alias(name) for name in ("customers", "churned")]
+    items = baskets.unpivot(["customers", "churned"], list(services), "service", "value").where("value != ''")
+    # At most 1 / `min_share` values of a column can be common.
+    fields = _bit_fields(items.groupBy("service", "value").agg(*counts).where(is_common).collect())
+
+    rows = baskets.withColumn("bundle", sum((field.encode() for field in fields), F.lit(0).cast("bigint")))
+    decided = 0
+    for start in range(0, len(fields), _COLUMNS_PER_PASS):
+        if decided:
+            rows = checkpoint(rows).withColumn("so_far", F.expr(f"bundle & {decided}"))
+            # Likewise at most 1 / `min_share` rows for each subset of the decided columns.
+            common = F.broadcast(rows.groupBy("so_far").agg(*counts).where(is_common))
+            rows = rows.join(common, "so_far", "left_semi")
+        for field in fields[start : start + _COLUMNS_PER_PASS]:
+            variants = f"IF(bundle & {field.mask} = 0, array(bundle), array(bundle, bundle & {~field.mask}))"
+            rows = rows.withColumn("bundle", F.explode(F.expr(variants)))
+            decided |= field.mask
+        rows = rows.groupBy("bundle").agg(*counts)
+
+    held = F.array_compact(F.array(*(field.decode() for field in fields)).cast("array<string>"))
+    return rows.where(is_common & (F.col("bundle") != 0)).select(
+        F.array_join(held, ";").alias("bundle"),
+        F.size(held).alias("items"),
         "customers",
         "churned",
         percent(F.col("churned"), F.col("customers")).alias("churn_rate_pct"),
     )
+
+
+@dataclass(frozen=True)
+class _BitField:
+    """The bits of a packed `bundle` that number one service's common values from 1, with 0 for no item."""
+
+    service: str
+    values: list[str]
+    shift: int
+
+    @property
+    def mask(self) -> int:
+        return (2 ** len(self.values).bit_length() - 1) << self.shift
+
+    def encode(self) -> Column:
+        return F.shiftleft(F.zeroifnull(F.array_position(F.lit(self.values), F.col(self.service))), self.shift)
+
+    def decode(self) -> Column:
+        items = F.lit([f"{self.service}={value}" for value in self.values])
+        return F.get(items, F.expr(f"int(shiftright(bundle & {self.mask}, {self.shift})) - 1"))
+
+
+def _bit_fields(common_items: list[Row]) -> list[_BitField]:
+    """Lay out one field per service, in alphabetical order."""
+    fields: list[_BitField] = []
+    used_bits = 0
+    for service, items in groupby(sorted(common_items), key=lambda item: item.service):
+        fields.append(_BitField(service, [item.value for item in items], used_bits))
+        used_bits = fields[-1].mask.bit_length()
+    if used_bits > _BUNDLE_BITS:
+        raise ValueError("There are too many common items to pack. Use fewer services or a higher minimum share.")
+    return fields

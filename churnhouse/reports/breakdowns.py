@@ -5,6 +5,7 @@ a report needs. Subtotals and unpivoting then work on those sums rather than on
 """
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,7 +74,7 @@ def by_population(facts: DataFrame, places: DataFrame, cities: DataFrame) -> Dat
     report = lookup(
         kpis_by(located, *city), cities.select(*city, *CITY_FIGURES), city, spread_by=MONTH, nulls_match=True
     )
-    return report.withColumn("customers_per_1000", F.expr("IF(population > 0, 1000 * total_customers / population, NULL)"))
+    return report.selectExpr("*", "IF(population > 0, 1000 * total_customers / population, NULL) AS customers_per_1000")
 
 
 def hotspots(facts: DataFrame, places: DataFrame, top: int = 5, min_facts: int = 30) -> DataFrame:
@@ -94,22 +95,26 @@ def dashboard_cube(facts: DataFrame, filters: Sequence[str] = PLAN_COLUMNS) -> D
 
     `rolled_up` has a bit set for each column left out, the first column being the highest bit.
     """
-    customer = ["year", "quarter", "customer_id"]
+    period = ["year", "quarter"]
     quarterly = facts.withColumns({"year": F.year("load_date"), "quarter": F.quarter("load_date")})
-    # Once a customer's few sums lie together, the subsets are formed and deduplicated without shuffling their copies.
-    per_customer = totals(quarterly, [*customer, *filters]).withColumns({name: fold_case(name) for name in filters})
-    subsets = per_customer.repartition(*customer).withColumn(
-        "rolled_up", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(filters) - 1)))
-    )
-    kept = {name: F.expr(f"IF(getbit(rolled_up, {bit}) = 0, {name}, NULL)") for bit, name in enumerate(filters[::-1])}
-    memberships = add_up(subsets.withColumns(kept).groupBy(*customer, "rolled_up", *filters))
-    cells = memberships.groupBy("year", "quarter", "rolled_up", *filters)
-    return with_rates(add_up(cells, F.count("customer_id").alias("distinct_customers")))
+    per_customer = totals(quarterly, [*period, "customer_id", *filters])
+    # A customer with one combination of values in the quarter is in exactly one group of each subset, and can simply
+    # be counted. Only the few others need their id carried through the cube.
+    is_steady = F.count("*").over(Window.partitionBy(*period, "customer_id")) == 1
+    marked = per_customer.withColumn("changer", F.when(~is_steady, F.col("customer_id")))
+    steady = F.expr("count(customer_id) - count(changer) AS steady")
+    reduced = add_up(marked.groupBy(*period, *filters, "changer"), steady)
+
+    subsets = [[*period, *kept] for size in range(len(filters) + 1) for kept in combinations(filters, size)]
+    cells = reduced.withColumns({name: fold_case(name) for name in filters}).groupingSets(subsets, *period, *filters)
+    customers = (F.sum("steady") + F.count_distinct("changer")).alias("distinct_customers")
+    cube = add_up(cells, F.grouping_id().cast("int").alias("rolled_up"), customers)
+    return with_rates(cube.select(*period, "rolled_up", *filters, *TOTALS, "distinct_customers"))
 
 
 def _per_column_value(facts: DataFrame, columns: list[str], label: str) -> DataFrame:
     """Return monthly totals for each column, as `<label>_name`, and each of its values, as `<label>_value`."""
     name, value = f"{label}_name", f"{label}_value"
-    combinations = totals(with_month(facts), [*MONTH, *columns])
-    as_text = combinations.selectExpr(*MONTH, *TOTALS, *(f"string({column}) AS {column}" for column in columns))
+    combined = totals(with_month(facts), [*MONTH, *columns])
+    as_text = combined.selectExpr(*MONTH, *TOTALS, *(f"string({column}) AS {column}" for column in columns))
     return add_up(as_text.unpivot([*MONTH, *TOTALS], columns, name, value).groupBy(*MONTH, name, value))

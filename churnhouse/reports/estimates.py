@@ -10,7 +10,7 @@ from churnhouse.reports.kpis import MONTH, with_month
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 # A quantile's rank is off by at most the group's size over this.
-_QUANTILE_ACCURACY = 1000
+_ACCURACY = 1000
 _PERCENTILES = (10, 50, 90, 99)
 
 
@@ -28,7 +28,8 @@ def monthly_customer_sketches(facts: DataFrame) -> DataFrame:
 def distinct_customers(sketches: DataFrame) -> DataFrame:
     """Estimate the distinct and distinct churned customers per month, quarter, year and overall from the sketches."""
     periods = [F.date_format("month_start", pattern) for pattern in ("yyyy-MM", "yyyy-'Q'Q", "yyyy")]
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("customers", "churned_customers"))
+    sketched = ("customers", "churned_customers")
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in sketched)
     return (
         sketches.withColumn("period", F.explode(F.array(*periods, F.lit("all"))))
         .groupBy("period")
@@ -39,14 +40,8 @@ def distinct_customers(sketches: DataFrame) -> DataFrame:
 def measure_quantiles(facts: DataFrame) -> DataFrame:
     """Estimate p10, p50, p90 and p99 of each measure per month and churn flag. Each is a value that occurs."""
     shares = [percentile / 100 for percentile in _PERCENTILES]
-    sketched = (
-        with_month(facts)
-        .groupBy(*MONTH, "churn_flag")
-        .agg(
-            F.count("*").alias("fact_rows"),
-            *(F.percentile_approx(F.col(name).cast("double"), shares, _QUANTILE_ACCURACY).alias(name) for name in MEASURES),
-        )
-    )
+    quantiles = (F.percentile_approx(F.col(name).cast("double"), shares, _ACCURACY).alias(name) for name in MEASURES)
+    sketched = with_month(facts).groupBy(*MONTH, "churn_flag").agg(F.count("*").alias("fact_rows"), *quantiles)
     per_measure = sketched.unpivot([*MONTH, "churn_flag", "fact_rows"], list(MEASURES), "measure", "quantiles")
     columns = (f"CAST(quantiles[{place}] AS decimal(12,2)) AS p{name}" for place, name in enumerate(_PERCENTILES))
     return per_measure.selectExpr(*MONTH, "churn_flag", "measure", "fact_rows", *columns)

@@ -1,5 +1,7 @@
 """Customers over their whole life: cohorts, subscriptions, survival and value."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,6 +61,29 @@ def subscription_spells(facts: DataFrame) -> DataFrame:
     return spells.withColumn("months_away", months_apart(previous_end, "first_month"))
 
 
+def winback_rates(facts: DataFrame, horizons: Sequence[int] = (3, 6, 12)) -> DataFrame:
+    """Return how many customers churned in each month, and the share that came back within each horizon of months.
+
+    A share is null until its horizon has passed, as it would otherwise understate the recent months.
+    """
+    months_to_return = F.lead("months_away").over(Window.partitionBy("customer_id").orderBy("spell_no"))
+    churns = subscription_spells(facts).withColumn("away", months_to_return).where("ended_in_churn")
+    last_loaded = F.max("month_start").over(Window.partitionBy())
+    elapsed = loaded_months(facts).select("month_start", months_apart("month_start", last_loaded).alias("elapsed"))
+    churned, away = F.count("*"), F.col("away")
+    shares = (
+        F.when(F.col("elapsed") >= months, percent(F.count_if(away <= months), churned)).alias(f"within_{months}_pct")
+        for months in horizons
+    )
+    return (
+        churns.withColumnRenamed("last_month", "month_start")
+        .join(elapsed, "month_start")
+        .groupBy("month_start", "elapsed")
+        .agg(churned.alias("churned"), F.count(away).alias("won_back"), *shares)
+        .drop("elapsed")
+    )
+
+
 def survival_curve(facts: DataFrame) -> DataFrame:
     """Return per contract and month of tenure the `hazard` of churning then and the chance of `survival` past it."""
     life_table = (
@@ -96,7 +121,8 @@ def customer_mart(facts: DataFrame, *profiles: DataFrame) -> DataFrame:
         "times_churned": F.sum("churn_flag"),
     }
     snapshots = monthly_snapshots(facts, current).drop("row_id", "fact_rows")
-    mart = last_per_key(snapshots, ["customer_id"], ["month_start"], **history).select("customer_id", *history, *current)
+    latest = last_per_key(snapshots, ["customer_id"], ["month_start"], **history)
+    mart = latest.select("customer_id", *history, *current)
     for profile in profiles:
         mart = mart.join(profile, "customer_id", "left")
     return mart

@@ -5,7 +5,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnhouse.functions.ratios import money_sum, percent
+from churnhouse.functions.ratios import money_sum, percent, rounded_ratio
+from churnhouse.model import PLAN_COLUMNS
 from churnhouse.reports.snapshots import linked_snapshots
 
 _TRACKED = ("monthly_charges", "contract", "churn_flag")
@@ -58,11 +59,8 @@ def revenue_bridge(facts: DataFrame) -> DataFrame:
     )
     reported_in = F.expr("explode(array_compact(array(nvl2(previous_month, month_start, NULL), next_month)))")
     report_month = F.col("report_month")
-    return (
-        sums.withColumn("report_month", reported_in)
-        .groupBy(report_month.alias("month_start"))
-        .agg(*(money_sum(F.when(month == report_month, F.col(name))).alias(name) for name, (month, *_) in lines.items()))
-    )
+    totals = (money_sum(F.when(month == report_month, F.col(name))).alias(name) for name, (month, *_) in lines.items())
+    return sums.withColumn("report_month", reported_in).groupBy(report_month.alias("month_start")).agg(*totals)
 
 
 def change_feed(facts: DataFrame) -> DataFrame:
@@ -108,3 +106,28 @@ def churn_after_price_change(facts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("cases"), F.sum("after.churn_flag").alias("churned"))
         .withColumn("churn_rate_pct", percent(F.col("churned"), F.col("cases")))
     )
+
+
+def plan_migrations(facts: DataFrame) -> DataFrame:
+    """Return the moves of active customers from one value of a plan column to another between two loaded months.
+
+    `avg_fee_change` is over the moves with a positive fee on both sides. `churn_rate_pct` is that of the loaded month
+    after the move, over the moves that are `followed` by a snapshot there.
+    """
+    stayers = linked_snapshots(facts, ["monthly_charges", "churn_flag", *PLAN_COLUMNS])
+    sides = ", ".join(f"'{name}', before.{name}, {name}" for name in PLAN_COLUMNS)
+    moves = stayers.where("before.churn_flag = 0 AND churn_flag = 0").selectExpr(
+        f"stack({len(PLAN_COLUMNS)}, {sides}) AS (plan_column, old_value, new_value)",
+        "nullifzero(monthly_charges) - nullifzero(before.monthly_charges) AS fee_change",
+        "after.churn_flag AS churned_next",
+    )
+    return (
+        moves.where("old_value != new_value")
+        .groupBy("plan_column", "old_value", "new_value")
+        .agg(
+            F.count("*").alias("moves"),
+            rounded_ratio(F.sum("fee_change"), F.count("fee_change"), digits=10).alias("avg_fee_change"),
+            F.count("churned_next").alias("followed"),
+            percent(F.sum("churned_next"), F.count("churned_next")).alias("churn_rate_pct"),
+        )
+    )

@@ -29,7 +29,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage. Suits loops and results that are read back whole."""
+    """Compute `rows` once and cut their lineage. Suits results that are read back whole."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -37,5 +37,5 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into Parquet. Later steps can then prune columns and know the result's true size."""
     folder = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from churnhouse.functions.text import translated
 from churnhouse.operators.joins import estimated_bytes
 from churnhouse.scratch import materialize
 from churnhouse.sources import xlsx
@@ -54,13 +55,12 @@ def describe_files(binary_files: DataFrame, as_of: datetime.date | None = None)
     folder_date = F.regexp_extract("path", r"^.*/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1).try_cast("date")
     stem = F.lower(F.regexp_extract("path", r"([^/]*)\.[^.]*$", 1))
     ending = F.regexp_extract(stem, rf"(?<![a-z])({'|'.join(FILE_ENDINGS)})$", 1)
-    sources = F.map_from_arrays(F.lit(list(FILE_ENDINGS)), F.lit(list(FILE_ENDINGS.values())))
     # A spreadsheet program keeps a `~$` lock file beside each open workbook.
     return binary_files.where(~stem.startswith("~$")).select(
         _path_id(F.col("path")).alias("file_id"),
         F.coalesce(folder_number, _path_id(folder)).alias("delivery_id"),
         F.coalesce(folder_date, F.lit(as_of), F.to_date("modificationTime")).alias("load_date"),
-        F.coalesce(F.try_element_at(sources, ending), stem).alias("source_name"),
+        F.coalesce(translated(ending, FILE_ENDINGS), stem).alias("source_name"),
         "content",
     )
 

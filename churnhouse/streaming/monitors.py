@@ -20,7 +20,7 @@ from churnhouse.scratch import materialize
 from churnhouse.streaming.runner import start
 from churnhouse.warehouse.kpi_view import kpi_columns
 from churnhouse.warehouse.members import customer_places
-from churnhouse.warehouse.staging import clean, quarantine_reasons
+from churnhouse.warehouse.staging import clean, is_invalid
 from churnhouse.warehouse.store import Warehouse
 
 
@@ -118,11 +118,11 @@ def track_customer_status(warehouse: Warehouse, core: DataFrame, every: str | No
 
 
 def track_arrivals(warehouse: Warehouse, core: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep `HOURLY_ARRIVALS` current: the arrived, late and invalid rows per clock hour. The state is a row per hour."""
+    """Keep `HOURLY_ARRIVALS` current: the arrived, late and invalid rows per clock hour, one state row each."""
     hours = core.groupBy(F.window("received_at", "1 hour")).agg(
         F.count("*").alias("arrived_rows"),
         F.count_if(is_late("received_at", "load_date")).alias("late_rows"),
-        F.count_if(quarantine_reasons() != "").alias("invalid_rows"),
+        F.count_if(is_invalid()).alias("invalid_rows"),
         F.min("load_date").alias("oldest_load_date"),
     )
     return _publish_updates(hours.withColumn("window_start", F.col("window.start")), warehouse, HOURLY_ARRIVALS, every)

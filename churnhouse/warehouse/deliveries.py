@@ -60,6 +60,11 @@ def load_star(warehouse: Warehouse, workbooks: DataFrame | str) -> int:
     return promote(warehouse, sources_of(sheets))
 
 
+def workbook_sources(files: DataFrame) -> Sources:
+    """Decode workbook files into the sources of a promotion."""
+    return sources_of(extract_workbooks(of_sources(files, list(LAYOUTS))))
+
+
 def sources_of(sheets: DataFrame) -> Sources:
     """Return the rows that the dimensions are built from. Side sheets count even if their delivery failed."""
     main = sheets.join(_main_sheets(sheet_heads(sheets)), "sheet_id", "left_semi")
@@ -187,12 +192,13 @@ def _why_no_rows() -> Column:
 
 def _log_files(judged: DataFrame) -> None:
     files, rows = judged.agg(F.count("*"), F.zeroifnull(F.sum("row_count"))).first()
-    log.info("Read %d rows from %d workbooks; %s has each one's rows and column mapping.", rows, files, FILE_LEDGER.name)
+    log.info("Read %d rows from %d workbooks; their column mappings are in %s.", rows, files, FILE_LEDGER.name)
 
 
 def _log_deliveries(deliveries: DataFrame) -> None:
     findings = deliveries.selectExpr("delivery_id", "explode(array_append(missing_sources, outcome)) AS finding")
-    for finding, count, example in sorted(findings.groupBy("finding").agg(F.count("*"), F.min("delivery_id")).collect()):
+    summary = findings.groupBy("finding").agg(F.count("*"), F.min("delivery_id"))
+    for finding, count, example in sorted(summary.collect()):
         if finding in _FAILURES:
             log.warning("%d deliveries, such as %d, staged nothing: %s.", count, example, _FAILURES[finding])
         elif finding in SOURCE_NAMES:

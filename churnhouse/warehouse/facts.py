@@ -40,17 +40,12 @@ def orphans(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
 
 def require_references(warehouse: Warehouse, *holders: DataFrame) -> None:
     """Raise `ForeignKeyError` if a foreign key column of any frame holds a non-null key that its dimension lacks."""
-    unknown = stack(
-        rows.select(key)
-        .dropna()
-        .distinct()
-        .join(warehouse.read(dimension), key, "left_anti")
-        .selectExpr(f"concat('{key} ', {key}) AS orphan")
-        for rows in holders
-        for key, dimension in FOREIGN_KEYS.items()
-        if key in rows.columns
-    )
-    examples = [row.orphan for row in unknown.orderBy("orphan").take(_ORPHAN_EXAMPLES)]
+    held = [(rows, [key for key in FOREIGN_KEYS if key in rows.columns]) for rows in holders]
+    used = stack(_key_values(rows, keys) for rows, keys in held).where("key_value IS NOT NULL").distinct()
+    checked = sorted({key for _, keys in held for key in keys})
+    existing = stack(_key_values(warehouse.read(FOREIGN_KEYS[key]), [key]) for key in checked)
+    unknown = used.join(existing, used.columns, "left_anti").orderBy(*used.columns)
+    examples = [f"{key} {value}" for key, value in unknown.take(_ORPHAN_EXAMPLES)]
     if examples:
         raise ForeignKeyError(f"No facts were written, as keys point to no dimension row: {', '.join(examples)}")
 
@@ -96,3 +91,8 @@ def remove_copies(warehouse: Warehouse) -> DataFrame:
         affected = warehouse.read(FACT, dates).withColumn("unkeyed", F.expr("IF(customer_sk IS NULL, fact_sk, NULL)"))
         warehouse.replace_partitions(FACT, first_per_key(affected, [*same, "unkeyed"], ["fact_sk"]))
     return copied.drop("date_sk")
+
+
+def _key_values(rows: DataFrame, keys: list[str]) -> DataFrame:
+    pairs = ", ".join(f"'{key}', bigint({key})" for key in keys)
+    return rows.selectExpr(f"stack({len(keys)}, {pairs}) AS (key_column, key_value)")

@@ -75,11 +75,10 @@ def as_of(rows: DataFrame, versions: DataFrame, date: str, spread_by: list[str])
     return lookup(rows, versions, ["customer_id"], spread_by=spread_by, condition=valid)
 
 
-def as_last_loaded(rows: DataFrame, dated: DataFrame, date: str, spread_by: list[str]) -> DataFrame:
-    """Add to each row its customer's latest values on or before `date`, from one row per customer and `load_date`."""
+def valid_until_next_load(dated: DataFrame) -> DataFrame:
+    """Turn one row per customer and `load_date` into versions for `as_of`, without merging equal ones."""
     next_load = F.lead("load_date").over(Window.partitionBy("customer_id").orderBy("load_date"))
-    versions = dated.withColumn("effective_to", next_load).withColumnRenamed("load_date", "effective_from")
-    return as_of(rows, versions, date, spread_by).drop("effective_from", "effective_to")
+    return dated.withColumn("effective_to", next_load).withColumnRenamed("load_date", "effective_from")
 
 
 def _dated_profiles(demographics: DataFrame) -> DataFrame:

@@ -50,39 +50,39 @@ def is_misfit() -> Column:
     return reduce(or_, overflows, too_long.eqNullSafe(True))
 
 
+@cache
+def is_invalid() -> Column:
+    """Tell whether a raw row has any of the `quarantine_reasons`, without spelling them out. Never null."""
+    unusable = (~is_non_negative(F.col(name)).eqNullSafe(True) for name in MEASURES)
+    return reduce(or_, unusable, _lacks_id()) | is_misfit()
+
+
 @cache
 def quarantine_reasons() -> Column:
     """List, with commas, all that is wrong with a raw row's id and measures. A valid row gives empty text."""
-    missing_id = F.when(F.isnull("customer_id") | is_blank("customer_id"), "missing_id")
     measure_faults = (
         F.when(is_non_negative(F.col(name)), None)
         .when(is_negative(F.col(name)), f"negative_{name}")
         .otherwise(f"bad_{name}")
         for name in MEASURES
     )
-    return F.concat_ws(",", missing_id, *measure_faults, F.when(is_misfit(), "misfit"))
+    return F.concat_ws(",", F.when(_lacks_id(), "missing_id"), *measure_faults, F.when(is_misfit(), "misfit"))
 
 
-@cache
-def _cleaned_columns() -> dict[str, Column]:
-    measures = {name: parse_measure(F.col(name), kind) for name, kind in MEASURES.items()}
-    return {"date_sk": date_key("load_date"), **measures, "churn_flag": churn_flag(F.col("churn_label"))}
-
+def clean(raw: DataFrame, *, strict: bool = False) -> DataFrame:
+    """Return the facts of raw core rows: measures typed, `date_sk` and `churn_flag` added, other columns kept.
 
-def clean(raw: DataFrame) -> DataFrame:
-    """Return the facts of raw core rows: measures typed, `date_sk` and `churn_flag` added, other columns kept."""
+    Only misfits are left out, or with `strict` every row that has a quarantine reason.
+    """
     require_columns(raw.columns, RAW_COLUMNS, "The core source")
-    return raw.where(~is_misfit()).withColumns(_cleaned_columns())
+    return raw.where(~_is_refused(strict)).withColumns(_cleaned_columns())
 
 
 def split(raw: DataFrame, *, strict: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Split raw core rows into facts and refused rows, which stay raw and gain their `reasons`.
-
-    Only misfits are refused, or with `strict` every row that has a quarantine reason.
-    """
-    refused = quarantine_reasons() != "" if strict else is_misfit()
-    facts = clean(raw.where(~refused) if strict else raw)
-    return facts, raw.where(refused).withColumns({"reasons": quarantine_reasons(), "date_sk": date_key("load_date")})
+    """Split raw core rows into their facts and the rows that `clean` leaves out, which stay raw and gain `reasons`."""
+    facts = clean(raw, strict=strict)
+    findings = {"reasons": quarantine_reasons(), "date_sk": date_key("load_date")}
+    return facts, raw.where(_is_refused(strict)).withColumns(findings)
 
 
 def stage(warehouse: Warehouse, raw: DataFrame, *, strict: bool = False, dates: Iterable[int] = ()) -> StagingReport:
@@ -122,6 +122,20 @@ def require_all_accounted_for(raw: DataFrame, report: StagingReport) -> None:
         raise RowCountError(f"Read {expected} rows, but staged {report.staged_rows} and refused {report.refused_rows}.")
 
 
+def _is_refused(strict: bool) -> Column:
+    return is_invalid() if strict else is_misfit()
+
+
+def _lacks_id() -> Column:
+    return F.isnull("customer_id") | is_blank("customer_id")
+
+
+@cache
+def _cleaned_columns() -> dict[str, Column]:
+    measures = {name: parse_measure(F.col(name), kind) for name, kind in MEASURES.items()}
+    return {"date_sk": date_key("load_date"), **measures, "churn_flag": churn_flag(F.col("churn_label"))}
+
+
 def _reported(report: StagingReport) -> StagingReport:
     log.info("Staged %d rows of %d load dates.", report.staged_rows, len(report.dates))
     if report.refused_rows:

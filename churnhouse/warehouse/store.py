@@ -123,6 +123,9 @@ class Warehouse:
         no_rows = f"SELECT {', '.join(['NULL'] * (len(table.columns) - 1))} WHERE false"
         for value in values and values & self.partitions(table):
             self.spark.sql(f"INSERT OVERWRITE {self.qualified(table.name)} {_partition_clause(table, value)} {no_rows}")
+            # The empty folder tells a later session that the partition was emptied rather than never written.
+            folder = f"{table.partition}={_NULL_PARTITION if value is None else value}"
+            self._folder.make_folder(f"{self._current_version(table)}/{folder}")
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
         """Replace an unpartitioned table whole. `rows` may derive from the table itself.
@@ -144,6 +147,8 @@ class Warehouse:
         """Create or `replace` a table that has the columns of `rows`, such as a report, and return what it holds."""
         table = Table.like(name, rows.schema)
         self.replace(table, rows)
+        if self.read(table).dtypes != rows.dtypes:
+            self.drop(table)
         return self.read(table)
 
     def drop(self, table: Table) -> None:
@@ -184,8 +189,9 @@ class Warehouse:
 
     def _write(self, table: Table, rows: DataFrame, version: str, mode: str) -> Written:
         partitioned_by = [table.partition] if table.partition else []
-        # Wrapping the value in an array keeps a null partition in the set.
-        metrics = ["count(*) AS rows", *(f"collect_set(array({name})) AS partitions" for name in partitioned_by)]
+        metrics = ["count(*) AS rows"]
+        if table.partition:
+            metrics += [f"collect_set({table.partition}) AS partitions", f"any({table.partition} IS NULL) AS has_null"]
         seen = Observation()
         writer = self._shaped(table, rows).observe(seen, *map(F.expr, metrics)).write.partitionBy(*partitioned_by)
         options = {
@@ -197,14 +203,15 @@ class Warehouse:
         writer.options(**options).parquet(f"{self.location}/{version}", mode=mode)
         totals = seen.get
         log.info("Wrote %d rows to %s.", totals["rows"], table.name)
-        return Written(totals["rows"], frozenset(value for (value,) in totals.get("partitions", ())))
+        null_partition = [None] if totals.get("has_null") else []
+        return Written(totals["rows"], frozenset([*totals.get("partitions", ()), *null_partition]))
 
     def _shaped(self, table: Table, rows: DataFrame) -> DataFrame:
         """Give rows the table's columns and types, an even spread over files, and their surrogate keys."""
         present, key = rows.columns, table.surrogate_key
         require_columns(present, table.required, f"Data for {table.name}")
         values = {name: f"`{name}`" if name in present else table.optional.get(name, "NULL") for name in table.columns}
-        rows = rows.selectExpr(*(f"CAST({sql} AS {table.frame_type(name)}) AS `{name}`" for name, sql in values.items()))
+        rows = rows.selectExpr([f"CAST({sql} AS {table.frame_type(name)}) AS `{name}`" for name, sql in values.items()])
         if table.partition:
             # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", table.partition)
