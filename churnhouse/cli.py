@@ -1,10 +1,10 @@
 """The command line: load a lasting warehouse, query it and publish it."""
 
 import argparse
-import datetime
 import importlib
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,6 @@ from churnhouse.sources.extracts import read_sources
 from churnhouse.sources.workbooks import read_workbook_folder
 from churnhouse.warehouse import deliveries, monthly
 from churnhouse.warehouse.kpi_view import query_kpi_view
-from churnhouse.warehouse.promotion import promote, promote_appending
 from churnhouse.warehouse.store import Warehouse
 
 _JOB_MODULES = ("loading", "intake", "dimensions", "quality", "reports", "customers", "predictions")
@@ -50,12 +49,8 @@ def _etl(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _promote(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the dimensions from a folder of workbooks and promote staging into facts."""
-    warehouse = _warehouse(spark, options)
-    sources = deliveries.workbook_sources(read_workbook_folder(spark, options.workbooks, options.as_of))
-    if options.append:
-        promote_appending(warehouse, sources, options.as_of)
-    else:
-        promote(warehouse, sources)
+    files = read_workbook_folder(spark, options.workbooks, options.as_of)
+    deliveries.promote_workbooks(_warehouse(spark, options), files, options.as_of if options.append else None)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -105,12 +100,12 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--database", help="the warehouse's name in the Spark catalog")
     for each in (etl, promotion):
         each.add_argument("workbooks", help="a folder of .xlsx files, or of one such folder per delivery")
-        each.add_argument("--as-of", type=datetime.date.fromisoformat, help="the load date (default: today)")
+        each.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="load date (default: today)")
         each.add_argument("--append", action="store_true", help="add all rows again, whatever is already loaded")
     job.add_argument("name", choices=sorted(jobs()), metavar="name", help="one of: %(choices)s")
     for each in (load, job):
         each.add_argument("data", help="a folder of Parquet input tables")
-    load.add_argument("--dates", nargs="+", type=datetime.date.fromisoformat, help="the load dates (default: all)")
+    load.add_argument("--dates", nargs="+", type=date.fromisoformat, help="the load dates (default: all)")
     publish.add_argument("url", help="the database's JDBC URL")
     job.add_argument("--output", help="a new folder for the result (default: show its first rows)")
     return parser

@@ -7,6 +7,7 @@ priority. The snake-case rule trims, lowercases and turns spaces into underscore
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,9 +42,10 @@ class Layout:
             found += [next(filter(None, map(places.get, names)), None) for names in candidate_lists]
         return dict(zip(self.columns, found, strict=True))
 
-    def positions(self, headers: Column | str) -> Column:
-        """Do what `match` does for a column of header arrays, giving an array in the order of `columns`."""
-        return F.concat(*(_positions(headers, *rule) for rule in self._rules())).cast("array<int>")
+    @cached_property
+    def positions(self) -> Column:
+        """What `match` finds, for the array column `headers`, as an array in the order of `columns`."""
+        return F.concat(*(_positions(*rule) for rule in self._rules())).cast("array<int>")
 
     def _rules(self) -> list[tuple[str, list[list[str]]]]:
         """Return, for each rule in use, what a space becomes and the candidates of each of its columns."""
@@ -51,11 +53,14 @@ class Layout:
         return [(space, candidate_lists) for space, candidate_lists in rules if candidate_lists]
 
 
-def _positions(headers: Column | str, space: str, candidate_lists: list[list[str]]) -> Column:
-    backwards = F.reverse(F.transform(headers, lambda header: F.translate(fold_case(header), " ", space)))
+def _positions(space: str, candidate_lists: list[list[str]]) -> Column:
+    def find_all(backwards: Column) -> Column:
+        def first_present(names: Column) -> Column:
+            from_end = F.array_remove(F.transform(names, lambda name: F.array_position(backwards, name)), 0)
+            return F.size(backwards) + 1 - F.get(from_end, 0)
 
-    def first_present(names: Column) -> Column:
-        from_end = F.array_remove(F.transform(names, lambda name: F.array_position(backwards, name)), 0)
-        return F.size(backwards) + 1 - F.get(from_end, 0)
+        return F.transform(F.lit(candidate_lists), first_present)
 
-    return F.transform(F.lit(candidate_lists), first_present)
+    normalised = F.transform("headers", lambda header: F.replace(fold_case(header), F.lit(" "), F.lit(space)))
+    # Passing the headers as a lambda's argument normalises them once, rather than once for every candidate.
+    return F.transform(F.array(F.reverse(normalised)), find_all)[0]

@@ -21,8 +21,8 @@ _NOT_ZERO = r"(?=[0.]*+[1-9])"
 # Leaves out zeros and vanishing exponents: a decimal cast rejects `0e50` and expands `1e-999999999` digit by digit.
 _MAGNITUDE = rf"{_NOT_ZERO}({_DIGITS}(?:[eE](?:\+?[0-9]++|-0*[0-9]{{1,5}}))?)"
 # Nearly all values have one of these forms, which can be cast as they are.
-_PLAIN_DECIMAL = r"^[0-9]++\.?[0-9]*+\z"
-_PLAIN_INT = r"^[0-9]++\z"
+_PLAIN_DECIMAL = r"[0-9]++\.?[0-9]*+\z"
+_PLAIN_INT = r"[0-9]++\z"
 
 
 def is_number(raw: Column) -> Column:
@@ -43,8 +43,8 @@ def is_non_negative(raw: Column) -> Column:
 def parse_rounded(raw: Column, target: NumberType) -> Column:
     """Round a number to `target`, halves away from zero. Junk and numbers out of range give null."""
     signed = F.concat_ws("", F.when(is_negative(raw), "-"), _magnitude_or_zero(raw, signs="+-"))
-    rounded = signed.try_cast("decimal(10,0)") if isinstance(target, IntegerType) else signed
-    return F.when(is_number(raw), rounded.try_cast(target))
+    text = F.when(raw.rlike(f"^-?{_PLAIN_DECIMAL}"), raw).when(is_number(raw), signed)
+    return (text.try_cast("decimal(10,0)") if isinstance(target, IntegerType) else text).try_cast(target)
 
 
 def parse_clamped(raw: Column, target: NumberType) -> Column:
@@ -61,12 +61,12 @@ def parse_measure(raw: Column, target: NumberType) -> Column:
     """
     text = _magnitude_or_zero(raw, signs="+")
     if isinstance(target, DecimalType):
-        return F.when(raw.rlike(_PLAIN_DECIMAL), raw).otherwise(text).try_cast(target)
+        return F.when(raw.rlike(f"^{_PLAIN_DECIMAL}"), raw).otherwise(text).try_cast(target)
     # Reading 28 places could carry a run of nines into the whole part. No int has twelve digits, so zeroing every
     # twelfth nine stops the carry and changes no result.
     no_carry = F.replace(text, F.lit("9" * 12), F.lit("9" * 11 + "0"))
     whole = F.floor(no_carry.try_cast("decimal(38,28)")).cast("string")
-    return F.when(raw.rlike(_PLAIN_INT), raw).otherwise(whole).try_cast(target)
+    return F.when(raw.rlike(f"^{_PLAIN_INT}"), raw).otherwise(whole).try_cast(target)
 
 
 def measure_overflows(raw: Column, target: NumberType) -> Column:

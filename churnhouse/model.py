@@ -26,7 +26,7 @@ class Table:
         name: The table's name in the catalog.
         columns: Column types by name, in stored order.
         surrogate_key: A column that the warehouse fills, where it is null, with values above all stored ones.
-        natural_key: The columns that identify a dimension member.
+        natural_key: The columns that identify a dimension member, or the source row behind a row.
         optional: Columns that written rows may lack, each with the SQL value it then gets.
         partition: The whole-number column by whose values the table can be replaced in part.
     """
@@ -103,19 +103,23 @@ PLAN_COLUMNS = ("contract", "internet_service", "payment_method")
 
 # Where a row came from. Extracts have only `row_id`; for a sheet it is the row number within `sheet_id`.
 _ORIGIN = {"source_name": StringType(), "delivery_id": LongType(), "sheet_id": LongType(), "row_id": LongType()}
+_ORIGIN_DEFAULTS = {**_null_if_absent(*_ORIGIN), "source_name": "'core'"}
+_SOURCE_ROW = ("row_id", "sheet_id", "source_name", "date_sk")
 _MEMBER_ORIGIN = {"source_sheet_id": LongType(), "source_row_id": LongType()}
 _RAW_VALUES = dict.fromkeys(("customer_id", *MEASURES, "churn_label"), StringType())
 
 STAGING = Table(
     "stg_churn",
     {**_ORIGIN, "customer_id": CUSTOMER_ID, **OBSERVATION, "notes": StringType(), "date_sk": LongType()},
-    optional=_null_if_absent(*_ORIGIN, "notes"),
+    natural_key=_SOURCE_ROW,
+    optional={**_ORIGIN_DEFAULTS, "notes": "NULL"},
     partition="date_sk",
 )
 QUARANTINE = Table(
     "stg_quarantine",
     {**_ORIGIN, "load_date": DateType(), **_RAW_VALUES, "reasons": StringType(), "date_sk": LongType()},
-    optional=_null_if_absent(*_ORIGIN),
+    natural_key=_SOURCE_ROW,
+    optional=_ORIGIN_DEFAULTS,
     partition="date_sk",
 )
 FILE_LEDGER = Table(
@@ -190,9 +194,10 @@ FOREIGN_KEYS = {
 }
 FACT = Table(
     "fact_churn",
-    {"fact_sk": LongType(), "row_id": LongType(), **OBSERVATION, **dict.fromkeys(FOREIGN_KEYS, LongType())},
+    {"fact_sk": LongType(), **_ORIGIN, **OBSERVATION, **dict.fromkeys(FOREIGN_KEYS, LongType())},
     surrogate_key="fact_sk",
-    optional=_null_if_absent("row_id", "geo_sk", "population_sk", "service_sk"),
+    natural_key=_SOURCE_ROW,
+    optional={**_ORIGIN_DEFAULTS, **_null_if_absent("customer_sk", "geo_sk", "population_sk", "service_sk")},
     partition="date_sk",
 )
 

@@ -1,4 +1,4 @@
-"""Linear models over categorical text columns.
+"""Generalised linear models over categorical text columns.
 
 Rows with equal features are merged into one weighted row before training, so the optimiser iterates over the distinct
 combinations, whose number barely grows with the data. A trained model is a short table of effects that analysts can
@@ -9,9 +9,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,11 @@ from churnhouse.functions.text import translated
 from churnhouse.scratch import checkpoint
 
 # A value with a smaller share of the weight, usually a typo, gets no effect. This also bounds the model's size.
-_MIN_VALUE_SHARE = 0.001
+_MIN_VALUE_SHARE = 0.003
+# Effects are shrunk as if by this many rows that show none, so a small table is not fitted to its noise.
+_PRIOR_ROWS = 200
+_MIN_RIDGE = 1e-4
+_TOLERANCE = 1e-3
 _INTERCEPT = "(intercept)"
 _SAVED_SCHEMA = "feature string, value string, effect double"
 
@@ -32,10 +35,11 @@ class CategoricalModel:
     effects: Mapping[str, Mapping[str, float]]
 
     @classmethod
-    def fit(
-        cls, estimator: LinearRegression | LogisticRegression, combinations: DataFrame, features: Sequence[str]
-    ) -> "CategoricalModel":
-        """Fit `estimator` to rows of `features`, `label` and `weight`. Without rows, the model always gives 0."""
+    def fit(cls, family: str, combinations: DataFrame, features: Sequence[str]) -> "CategoricalModel":
+        """Fit a `gaussian` or `binomial` model to rows of `features`, their mean `label` and its `weight`.
+
+        Without rows, the model always gives 0.
+        """
         combinations = checkpoint(combinations)
         total = combinations.agg(F.sum("weight")).first()[0]
         if total is None:
@@ -44,10 +48,12 @@ class CategoricalModel:
         weights = values.groupBy("feature", "value").agg(F.sum("weight").alias("weight"))
         common = sorted(weights.where(F.col("weight") >= _MIN_VALUE_SHARE * total).collect())
 
-        # The constant last entry gives the estimator a feature even if no value is common.
-        indicators = F.array(*(F.equal_null(row.feature, F.lit(row.value)) for row in common), F.lit(False))
-        encoded = combinations.withColumn("features", array_to_vector(indicators.cast("array<double>")))
-        fitted = estimator.fit(encoded, {estimator.weightCol: "weight"})
+        # The estimator needs a feature even if no value is common.
+        indicators = [F.equal_null(row.feature, F.lit(row.value)) for row in common] or [F.lit(False)]
+        encoded = combinations.withColumn("features", array_to_vector(F.array(*indicators).cast("array<double>")))
+        ridge = max(_PRIOR_ROWS / total, _MIN_RIDGE)
+        estimator = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=ridge, tol=_TOLERANCE)
+        fitted = estimator.fit(checkpoint(encoded.select("features", "label", "weight")))
         rows = [(row.feature, row.value, float(effect)) for row, effect in zip(common, fitted.coefficients.toArray())]
         return cls._from_rows([(_INTERCEPT, "", fitted.intercept), *rows])
 
@@ -67,7 +73,7 @@ class CategoricalModel:
         spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1).write.parquet(folder)
 
     def prediction(self) -> Column:
-        """Return the intercept plus the effects of a row's values."""
+        """Return the intercept plus the effects of a row's values. For a binomial model these are log-odds."""
         effects = (F.coalesce(translated(name, of_values), F.lit(0.0)) for name, of_values in self.effects.items())
         return sum(effects, F.lit(self.intercept))
 

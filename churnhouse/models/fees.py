@@ -1,6 +1,7 @@
 """Estimating the monthly charges that cleaning turns into zeros, from the services a customer has ordered."""
 
-from pyspark.ml.regression import LinearRegression
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +16,9 @@ from churnhouse.warehouse.members import customer_services
 from churnhouse.warehouse.staging import clean
 
 _ADD_ONS = tuple(name for name in SERVICES if name not in PLAN_COLUMNS)
-_RIDGE = 1e-3
 # Charges above this quantile are learnt as if they equalled it, so that mistyped amounts do not pull the prices.
 _OUTLIER_QUANTILE = 0.995
-_QUANTILE_ACCURACY = 1000
+_BUCKET_WIDTH = 0.1
 
 
 def impute_charges(core: DataFrame, services: DataFrame) -> DataFrame:
@@ -48,8 +48,17 @@ def impute_charges(core: DataFrame, services: DataFrame) -> DataFrame:
 
 
 def _learn_prices(training: DataFrame) -> CategoricalModel:
-    actual = F.col("actual").cast("double")
-    ceiling = training.agg(F.percentile_approx(actual, _OUTLIER_QUANTILE, _QUANTILE_ACCURACY)).first()[0]
-    mean_fee = F.avg(F.least(actual, F.lit(ceiling)))
+    mean_fee = F.avg(F.least(F.col("actual").cast("double"), F.lit(_outlier_ceiling(training))))
     combinations = training.groupBy(*SERVICES).agg(mean_fee.alias("label"), F.count("*").alias("weight"))
-    return CategoricalModel.fit(LinearRegression(regParam=_RIDGE, solver="normal"), combinations, list(SERVICES))
+    return CategoricalModel.fit("gaussian", combinations, list(SERVICES))
+
+
+def _outlier_ceiling(training: DataFrame) -> float:
+    """Return a charge just above `_OUTLIER_QUANTILE`, from a histogram of at most 200 logarithmic buckets."""
+    buckets = sorted(training.groupBy(F.ceil(F.log1p("actual") / _BUCKET_WIDTH)).count().collect())
+    spare = (1 - _OUTLIER_QUANTILE) * sum(count for _, count in buckets)
+    for bucket, count in reversed(buckets):
+        spare -= count
+        if spare < 0:
+            return math.expm1(bucket * _BUCKET_WIDTH)
+    return 0.0

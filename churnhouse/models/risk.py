@@ -1,13 +1,11 @@
 """The chance that an active customer churns in the next loaded month, by logistic regression."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnhouse.functions.ratios import band
 from churnhouse.model import PLAN_COLUMNS
 from churnhouse.models.categorical import CategoricalModel
-from churnhouse.operators.joins import stack
 from churnhouse.reports.movements import price_move
 from churnhouse.reports.snapshots import customer_timeline, linked_snapshots
 from churnhouse.warehouse.history import as_of, valid_until_next_load
@@ -19,7 +17,6 @@ TENURE_EDGES = (1, 3, 6, 12, 18, 24, 36, 48, 72)
 _ATTRIBUTES = ("senior_citizen", "partner")
 _SERVICES = ("online_security", "tech_support")
 _FEATURES = (*PLAN_COLUMNS, *_ATTRIBUTES, *_SERVICES, "tenure_band", "price_move", "churned_before")
-_RIDGE = 1e-4
 
 
 def active_snapshots(facts: DataFrame, demographics: DataFrame, services: DataFrame) -> DataFrame:
@@ -54,10 +51,10 @@ def active_snapshots(facts: DataFrame, demographics: DataFrame, services: DataFr
 def train(snapshots: DataFrame) -> CategoricalModel:
     """Learn the effects on the log-odds of churn from those `active_snapshots` whose outcome is known."""
     known = _with_features(snapshots.where("churned_next IS NOT NULL"))
-    combinations = known.groupBy(*_FEATURES, F.col("churned_next").alias("label")).agg(F.count("*").alias("weight"))
-    # One imagined case of each outcome keeps the model finite when no churn, or nothing at all, has been observed.
-    prior = snapshots.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "1 AS weight")
-    return CategoricalModel.fit(LogisticRegression(regParam=_RIDGE, tol=1e-4), stack([combinations, prior]), _FEATURES)
+    combinations = known.groupBy(*_FEATURES).agg(F.avg("churned_next").alias("label"), F.count("*").alias("weight"))
+    # Moving each share a hair away from 0 and 1 keeps the model finite when only one outcome has been observed.
+    smoothed = combinations.withColumn("label", F.expr("0.000001 + 0.999998 * label"))
+    return CategoricalModel.fit("binomial", smoothed, _FEATURES)
 
 
 def score(snapshots: DataFrame, model: CategoricalModel) -> DataFrame:

@@ -16,7 +16,7 @@ _PROBE_FRACTION = 0.01
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Return Spark's size estimate for a frame without running it. An unknown size reads as very large."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -67,17 +67,20 @@ def lookup(
     if mismatched := [name for name in on if row_types[name] != table_types[name]]:
         raise TypeError(f"Key columns must have the same type on both sides: {', '.join(mismatched)}")
 
+    is_small = fits_broadcast(table)
+    if not is_small:
+        table = narrowed_to(table, rows, on)
+    if not nulls_match and len(on) > 1:
+        table = table.dropna(subset=list(on))
     # Struct comparison treats nulls as equal.
     key = F.struct(*on) if nulls_match or len(on) > 1 else F.col(on[0])
-    if not nulls_match:
-        table = table.dropna(subset=list(on))
     left = rows.withColumn("_key", key)
     right = table.withColumn("_table_key", key).drop(*on)
     matches = F.expr("_key = _table_key")
     if condition is not None:
         matches &= condition
 
-    if fits_broadcast(table):
+    if is_small:
         right = F.broadcast(right)
     elif spread_by:
         salts = _salts_per_key(rows if probe is None else probe, key)
@@ -91,11 +94,22 @@ def lookup(
 def without_keys(rows: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     """Return the `rows`, which are distinct in `on`, whose key is not in `stored`. Nulls equal each other."""
     key = F.struct(*on).alias("_key")
-    stored_keys, new_keys = stored.select(key), rows.select(key)
-    if not fits_broadcast(stored_keys) and fits_broadcast(new_keys):
-        # A small load into a large table filters the table's keys in place instead of shuffling them all.
-        stored_keys = stored_keys.join(F.broadcast(new_keys), "_key", "left_semi")
-    return rows.select("*", key).join(stored_keys, "_key", "left_anti").drop("_key")
+    stored = stored.select(*on)
+    if not fits_broadcast(stored):
+        stored = narrowed_to(stored, rows, on)
+    return rows.select("*", key).join(stored.select(key), "_key", "left_anti").drop("_key")
+
+
+def narrowed_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Prepare a join by dropping table rows whose key `rows` lack, if those keys fit a broadcast.
+
+    A small load then filters a large table in place instead of shuffling all of it.
+    """
+    key = F.struct(*on).alias("_wanted")
+    wanted = rows.select(key)
+    if not fits_broadcast(wanted):
+        return table
+    return table.select("*", key).join(F.broadcast(wanted.distinct()), "_wanted", "left_semi").drop("_wanted")
 
 
 def _salts_per_key(rows: DataFrame, key: Column) -> dict[int, int]:

@@ -95,7 +95,7 @@ def merge_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give new customers gapless, reproducible keys above the stored ones, in order of id."""
-    ids = members.customer_members(read_core(spark, data_dir), demographics=None)
+    ids = members.customer_ids(read_core(spark, data_dir))
     return dimensions.with_gapless_keys(ids, read_table(spark, data_dir, "stored_customers"))
 
 

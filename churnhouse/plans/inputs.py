@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnhouse.model import DIM_CUSTOMER, DIM_TIME, FACT, Table
 from churnhouse.sources.extracts import core_or_fallback, read_fallback, read_table
+from churnhouse.sources.filesystem import Folder
+from churnhouse.sources.workbooks import read_workbook_folder
 from churnhouse.warehouse.staging import clean
 from churnhouse.warehouse.store import Warehouse
 
@@ -27,6 +29,13 @@ def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(read_core(spark, data_dir))
 
 
+def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the table of workbook files or, if the folder has no such table, the .xlsx files in and below it."""
+    if Folder(spark, data_dir).matches("workbook_files.parquet"):
+        return read_table(spark, data_dir, "workbook_files")
+    return read_workbook_folder(spark, data_dir)
+
+
 def copy_of_stored(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """Return a new warehouse that starts with writable copies of the named stored tables."""
     return Warehouse.fresh(spark, {table: read_table(spark, data_dir, STORED_TABLES[table]) for table in tables})

@@ -1,7 +1,8 @@
-"""Jobs that take in dealer workbooks and portal sheets."""
+"""Jobs that take in dealer workbooks and portal sheets. The workbook jobs also accept a plain folder of workbooks."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnhouse.plans.inputs import read_workbooks
 from churnhouse.quality.profiles import file_report, header_drift
 from churnhouse.scratch import new_folder
 from churnhouse.sources import sheets
@@ -14,18 +15,18 @@ from churnhouse.warehouse.staging import STAGED_COLUMNS, clean
 
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the first sheet of every workbook into text cells, warning of damaged files and going on."""
-    decoded = extract_workbooks(read_table(spark, data_dir, "workbook_files"))
+    decoded = extract_workbooks(read_workbooks(spark, data_dir))
     return sheets.headed_cells(decoded).withColumnRenamed("sheet_id", "file_id")
 
 
 def validate_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every workbook before loading: whether it is readable, and its row count and headers or its error."""
-    return file_report(decode_workbooks(read_table(spark, data_dir, "workbook_files"), with_cells=False))
+    return file_report(decode_workbooks(read_workbooks(spark, data_dir), with_cells=False))
 
 
 def extract_source_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the seven sources of every delivery to raw folders; returns what each delivery has and lacks."""
-    return extract_sources(read_table(spark, data_dir, "workbook_files"), new_folder(spark, "raw"))
+    return extract_sources(read_workbooks(spark, data_dir), new_folder(spark, "raw"))
 
 
 def resolve_header_aliases(spark: SparkSession, data_dir: str) -> DataFrame:

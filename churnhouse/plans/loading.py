@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from churnhouse.functions.dates import date_key
 from churnhouse.functions.ratios import money_sum
 from churnhouse.model import DIM_CUSTOMER, DIM_TIME, FACT, FOREIGN_KEYS, OBSERVATION, STAGING
-from churnhouse.plans.inputs import copy_of_stored, read_core, read_core_or_fallback, read_facts
+from churnhouse.plans.inputs import copy_of_stored, read_core, read_core_or_fallback, read_facts, read_workbooks
 from churnhouse.reports.kpis import MONTH, totals, with_rates
 from churnhouse.sources.extracts import Sources, read_fallback, read_sources, read_table
 from churnhouse.warehouse import deliveries, monthly
@@ -25,7 +25,7 @@ _YEAR_END_RUNS = (datetime.date(2023, 12, 31), datetime.date(2024, 12, 31))
 def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a warehouse and stage each dealer delivery from its core or fallback workbook; returns staging."""
     warehouse = Warehouse.fresh(spark)
-    deliveries.stage_workbooks(warehouse, read_table(spark, data_dir, "workbook_files"))
+    deliveries.stage_workbooks(warehouse, read_workbooks(spark, data_dir))
     return warehouse.read(STAGING).selectExpr("delivery_id", "int(row_id) AS row_no", "source_name", *STAGED_COLUMNS)
 
 
@@ -54,7 +54,7 @@ def promote_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbooks_to_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all dealer workbooks into a star schema; returns its monthly KPIs by gender, state and contract."""
     warehouse = Warehouse.fresh(spark)
-    deliveries.load_star(warehouse, read_table(spark, data_dir, "workbook_files"))
+    deliveries.load_star(warehouse, read_workbooks(spark, data_dir))
     groups = (*MONTH, "gender", "state", "contract")
     return with_rates(totals(read_star(warehouse, *groups), groups))
 
@@ -74,7 +74,7 @@ def incremental_monthly_load(
     dated = per_date.join(warehouse.read(DIM_TIME), "date_sk")
     newcomers = dated.groupBy(period).agg(F.sum("count").alias("new_customers"))
     report = query_kpi_view(warehouse).select("*", period).join(newcomers, "period", "left")
-    return report.drop("period").fillna({"new_customers": 0}).coalesce(1).orderBy(*MONTH)
+    return report.drop("period").fillna({"new_customers": 0}).orderBy(*MONTH)
 
 
 def append_mode_promotion(
@@ -110,7 +110,7 @@ def resume_interrupted_promotion(spark: SparkSession, data_dir: str) -> DataFram
     """Stop a promotion after half of its dates and finish it from what is stored; returns totals per date."""
     first_attempt, core = copy_of_stored(spark, data_dir, DIM_CUSTOMER), read_core(spark, data_dir)
     is_new = F.col("customer_sk") > first_attempt.highest_key(DIM_CUSTOMER)
-    sources = Sources(core.select("customer_id"), read_table(spark, data_dir, "demographics_extract"))
+    sources = Sources(customers=core, demographics=read_table(spark, data_dir, "demographics_extract"))
     dates = sorted(stage(first_attempt, core).dates)
     promote(first_attempt, sources, dates[: len(dates) // 2])
 

@@ -32,7 +32,7 @@ def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the core extract and append it to the stored facts; returns each date's row counts at every stage."""
     warehouse, core = copy_of_stored(spark, data_dir, FACT), read_core(spark, data_dir)
     stage(warehouse, core)
-    append_facts(warehouse, warehouse.read(STAGING).withColumn("customer_sk", F.lit(None)), strict=False)
+    append_facts(warehouse, warehouse.read(STAGING), strict=False)
     return reconciliation.reconcile(warehouse, core)
 
 

@@ -35,7 +35,7 @@ def heavy_ids(raw: DataFrame, one_in: int = 500) -> DataFrame:
     sketch = ids.freqItems(["customer_id"], support=1 / counters).toDF("candidates")
     candidates = F.broadcast(sketch.select(F.explode("candidates").alias("candidate")))
     # All other ids fall into one null group, so at most `counters` + 1 rows remain.
-    counted = ids.join(candidates, F.expr("customer_id = candidate"), "left").groupBy("candidate").count().coalesce(1)
+    counted = ids.join(candidates, F.expr("customer_id = candidate"), "left").groupBy("candidate").count()
     sized = counted.select("*", F.sum("count").over(Window.partitionBy())).toDF("customer_id", "id_rows", "table_rows")
     return sized.where(f"customer_id IS NOT NULL AND id_rows * {one_in} >= table_rows")
 

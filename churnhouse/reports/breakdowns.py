@@ -15,6 +15,7 @@ from churnhouse.functions.text import fold_case
 from churnhouse.model import ATTRIBUTES, CITY_FIGURES, PLAN_COLUMNS, SERVICES
 from churnhouse.operators.joins import lookup
 from churnhouse.reports.kpis import MONTH, TOTALS, add_up, kpis_by, lost_to_churn, totals, with_month, with_rates
+from churnhouse.scratch import checkpoint
 
 _PLACE = ("state", "city", "zip_code")
 
@@ -46,10 +47,12 @@ def by_demographics(facts: DataFrame, attributes: DataFrame) -> DataFrame:
 
 def by_service(facts: DataFrame, services: DataFrame) -> DataFrame:
     """Return the monthly KPIs for each value of each service, and its `share_pct` of the month's facts."""
-    usage = with_rates(_per_column_value(with_profile(facts, services), list(SERVICES), "service"))
-    month_sizes = with_month(facts).groupBy(*MONTH).agg(F.count("*").alias("month_size"))
+    usage = checkpoint(with_rates(_per_column_value(with_profile(facts, services), list(SERVICES), "service")))
+    # Twelve rows per month.
+    per_service = [*MONTH, "service_name"]
+    month_sizes = F.broadcast(usage.groupBy(*per_service).agg(F.sum("total_customers").alias("month_size")))
     share = percent(F.col("total_customers"), F.col("month_size"))
-    return usage.join(F.broadcast(month_sizes), list(MONTH)).withColumn("share_pct", share).drop("month_size")
+    return usage.join(month_sizes, per_service).withColumn("share_pct", share).drop("month_size")
 
 
 def by_location(facts: DataFrame, places: DataFrame) -> DataFrame:

@@ -24,8 +24,10 @@ def with_month(facts: DataFrame) -> DataFrame:
 
 def totals(facts: DataFrame, keys: Sequence[Column | str], *extra: Column) -> DataFrame:
     """Reduce facts to their `TOTALS` per group."""
-    churned, count = F.sum("churn_flag").alias("churned_customers"), F.count("*").alias("total_customers")
-    return facts.groupBy(*keys).agg(churned, count, money_sum("monthly_charges").alias("charges"), *extra)
+    # Whole cents add up several times faster than decimals, and have room for 9e16 in each group.
+    charges = "CAST(sum(bigint(monthly_charges * 100)) * 0.01 AS decimal(24,2)) AS charges"
+    sums = ("sum(churn_flag) AS churned_customers", "count(*) AS total_customers", charges)
+    return facts.groupBy(*keys).agg(*map(F.expr, sums), *extra)
 
 
 def add_up(grouped_totals: GroupedData, *extra: Column) -> DataFrame:
@@ -53,15 +55,16 @@ def kpis_by(facts: DataFrame, *keys: Column | str) -> DataFrame:
 
 def monthly_kpis(facts: DataFrame) -> DataFrame:
     """Return the KPIs of each month that has facts, in ascending order."""
-    # One row per month fits one task, which sorts them without the extra jobs of a distributed sort.
+    # One row per month is sorted where it is summed, sparing the second shuffle of a distributed sort.
     return kpis_by(facts).coalesce(1).orderBy(*MONTH)
 
 
 def churn_trend(facts: DataFrame, periods: int = 3) -> DataFrame:
     """Return each loaded month's churn rate, its change since the one before, and its mean over `periods` of them."""
+    # The window holds one row per month.
     by_month, rate = Window.orderBy(*MONTH), F.col("churn_rate_pct")
     recent = by_month.rowsBetween(1 - periods, Window.currentRow)
-    return monthly_kpis(facts).select(
+    return kpis_by(facts).select(
         *MONTH,
         rate,
         (rate - F.lag(rate).over(by_month)).cast("decimal(9,2)").alias("rate_change"),

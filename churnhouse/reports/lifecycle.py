@@ -77,7 +77,7 @@ def winback_rates(facts: DataFrame, horizons: Sequence[int] = (3, 6, 12)) -> Dat
     )
     return (
         churns.withColumnRenamed("last_month", "month_start")
-        .join(elapsed, "month_start")
+        .join(F.broadcast(elapsed), "month_start")
         .groupBy("month_start", "elapsed")
         .agg(churned.alias("churned"), F.count(away).alias("won_back"), *shares)
         .drop("elapsed")
@@ -107,7 +107,7 @@ def value_deciles(facts: DataFrame) -> DataFrame:
         money_sum("total_charges").alias("value_sum"),
     )
     all_ten = F.sum("value_sum").over(Window.partitionBy())
-    return deciles.coalesce(1).withColumn("value_share_pct", percent(F.col("value_sum"), all_ten))
+    return deciles.withColumn("value_share_pct", percent(F.col("value_sum"), all_ten))
 
 
 def customer_mart(facts: DataFrame, *profiles: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def latest_snapshots(facts: DataFrame, values: Sequence[str]) -> DataFrame:
 def loaded_months(facts: DataFrame) -> DataFrame:
     """Return each loaded `month_start` with its `previous_month`, its `next_month` and how many `months_after` it.
 
-    The calendar bounds this table, so it is marked for broadcasting.
+    The calendar bounds this table, so it can go through one window and be broadcast.
     """
     months = facts.where("customer_id IS NOT NULL").select(month_start("load_date").alias("month_start")).distinct()
     in_order = Window.orderBy("month_start")
@@ -45,7 +45,7 @@ def loaded_months(facts: DataFrame) -> DataFrame:
         "next_month": F.lead("month_start").over(in_order),
         "months_after": F.count("*").over(in_order.rowsBetween(1, Window.unboundedFollowing)),
     }
-    return F.broadcast(months.coalesce(1).withColumns(neighbours))
+    return months.withColumns(neighbours)
 
 
 def customer_timeline() -> WindowSpec:
@@ -67,7 +67,7 @@ def linked_snapshots(facts: DataFrame, values: Sequence[str]) -> DataFrame:
         "after": F.expr("IF(after.month_start = next_month, after, NULL)"),
     }
     linked = monthly_snapshots(facts, values).withColumns(neighbours)
-    return linked.join(loaded_months(facts), "month_start").withColumns(adjacent)
+    return linked.join(F.broadcast(loaded_months(facts)), "month_start").withColumns(adjacent)
 
 
 def _last_facts(facts: DataFrame, keys: list[str], values: Sequence[str], **totals: Column) -> DataFrame:

@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnhouse.session import is_local
+from churnhouse.sources.filesystem import Folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's folder under `spark.checkpoint.dir`.
@@ -17,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="churnhouse-"))
     return context.getCheckpointDir()
@@ -28,14 +32,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """Give an unused path in the shared folder, and remove what was written there when the block ends."""
+    return Folder(spark, shared_folder(spark)).temporary_subfolder()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage. Suits results that are read back whole."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into Parquet. Later steps can then prune columns and know the result's true size."""
-    folder = new_folder(rows.sparkSession, "rows")
+def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
+    """Compute `rows` once into Parquet, so that later steps can prune columns and know the result's true size.
+
+    Pass a `temporary_folder` as `within` unless the result is part of what a job returns.
+    """
+    folder = f"{within or shared_folder(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

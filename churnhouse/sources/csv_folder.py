@@ -1,7 +1,7 @@
 """Folders of CSV files that carry any text without loss.
 
-Files follow RFC 4180 in UTF-8, with line feeds between records. Null is an empty field and empty text is `""`. Since
-a quoted field may hold line breaks, a file cannot be split, and reading is parallel across files.
+Files are UTF-8, quoted as in RFC 4180. Null is an empty field and empty text is `""`. Since a quoted field may hold
+line breaks, a file cannot be split, and reading is parallel across files.
 """
 
 import uuid
@@ -17,7 +17,6 @@ _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -26,7 +25,7 @@ _ROWS_PER_FILE = 1_000_000
 
 def write_csv_folder(rows: DataFrame, folder: str) -> None:
     """Write rows as CSV files with header lines into a folder that does not exist yet."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
+    rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
 
 
 def read_csv_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -52,7 +52,8 @@ SCHEMAS = {
 class Sources:
     """The raw rows that dimensions are built from, under standard column names. Any source may be absent.
 
-    Rows are ordered by `row_id`, or by `sheet_id` and then `row_id` if they come from sheets.
+    Rows are ordered by `row_id`, or by `sheet_id` and then `row_id` if they come from sheets. `customers` holds the
+    ids that become customers; without it they are those of `core`, and without both those of the staged rows.
     """
 
     core: DataFrame | None = None
@@ -60,6 +61,7 @@ class Sources:
     location: DataFrame | None = None
     population: DataFrame | None = None
     services: DataFrame | None = None
+    customers: DataFrame | None = None
 
 
 def source_order(rows: DataFrame) -> list[str]:

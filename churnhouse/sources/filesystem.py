@@ -1,5 +1,9 @@
 """The few file operations that Spark has no DataFrame call for, on whatever file system a path names."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +34,23 @@ class Folder:
         """Create a subfolder unless it exists."""
         self._files.mkdirs(self._to_path(self._path, name))
 
-    def make_marker(self, name: str) -> None:
-        """Create an empty file unless it exists."""
-        self._files.createNewFile(self._to_path(self._path, name))
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, or replace its content."""
+        with closing(self._files.create(self._to_path(self._path, name))) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """Return a small file's content, or empty text if there is no such file."""
+        if not self.matches(name):
+            return ""
+        with closing(self._files.open(self._to_path(self._path, name))) as stream:
+            return stream.readAllBytes().decode()
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Give the path of a new subfolder, and remove that subfolder afterwards."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        try:
+            yield f"{self.uri}/{name}"
+        finally:
+            self._files.delete(self._to_path(self._path, name), True)

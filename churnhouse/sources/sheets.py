@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnhouse.functions.headers import Layout
-from churnhouse.sources.layouts import CORE_ALIASES, CORE_SOURCES, DEMOGRAPHIC_ALIASES, LAYOUTS
+from churnhouse.sources.layouts import CORE_SOURCES, LAYOUTS, STAGING_LAYOUT
 
 SHEET_SCHEMA = (
     "sheet_id bigint, delivery_id bigint, load_date date, source_name string, headers array<string>, "
@@ -49,15 +49,16 @@ def matched_rows(sheets: DataFrame, layout: Layout) -> DataFrame:
 
     Cells lacking in a short row are null. A sheet that has none of the columns gives no rows.
     """
-    matched = sheets.withColumn("_places", layout.positions("headers"))
-    # Emptying the cells instead of filtering keeps the optimiser from matching each sheet's headers twice.
-    useful = matched.withColumn("cell_rows", F.expr("IF(array_max(_places) IS NULL, NULL, cell_rows)"))
-    values = {}
+    fields = ["bigint(first_row_no + position) AS row_id"]
     for index, name in enumerate(layout.columns):
-        values[name] = F.expr(f"get(cells, _places[{index}] - 1)")
+        value = f"get(cells, _places[{index}] - 1)"
         if name in layout.defaults:
-            values[name] = F.when(F.expr(f"_places[{index}] IS NULL"), layout.defaults[name]).otherwise(values[name])
-    return raw_rows(useful).withColumns(values).selectExpr(*_SHEET_IDENTITY, "bigint(row_no) AS row_id", *values)
+            value = f"IF(_places[{index}] IS NULL, '{layout.defaults[name]}', {value})"
+        fields.append(f"{value} AS {name}")
+    # Emptying the cells instead of filtering keeps the optimiser from matching each sheet's headers twice.
+    cell_rows = "IF(array_max(_places) IS NULL, NULL, cell_rows)"
+    rows = f"inline(transform({cell_rows}, (cells, position) -> struct({', '.join(fields)})))"
+    return sheets.withColumn("_places", layout.positions).selectExpr(*_SHEET_IDENTITY, rows)
 
 
 def headed_cells(sheets: DataFrame) -> DataFrame:
@@ -70,20 +71,20 @@ def headed_cells(sheets: DataFrame) -> DataFrame:
 
 def header_matches(layout: Layout) -> Column:
     """Return, for each of the layout's columns, a struct of its name as `target` and the `col_no` that feeds it."""
-    return F.arrays_zip(F.lit(list(layout.columns)).alias("target"), layout.positions("headers").alias("col_no"))
+    return F.arrays_zip(F.lit(list(layout.columns)).alias("target"), layout.positions.alias("col_no"))
 
 
 def column_mapping(layout: Layout) -> Column:
     """Return a map from each of the layout's columns to the header that feeds it, or to null."""
-    winners = F.transform(layout.positions("headers"), lambda place: F.try_element_at("headers", place))
+    winners = F.transform(layout.positions, lambda place: F.try_element_at("headers", place))
     return F.map_from_arrays(F.lit(list(layout.columns)), winners)
 
 
 def with_alias_matches(sheets: DataFrame) -> DataFrame:
     """Return one row per core, fallback or demographics sheet, with its `header_matches` as `matches`."""
     heads = of_sources(sheet_heads(sheets), [*CORE_SOURCES, "demographics"])
-    matches = F.when(F.expr("source_name = 'demographics'"), header_matches(Layout(DEMOGRAPHIC_ALIASES)))
-    return heads.withColumn("matches", matches.otherwise(header_matches(Layout(CORE_ALIASES))))
+    matches = F.when(F.expr("source_name = 'demographics'"), header_matches(LAYOUTS["demographics"]))
+    return heads.withColumn("matches", matches.otherwise(header_matches(STAGING_LAYOUT)))
 
 
 def resolved_aliases(sheets: DataFrame) -> DataFrame:

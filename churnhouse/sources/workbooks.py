@@ -34,7 +34,6 @@ WORKBOOK_LISTING = {"recursiveFileLookup": True, "pathGlobFilter": "*.[xX][lL][s
 _BLOCK_ROWS = 4096
 _FIRST_DATA_ROW = 2
 _SPLIT_BYTES = 128 * 2**20
-_WARNING_EXAMPLES = 5
 
 
 def read_workbook_folder(spark: SparkSession, folder: str, as_of: datetime.date | None = None) -> DataFrame:
@@ -46,22 +45,22 @@ def read_workbook_folder(spark: SparkSession, folder: str, as_of: datetime.date
 def describe_files(binary_files: DataFrame, as_of: datetime.date | None = None) -> DataFrame:
     """Derive ids, load date and source from the paths of Spark's `binaryFile` rows, in a batch or a stream.
 
-    Each folder is one delivery. Its id is the folder's name if that is a number, and otherwise, like `file_id`, a
-    hash of the path. The load date is the last folder in the path named yyyy-mm-dd, else `as_of`, else the day the
-    file was written. The ending of the file's name gives the source, by `FILE_ENDINGS`.
+    The load date is the last folder in the path named yyyy-mm-dd, else `as_of`, else the day the file was written. The
+    files of one folder and load date are a delivery, so a folder that is refilled every month gives a new one each
+    time. Ids are hashes; `path` is kept to trace them. The ending of a file's name gives its source, by `FILE_ENDINGS`.
     """
-    folder = F.regexp_extract("path", r"^(.*)/", 1)
-    folder_number = F.regexp_extract(folder, r"/([0-9]+)$", 1).try_cast("bigint")
     folder_date = F.regexp_extract("path", r"^.*/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1).try_cast("date")
     stem = F.lower(F.regexp_extract("path", r"([^/]*)\.[^.]*$", 1))
     ending = F.regexp_extract(stem, rf"(?<![a-z])({'|'.join(FILE_ENDINGS)})$", 1)
+    load_date = F.coalesce(folder_date, F.lit(as_of), F.to_date("modificationTime"))
     # A spreadsheet program keeps a `~$` lock file beside each open workbook.
     return binary_files.where(~stem.startswith("~$")).select(
-        _path_id(F.col("path")).alias("file_id"),
-        F.coalesce(folder_number, _path_id(folder)).alias("delivery_id"),
-        F.coalesce(folder_date, F.lit(as_of), F.to_date("modificationTime")).alias("load_date"),
+        _hashed_id(F.col("path"), load_date).alias("file_id"),
+        _hashed_id(F.regexp_extract("path", r"^(.*)/", 1), load_date).alias("delivery_id"),
+        load_date.alias("load_date"),
         F.coalesce(translated(ending, FILE_ENDINGS), stem).alias("source_name"),
         "content",
+        "path",
     )
 
 
@@ -107,15 +106,13 @@ def decode_workbooks(
     return _across_cores(inputs).mapInArrow(decode, schema)
 
 
-def extract_workbooks(files: DataFrame) -> DataFrame:
-    """Decode workbooks once into shared storage, warn of the unreadable ones and return the sheets."""
-    sheets = materialize(decode_workbooks(files))
-    unreadable = sheets.where("error IS NOT NULL").select("sheet_id", "delivery_id", "source_name", "error")
-    examples = unreadable.take(_WARNING_EXAMPLES + 1)
-    for file in examples[:_WARNING_EXAMPLES]:
-        log.warning("Workbook %s (delivery %s, %s) is unreadable and counts as empty: %s", *file)
-    if len(examples) > _WARNING_EXAMPLES:
-        log.warning("%d workbooks are unreadable in all.", unreadable.count())
+def extract_workbooks(files: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Decode workbooks once, into the folder `scratch` if given, warn of the unreadable ones and return the sheets."""
+    sheets = materialize(decode_workbooks(files), scratch)
+    first = F.min(F.struct("sheet_id", "delivery_id", "source_name", "error"))
+    count, example = sheets.where("error IS NOT NULL").agg(F.count("*"), first).first()
+    if count:
+        log.warning("%d workbooks are unreadable and count as empty, such as %d (delivery %d, %s): %s", count, *example)
     return sheets
 
 
@@ -125,5 +122,5 @@ def _across_cores(files: DataFrame) -> DataFrame:
     return files.repartition(cores, "sheet_id") if estimated_bytes(files) < cores * _SPLIT_BYTES else files
 
 
-def _path_id(path: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(path), 1)
+def _hashed_id(path: Column, load_date: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(path, load_date), 1)

@@ -5,7 +5,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
-from functools import reduce
+from string import ascii_uppercase, digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -18,6 +18,7 @@ MISSING_TEXTS = frozenset(
 # The size limits of the file format.
 _MAX_ROWS = 1_048_576
 _MAX_COLUMNS = 16_384
+_STREAM_BYTES = 2**19
 # How the format writes control characters, and an underscore that could be taken for such an escape.
 _ESCAPE = re.compile(r"_x(00[01][0-9A-F]|005F)_")
 
@@ -71,28 +72,38 @@ def _relations(archive: zipfile.ZipFile, member: str) -> dict[str, tuple[str, st
 
 
 def _elements(archive: zipfile.ZipFile, member: str, tag: str) -> Iterator[Element]:
-    """Stream the elements of one tag, freeing each after use."""
-    suffix = "}" + tag
+    """Yield the elements of one tag. A large member is streamed, which is slower but frees each element after use."""
+    if archive.getinfo(member).file_size < _STREAM_BYTES:
+        root = ElementTree.fromstring(archive.read(member))
+        yield from root.iter(root.tag[: root.tag.find("}") + 1] + tag)
+        return
     with archive.open(member) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
+            if element.tag.rpartition("}")[2] == tag:
                 yield element
                 element.clear()
 
 
 def _cells(archive: zipfile.ZipFile, sheet: str) -> Iterator[tuple[int, int, Element]]:
-    """Stream a sheet's cells with their row and column. Without an address, each follows the one before."""
+    """Yield a sheet's cells with their row and column. Without an address, each follows the one before."""
     row_no = 0
     for row in _elements(archive, sheet, "row"):
         row_no, col_no = int(row.get("r", row_no + 1)), 0
         for cell in row:
-            letters = cell.get("r", "").rstrip("0123456789")
-            col_no = reduce(lambda number, letter: number * 26 + int(letter, 36) - 9, letters, 0) or col_no + 1
+            address = cell.get("r")
+            col_no = _column_number(address) if address else col_no + 1
             if not (0 < row_no <= _MAX_ROWS and 0 < col_no <= _MAX_COLUMNS):
                 raise ValueError(f"Row {row_no}, column {col_no} lies outside any sheet.")
             yield row_no, col_no, cell
 
 
+def _column_number(address: str) -> int:
+    number = 0
+    for letter in address.rstrip(digits):
+        number = number * 26 + ascii_uppercase.index(letter) + 1
+    return number
+
+
 def _cell_text(cell: Element, shared: list[str]) -> str:
     """Return what a cell shows, unformatted. A formula gives its stored result."""
     kind, namespace = cell.get("t", "n"), cell.tag.removesuffix("c")
@@ -112,6 +123,8 @@ def _cell_text(cell: Element, shared: list[str]) -> str:
 
 def _joined_runs(item: Element) -> str:
     """Join a string's plain text and formatted runs, leaving out phonetic guides."""
+    if len(item) == 1 and item[0].tag.endswith("}t"):
+        return _unescape(item[0].text or "")
     pieces = (piece for child in item for piece in (child if child.tag.endswith("}r") else [child]))
     return _unescape("".join(piece.text or "" for piece in pieces if piece.tag.endswith("}t")))
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnhouse.functions.dates import date_key
 from churnhouse.model import DIM_CUSTOMER, FACT, FILE_LEDGER, QUARANTINE, STAGING, Table
-from churnhouse.scratch import checkpoint
+from churnhouse.scratch import materialize, temporary_folder
 from churnhouse.session import run_together
 from churnhouse.sources.sheets import of_sources
 from churnhouse.sources.workbooks import extract_workbooks
@@ -26,7 +26,6 @@ from churnhouse.warehouse.store import Warehouse
 DISTINCT_ROWS = Table(
     "core_distinct", {name: QUARANTINE.columns[name] for name in (*RAW_COLUMNS, "date_sk")}, partition="date_sk"
 )
-_CORE_ROW = ("date_sk", "row_id")
 
 
 def stage_stream(warehouse: Warehouse, core: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -40,8 +39,8 @@ def stage_batch(warehouse: Warehouse, raw: DataFrame) -> None:
     facts, refused = split(raw)
     run_together(
         warehouse.spark,
-        lambda: insert_missing(warehouse, STAGING, facts, _CORE_ROW),
-        lambda: insert_missing(warehouse, QUARANTINE, refused, _CORE_ROW),
+        lambda: insert_missing(warehouse, STAGING, facts),
+        lambda: insert_missing(warehouse, QUARANTINE, refused),
     )
 
 
@@ -55,11 +54,15 @@ def promote_stream(
 
 def promote_batch(warehouse: Warehouse, facts: DataFrame, demographics: DataFrame) -> None:
     """Add one batch of cleaned rows to the customer and date dimensions, and then to the fact table."""
-    run_together(
-        warehouse.spark, lambda: load_customers(warehouse, facts, demographics), lambda: load_dates(warehouse, facts)
-    )
-    keys = warehouse.read(DIM_CUSTOMER).select("customer_id", "customer_sk")
-    insert_missing(warehouse, FACT, with_keys(facts, keys), _CORE_ROW)
+    spark = warehouse.spark
+    with temporary_folder(spark) as scratch:
+        # The steps below read the batch four times, mostly for one column.
+        facts = materialize(facts, scratch)
+        run_together(
+            spark, lambda: load_customers(warehouse, facts, demographics), lambda: load_dates(warehouse, facts)
+        )
+        keys = warehouse.read(DIM_CUSTOMER).select("customer_id", "customer_sk")
+        insert_missing(warehouse, FACT, with_keys(facts, keys))
 
 
 def ingest_workbooks(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -70,10 +73,11 @@ def ingest_workbooks(warehouse: Warehouse, files: DataFrame, every: str | None =
 
 def ingest_batch(warehouse: Warehouse, files: DataFrame) -> None:
     """Stage one batch of workbook files. The ledger is written last, so a file listed there is complete."""
-    sheets = extract_workbooks(files)
-    judged = checkpoint(judge_sheets(sheets))
-    insert_missing(warehouse, STAGING, accepted_facts(sheets, judged), ["sheet_id", "row_id"])
-    insert_missing(warehouse, FILE_LEDGER, judged, ["sheet_id"])
+    with temporary_folder(warehouse.spark) as scratch:
+        sheets = extract_workbooks(files, scratch)
+        judged = materialize(judge_sheets(sheets), scratch)
+        insert_missing(warehouse, STAGING, accepted_facts(sheets, judged), ["sheet_id", "row_id"])
+        insert_missing(warehouse, FILE_LEDGER, judged, ["sheet_id"])
 
 
 def ingested_files(warehouse: Warehouse) -> DataFrame:

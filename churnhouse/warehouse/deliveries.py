@@ -4,6 +4,7 @@ All deliveries are handled in the same jobs, and none affects another. What happ
 recorded in two ledger tables, since there may be far too many to log.
 """
 
+import datetime
 import logging
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,16 +12,16 @@ from pyspark.sql import functions as F
 
 from churnhouse.model import DELIVERY_LEDGER, FILE_LEDGER, STAGING
 from churnhouse.operators.dedupe import first_per_key
-from churnhouse.scratch import materialize
+from churnhouse.scratch import materialize, temporary_folder
 from churnhouse.session import run_together
 from churnhouse.sources.extracts import Sources
 from churnhouse.sources.layouts import CORE_SOURCES, ID_LAYOUT, LAYOUTS, SOURCE_NAMES, STAGING_LAYOUT
 from churnhouse.sources.sheets import column_mapping, matched_rows, of_sources, raw_rows, sheet_heads
 from churnhouse.sources.workbooks import extract_workbooks, read_workbook_folder
 from churnhouse.warehouse.kpi_view import create_star
-from churnhouse.warehouse.members import customer_members
+from churnhouse.warehouse.members import customer_ids, with_attributes
 from churnhouse.warehouse.merge import insert_missing
-from churnhouse.warehouse.promotion import promote
+from churnhouse.warehouse.promotion import promote, promote_appending
 from churnhouse.warehouse.staging import clean, is_misfit
 from churnhouse.warehouse.store import Warehouse
 
@@ -49,20 +50,28 @@ def stage_workbooks(warehouse: Warehouse, workbooks: DataFrame | str, *, append:
     files = _as_files(warehouse, workbooks)
     if not append:
         files = _not_yet_staged(warehouse, files)
-    return _stage_sheets(warehouse, files, extract_workbooks(of_sources(files, CORE_SOURCES)), append)
+    with temporary_folder(warehouse.spark) as scratch:
+        sheets = extract_workbooks(of_sources(files, CORE_SOURCES), scratch)
+        return _stage_sheets(warehouse, files, sheets, scratch, append=append)
+
+
+def promote_workbooks(warehouse: Warehouse, workbooks: DataFrame | str, append_as: datetime.date | None = None) -> int:
+    """Promote staging with dimensions from the workbooks, and return the number of facts written.
+
+    With a date as `append_as`, all of staging is appended under that date, as in `promote_appending`.
+    """
+    with temporary_folder(warehouse.spark) as scratch:
+        sources = sources_of(extract_workbooks(of_sources(_as_files(warehouse, workbooks), list(LAYOUTS)), scratch))
+        return promote_appending(warehouse, sources, append_as) if append_as else promote(warehouse, sources)
 
 
 def load_star(warehouse: Warehouse, workbooks: DataFrame | str) -> int:
     """Stage the deliveries and promote them, decoding each workbook once. Returns the number of facts written."""
     files = _as_files(warehouse, workbooks)
-    sheets = extract_workbooks(of_sources(files, list(LAYOUTS)))
-    _stage_sheets(warehouse, _not_yet_staged(warehouse, files), _not_yet_staged(warehouse, sheets), append=False)
-    return promote(warehouse, sources_of(sheets))
-
-
-def workbook_sources(files: DataFrame) -> Sources:
-    """Decode workbook files into the sources of a promotion."""
-    return sources_of(extract_workbooks(of_sources(files, list(LAYOUTS))))
+    with temporary_folder(warehouse.spark) as scratch:
+        sheets = extract_workbooks(of_sources(files, list(LAYOUTS)), scratch)
+        _stage_sheets(warehouse, _not_yet_staged(warehouse, files), _not_yet_staged(warehouse, sheets), scratch)
+        return promote(warehouse, sources_of(sheets))
 
 
 def sources_of(sheets: DataFrame) -> Sources:
@@ -70,7 +79,7 @@ def sources_of(sheets: DataFrame) -> Sources:
     main = sheets.join(_main_sheets(sheet_heads(sheets)), "sheet_id", "left_semi")
     sides = [name for name in LAYOUTS if name not in CORE_SOURCES]
     rows = {name: matched_rows(of_sources(sheets, [name]), LAYOUTS[name]) for name in sides}
-    return Sources(core=matched_rows(main, LAYOUTS["core"]), **rows)
+    return Sources(core=matched_rows(main, LAYOUTS["core"]), customers=_id_rows(sheets), **rows)
 
 
 def judge_sheets(sheets: DataFrame) -> DataFrame:
@@ -122,16 +131,17 @@ def extract_sources(files: DataFrame, raw_folder: str) -> DataFrame:
 
 
 def delivery_customers(sheets: DataFrame) -> DataFrame:
-    """Return each delivery's own customer dimension rows.
-
-    Ids come from the main sheet if it has an id column, and otherwise from the demographics sheet; never from both.
-    """
-    heads = sheet_heads(sheets).withColumn("has_ids", F.isnotnull(ID_LAYOUT.positions("headers")[0]))
-    with_ids = _main_sheets(heads, "has_ids").where("has_ids")
+    """Return each delivery's own customer dimension rows."""
     demographics = matched_rows(of_sources(sheets, ["demographics"]), LAYOUTS["demographics"])
-    from_main = matched_rows(sheets.join(with_ids, "sheet_id", "left_semi"), ID_LAYOUT)
-    from_demographics = demographics.join(with_ids, "delivery_id", "left_anti").select(*from_main.columns)
-    return customer_members(from_main.union(from_demographics), demographics, within=["delivery_id"])
+    return with_attributes(customer_ids(_id_rows(sheets), ["delivery_id"]), demographics, ["delivery_id"])
+
+
+def _id_rows(sheets: DataFrame) -> DataFrame:
+    """Return a delivery's ids from its main sheet if that has an id column, else from demographics; never from both."""
+    heads = sheet_heads(sheets).withColumn("has_ids", F.isnotnull(ID_LAYOUT.positions[0]))
+    main = _main_sheets(heads, "has_ids").where("has_ids").selectExpr("delivery_id", "sheet_id AS id_sheet")
+    candidates = of_sources(sheets, [*CORE_SOURCES, "demographics"]).join(main, "delivery_id", "left")
+    return matched_rows(candidates.where("coalesce(sheet_id = id_sheet, source_name = 'demographics')"), ID_LAYOUT)
 
 
 def _as_files(warehouse: Warehouse, workbooks: DataFrame | str) -> DataFrame:
@@ -144,10 +154,14 @@ def _not_yet_staged(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return files.join(warehouse.read(DELIVERY_LEDGER).where("outcome = 'staged'"), "delivery_id", "left_anti")
 
 
-def _stage_sheets(warehouse: Warehouse, files: DataFrame, sheets: DataFrame, append: bool) -> int:
+def _stage_sheets(
+    warehouse: Warehouse, files: DataFrame, sheets: DataFrame, scratch: str, *, append: bool = False
+) -> int:
     spark, candidates = warehouse.spark, of_sources(sheets, CORE_SOURCES)
-    judged, _ = run_together(spark, lambda: materialize(judge_sheets(candidates)), lambda: create_star(warehouse))
-    deliveries = materialize(_delivery_ledger(files, judged))
+    judged, _ = run_together(
+        spark, lambda: materialize(judge_sheets(candidates), scratch), lambda: create_star(warehouse)
+    )
+    deliveries = materialize(_delivery_ledger(files, judged), scratch)
 
     facts = accepted_facts(candidates, deliveries)
     if append:

@@ -9,8 +9,9 @@ from churnhouse.functions.dates import date_of_key
 from churnhouse.functions.text import fold_accents
 from churnhouse.model import DIM_CUSTOMER, DIM_SERVICES, DIM_TIME, Table
 from churnhouse.operators.dedupe import first_per_key
-from churnhouse.operators.joins import without_keys
+from churnhouse.operators.joins import narrowed_to, without_keys
 from churnhouse.operators.numbering import number_rows
+from churnhouse.scratch import materialize, temporary_folder
 from churnhouse.warehouse import members
 from churnhouse.warehouse.merge import append_if_any, insert_missing
 from churnhouse.warehouse.store import Warehouse
@@ -24,10 +25,20 @@ def load_customers(
     New keys are distinct and above all stored ones. With `gapless` they are also consecutive in id order, and so
     reproducible, at the cost of a sort.
     """
-    customers = members.customer_members(core, demographics)
-    if gapless:
-        return append_if_any(warehouse, DIM_CUSTOMER, with_gapless_keys(customers, warehouse.read(DIM_CUSTOMER)))
-    return insert_missing(warehouse, DIM_CUSTOMER, customers)
+    ids = members.customer_ids(core)
+    if not gapless and not warehouse.has_files(DIM_CUSTOMER):
+        return warehouse.append(DIM_CUSTOMER, members.with_attributes(ids, demographics)).rows
+
+    stored = warehouse.read(DIM_CUSTOMER)
+    new = with_gapless_keys(ids, stored) if gapless else without_keys(ids, stored, DIM_CUSTOMER.natural_key)
+    with temporary_folder(warehouse.spark) as scratch:
+        new = materialize(new, scratch)
+        if new.isEmpty():
+            return 0
+        # Most loads bring few new ids, and only their demographics need to be shuffled.
+        if demographics is not None:
+            demographics = narrowed_to(members.with_customer_id(demographics), new, DIM_CUSTOMER.natural_key)
+        return warehouse.append(DIM_CUSTOMER, members.with_attributes(new, demographics)).rows
 
 
 def with_gapless_keys(customers: DataFrame, stored: DataFrame) -> DataFrame:

@@ -10,12 +10,12 @@ from churnhouse.model import FACT, FOREIGN_KEYS, OBSERVATION
 from churnhouse.operators.dedupe import first_per_key
 from churnhouse.operators.joins import lookup, stack
 from churnhouse.scratch import materialize
+from churnhouse.sources.extracts import source_order
 from churnhouse.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
 _ORPHAN_EXAMPLES = 5
-_SPREAD = ("sheet_id", "row_id", "date_sk")
 
 
 class ForeignKeyError(ValueError):
@@ -52,7 +52,7 @@ def require_references(warehouse: Warehouse, *holders: DataFrame) -> None:
 
 def with_keys(staged: DataFrame, keys: DataFrame) -> DataFrame:
     """Add the dimension keys that `keys` has for each staged row's exact id. Rows without a match keep null keys."""
-    return lookup(staged, keys, ["customer_id"], spread_by=[name for name in _SPREAD if name in staged.columns])
+    return lookup(staged, keys, ["customer_id"], spread_by=source_order(staged))
 
 
 def append_facts(warehouse: Warehouse, facts: DataFrame, *, strict: bool = True) -> int:

@@ -70,11 +70,16 @@ def customer_services(
     return _first_per_customer(services, DIM_SERVICES, names, within)
 
 
-def customer_members(core: DataFrame, demographics: DataFrame | None, within: Sequence[str] = ()) -> DataFrame:
-    """Return one row per id in `core` (per value of `within`), with the attributes that `demographics` has for it."""
-    keys = [*within, "customer_id"]
-    ids = with_customer_id(core.select(*keys)).distinct()
-    return ids if demographics is None else ids.join(customer_attributes(demographics, within=within), keys, "left")
+def customer_ids(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Return the distinct conformed ids of raw rows (per value of `within`)."""
+    return with_customer_id(raw.select(*within, "customer_id")).distinct()
+
+
+def with_attributes(ids: DataFrame, demographics: DataFrame | None, within: Sequence[str] = ()) -> DataFrame:
+    """Add to `customer_ids` the attributes that `demographics`, if there are any, have for them."""
+    if demographics is None:
+        return ids
+    return ids.join(customer_attributes(demographics, within=within), [*within, "customer_id"], "left")
 
 
 def service_members(*sources: DataFrame) -> DataFrame:

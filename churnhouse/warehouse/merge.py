@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from churnhouse.model import Table
 from churnhouse.operators.joins import stack, without_keys
 from churnhouse.scratch import checkpoint
-from churnhouse.warehouse.store import Warehouse
+from churnhouse.warehouse.store import Warehouse, in_shape_of
 
 
 def append_if_any(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
@@ -26,13 +27,15 @@ def insert_missing(warehouse: Warehouse, table: Table, rows: DataFrame, key: Seq
 
     Args:
         warehouse: The warehouse to write to.
-        table: The target. If it is partitioned, only the partitions that `rows` fall into are searched.
+        table: The target. If it is partitioned, only the files that could hold any of the rows are searched.
         rows: The candidates, distinct in `key`.
         key: The columns to compare, nulls being equal. By default the table's natural key.
     """
+    key = key or table.natural_key
     if warehouse.has_files(table):
-        partitions = table.partition and [value for (value,) in rows.select(table.partition).distinct().collect()]
-        rows = without_keys(rows, warehouse.read(table, partitions), key or table.natural_key)
+        rows = in_shape_of(table, rows)
+        stored = _stored_nearby(warehouse, table, rows, key[0]) if table.partition else warehouse.read(table)
+        rows = without_keys(rows, stored, key)
     return append_if_any(warehouse, table, rows)
 
 
@@ -45,3 +48,11 @@ def upsert(warehouse: Warehouse, table: Table, changes: DataFrame) -> None:
     if not changes.isEmpty():
         untouched = warehouse.read(table).join(changes, table.surrogate_key, "left_anti")
         warehouse.replace(table, stack([untouched, changes]))
+
+
+def _stored_nearby(warehouse: Warehouse, table: Table, rows: DataFrame, column: str) -> DataFrame:
+    """Read the partitions that `rows` fall into, within their range of `column`, which lets Parquet skip files."""
+    ranges = rows.groupBy(table.partition).agg(F.min(column), F.max(column)).collect()
+    ends = [end for _, *both in ranges for end in both if end is not None]
+    in_range = F.col(column).between(min(ends, default=None), max(ends, default=None))
+    return warehouse.read(table, [partition for partition, *_ in ranges]).where(in_range | F.isnull(column))

@@ -24,15 +24,17 @@ log = logging.getLogger(__name__)
 
 _FIRST_VERSION = "v000000"
 _PUBLISHED = "_PUBLISHED"
+_HIGHEST_KEY = "_HIGHEST_KEY"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Written:
-    """What one write stored: the number of rows, and the partitions that received any."""
+    """What one write stored: the number of rows, the partitions that received any, and the greatest key."""
 
     rows: int
-    partitions: frozenset[int | None] = frozenset()
+    partitions: frozenset[int | None]
+    highest_key: int | None
 
 
 class Warehouse:
@@ -101,9 +103,14 @@ class Warehouse:
         return {None if value == _NULL_PARTITION else int(value) for value in values}
 
     def highest_key(self, table: Table) -> int:
-        """Return the greatest stored surrogate key, or 0 if there is none above that."""
+        """Return the greatest surrogate key that the table has held, or 0 if there was none above that.
+
+        Each write notes this down when it ends, so the table is scanned only after a write that did not end.
+        """
         if not self.has_files(table):
             return 0
+        if noted := self._folder.read_text(f"{table.name}/{_HIGHEST_KEY}"):
+            return int(noted)
         return max(self.read(table).agg(F.max(table.surrogate_key)).first()[0] or 0, 0)
 
     def append(self, table: Table, rows: DataFrame) -> Written:
@@ -139,7 +146,7 @@ class Warehouse:
         newest = max(self._folder.glob(f"{table.name}/v*"))
         version = f"{table.name}/v{int(newest.rpartition('v')[2]) + 1:06d}"
         written = self._write(table, rows, version, "errorifexists")
-        self._folder.make_marker(f"{version}/{_PUBLISHED}")
+        self._folder.write_text(f"{version}/{_PUBLISHED}", "")
         self._point_at(table, version)
         return written
 
@@ -164,8 +171,8 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout} {self._at(version)}")
         if not version.endswith(_FIRST_VERSION):
             self._point_at(table, version)
-        if table.partition and self.has_files(table):
-            self.spark.catalog.recoverPartitions(name)
+        if self.has_files(table):
+            self.spark.sql(f"{'REPAIR' if table.partition else 'REFRESH'} TABLE {name}")
 
     def _current_version(self, table: Table) -> str:
         markers = self._folder.glob(f"{table.name}/v*/{_PUBLISHED}")
@@ -180,46 +187,63 @@ class Warehouse:
     def _write_in_place(self, table: Table, rows: DataFrame, mode: str) -> Written:
         self.create(table)
         name = self.qualified(table.name)
+        # Should the write stop halfway, the table's next use looks at its folder afresh.
+        self._registered.discard(table.name)
         written = self._write(table, rows, self._current_version(table), mode)
         if written.partitions:
             clauses = " ".join(_partition_clause(table, value) for value in written.partitions)
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
         self.spark.catalog.refreshTable(name)
+        self._registered.add(table.name)
         return written
 
     def _write(self, table: Table, rows: DataFrame, version: str, mode: str) -> Written:
-        partitioned_by = [table.partition] if table.partition else []
-        metrics = ["count(*) AS rows"]
-        if table.partition:
-            metrics += [f"collect_set({table.partition}) AS partitions", f"any({table.partition} IS NULL) AS has_null"]
-        seen = Observation()
-        writer = self._shaped(table, rows).observe(seen, *map(F.expr, metrics)).write.partitionBy(*partitioned_by)
-        options = {
-            "partitionOverwriteMode": "dynamic",
-            # With a pending folder of its own, a write cannot publish task files that a killed job left behind.
-            "mapreduce.job.application.attempt.id": secrets.randbelow(2**31) if mode == "append" else 0,
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
-        }
-        writer.options(**options).parquet(f"{self.location}/{version}", mode=mode)
-        totals = seen.get
-        log.info("Wrote %d rows to %s.", totals["rows"], table.name)
-        null_partition = [None] if totals.get("has_null") else []
-        return Written(totals["rows"], frozenset([*totals.get("partitions", ()), *null_partition]))
-
-    def _shaped(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Give rows the table's columns and types, an even spread over files, and their surrogate keys."""
-        present, key = rows.columns, table.surrogate_key
-        require_columns(present, table.required, f"Data for {table.name}")
-        values = {name: f"`{name}`" if name in present else table.optional.get(name, "NULL") for name in table.columns}
-        rows = rows.selectExpr([f"CAST({sql} AS {table.frame_type(name)}) AS `{name}`" for name, sql in values.items()])
+        rows, path, key = in_shape_of(table, rows), f"{self.location}/{version}", table.surrogate_key
         if table.partition:
             # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", table.partition)
-        if key:
-            # Keys are drawn in the writing task from a range of its own, so a repeated task cannot make duplicates.
-            new_key = F.monotonically_increasing_id() + (self.highest_key(table) + 1)
-            rows = rows.withColumn(key, F.coalesce(key, new_key))
-        return rows
+        if key is None:
+            return _save(table, rows, path, mode)
+        highest, note = self.highest_key(table), f"{table.name}/{_HIGHEST_KEY}"
+        self._folder.write_text(note, "")
+        # Keys are drawn in the writing task from a range of its own, so a repeated task cannot make duplicates.
+        keyed = rows.withColumn(key, F.expr(f"coalesce({key}, {highest + 1}L + monotonically_increasing_id())"))
+        written = _save(table, keyed, path, mode)
+        self._folder.write_text(note, str(max(highest, written.highest_key or 0)))
+        return written
+
+
+def in_shape_of(table: Table, rows: DataFrame) -> DataFrame:
+    """Give rows exactly the table's columns and types.
+
+    Raises:
+        MissingColumnsError: If they lack a column that the table has no default for.
+    """
+    present = rows.columns
+    require_columns(present, table.required, f"Data for {table.name}")
+    values = {name: f"`{name}`" if name in present else table.optional.get(name, "NULL") for name in table.columns}
+    return rows.selectExpr([f"CAST({sql} AS {table.frame_type(name)}) AS `{name}`" for name, sql in values.items()])
+
+
+def _save(table: Table, rows: DataFrame, path: str, mode: str) -> Written:
+    """Write rows, observing on the way what they hold. Overwriting affects only the partitions that get rows."""
+    metrics = ["count(*) AS rows"]
+    if table.partition:
+        metrics += [f"collect_set({table.partition}) AS partitions", f"any({table.partition} IS NULL) AS has_null"]
+    if table.surrogate_key:
+        metrics.append(f"max({table.surrogate_key}) AS highest_key")
+    options = {
+        "partitionOverwriteMode": "dynamic",
+        # With a pending folder of its own, an append cannot publish task files that a killed job left behind.
+        "mapreduce.job.application.attempt.id": secrets.randbelow(2**31) if mode == "append" else 0,
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    }
+    seen = Observation()
+    rows.observe(seen, *map(F.expr, metrics)).write.options(**options).parquet(path, mode, partitionBy=table.partition)
+    found = seen.get
+    log.info("Wrote %d rows to %s.", found["rows"], table.name)
+    null_partition = [None] if found.get("has_null") else []
+    return Written(found["rows"], frozenset([*found.get("partitions", ()), *null_partition]), found.get("highest_key"))
 
 
 def _partition_clause(table: Table, value: int | None) -> str:

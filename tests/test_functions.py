@@ -129,4 +129,5 @@ def test_header_rules_agree_for_frames_and_sheets(spark, headers, found):
     layout = LAYOUTS["core"]
     expected = {name: found.get(name) for name in layout.columns}
     assert layout.match(headers) == expected
-    assert evaluate(spark, [headers], layout.positions, "array<string>") == [list(expected.values())]
+    sheet = frame(spark, [(headers,)], "headers array<string>")
+    assert sheet.select(layout.positions).first()[0] == list(expected.values())

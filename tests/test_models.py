@@ -60,6 +60,25 @@ def test_models_without_training_rows_still_predict(spark, tmp_path):
     assert values(fees.impute_charges(core, services), "split", "predicted") == [("missing", 0), ("test", 0)]
 
 
+@pytest.mark.parametrize("last_labels", [("No", "No"), ("Yes", "Yes"), ("No", "Yes")])
+def test_risk_stays_finite_when_outcomes_are_uniform_or_separable(spark, last_labels):
+    first = [{"customer_id": str(n), "contract": "ab"[n % 2]} for n in range(4000)]
+    second = [row | {"load_date": FEB, "churn_label": last_labels[n % 2]} for n, row in enumerate(first)]
+    facts = clean(extract(spark, "core", *first, *second))
+    snapshots = risk.active_snapshots(facts, extract(spark, "demographics"), extract(spark, "services"))
+    scored = risk.score(snapshots, risk.train(snapshots)).where("months_after = 1")
+    for outcome, chance in values(scored, "churned_next", "risk"):
+        assert 0 < abs(outcome - chance) < 0.1
+
+
+def test_a_mistyped_charge_does_not_pull_the_prices(spark):
+    rows = [{"contract": name, "monthly_charges": fee} for name, fee in [("a", "10"), ("b", "30")] * 200]
+    typo, unknown = {"contract": "a", "monthly_charges": "9999999"}, {"contract": " A", "monthly_charges": ""}
+    core = extract(spark, "core", *rows, typo, unknown | {"load_date": FEB})
+    imputed = fees.impute_charges(core, extract(spark, "services")).where("split = 'missing'")
+    assert values(imputed, "predicted") == [pytest.approx(10, abs=0.5)]
+
+
 def test_lifetime_value_equals_a_month_by_month_projection(spark):
     customers = {"new": (0, 20), "settled": (23, 50), "ancient": (2**31 - 1, 50)}
     rows = [

@@ -5,9 +5,12 @@ from itertools import product
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from churnhouse.model import DIM_CUSTOMER, STAGING
 from churnhouse.operators.columns import MissingColumnsError
+from churnhouse.plans.intake import validate_source_files
 from churnhouse.plans.loading import source_fallback
 from churnhouse.sources.csv_folder import read_csv_folder, write_csv_folder
 from churnhouse.sources.database import Database, PublishError
@@ -16,7 +19,7 @@ from churnhouse.sources.sheets import headed_cells, sheet_heads
 from churnhouse.sources.workbooks import decode_workbooks, extract_workbooks, read_workbook_folder
 from churnhouse.warehouse.csv_staging import stage_csv_folder
 from churnhouse.warehouse.staging import clean
-from tests.support import FEB, JAN, extract, frame, values
+from tests.support import FEB, JAN, MAR, extract, frame, values
 from tests.workbooks import workbook, workbook_files, workbook_of_xml
 
 
@@ -61,9 +64,12 @@ def test_a_folder_names_deliveries_dates_and_sources(spark, tmp_path):
     for name in [*names, "north/CustomerChurn.xlsx", "north/Acme_customer_churn.xlsx", "north/score.xlsx", "notes.txt"]:
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(workbook(["id"]))
-    found = values(read_workbook_folder(spark, str(tmp_path), FEB), "delivery_id", "load_date", "source_name")
-    north = found[-1][0]
-    assert found == [(7, JAN, "core"), (7, JAN, "location"), *((north, FEB, n) for n in ("core", "fallback", "score"))]
+    files = read_workbook_folder(spark, str(tmp_path), FEB)
+    deliveries = files.groupBy("delivery_id", "load_date").agg(F.sort_array(F.collect_list("source_name")))
+    assert values(deliveries.drop("delivery_id")) == [(JAN, ["core", "location"]), (FEB, ["core", "fallback", "score"])]
+    next_month = read_workbook_folder(spark, str(tmp_path), MAR)
+    assert set(values(next_month.join(files, "delivery_id", "left_anti"), "load_date")) == {MAR}
+    assert values(validate_source_files(spark, str(tmp_path)), "headers") == ["id"] * 5
 
 
 def test_any_reader_can_feed_the_cleaning(spark, tmp_path):
@@ -88,6 +94,12 @@ def test_csv_round_trip_loses_nothing(spark, tmp_path):
     assert values(read_csv_folder(spark, str(tmp_path / "csv"), rows.schema)) == values(rows)
 
 
+def test_csv_files_from_spreadsheets_are_read(spark, tmp_path):
+    (tmp_path / "export.csv").write_bytes('id,note\r\n1,"a,b"\r\n2,\r\n'.encode("utf-8-sig"))
+    schema = StructType.fromDDL("id int, note string")
+    assert values(read_csv_folder(spark, str(tmp_path), schema)) == [(1, "a,b"), (2, None)]
+
+
 def test_csv_files_lacking_a_column_are_refused(spark, warehouse, tmp_path):
     core, folder = extract(spark, "core", {"notes": "kept"}), str(tmp_path / "csv")
     write_csv_folder(core, folder)

@@ -4,11 +4,13 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import LongType
 
 from churnhouse.model import Table
 from churnhouse.operators.columns import MissingColumnsError
-from churnhouse.scratch import shared_folder
+from churnhouse.scratch import materialize, shared_folder, temporary_folder
+from churnhouse.sources.filesystem import Folder
 from churnhouse.warehouse.merge import insert_missing
 from churnhouse.warehouse.store import Warehouse
 from tests.support import frame, stored_files, values
@@ -65,6 +67,30 @@ def test_new_keys_exceed_stored_ones_and_repeats_touch_nothing(spark, warehouse)
     assert stored_files(warehouse, PLAIN) == files
 
 
+def test_keys_stay_distinct_after_a_stop_between_rows_and_bookkeeping(spark, warehouse, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def write_and_stop(*arguments, **options):
+        write(*arguments, **options)
+        raise InterruptedError
+
+    warehouse.append(PLAIN, spark.range(3))
+    assert warehouse.read(PLAIN).count() == 3
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(DataFrameWriter, "parquet", write_and_stop)
+        warehouse.append(PLAIN, spark.range(3, 6))
+    restarted = Warehouse(spark, warehouse.location)
+    assert insert_missing(restarted, PLAIN, spark.range(9)) == 3
+    assert len(set(values(restarted.read(PLAIN), "sk"))) == 9
+
+
+def test_keys_of_replaced_rows_are_not_given_out_again(spark, warehouse):
+    warehouse.append(PLAIN, frame(spark, [(50, 0)], "sk int, id int"))
+    warehouse.replace(PLAIN, frame(spark, [(7, 0)], "sk int, id int"))
+    warehouse.append(PLAIN, spark.range(1, 2, numPartitions=1))
+    assert values(warehouse.read(PLAIN), "sk") == [7, 51]
+
+
 def test_files_of_a_killed_job_are_not_published(spark, warehouse):
     warehouse.append(PLAIN, spark.range(1, numPartitions=1))
     (stored,) = stored_files(warehouse, PLAIN)
@@ -84,6 +110,15 @@ def test_scratch_data_goes_to_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in Warehouse.fresh(spark).location
 
 
+def test_a_temporary_folder_is_removed_and_nothing_beside_it(spark):
+    lasting = materialize(spark.range(2))
+    with temporary_folder(spark) as scratch:
+        materialize(spark.range(1), scratch)
+        assert Folder(spark, scratch).matches("*")
+    assert not Folder(spark, scratch).matches("*")
+    assert lasting.count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

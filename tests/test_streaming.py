@@ -6,6 +6,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnhouse.model import DIM_CUSTOMER, QUARANTINE, STAGING
 from churnhouse.streaming import loads, monitors
@@ -56,6 +57,13 @@ def test_staging(warehouse, feed):
     assert values(warehouse.read(QUARANTINE), "row_id") == [7]
 
 
+def test_rows_of_other_sources_with_the_same_number_are_not_taken_for_a_replay(spark, warehouse):
+    row = extract(spark, "core", {})
+    for origin in ({"sheet_id": F.lit(9)}, {"source_name": F.lit("fallback")}, {}):
+        loads.stage_batch(warehouse, row.withColumns(origin))
+    assert warehouse.read(STAGING).count() == 3
+
+
 def test_promotion(spark, warehouse, feed):
     feed(loads.promote_stream, extract(spark, "demographics", {"customer_id": "c", "gender": "Male"}))
     assert values(warehouse.read(DIM_CUSTOMER), "customer_id", "gender") == [("a", None), ("b", None), ("c", "Male")]
