@@ -128,6 +128,7 @@ FILE_LEDGER = Table(
         "delivery_id": LongType(),
         "sheet_id": LongType(),
         "source_name": StringType(),
+        "path": StringType(),
         "outcome": StringType(),
         "error": StringType(),
         "row_count": LongType(),
@@ -139,6 +140,7 @@ DELIVERY_LEDGER = Table(
     "delivery_ledger",
     {
         "delivery_id": LongType(),
+        "folder": StringType(),
         "sheet_id": LongType(),
         "outcome": StringType(),
         "missing_sources": ArrayType(StringType()),

@@ -31,7 +31,9 @@ cloudpickle.register_pickle_by_value(xlsx)
 FILE_ENDINGS = {**{name: name for name in SOURCE_NAMES}, "customer_churn": "core", "customerchurn": "fallback"}
 WORKBOOK_LISTING = {"recursiveFileLookup": True, "pathGlobFilter": "*.[xX][lL][sS][xX]"}
 
-_BLOCK_ROWS = 4096
+# Parquet readers hold 4,096 blocks at once, so blocks must be short.
+_BLOCK_ROWS = 128
+_ROWS_PER_BATCH = 8192
 _FIRST_DATA_ROW = 2
 _SPLIT_BYTES = 128 * 2**20
 
@@ -47,7 +49,7 @@ def describe_files(binary_files: DataFrame, as_of: datetime.date | None = None)
 
     The load date is the last folder in the path named yyyy-mm-dd, else `as_of`, else the day the file was written. The
     files of one folder and load date are a delivery, so a folder that is refilled every month gives a new one each
-    time. Ids are hashes; `path` is kept to trace them. The ending of a file's name gives its source, by `FILE_ENDINGS`.
+    time. Ids are hashes of `path` and date. The ending of a file's name gives its source, by `FILE_ENDINGS`.
     """
     folder_date = F.regexp_extract("path", r"^.*/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1).try_cast("date")
     stem = F.lower(F.regexp_extract("path", r"([^/]*)\.[^.]*$", 1))
@@ -64,6 +66,13 @@ def describe_files(binary_files: DataFrame, as_of: datetime.date | None = None)
     )
 
 
+def with_path(files: DataFrame) -> DataFrame:
+    """Give files from a table a `path` made of their ids, so that messages and ledgers can name any file."""
+    if "path" in files.columns:
+        return files
+    return files.withColumn("path", F.format_string("delivery %d/file %d", "delivery_id", "file_id"))
+
+
 def decode_workbooks(
     files: DataFrame, *, with_cells: bool = True, missing_texts: frozenset[str] = xlsx.MISSING_TEXTS
 ) -> DataFrame:
@@ -72,7 +81,7 @@ def decode_workbooks(
     An unreadable file gives a sheet with an `error` and no rows, so it never stops the job. Without `with_cells`,
     files are still checked to their end, but only headers and counts are returned.
     """
-    schema = StructType.fromDDL(SHEET_SCHEMA)
+    schema = StructType.fromDDL(f"{SHEET_SCHEMA}, path string")
     arrow_schema = to_arrow_schema(schema)
 
     def blocks_of(content: bytes) -> Iterator[dict]:
@@ -96,23 +105,23 @@ def decode_workbooks(
                 for block in blocks_of(content.as_py()):
                     pending.append(file | block)
                     pending_rows += 1 + len(block.get("cell_rows", ()))
-                    if pending_rows >= _BLOCK_ROWS:
+                    if pending_rows >= _ROWS_PER_BATCH:
                         yield pa.RecordBatch.from_pylist(pending, arrow_schema)
                         pending, pending_rows = [], 0
         if pending:
             yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
-    inputs = files.selectExpr("file_id AS sheet_id", "delivery_id", "load_date", "source_name", "content")
+    described = ("file_id AS sheet_id", "delivery_id", "load_date", "source_name", "path")
+    inputs = with_path(files).selectExpr(*described, "content")
     return _across_cores(inputs).mapInArrow(decode, schema)
 
 
 def extract_workbooks(files: DataFrame, scratch: str | None = None) -> DataFrame:
     """Decode workbooks once, into the folder `scratch` if given, warn of the unreadable ones and return the sheets."""
     sheets = materialize(decode_workbooks(files), scratch)
-    first = F.min(F.struct("sheet_id", "delivery_id", "source_name", "error"))
-    count, example = sheets.where("error IS NOT NULL").agg(F.count("*"), first).first()
+    count, example = sheets.where("error IS NOT NULL").agg(F.count("*"), F.min(F.struct("path", "error"))).first()
     if count:
-        log.warning("%d workbooks are unreadable and count as empty, such as %d (delivery %d, %s): %s", count, *example)
+        log.warning("%d workbooks are unreadable and count as empty, such as %s (%s).", count, *example)
     return sheets
 
 

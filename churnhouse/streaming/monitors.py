@@ -44,7 +44,7 @@ class LiveReport:
 
     def publish(self, warehouse: Warehouse, rows: DataFrame, batch_id: int) -> None:
         """Store one batch's rows, replacing those of an earlier attempt at the same batch."""
-        warehouse.replace_partitions(self.log, rows.withColumn("batch_id", F.lit(batch_id)))
+        warehouse.replace_partitions(self.log, rows.withColumn("batch_id", F.lit(batch_id)), rebalance=False)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """Return the report as of the last finished batch."""

@@ -17,7 +17,7 @@ from churnhouse.session import run_together
 from churnhouse.sources.extracts import Sources
 from churnhouse.sources.layouts import CORE_SOURCES, ID_LAYOUT, LAYOUTS, SOURCE_NAMES, STAGING_LAYOUT
 from churnhouse.sources.sheets import column_mapping, matched_rows, of_sources, raw_rows, sheet_heads
-from churnhouse.sources.workbooks import extract_workbooks, read_workbook_folder
+from churnhouse.sources.workbooks import extract_workbooks, read_workbook_folder, with_path
 from churnhouse.warehouse.kpi_view import create_star
 from churnhouse.warehouse.members import customer_ids, with_attributes
 from churnhouse.warehouse.merge import insert_missing
@@ -185,8 +185,10 @@ def _stage_sheets(
 def _delivery_ledger(files: DataFrame, judged: DataFrame) -> DataFrame:
     delivered = F.collect_set(F.when(F.col("source_name").isin(*SOURCE_NAMES), F.col("source_name")))
     missing = F.array_except(F.lit(list(SOURCE_NAMES)), delivered).alias("missing_sources")
+    folder = F.min(F.regexp_extract("path", "^(.*)/", 1)).alias("folder")
+    described = with_path(files).groupBy("delivery_id").agg(folder, missing)
     chosen = _main_sheets(judged.where("row_count > 0"), "outcome")
-    return files.groupBy("delivery_id").agg(missing).join(chosen, "delivery_id", "left").fillna({"outcome": "no_data"})
+    return described.join(chosen, "delivery_id", "left").fillna({"outcome": "no_data"})
 
 
 def _main_sheets(heads: DataFrame, *keep: str) -> DataFrame:
@@ -210,10 +212,10 @@ def _log_files(judged: DataFrame) -> None:
 
 
 def _log_deliveries(deliveries: DataFrame) -> None:
-    findings = deliveries.selectExpr("delivery_id", "explode(array_append(missing_sources, outcome)) AS finding")
-    summary = findings.groupBy("finding").agg(F.count("*"), F.min("delivery_id"))
+    findings = deliveries.selectExpr("folder", "explode(array_append(missing_sources, outcome)) AS finding")
+    summary = findings.groupBy("finding").agg(F.count("*"), F.min("folder"))
     for finding, count, example in sorted(summary.collect()):
         if finding in _FAILURES:
-            log.warning("%d deliveries, such as %d, staged nothing: %s.", count, example, _FAILURES[finding])
+            log.warning("%d deliveries, such as %s, staged nothing: %s.", count, example, _FAILURES[finding])
         elif finding in SOURCE_NAMES:
-            log.warning("%d deliveries, such as %d, lack the %s workbook.", count, example, finding)
+            log.warning("%d deliveries, such as %s, lack the %s workbook.", count, example, finding)

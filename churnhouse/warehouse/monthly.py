@@ -4,14 +4,14 @@ import datetime
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from churnhouse.functions.dates import key_of_day
+from churnhouse.scratch import checkpoint
 from churnhouse.session import run_together
 from churnhouse.sources.extracts import Sources
 from churnhouse.warehouse.dimensions import load_dates
 from churnhouse.warehouse.promotion import promote
-from churnhouse.warehouse.staging import StagingReport, stage
+from churnhouse.warehouse.staging import StagingReport, of_dates, stage
 from churnhouse.warehouse.store import Warehouse
 
 
@@ -21,18 +21,19 @@ def load(
     """Stage and promote the given load dates of raw core rows, by default all of them.
 
     Each date's facts replace those stored for it, so the outcome is the same however dates are grouped into runs or
-    repeated. A date with nothing but misfits enters the date dimension and keeps its stored facts.
+    repeated. A date without rows changes nothing, and one with nothing but misfits keeps its stored facts.
     """
-    if dates is not None:
-        raw = raw.where(F.col("load_date").isin(list(dates)))
-    report, _ = run_together(warehouse.spark, lambda: stage(warehouse, raw), lambda: load_dates(warehouse, raw))
+    days = checkpoint(of_dates(raw, dates).select("load_date").distinct())
+    delivered = [row.load_date for row in days.collect()]
+    report, _ = run_together(
+        warehouse.spark, lambda: stage(warehouse, raw, delivered), lambda: load_dates(warehouse, days)
+    )
     promote(warehouse, sources, report.dates)
     return report
 
 
 def reload_date(warehouse: Warehouse, day: datetime.date, corrected: DataFrame, sources: Sources) -> StagingReport:
     """Replace one date in staging and facts by its rows in `corrected`. The old rows go even if none replace them."""
-    dates = [key_of_day(day)]
-    report = stage(warehouse, corrected.where(F.col("load_date") == day), dates=dates)
-    promote(warehouse, sources, dates)
+    report = stage(warehouse, corrected, [day])
+    promote(warehouse, sources, [key_of_day(day)])
     return report

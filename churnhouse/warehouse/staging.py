@@ -5,8 +5,9 @@ hold, because its id or label is too long or a measure too large, is a misfit an
 remain are called facts throughout the library.
 """
 
+import datetime
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cache, reduce
 from operator import or_
@@ -14,7 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnhouse.functions.dates import date_key
+from churnhouse.functions.dates import date_key, key_of_day
 from churnhouse.functions.flags import churn_flag
 from churnhouse.functions.numbers import is_negative, is_non_negative, measure_overflows, parse_measure
 from churnhouse.functions.text import is_blank
@@ -69,6 +70,11 @@ def quarantine_reasons() -> Column:
     return F.concat_ws(",", F.when(_lacks_id(), "missing_id"), *measure_faults, F.when(is_misfit(), "misfit"))
 
 
+def of_dates(raw: DataFrame, dates: Collection[datetime.date] | None) -> DataFrame:
+    """Keep the rows of the given load dates, or all rows for None."""
+    return raw if dates is None else raw.where(F.col("load_date").isin(list(dates)))
+
+
 def clean(raw: DataFrame, *, strict: bool = False) -> DataFrame:
     """Return the facts of raw core rows: measures typed, `date_sk` and `churn_flag` added, other columns kept.
 
@@ -85,22 +91,24 @@ def split(raw: DataFrame, *, strict: bool = False) -> tuple[DataFrame, DataFrame
     return facts, raw.where(_is_refused(strict)).withColumns(findings)
 
 
-def stage(warehouse: Warehouse, raw: DataFrame, *, strict: bool = False, dates: Iterable[int] = ()) -> StagingReport:
-    """Replace the load dates of `raw` in staging and quarantine. Other dates stay, so no input changes nothing.
+def stage(
+    warehouse: Warehouse, raw: DataFrame, dates: Collection[datetime.date] | None = None, *, strict: bool = False
+) -> StagingReport:
+    """Replace load dates in staging and quarantine by their rows in `raw`. Other dates stay untouched.
 
     Args:
         warehouse: The warehouse to load.
         raw: Raw core rows. Origin columns and `notes` are staged too where present.
+        dates: The dates to replace, even by no rows. By default those that `raw` has, so no input changes nothing.
         strict: Whether to quarantine rows with a missing id or unusable measure instead of staging zeros.
-        dates: Further date keys to replace, even if `raw` has no row of them.
     """
-    facts, refused = split(raw, strict=strict)
+    facts, refused = split(of_dates(raw, dates), strict=strict)
     staged, set_aside = run_together(
         warehouse.spark,
-        lambda: warehouse.replace_partitions(STAGING, facts),
+        lambda: warehouse.replace_partitions(STAGING, facts, rebalance=dates is None or len(dates) > 1),
         lambda: warehouse.replace_partitions(QUARANTINE, refused),
     )
-    replaced = {*dates, *staged.partitions, *set_aside.partitions}
+    replaced = {*map(key_of_day, dates or ()), *staged.partitions, *set_aside.partitions}
     warehouse.clear_partitions(STAGING, replaced - staged.partitions)
     warehouse.clear_partitions(QUARANTINE, replaced - set_aside.partitions)
     return _reported(StagingReport(staged.rows, set_aside.rows, staged.partitions))

@@ -113,15 +113,21 @@ class Warehouse:
             return int(noted)
         return max(self.read(table).agg(F.max(table.surrogate_key)).first()[0] or 0, 0)
 
-    def append(self, table: Table, rows: DataFrame) -> Written:
-        """Add rows to a table."""
-        return self._write_in_place(table, rows, "append")
+    def append(self, table: Table, rows: DataFrame, *, rebalance: bool = True) -> Written:
+        """Add rows to a table.
 
-    def replace_partitions(self, table: Table, rows: DataFrame, also: Iterable[int | None] = ()) -> Written:
+        Rebalancing gathers a small partition into one file and splits a large one over many tasks. Rows that all fall
+        into one partition can do without that shuffle.
+        """
+        return self._write_in_place(table, rows, "append", rebalance)
+
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, also: Iterable[int | None] = (), *, rebalance: bool = True
+    ) -> Written:
         """Replace the partitions that `rows` fall into, empty the others of `also`, and leave the rest untouched."""
         if table.partition is None:
             raise ValueError(f"{table.name} has no partitions.")
-        written = self._write_in_place(table, rows, "overwrite")
+        written = self._write_in_place(table, rows, "overwrite", rebalance)
         self.clear_partitions(table, set(also) - written.partitions)
         return written
 
@@ -145,7 +151,7 @@ class Warehouse:
         self.create(table)
         newest = max(self._folder.glob(f"{table.name}/v*"))
         version = f"{table.name}/v{int(newest.rpartition('v')[2]) + 1:06d}"
-        written = self._write(table, rows, version, "errorifexists")
+        written = self._write(table, in_shape_of(table, rows), version, "errorifexists")
         self._folder.write_text(f"{version}/{_PUBLISHED}", "")
         self._point_at(table, version)
         return written
@@ -184,9 +190,11 @@ class Warehouse:
     def _at(self, version: str) -> str:
         return f"LOCATION {_quoted(f'{self.location}/{version}')}"
 
-    def _write_in_place(self, table: Table, rows: DataFrame, mode: str) -> Written:
+    def _write_in_place(self, table: Table, rows: DataFrame, mode: str, rebalance: bool) -> Written:
         self.create(table)
-        name = self.qualified(table.name)
+        name, rows = self.qualified(table.name), in_shape_of(table, rows)
+        if table.partition and rebalance:
+            rows = rows.hint("rebalance", table.partition)
         # Should the write stop halfway, the table's next use looks at its folder afresh.
         self._registered.discard(table.name)
         written = self._write(table, rows, self._current_version(table), mode)
@@ -198,10 +206,7 @@ class Warehouse:
         return written
 
     def _write(self, table: Table, rows: DataFrame, version: str, mode: str) -> Written:
-        rows, path, key = in_shape_of(table, rows), f"{self.location}/{version}", table.surrogate_key
-        if table.partition:
-            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", table.partition)
+        path, key = f"{self.location}/{version}", table.surrogate_key
         if key is None:
             return _save(table, rows, path, mode)
         highest, note = self.highest_key(table), f"{table.name}/{_HIGHEST_KEY}"

@@ -93,6 +93,8 @@ def test_a_restart_finishes_missing_half_written_and_restaged_dates(spark, wareh
 def test_dates_load_alike_together_or_apart_and_can_be_reloaded(spark, warehouse, core):
     for dates in ([FEB], [JAN, FEB], [MAR]):
         monthly.load(warehouse, core, Sources(), dates)
+    monthly.load(warehouse, core.limit(0), Sources(), [JAN])
+    assert warehouse.read(STAGING).count() == 6
     assert values(query_kpi_view(warehouse), "month", "total_customers") == [(1, 3), (2, 2), (3, 1)]
     assert values(retention(star_facts(warehouse)), "retained", "vanished") == [(0, 2), (1, 0)]
 
@@ -146,7 +148,8 @@ def test_each_delivery_is_staged_whole_or_reported(spark, warehouse, caplog):
     assert values(warehouse.read(DELIVERY_LEDGER), "delivery_id", "outcome") == list(enumerate(outcomes, start=1))
     first, second = warehouse.read(FILE_LEDGER).orderBy("sheet_id").take(2)
     assert (first.row_count, first.column_mapping["customer_id"], second.outcome) == (3, "Id", "not_needed")
-    assert all(warning in caplog.text for warning in ("unreadable", "lack the services workbook", "does not fit"))
+    for warning in ("delivery 2/file 4 (BadZipFile", "lack the services workbook", "delivery 3, staged nothing: a row"):
+        assert warning in caplog.text
     created = {table.name for table in spark.catalog.listTables(warehouse.database)}
     assert created >= {KPI_VIEW, *(table.name for table in STAR_TABLES)}
 

@@ -33,6 +33,11 @@ def test_the_kpi_report_reads_six_columns_and_shuffles_once(spark, data_dir, cap
     assert tree.count("Exchange") == 1
 
 
+def test_hotspots_are_cut_to_the_top_before_a_state_meets_in_one_task(spark, data_dir, capsys):
+    reports.churn_hotspots(spark, data_dir).explain()
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in capsys.readouterr().out.splitlines())
+
+
 def test_bundles_on_the_threshold_count_and_separators_do_no_harm(spark):
     rows = [("x;b=y", None, 1), ("x", "y", 1), ("x", "y", 0), ("x", "", 0)]
     customers = frame(spark, rows, "a string, b string, churn_flag int")

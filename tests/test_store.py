@@ -1,8 +1,10 @@
 """Creating, replacing and reopening warehouse tables."""
 
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import LongType
@@ -84,6 +86,22 @@ def test_keys_stay_distinct_after_a_stop_between_rows_and_bookkeeping(spark, war
     assert len(set(values(restarted.read(PLAIN), "sk"))) == 9
 
 
+@pytest.mark.parametrize("partition", [None, "day"])
+def test_tasks_that_fail_halfway_leave_no_doubled_rows_or_keys(spark, warehouse, partition):
+    def fail_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("made up for the test")
+            yield batch
+
+    table = Table("keyed", {"sk": LongType(), **BY_DAY.columns}, surrogate_key="sk", partition=partition)
+    rows = spark.range(50_000, numPartitions=2).selectExpr("id", "id % 3 AS day")
+    write = partial(warehouse.replace_partitions, rebalance=False) if partition else warehouse.append
+    assert write(table, rows.mapInArrow(fail_once, rows.schema)).rows == 50_000
+    counts = warehouse.read(table).selectExpr("count(*)", "count(DISTINCT id)", "count(DISTINCT sk)")
+    assert tuple(counts.first()) == (50_000,) * 3
+
+
 def test_keys_of_replaced_rows_are_not_given_out_again(spark, warehouse):
     warehouse.append(PLAIN, frame(spark, [(50, 0)], "sk int, id int"))
     warehouse.replace(PLAIN, frame(spark, [(7, 0)], "sk int, id int"))
