@@ -16,6 +16,7 @@ from churnhouse.operators.numbering import number_rows
 log = logging.getLogger(__name__)
 
 SEGMENT_MEASURES = ("tenure_months", "monthly_charges", "total_charges")
+_AXES = tuple(f"_{name}" for name in SEGMENT_MEASURES)
 _MAX_PASSES = 200
 
 Means = Mapping[int, Sequence[float]]
@@ -27,16 +28,16 @@ def segment_customers(customers: DataFrame, segments: int = 5, tolerance: float
     Each pass is one aggregation that returns the segments' means. It ends once at most a share `tolerance` of the
     customers are nearer to another segment's mean than to their own.
     """
-    ranked, count = number_rows(customers, ["total_charges", "customer_id"], "ahead", start=0)
+    as_floats = {axis: F.col(name).cast("double") for axis, name in zip(_AXES, SEGMENT_MEASURES, strict=True)}
+    ranked, count = number_rows(customers.withColumns(as_floats), ["total_charges", "customer_id"], "ahead", start=0)
     if count == 0:
         return customers.withColumn("segment", F.lit(0))
-    values = [F.col(name).cast("double") for name in SEGMENT_MEASURES]
-    spreads = ranked.agg(*map(F.stddev_pop, values)).first()
+    spreads = ranked.agg(*map(F.stddev_pop, _AXES)).first()
 
     def means_of(segment: Column, earlier: Column) -> tuple[Means, int]:
         """Return the means of an assignment, and how many customers it places otherwise than the earlier one."""
         placed = ranked.withColumns({"segment": segment, "earlier": earlier})
-        rows = placed.groupBy("segment").agg(F.expr("count_if(segment != earlier)"), *map(F.avg, values)).collect()
+        rows = placed.groupBy("segment").agg(F.expr("count_if(segment != earlier)"), *map(F.avg, _AXES)).collect()
         return {row[0]: row[2:] for row in rows}, sum(row[1] for row in rows)
 
     means, _ = means_of(_equal_groups(count, segments), F.lit(0))
@@ -50,7 +51,7 @@ def segment_customers(customers: DataFrame, segments: int = 5, tolerance: float
         segment = following
     else:
         log.warning("The segments were still moving after %d passes.", _MAX_PASSES)
-    return ranked.withColumn("segment", segment).drop("ahead")
+    return ranked.withColumn("segment", segment).drop("ahead", *_AXES)
 
 
 def _equal_groups(count: int, groups: int) -> Column:
@@ -61,13 +62,10 @@ def _equal_groups(count: int, groups: int) -> Column:
 
 
 def _nearest(means: Means, spreads: Sequence[float]) -> Column:
+    """Give the segment whose mean is closest in standard deviations. A constant measure plays no part."""
     choices = []
     for segment, mean in means.items():
-        gaps = (
-            f"(double({name}) - {centre!r}D) / {spread!r}D"
-            for name, centre, spread in zip(SEGMENT_MEASURES, mean, spreads, strict=True)
-            if spread
-        )
-        distance = " + ".join(f"pow({gap}, 2)" for gap in gaps) or "0D"
-        choices.append(f"struct({distance} AS distance, {segment} AS segment)")
+        axes = zip(_AXES, mean, spreads, strict=True)
+        gaps = (f"pow(({axis} - {centre!r}D) / {spread!r}D, 2)" for axis, centre, spread in axes if spread)
+        choices.append(f"struct({' + '.join(gaps) or '0D'} AS distance, {segment} AS segment)")
     return F.expr(f"array_min(array({', '.join(choices)})).segment")

@@ -12,6 +12,7 @@ _SALTED_KEYS = 256
 # Salts land on partitions at random, so it takes several for each to fill them evenly.
 _SALTS_PER_PARTITION = 16
 _PROBE_FRACTION = 0.01
+_NARROWING_KEYS = 500_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -106,10 +107,11 @@ def narrowed_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFra
     A small load then filters a large table in place instead of shuffling all of it.
     """
     key = F.struct(*on).alias("_wanted")
-    wanted = rows.select(key)
-    if not fits_broadcast(wanted):
+    wanted = rows.select(key).distinct()
+    # Estimates can be far too low for exploded or highly compressed rows, so a promising one is checked by a count.
+    if not fits_broadcast(wanted) or wanted.count() > _NARROWING_KEYS:
         return table
-    return table.select("*", key).join(F.broadcast(wanted.distinct()), "_wanted", "left_semi").drop("_wanted")
+    return table.select("*", key).join(F.broadcast(wanted), "_wanted", "left_semi").drop("_wanted")
 
 
 def _salts_per_key(rows: DataFrame, key: Column) -> dict[int, int]:

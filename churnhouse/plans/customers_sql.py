@@ -8,6 +8,7 @@ from churnhouse.plans.shared_sql import (
     PROFILES,
     SERVICES,
     SNAPSHOTS,
+    fold_case,
     money,
     percent,
     ratio,
@@ -195,8 +196,8 @@ PLAN_MIGRATIONS = statement(
         SELECT row_id, {standardized("contract")} AS contract, {standardized("internet_service")} AS internet_service,
                {standardized("payment_method")} AS payment_method
         FROM core_extract""",
-    choices="""
-        SELECT customer_id, month_start, nullif(monthly_charges, 0) AS fee, plan_column, lower(text) AS value
+    choices=f"""
+        SELECT customer_id, month_start, nullif(monthly_charges, 0) AS fee, plan_column, {fold_case("text")} AS value
         FROM (FROM plans UNPIVOT (text FOR plan_column IN (contract, internet_service, payment_method)))
         JOIN snapshots USING (row_id) WHERE churn_flag = 0""",
 )

@@ -18,12 +18,15 @@ def shared_folder(spark: SparkSession) -> str:
     Raises:
         RuntimeError: If the session runs on a cluster and names no shared folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not is_local(spark):
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir() or ""
+    if configured:
+        if not current.startswith(f"{Folder(spark, configured).uri.rstrip('/')}/"):
+            context.setCheckpointDir(configured)
+    elif not current:
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="churnhouse-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="churnhouse-"))
     return context.getCheckpointDir()
 
 

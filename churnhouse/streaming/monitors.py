@@ -17,12 +17,15 @@ from churnhouse.model import Table
 from churnhouse.reports.breakdowns import with_profile
 from churnhouse.reports.kpis import MONTH, totals, with_month
 from churnhouse.scratch import materialize
-from churnhouse.streaming.runner import start
+from churnhouse.streaming.runner import start, state_partitions
 from churnhouse.warehouse.kpi_view import kpi_columns
 from churnhouse.warehouse.members import customer_places
 from churnhouse.warehouse.staging import clean, is_invalid
 from churnhouse.warehouse.store import Warehouse
 
+# A year has under 9,000 hours, however many rows arrive in them.
+_HOURLY_STORES = 4
+
 
 @dataclass(frozen=True)
 class LiveReport:
@@ -92,10 +95,13 @@ def track_state_kpis(
     return start(facts, warehouse, STATE_KPIS.name, write_batch, every)
 
 
-def track_customer_status(warehouse: Warehouse, core: DataFrame, every: str | None = None) -> StreamingQuery:
+def track_customer_status(
+    warehouse: Warehouse, core: DataFrame, every: str | None = None, stores: int | None = None
+) -> StreamingQuery:
     """Keep `CUSTOMER_STATUS` current: whether each customer is `active`, `churned` or `won_back`.
 
-    The state is one row of aggregates per customer, which does not depend on the order in which rows arrive.
+    The state is one row of aggregates per customer, which does not depend on the order in which rows arrive. It is
+    split over a number of `stores` that is fixed at the first start, by default one per core.
     """
     customers = (
         clean(core)
@@ -114,7 +120,8 @@ def track_customer_status(warehouse: Warehouse, core: DataFrame, every: str | No
         .otherwise("active")
     )
     current = customers.selectExpr("*", "current.load_date AS last_load_date", "current.monthly_charges")
-    return _publish_updates(current.withColumn("status", status), warehouse, CUSTOMER_STATUS, every)
+    with state_partitions(core.sparkSession, stores or core.sparkSession.sparkContext.defaultParallelism):
+        return _publish_updates(current.withColumn("status", status), warehouse, CUSTOMER_STATUS, every)
 
 
 def track_arrivals(warehouse: Warehouse, core: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -125,7 +132,9 @@ def track_arrivals(warehouse: Warehouse, core: DataFrame, every: str | None = No
         F.count_if(is_invalid()).alias("invalid_rows"),
         F.min("load_date").alias("oldest_load_date"),
     )
-    return _publish_updates(hours.withColumn("window_start", F.col("window.start")), warehouse, HOURLY_ARRIVALS, every)
+    hours = hours.withColumn("window_start", F.col("window.start"))
+    with state_partitions(core.sparkSession, _HOURLY_STORES):
+        return _publish_updates(hours, warehouse, HOURLY_ARRIVALS, every)
 
 
 def _publish_updates(groups: DataFrame, warehouse: Warehouse, report: LiveReport, every: str | None) -> StreamingQuery:

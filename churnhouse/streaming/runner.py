@@ -1,6 +1,7 @@
 """Reading landing folders as streams, and running a stream into a warehouse."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -41,5 +42,20 @@ def start(
     return writer.trigger(**trigger).start(checkpointLocation=f"{warehouse.location}/_streams/{name}")
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the streams first started in this block `count` state stores, which they keep for good.
+
+    Every batch commits every store, so the session's shuffle partitions, sized for batch loads, would be far too many.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}

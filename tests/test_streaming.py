@@ -47,6 +47,7 @@ def feed(spark, warehouse, tmp_path):
             query = job(warehouse, watch_table(spark, landing, "core_extract"), *inputs)
             query.awaitTermination()
         assert [progress.batchId for progress in query.recentProgress if progress.numInputRows] == [1]
+        return query
 
     return run
 
@@ -93,8 +94,10 @@ def test_customer_status(warehouse, feed):
     assert emitted == [(0, "a", "active"), (0, "b", "active"), (1, "a", "won_back"), (1, "c", "churned")]
 
 
-def test_arrivals(warehouse, feed):
-    feed(monitors.track_arrivals)
+def test_arrivals(spark, warehouse, feed):
+    query = feed(monitors.track_arrivals)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     hours = [(datetime(2024, 2, 1, 3), 6, 0, 3, JAN), (datetime(2024, 4, 2, 9), 1, 1, 0, JAN)]
     assert values(monitors.HOURLY_ARRIVALS.read(warehouse)) == hours
 
