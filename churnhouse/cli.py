@@ -4,6 +4,7 @@ import argparse
 import importlib
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +56,8 @@ def _promote(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stage and promote the monthly extracts of a data folder."""
-    raw, sources = read_core_or_fallback(spark, options.data), read_sources(spark, options.data)
+    raw = read_core_or_fallback(spark, options.data)
+    sources = replace(read_sources(spark, options.data), core=raw)
     monthly.load(_warehouse(spark, options), raw, sources, options.dates)
 
 

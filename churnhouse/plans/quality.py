@@ -88,7 +88,7 @@ def suggest_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far the fallback extract agrees with core on the dates both have, to judge it as a substitute."""
+    """Show how far the fallback extract agrees with core on the dates both have, to rate it as a substitute."""
     return reconciliation.source_disagreements(read_facts(spark, data_dir), clean(read_fallback(spark, data_dir)))
 
 

@@ -2,6 +2,7 @@
 
 import datetime
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -28,6 +29,8 @@ def load(
     report, _ = run_together(
         warehouse.spark, lambda: stage(warehouse, raw, delivered), lambda: load_dates(warehouse, days)
     )
+    if sources.core is not None:
+        sources = replace(sources, core=of_dates(sources.core, dates))
     promote(warehouse, sources, report.dates)
     return report
 

@@ -1,6 +1,7 @@
 """The Spark session, warehouses and data folders that the tests share."""
 
 import os
+import sys
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -11,6 +12,14 @@ from churnhouse.session import build_session
 from churnhouse.warehouse.store import Warehouse
 from tests.odd_rows import write_with_odd_rows
 
+# The inputs are tiny, so the time goes into starting jobs and creating files, not into running optimised code.
+_JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -20,8 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # Each task gets a second attempt, as it would on a cluster.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
-            # The inputs are tiny, so the JVM's optimising compiler would never pay for itself.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
+            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),

@@ -1,7 +1,7 @@
 """The command line, from a folder of workbooks or extracts to KPIs and a database."""
 
 from churnhouse.cli import main
-from churnhouse.model import FACT
+from churnhouse.model import FACT, STAGING
 from churnhouse.sources.database import Database
 from churnhouse.warehouse.promotion import read_star
 from churnhouse.warehouse.store import Warehouse
@@ -27,6 +27,8 @@ def test_workbooks_to_kpis_and_database(spark, tmp_path, capsys):
 
 def test_monthly_load_and_a_job(spark, data_dir, tmp_path):
     main(["load", data_dir, "--dates", "2023-08-31", "--warehouse", str(tmp_path / "warehouse")])
-    assert Warehouse(spark, str(tmp_path / "warehouse")).partitions(FACT) == {20230831}
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    assert warehouse.partitions(FACT) == {20230831}
+    assert values(read_star(warehouse, "customer_id"), "customer_id") == values(warehouse.read(STAGING), "customer_id")
     main(["job", "churn_trend", data_dir, "--output", str(tmp_path / "trend")])
     assert "rate_change" in spark.read.parquet(str(tmp_path / "trend")).columns

@@ -107,6 +107,11 @@ def test_dates_load_alike_together_or_apart_and_can_be_reloaded(spark, warehouse
     assert values(warehouse.read(DIM_CUSTOMER), "customer_id") == ["a", "b", "c", "new"]
 
 
+def test_a_load_of_one_date_brings_only_that_dates_customers(warehouse, core):
+    monthly.load(warehouse, core, Sources(core), [FEB])
+    assert values(warehouse.read(DIM_CUSTOMER), "customer_id") == ["a", "b"]
+
+
 def test_append_mode_multiplies_facts_until_the_copies_are_removed(warehouse, core):
     for _ in range(2):
         stage_appending(warehouse, core)
