@@ -22,6 +22,7 @@ SHAPES = {
     "hex": re.compile(r"([0-9a-f]{24,})"),
 }
 _MIN_SECRET_LENGTH = 6
+MASK = "[REDACTED]"
 
 # Words and key prefixes that make a string's context sensitive.
 _SENSITIVE = re.compile(
@@ -90,7 +91,7 @@ def scan_secrets(docs: DataFrame, identifiers: Sequence[str] = (), *, min_novelt
 
 
 def redact_secrets(
-    docs: DataFrame, identifiers: Sequence[str] = (), *, min_novelty: float = 0.7, mask: str = "[REDACTED]"
+    docs: DataFrame, identifiers: Sequence[str] = (), *, min_novelty: float = 0.7, mask: str = MASK
 ) -> DataFrame:
     """Replace what `scan_secrets` finds in `text` by `mask`, once for secrets that overlap.
 

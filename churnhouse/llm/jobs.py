@@ -7,15 +7,36 @@ their digests, call the operators that these jobs use.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnhouse.llm import credentials, licenses, mixing, repeats, sharding
+from churnhouse.llm import (
+    credentials,
+    impacts,
+    licenses,
+    mixing,
+    neighbours,
+    packing,
+    repeats,
+    sharding,
+    simhash,
+    tokens,
+    toxicity,
+)
 from churnhouse.llm.frames import doc_id, whole_text
 from churnhouse.sources.extracts import table_path
 
+SHINGLE_WORDS = 3
+MAX_DIFFERING_BITS = 2
 MIN_REPEAT_BYTES = 50
+TOXIC_FROM = 0.5
 SHARDS = 8
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_VOLUME = 1.5
 MAX_EPOCHS = 2
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 0
+SEQUENCE_TOKENS = 2048
+QUERY_EVERY = 50
+MATCHES = 5
+INTEGER_SCALE = 256
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +49,53 @@ def standard_mix(docs: DataFrame) -> DataFrame:
     return mixing.plan_mix(docs, mixing.cyclic_weights(SOURCE_WEIGHTS), volume=MIX_VOLUME, max_epochs=MAX_EPOCHS)
 
 
+def standard_pieces(docs: DataFrame) -> DataFrame:
+    """Tokenize documents with the 49k word vocabulary in `TOKENIZER_DIR`, in pieces that fit a sequence."""
+    return tokens.cut_pieces(docs, TOKENIZER_FILE, SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT, by_word=True)
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """Learn toxicity from the folder's labels, leaving a fixed fifth of the documents out to measure it on."""
+    labels = docs.sparkSession.read.parquet(table_path(data_dir, "labels"))
+    return toxicity.fit_toxicity(docs, labels.where(~_is_held_out()))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the SimHash of its three-word shingles, and the least id that links of two bits at most reach."""
+    groups = simhash.group_near_duplicates(read_documents(spark, data_dir), SHINGLE_WORDS, MAX_DIFFERING_BITS)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a tokenized document: a checksum of its ids, and its place in a sequence of 2048 tokens."""
+    pieces = standard_pieces(read_documents(spark, data_dir))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def cosine_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is a multiple of 50: the five others with the largest cosine that the index finds."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return neighbours.nearest_neighbours(neighbours.build_index(vectors), vectors.where(_is_query()), MATCHES)
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is a multiple of 50: exactly the five others with the largest integer inner product."""
+    integers = impacts.quantize(spark.read.parquet(table_path(data_dir, "embeddings")), INTEGER_SCALE)
+    return impacts.top_matches(impacts.build_index(integers), integers.where(_is_query()), MATCHES)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether its label was held out, its toxicity score and verdict, and the sentences to blame."""
+    docs = read_documents(spark, data_dir)
+    return toxicity.score_toxicity(docs, toxicity_model(docs, data_dir), TOXIC_FROM).select(
+        doc_id(),
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        _listed_spans(F.col("offending")).alias("spans"),
+    )
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: where the three base notices stand unchanged, all labels found, and the closest match's score."""
     phrases = [notice.phrase for notice in licenses.BASE_NOTICES]
@@ -93,9 +161,18 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _is_held_out() -> Column:
+    return F.crc32(doc_id().cast("string").cast("binary")) % 5 == 0
+
+
+def _is_query() -> Column:
+    return F.col("vec_id") % QUERY_EVERY == 0
+
+
 def _listed_labels(notices: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(notices["label"])), ",")
 
 
-def _listed_spans(spans: Column, name: str) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[name], span.start, span.end)), ",")
+def _listed_spans(spans: Column, *names: str) -> Column:
+    fields = (*names, "start", "end")
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields))), ",")
