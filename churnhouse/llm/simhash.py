@@ -40,26 +40,14 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)), "little")
 
 
-def group_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, radius: int = 2, *, tree_size: int = 256, max_bucket: int = 8192
-) -> DataFrame:
-    """Group the documents that chains of fingerprints at most `radius` bits apart connect. No link is missed.
+def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+    """Group the documents that chains of fingerprints at most `radius` bits apart connect.
 
-    Copies collapse into one fingerprint first. The bits are cut into `radius` + 2 blocks, of which two near
-    fingerprints must agree in two; each pair of blocks puts a fingerprint in one bucket, and buckets are hashed to
-    shards. Every shard gets a BK-tree, which is probed by that shard's fingerprints. The trees are broadcast while
-    their stored size is within the session's broadcast threshold, and otherwise joined to their probes by shard.
+    Copies collapse into one fingerprint before any are linked, so a large group of them costs no more than a single one.
 
     Null and empty texts have fingerprint zero and link like any other. A row with a null id links nothing, and has the
     group of a document with its fingerprint, or else none. Repeated rows are each returned, no rows give no rows, and
-    other columns are ignored.
-
-    Args:
-        docs: `doc_id` and `text`.
-        shingle_words: The words in a shingle.
-        radius: The most bits in which linked fingerprints differ.
-        tree_size: The mean number of nodes in a tree. It does not change the result.
-        max_bucket: A bucket with more fingerprints is cut again by its remaining bits. It does not change the result.
+    columns other than `doc_id` and `text` are ignored.
 
     Returns:
         One row per row of `docs`: `doc_id`, `fingerprint` (its 64 bits as a long) and `component_id`, the least id in
@@ -76,12 +64,28 @@ def group_near_duplicates(
     texts = docs.select(doc_id(), whole_text().cast("binary").alias("text"))
     prints = materialize(texts.mapInArrow(fingerprinted, "doc_id bigint, fingerprint bigint"))
     distinct = materialize(prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    links = _probe(_build_trees(distinct, radius, tree_size, max_bucket), radius)
-    groups = distinct.join(connected_components(links), "node", "left")
+    groups = distinct.join(connected_components(link_fingerprints(distinct, radius)), "node", "left")
     groups = materialize(groups.select("fingerprint", F.coalesce("root", "node").alias("component_id")))
     return lookup(prints, groups, ["fingerprint"], spread_by=["doc_id"])
 
 
+def link_fingerprints(distinct: DataFrame, radius: int, *, tree_size: int = 256, max_bucket: int = 8192) -> DataFrame:
+    """Return links `a`, `b` that connect the same nodes as all pairs at most `radius` bits apart would.
+
+    The bits are cut into `radius` + 2 blocks, of which two near fingerprints must agree in two. Each pair of blocks
+    puts a fingerprint in one bucket, and buckets are hashed to shards. Every shard gets a BK-tree, which is probed by
+    that shard's fingerprints. The trees are broadcast while their stored size is within the session's broadcast
+    threshold, and otherwise joined to their probes by shard.
+
+    Args:
+        distinct: Each `fingerprint` once, with the `node` that stands for it. It is read several times.
+        radius: The most bits in which linked fingerprints differ.
+        tree_size: The mean number of nodes in a tree.
+        max_bucket: A bucket with more fingerprints is cut again by its remaining bits, which loses no link.
+    """
+    return _probe(_build_trees(distinct, radius, tree_size, max_bucket), radius)
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """Keep, with all its columns, the document with the least id in each group of `group_near_duplicates`.
 
