@@ -46,11 +46,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, within: str | None = None, **options: str) -> DataFrame:
     """Compute `rows` once into Parquet, so that later steps can prune columns and know the result's true size.
 
-    Pass a `temporary_folder` as `within` unless the result is part of what a job returns.
+    Pass a `temporary_folder` as `within` unless the result is part of what a job returns. `options` go to the writer.
     """
     folder = f"{within or shared_folder(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+    rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
