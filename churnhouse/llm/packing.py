@@ -61,7 +61,8 @@ def pack(pieces: DataFrame, capacity: int, search: Search = Search()) -> DataFra
         ValueError: If a piece is longer than `capacity`.
     """
     row_no, place = spare_name(pieces, "row"), spare_name(pieces, "place")
-    stored = materialize(pieces.withColumn(row_no, F.monotonically_increasing_id()))
+    # Token ids need an entropy coder to shrink, which the default codec lacks.
+    stored = materialize(pieces.withColumn(row_no, F.monotonically_increasing_id()), compression="zstd")
     items = stored.selectExpr(f"{row_no} AS row_no", "int(coalesce(length, 0)) AS length", "doc_id", "piece")
     if (items.agg(F.max("length")).first()[0] or 0) > capacity:
         raise ValueError(f"Some pieces are longer than the capacity of {capacity} tokens.")
