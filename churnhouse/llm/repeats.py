@@ -62,8 +62,8 @@ def remove_repeats(
     Returns:
         One row per row of `docs`: `doc_id`, the `kept` bytes, and the maximal `removed` spans (`start`, exclusive `end`).
     """
-    if length < 1:
-        raise ValueError("The repeat length must be positive.")
+    if length < 2:
+        raise ValueError("A repeat must be at least two bytes long.")
     texts = docs.select(doc_id(), whole_text().cast("binary").alias("text"))
     total = texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0
     parts = max(math.ceil(total / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)

@@ -155,15 +155,13 @@ class _Sentences:
             yield pc.if_else(pc.greater(lengths, length), stems, None)
 
     def occurrences(self, cues: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Return the sentence and the cue's number for every occurrence of a cue, by sentence."""
-        wanted, sentences, numbers = pa.array(cues, pa.string()), [], []
+        """Return, by sentence, each sentence with the number of each cue in it. Repeating a word adds nothing."""
+        wanted, pairs = pa.array(cues, pa.string()), []
         for form in self.cue_forms():
             number = pc.fill_null(pc.index_in(form, wanted), -1).to_numpy()[self.words]
-            sentences.append(self.sentence_of[number >= 0])
-            numbers.append(number[number >= 0])
-        sentences, numbers = np.concatenate(sentences), np.concatenate(numbers)
-        order = np.argsort(sentences, kind="stable")
-        return sentences[order], numbers[order]
+            pairs.append(self.sentence_of[number >= 0] << 32 | number[number >= 0])
+        distinct = np.unique(np.concatenate(pairs))
+        return distinct >> 32, distinct.astype(np.int32)
 
 
 def _example_sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Sentences]]:
