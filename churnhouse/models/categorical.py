@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,19 +17,22 @@ from pyspark.sql import functions as F
 from churnhouse.functions.text import translated
 from churnhouse.scratch import checkpoint
 
-# A value with a smaller share of the weight, usually a typo, gets no effect. This also bounds the model's size.
-_MIN_VALUE_SHARE = 0.003
+# Free text has no bound on its values. The most common get an effect of their own, and each of the others shares one of
+# its feature's slots, chosen by a hash. No value goes unlearnt, and the model's size is bounded all the same.
+_NAMED_VALUES = 1000
+_SHARED_SLOTS = 32
 # Effects are shrunk as if by this many rows that show none, so a small table is not fitted to its noise.
 _PRIOR_ROWS = 200
-_MIN_RIDGE = 1e-4
+_MIN_RIDGE = 1e-8
 _TOLERANCE = 1e-3
+_SLOT_PREFIX = "(shared slot) "
 _INTERCEPT = "(intercept)"
 _SAVED_SCHEMA = "feature string, value string, effect double"
 
 
 @dataclass(frozen=True)
 class CategoricalModel:
-    """An intercept, and per feature the effect of each common value. Null and other values have no effect."""
+    """An intercept, and per feature the effect of each value or shared slot. Null has no effect."""
 
     intercept: float
     effects: Mapping[str, Mapping[str, float]]
@@ -46,15 +49,21 @@ class CategoricalModel:
             return cls(0.0, {})
         values = combinations.unpivot("weight", list(features), "feature", "value").dropna()
         weights = values.groupBy("feature", "value").agg(F.sum("weight").alias("weight"))
-        common = sorted(weights.where(F.col("weight") >= _MIN_VALUE_SHARE * total).collect())
+        named = [row[:2] for row in weights.orderBy(F.desc("weight"), "feature", "value").take(_NAMED_VALUES)]
+        slots = [(name, f"{_SLOT_PREFIX}{slot}") for name in features for slot in range(_SHARED_SLOTS)]
+        terms = named + slots if len(named) == _NAMED_VALUES else named
 
-        # The estimator needs a feature even if no value is common.
-        indicators = [F.equal_null(row.feature, F.lit(row.value)) for row in common] or [F.lit(False)]
-        encoded = combinations.withColumn("features", array_to_vector(F.array(*indicators).cast("array<double>")))
+        def term_of(name: str) -> Column:
+            is_named = F.col(name).isin([value for feature, value in named if feature == name])
+            return F.concat(F.lit(f"{name}="), F.when(is_named, F.col(name)).otherwise(_slot(name)))
+
+        # The estimator needs a feature even if all values are null.
+        encoder = CountVectorizerModel.from_vocabulary([*map("=".join, terms)] or [""], "terms", "features")
+        encoded = encoder.transform(combinations.withColumn("terms", F.array_compact(F.array(*map(term_of, features)))))
         ridge = max(_PRIOR_ROWS / total, _MIN_RIDGE)
         estimator = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=ridge, tol=_TOLERANCE)
         fitted = estimator.fit(checkpoint(encoded.select("features", "label", "weight")))
-        rows = [(row.feature, row.value, float(effect)) for row, effect in zip(common, fitted.coefficients.toArray())]
+        rows = [(*pair, float(effect)) for pair, effect in zip(terms, fitted.coefficients.toArray())]
         return cls._from_rows([(_INTERCEPT, "", fitted.intercept), *rows])
 
     @classmethod
@@ -74,7 +83,10 @@ class CategoricalModel:
 
     def prediction(self) -> Column:
         """Return the intercept plus the effects of a row's values. For a binomial model these are log-odds."""
-        effects = (F.coalesce(translated(name, of_values), F.lit(0.0)) for name, of_values in self.effects.items())
+        effects = (
+            F.coalesce(translated(name, of_values), translated(_slot(name), of_values), F.lit(0.0))
+            for name, of_values in self.effects.items()
+        )
         return sum(effects, F.lit(self.intercept))
 
     @classmethod
@@ -83,3 +95,8 @@ class CategoricalModel:
         for feature, value, effect in sorted(rows):
             effects.setdefault(feature, {})[value] = effect
         return cls(effects.pop(_INTERCEPT)[""], effects)
+
+
+def _slot(feature: str) -> Column:
+    slot = F.concat(F.lit(_SLOT_PREFIX), F.pmod(F.xxhash64(feature), F.lit(_SHARED_SLOTS)))
+    return F.when(F.isnotnull(feature), slot)

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,28 @@ _SALTED_KEYS = 256
 _SALTS_PER_PARTITION = 16
 _PROBE_FRACTION = 0.01
 _NARROWING_KEYS = 500_000
+_BROADCAST_ROWS = 2_000_000
+# An estimate this small would have to be a thousand times too low to strain a broadcast.
+_TRIVIAL_BYTES = 2**20
+
+
+class Probe:
+    """Finds the frequent values of some keys in one pass over just their columns, when a lookup first needs them."""
+
+    def __init__(self, rows: DataFrame, *keys: Column | str) -> None:
+        self._rows, self._keys = rows, keys
+
+    @cached_property
+    def salts(self) -> dict[int, int]:
+        """The salts for the hash of each frequent value, in proportion to its estimated rows.
+
+        The estimate steers placement only. It never drops a row or changes a result.
+        """
+        hashes = F.explode(F.array(*map(F.xxhash64, self._keys))).alias("hash")
+        counts = self._rows.sample(_PROBE_FRACTION, seed=0).select(hashes).groupBy("hash").count()
+        frequent = dict(counts.orderBy(F.desc("count"), "hash").take(_SALTED_KEYS * len(self._keys)))
+        salts, total = _SALTS_PER_PARTITION * shuffle_partitions(self._rows) * len(self._keys), sum(frequent.values())
+        return {value: math.ceil(salts * count / total) for value, count in frequent.items() if salts * count > total}
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -20,10 +42,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Tell whether a frame is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+def fits_broadcast(rows: DataFrame, max_rows: int = _BROADCAST_ROWS) -> bool:
+    """Tell whether a frame is within the session's `spark.sql.autoBroadcastJoinThreshold` and within `max_rows`.
+
+    Estimates can be far too low for exploded or highly compressed rows, so a promising one is checked by a count.
+    """
+    estimate = estimated_bytes(rows)
+    return estimate <= _broadcast_threshold(rows) and (estimate <= _TRIVIAL_BYTES or rows.count() <= max_rows)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -44,7 +69,7 @@ def lookup(
     spread_by: Sequence[str],
     nulls_match: bool = False,
     condition: Column | None = None,
-    probe: DataFrame | None = None,
+    probe: DataFrame | Probe | None = None,
 ) -> DataFrame:
     """Left-join `table` to `rows` without sending all rows of a frequent key to one task.
 
@@ -59,7 +84,8 @@ def lookup(
             Pass none where the rows per key are known to be few, to skip salting.
         nulls_match: Whether null key values equal each other.
         condition: A further condition that a match must meet.
-        probe: A frame with the same keys as `rows` that is cheaper to read, for finding the frequent ones.
+        probe: A frame with the same keys as `rows` that is cheaper to read, for finding the frequent ones, or a
+            `Probe` that several lookups share.
 
     Raises:
         TypeError: If a key column's type differs between the sides, which would then salt its values differently.
@@ -83,8 +109,11 @@ def lookup(
 
     if is_small:
         right = F.broadcast(right)
-    elif spread_by:
-        salts = _salts_per_key(rows if probe is None else probe, key)
+    elif estimated_bytes(right) <= _broadcast_threshold(rows):
+        # The count has shown the estimate to be wrong, but Spark would go by it.
+        right = right.hint("merge")
+    if spread_by and not is_small:
+        salts = (probe if isinstance(probe, Probe) else Probe(rows if probe is None else probe, key)).salts
         left = left.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), _salt_count("_key", salts)))
         every_salt = F.sequence(F.lit(0), _salt_count("_table_key", salts) - 1)
         right = right.withColumn("_table_salt", F.explode(every_salt))
@@ -108,21 +137,13 @@ def narrowed_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFra
     """
     key = F.struct(*on).alias("_wanted")
     wanted = rows.select(key).distinct()
-    # Estimates can be far too low for exploded or highly compressed rows, so a promising one is checked by a count.
-    if not fits_broadcast(wanted) or wanted.count() > _NARROWING_KEYS:
+    if not fits_broadcast(wanted, _NARROWING_KEYS):
         return table
     return table.select("*", key).join(F.broadcast(wanted), "_wanted", "left_semi").drop("_wanted")
 
 
-def _salts_per_key(rows: DataFrame, key: Column) -> dict[int, int]:
-    """Share out the salts among the hashes of the most frequent keys, in proportion to their estimated rows.
-
-    The estimate steers placement only. It never drops a row or changes a result.
-    """
-    counts = rows.sample(_PROBE_FRACTION, seed=0).groupBy(F.xxhash64(key).alias("hash")).count()
-    frequent = dict(counts.orderBy(F.desc("count"), "hash").take(_SALTED_KEYS))
-    salts, total = _SALTS_PER_PARTITION * shuffle_partitions(rows), sum(frequent.values())
-    return {key_hash: math.ceil(salts * count / total) for key_hash, count in frequent.items() if salts * count > total}
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _salt_count(name: str, salts: Mapping[int, int]) -> Column:

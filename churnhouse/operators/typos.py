@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from churnhouse.operators.dedupe import first_per_key
 from churnhouse.operators.joins import shuffle_partitions
+from churnhouse.operators.numbering import number_rows
 
 _WHOLE = 0
-# Remainders longer than this travel as a digest, so a long text adds linear rather than quadratic shuffle volume.
+# Texts and remainders this long travel as a digest, so a long text adds linear rather than quadratic shuffle volume.
 _DIGEST_LENGTH = 64
 
 
@@ -29,24 +30,29 @@ def nearest_within_one_edit(queries: DataFrame, known: DataFrame) -> DataFrame:
         For each query `text` with a match: the closest, then least `entry`, its `distance`, and the number of all
         matching entries as `candidates`.
     """
+    # A text has a pattern per character, so patterns carry an entry's rank and a query's digest instead of the texts.
+    known, _ = number_rows(known, ["entry", "text"], "rank")
     index = (
         _patterns(known)
         .groupBy("gap", "rest")
-        .agg(F.min("entry").alias("entry"), F.count("*").alias("entries"), F.count_if("starts_run").alias("longer"))
+        .agg(F.min("rank").alias("rank"), F.count("*").alias("entries"), F.count_if("starts_run").alias("longer"))
     )
     # Each query grows into dozens of rows, so their partitions must not be merged for being small.
     queries = queries.select("text").distinct().repartition(shuffle_partitions(queries), F.xxhash64("text"))
+    queries = queries.withColumn("query", F.struct(_compact(F.col("text")).alias("short"), F.length("text").alias("size")))
     asked = _patterns(queries)
-    equal_or_replaced = asked.selectExpr("text", "gap", "rest", f"IF(gap = {_WHOLE}, 'equal', 'replaced') AS edit")
-    shorter = asked.where("starts_run").selectExpr("text", f"{_WHOLE} AS gap", "rest", "'shorter' AS edit")
-    any_gap = F.explode(F.sequence(F.lit(1), F.length("text") + 1)).alias("gap")
-    longer = queries.select("text", any_gap, _compact(F.col("text")), F.lit("longer"))
+    equal_or_replaced = asked.selectExpr("query", "gap", "rest", f"IF(gap = {_WHOLE}, 'equal', 'replaced') AS edit")
+    shorter = asked.where("starts_run").selectExpr("query", f"{_WHOLE} AS gap", "rest", "'shorter' AS edit")
+    any_gap = F.explode(F.sequence(F.lit(1), F.col("query.size") + 1)).alias("gap")
+    longer = queries.select("query", any_gap, "query.short", F.lit("longer"))
     hits = equal_or_replaced.union(shorter).union(longer).join(index, ["gap", "rest"])
 
     # An equal entry also shares each of the query's other patterns, and must count only once.
-    matches = "CASE edit WHEN 'equal' THEN entries * (1 - length(text)) WHEN 'longer' THEN longer ELSE entries END"
-    scored = hits.selectExpr("text", "entry", "IF(edit = 'equal', 0, 1) AS distance", f"{matches} AS matches")
-    return first_per_key(scored, ["text"], ["distance", "entry"], candidates=F.sum("matches")).drop("matches")
+    matches = "CASE edit WHEN 'equal' THEN entries * (1 - query.size) WHEN 'longer' THEN longer ELSE entries END"
+    scored = hits.selectExpr("query", "rank", "IF(edit = 'equal', 0, 1) AS distance", f"{matches} AS matches")
+    best = first_per_key(scored, ["query"], ["distance", "rank"], candidates=F.sum("matches"))
+    named = best.join(queries, "query").join(known.select("rank", "entry"), "rank")
+    return named.select("text", "entry", "distance", "candidates")
 
 
 def one_edit_links(texts: DataFrame, within: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnhouse.functions.text import fold_case
@@ -27,17 +27,12 @@ def coverage(sources: Mapping[str, DataFrame]) -> DataFrame:
 def heavy_ids(raw: DataFrame, one_in: int = 500) -> DataFrame:
     """Return the ids that hold at least one in `one_in` of the rows with an id, with `id_rows` and `table_rows`.
 
-    A first pass keeps a fixed number of counters, which cannot miss such an id. A second pass counts just those
-    candidates. The result is exact, and the ids are never shuffled.
+    The counts are exact. Each task adds up its own rows first, so a heavy id reaches the shuffle as one row per task,
+    and the total is summed from that same shuffle.
     """
-    ids = _ids(raw)
-    counters = 2 * one_in
-    sketch = ids.freqItems(["customer_id"], support=1 / counters).toDF("candidates")
-    candidates = F.broadcast(sketch.select(F.explode("candidates").alias("candidate")))
-    # All other ids fall into one null group, so at most `counters` + 1 rows remain.
-    counted = ids.join(candidates, F.expr("customer_id = candidate"), "left").groupBy("candidate").count()
-    sized = counted.select("*", F.sum("count").over(Window.partitionBy())).toDF("customer_id", "id_rows", "table_rows")
-    return sized.where(f"customer_id IS NOT NULL AND id_rows * {one_in} >= table_rows")
+    counted = _ids(raw).groupBy("customer_id").agg(F.count("*").alias("id_rows"))
+    sized = counted.withColumn("table_rows", counted.agg(F.sum("id_rows")).scalar())
+    return sized.where(f"id_rows * {one_in} >= table_rows")
 
 
 def suggest_repairs(core: DataFrame, trusted: DataFrame) -> DataFrame:

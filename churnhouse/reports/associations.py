@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from churnhouse.functions.ratios import percent
-from churnhouse.scratch import checkpoint
+from churnhouse.operators.joins import lookup
+from churnhouse.scratch import checkpoint, materialize
 
 _COLUMNS_PER_PASS = 4
-# Twelve services at a share of 5% need at most 60 of these.
-_BUNDLE_BITS = 63
+# Twelve services at a share of 5% fit one word. Lower shares or more services may take several.
+_WORD_BITS = 63
 
 
 def association_strength(customers: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -47,7 +48,7 @@ def association_strength(customers: DataFrame, features: Sequence[str]) -> DataF
 def frequent_bundles(customers: DataFrame, services: Sequence[str], min_share: Fraction = Fraction(1, 20)) -> DataFrame:
     """Return every set of `column=value` items that at least `min_share` of customers hold, with its holders' churn.
 
-    A customer's common items are packed into one number, and equal numbers are counted together. A few columns at a
+    A customer's common items are packed into a few numbers, and equal rows are counted together. A few columns at a
     time, each row then splits into the variants that keep or leave out each item, and equal rows merge. Rows whose
     items so far are too rare are dropped, since no superset of them can be common. The work thus follows the number
     of common bundles, not that of all subsets.
@@ -61,22 +62,24 @@ def frequent_bundles(customers: DataFrame, services: Sequence[str], min_share: F
     # At most 1 / `min_share` values of a column can be common.
     fields = _bit_fields(items.groupBy("service", "value").agg(*counts).where(is_common).collect())
 
-    rows = baskets.withColumn("bundle", sum((field.encode() for field in fields), F.lit(0).cast("bigint")))
-    decided = 0
+    words = sorted({field.word for field in fields})
+    packed = {word: sum(field.encode() for field in fields if field.word == word) for word in words}
+    rows, decided = baskets.withColumns(packed), dict.fromkeys(words, 0)
     for start in range(0, len(fields), _COLUMNS_PER_PASS):
-        if decided:
-            rows = checkpoint(rows).withColumn("so_far", F.expr(f"bundle & {decided}"))
-            # Likewise at most 1 / `min_share` rows for each subset of the decided columns.
-            common = F.broadcast(rows.groupBy("so_far").agg(*counts).where(is_common))
-            rows = rows.join(common, "so_far", "left_semi")
+        if start:
+            so_far = {f"{word}_so_far": F.expr(f"{word} & {mask}") for word, mask in decided.items()}
+            rows = checkpoint(rows).withColumns(so_far)
+            common = rows.groupBy(*so_far).agg(*counts).where(is_common).selectExpr(*so_far, "true AS is_common")
+            rows = lookup(rows, materialize(common), list(so_far), spread_by=words).where("is_common")
         for field in fields[start : start + _COLUMNS_PER_PASS]:
-            variants = f"IF(bundle & {field.mask} = 0, array(bundle), array(bundle, bundle & {~field.mask}))"
-            rows = rows.withColumn("bundle", F.explode(F.expr(variants)))
-            decided |= field.mask
-        rows = rows.groupBy("bundle").agg(*counts)
+            word, mask = field.word, field.mask
+            variants = f"IF({word} & {mask} = 0, array({word}), array({word}, {word} & {~mask}))"
+            rows = rows.withColumn(word, F.explode(F.expr(variants)))
+            decided[word] |= mask
+        rows = rows.groupBy(*words).agg(*counts)
 
     held = F.array_compact(F.array(*(field.decode() for field in fields)).cast("array<string>"))
-    return rows.where(is_common & (F.col("bundle") != 0)).select(
+    return rows.where(is_common & (F.size(held) > 0)).select(
         F.array_join(held, ";").alias("bundle"),
         F.size(held).alias("items"),
         "customers",
@@ -87,10 +90,11 @@ def frequent_bundles(customers: DataFrame, services: Sequence[str], min_share: F
 
 @dataclass(frozen=True)
 class _BitField:
-    """The bits of a packed `bundle` that number one service's common values from 1, with 0 for no item."""
+    """The bits of the packed column `word` that number one service's common values from 1, with 0 for no item."""
 
     service: str
     values: list[str]
+    word: str
     shift: int
 
     @property
@@ -102,16 +106,17 @@ class _BitField:
 
     def decode(self) -> Column:
         items = F.lit([f"{self.service}={value}" for value in self.values])
-        return F.get(items, F.expr(f"int(shiftright(bundle & {self.mask}, {self.shift})) - 1"))
+        return F.get(items, F.expr(f"int(shiftright({self.word} & {self.mask}, {self.shift})) - 1"))
 
 
 def _bit_fields(common_items: list[Row]) -> list[_BitField]:
     """Lay out one field per service, in alphabetical order."""
     fields: list[_BitField] = []
-    used_bits = 0
+    word_no = used_bits = 0
     for service, items in groupby(sorted(common_items), key=lambda item: item.service):
-        fields.append(_BitField(service, [item.value for item in items], used_bits))
+        values = [item.value for item in items]
+        if used_bits + len(values).bit_length() > _WORD_BITS:
+            word_no, used_bits = word_no + 1, 0
+        fields.append(_BitField(service, values, f"_word_{word_no}", used_bits))
         used_bits = fields[-1].mask.bit_length()
-    if used_bits > _BUNDLE_BITS:
-        raise ValueError("There are too many common items to pack. Use fewer services or a higher minimum share.")
     return fields

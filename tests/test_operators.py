@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from churnhouse.operators.columns import MissingColumnsError, apply_layout
 from churnhouse.operators.dedupe import first_per_key, last_per_key
 from churnhouse.operators.graphs import connected_components, follow_chains
-from churnhouse.operators.joins import estimated_bytes, lookup, without_keys
+from churnhouse.operators.joins import estimated_bytes, fits_broadcast, lookup, without_keys
 from churnhouse.operators.numbering import number_rows, running_product
 from churnhouse.operators.typos import nearest_within_one_edit, one_edit_links
 from churnhouse.sources.layouts import STAGING_LAYOUT
@@ -127,6 +127,29 @@ def test_nearest_text_equals_comparing_all_pairs(spark):
     assert values(nearest, "text", "distance", "entry", "candidates") == expected
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_doubling_a_text_at_most_doubles_the_shuffle(spark):
+    def shuffled_so_far():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    volumes = []
+    for length in (2000, 4000):
+        text, before = "".join(random.Random(1).choices("abcdefgh", k=length)), shuffled_so_far()
+        known = frame(spark, [(text[1:], text[1:])], "text string, entry string")
+        assert values(nearest_within_one_edit(frame(spark, [(text,)], "text string"), known), "distance") == [1]
+        volumes.append(shuffled_so_far() - before)
+    assert volumes[1] <= 2.1 * volumes[0]
+
+
+def test_a_small_estimate_is_checked_by_a_count(spark):
+    exploded = spark.range(200_000).select(F.explode(F.sequence("id", F.col("id") + 10)))
+    assert estimated_bytes(exploded) < 10 * 2**20
+    assert fits_broadcast(spark.range(200_000))
+    assert not fits_broadcast(exploded)
+
+
 def test_links_connect_what_all_pairs_would(spark):
     words = ["".join(letters) for size in range(1, 5) for letters in product("abcd", repeat=size)]
     texts = list(enumerate(random.Random(9).sample(list(product("xy", words)), 90)))
