@@ -9,18 +9,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnhouse.model import STAR_TABLES
+from churnhouse.functions.dates import key_of_day
 from churnhouse.plans.inputs import read_core_or_fallback
 from churnhouse.session import build_session
 from churnhouse.sources.database import Database
 from churnhouse.sources.extracts import read_sources
-from churnhouse.sources.workbooks import read_workbook_folder
 from churnhouse.warehouse import deliveries, monthly
 from churnhouse.warehouse.kpi_view import query_kpi_view
+from churnhouse.warehouse.publishing import publish_star
 from churnhouse.warehouse.store import Warehouse
 
 _JOB_MODULES = ("loading", "intake", "dimensions", "quality", "reports", "customers", "predictions")
 _SHOWN_ROWS = 240
+_FORMATS = {"xlsx": deliveries.WORKBOOKS, "csv": deliveries.CSV_FILES}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -43,22 +44,29 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _etl(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Create the warehouse and stage a folder of workbooks."""
-    files = read_workbook_folder(spark, options.workbooks, options.as_of)
-    deliveries.stage_workbooks(_warehouse(spark, options), files, append=options.append)
+    """Create the warehouse and stage a folder of deliveries. Fails if none of them can be staged."""
+    channel = _FORMATS[options.format]
+    files, warehouse = channel.read(spark, options.workbooks, options.as_of), _warehouse(spark, options)
+    try:
+        deliveries.stage_workbooks(warehouse, files, channel, append=options.append, require_any=True)
+    except deliveries.NothingStagedError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _promote(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the dimensions from a folder of workbooks and promote staging into facts."""
-    files = read_workbook_folder(spark, options.workbooks, options.as_of)
-    deliveries.promote_workbooks(_warehouse(spark, options), files, options.as_of if options.append else None)
+    """Load the dimensions from a folder of deliveries and promote their staged rows into facts."""
+    channel, append_as = _FORMATS[options.format], options.as_of if options.append else None
+    if append_as and any(_matching(options).values()):
+        raise SystemExit("--append cannot be combined with --ignore-case or --dated-keys.")
+    files = channel.read(spark, options.workbooks, options.as_of)
+    deliveries.promote_workbooks(_warehouse(spark, options), files, append_as, channel, **_matching(options))
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stage and promote the monthly extracts of a data folder."""
     raw = read_core_or_fallback(spark, options.data)
     sources = replace(read_sources(spark, options.data), core=raw)
-    monthly.load(_warehouse(spark, options), raw, sources, options.dates)
+    monthly.load(_warehouse(spark, options), raw, sources, options.dates, **_matching(options))
 
 
 def _kpis(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -67,10 +75,9 @@ def _kpis(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Copy the warehouse's tables into a relational database, replacing tables of the same names."""
-    warehouse, database = _warehouse(spark, options), Database(options.url)
-    for table in STAR_TABLES:
-        database.publish(table, warehouse.read(table))
+    """Publish the star, with its keys and KPI view, to a relational database."""
+    dates = options.dates and map(key_of_day, options.dates)
+    publish_star(_warehouse(spark, options), Database(options.url), dates)
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -86,6 +93,10 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.database)
 
 
+def _matching(options: argparse.Namespace) -> dict[str, bool]:
+    return {"ignore_case": options.ignore_case, "as_of": options.dated_keys}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="churnhouse", description="A subscriber churn warehouse on Spark.")
     commands = parser.add_subparsers(required=True)
@@ -101,13 +112,18 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--warehouse", required=True, help="the warehouse's folder")
         each.add_argument("--database", help="the warehouse's name in the Spark catalog")
     for each in (etl, promotion):
-        each.add_argument("workbooks", help="a folder of .xlsx files, or of one such folder per delivery")
+        each.add_argument("workbooks", help="a folder of files, or of one such folder per delivery")
+        each.add_argument("--format", choices=_FORMATS, default="xlsx", help="the kind of files (default: xlsx)")
         each.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="load date (default: today)")
         each.add_argument("--append", action="store_true", help="add all rows again, whatever is already loaded")
     job.add_argument("name", choices=sorted(jobs()), metavar="name", help="one of: %(choices)s")
     for each in (load, job):
         each.add_argument("data", help="a folder of Parquet input tables")
-    load.add_argument("--dates", nargs="+", type=date.fromisoformat, help="the load dates (default: all)")
+    for each in (promotion, load):
+        each.add_argument("--ignore-case", action="store_true", help="match keys whatever their case and accents")
+        each.add_argument("--dated-keys", action="store_true", help="link the place and services valid on each date")
+    for each in (load, publish):
+        each.add_argument("--dates", nargs="+", type=date.fromisoformat, help="the load dates (default: all)")
     publish.add_argument("url", help="the database's JDBC URL")
     job.add_argument("--output", help="a new folder for the result (default: show its first rows)")
     return parser

@@ -1,8 +1,8 @@
 """Exact parsing of numbers that arrive as text.
 
 A number is ASCII: optional surrounding white space, an optional sign, digits with an optional point, and an
-optional exponent. Everything else (`NaN`, `inf`, `1,200`, full-width digits) is junk. Values go from text straight
-to decimals, never through floating point, so they are rounded once.
+optional exponent. Everything else (`NaN`, `inf`, `1,200`, full-width digits or spaces) is junk. Values go from text
+straight to decimals, never through floating point, so they are rounded once.
 """
 
 from decimal import Decimal
@@ -11,8 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
-from churnhouse.functions.text import padded_pattern
-
 NumberType = DecimalType | IntegerType
 
 _DIGITS = r"(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
@@ -27,17 +25,17 @@ _PLAIN_INT = r"[0-9]++\z"
 
 def is_number(raw: Column) -> Column:
     """Tell whether a text is a number. Null gives null."""
-    return raw.rlike(padded_pattern(_NUMBER))
+    return raw.rlike(_padded(_NUMBER))
 
 
 def is_negative(raw: Column) -> Column:
     """Tell whether a text is a number below zero, which `-0` is not. Null gives null."""
-    return raw.rlike(padded_pattern(f"(?=-{_NOT_ZERO}){_NUMBER}"))
+    return raw.rlike(_padded(f"(?=-{_NOT_ZERO}){_NUMBER}"))
 
 
 def is_non_negative(raw: Column) -> Column:
     """Tell whether a text is a number of zero or more. Null gives null."""
-    return raw.rlike(padded_pattern(f"(?!-{_NOT_ZERO}){_NUMBER}"))
+    return raw.rlike(_padded(f"(?!-{_NOT_ZERO}){_NUMBER}"))
 
 
 def parse_rounded(raw: Column, target: NumberType) -> Column:
@@ -77,9 +75,14 @@ def measure_overflows(raw: Column, target: NumberType) -> Column:
     return suspect & F.isnull(parse_measure(raw, target))
 
 
+def _padded(pattern: str) -> str:
+    """Return a Java regular expression for a whole text that is `pattern` amid optional ASCII white space."""
+    return rf"^\s*+(?:{pattern})\s*+\z"
+
+
 def _magnitude_or_zero(raw: Column, signs: str) -> Column:
     """Return the digits of a number that has one of `signs` or none, ready to cast, and `0` for any other value."""
-    return F.concat_ws("", F.lit("0"), F.regexp_extract(raw, padded_pattern(f"[{signs}]?{_MAGNITUDE}"), 1))
+    return F.concat_ws("", F.lit("0"), F.regexp_extract(raw, _padded(f"[{signs}]?{_MAGNITUDE}"), 1))
 
 
 def _range_of(target: NumberType) -> tuple[Decimal, Decimal]:

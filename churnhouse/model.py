@@ -28,7 +28,9 @@ class Table:
         surrogate_key: A column that the warehouse fills, where it is null, with values above all stored ones.
         natural_key: The columns that identify a dimension member, or the source row behind a row.
         optional: Columns that written rows may lack, each with the SQL value it then gets.
-        partition: The whole-number column by whose values the table can be replaced in part.
+        partition: The whole-number column by whose values the table can be replaced in part. If the table also has a
+            `channel`, each channel's share of a partition is stored and replaced by itself.
+        group: A folder that the table shares with others, so that one write can deal rows out among them.
     """
 
     name: str
@@ -37,6 +39,7 @@ class Table:
     natural_key: tuple[str, ...] = ()
     optional: Mapping[str, str] = field(default_factory=dict)
     partition: str | None = None
+    group: str | None = None
 
     @classmethod
     def like(cls, name: str, schema: StructType, partition: str | None = None) -> "Table":
@@ -48,6 +51,16 @@ class Table:
         """The columns that written rows must have."""
         return tuple(name for name in self.columns if name not in self.optional and name != self.surrogate_key)
 
+    @property
+    def layout(self) -> tuple[str, ...]:
+        """The columns whose values name the table's subfolders. They come last in `columns`."""
+        return tuple(name for name in (self.partition, "channel") if self.partition and name in self.columns)
+
+    @property
+    def folder(self) -> str:
+        """Where the table lies within its warehouse."""
+        return f"{self.group}/target={self.name}" if self.group else self.name
+
     def frame_type(self, name: str) -> str:
         """Return the type that a column has in a DataFrame, where text has no declared width."""
         declared = self.columns[name]
@@ -101,30 +114,38 @@ SERVICES = {
 # The service columns that the core extract repeats in every monthly row.
 PLAN_COLUMNS = ("contract", "internet_service", "payment_method")
 
-# Where a row came from. Extracts have only `row_id`; for a sheet it is the row number within `sheet_id`.
-_ORIGIN = {"source_name": StringType(), "delivery_id": LongType(), "sheet_id": LongType(), "row_id": LongType()}
-_ORIGIN_DEFAULTS = {**_null_if_absent(*_ORIGIN), "source_name": "'core'"}
-_SOURCE_ROW = ("row_id", "sheet_id", "source_name", "date_sk")
+# The ways by which rows reach the warehouse. A load never touches the rows of another channel.
+EXTRACT, WORKBOOK, PORTAL, CSV = "extract", "workbook", "portal", "csv"
+
+# Where a row came from. Extracts have only `row_id`; for a sheet it is the row number within `sheet_id`. Rows that were
+# staged together share a `load_id`, which their facts keep.
+_ORIGIN = {"source_name": StringType(), **dict.fromkeys(("load_id", "delivery_id", "sheet_id", "row_id"), LongType())}
+_ORIGIN_DEFAULTS = {**_null_if_absent(*_ORIGIN), "source_name": "'core'", "channel": f"'{EXTRACT}'"}
+_BY_DATE_AND_CHANNEL = {"date_sk": LongType(), "channel": VarcharType(16)}
+_SOURCE_ROW = ("row_id", "sheet_id", "source_name", *_BY_DATE_AND_CHANNEL)
 _MEMBER_ORIGIN = {"source_sheet_id": LongType(), "source_row_id": LongType()}
-_RAW_VALUES = dict.fromkeys(("customer_id", *MEASURES, "churn_label"), StringType())
+_RAW_VALUES = dict.fromkeys(("customer_id", *(f"raw_{name}" for name in MEASURES), "churn_label"), StringType())
 
 STAGING = Table(
     "stg_churn",
-    {**_ORIGIN, "customer_id": CUSTOMER_ID, **OBSERVATION, "notes": StringType(), "date_sk": LongType()},
+    {**_ORIGIN, "customer_id": CUSTOMER_ID, **OBSERVATION, "notes": StringType(), **_BY_DATE_AND_CHANNEL},
     natural_key=_SOURCE_ROW,
     optional={**_ORIGIN_DEFAULTS, "notes": "NULL"},
     partition="date_sk",
+    group="intake",
 )
 QUARANTINE = Table(
     "stg_quarantine",
-    {**_ORIGIN, "load_date": DateType(), **_RAW_VALUES, "reasons": StringType(), "date_sk": LongType()},
+    {**_ORIGIN, "load_date": DateType(), **_RAW_VALUES, "reasons": StringType(), **_BY_DATE_AND_CHANNEL},
     natural_key=_SOURCE_ROW,
     optional=_ORIGIN_DEFAULTS,
     partition="date_sk",
+    group="intake",
 )
 FILE_LEDGER = Table(
     "file_ledger",
     {
+        "channel": StringType(),
         "delivery_id": LongType(),
         "sheet_id": LongType(),
         "source_name": StringType(),
@@ -139,12 +160,18 @@ FILE_LEDGER = Table(
 DELIVERY_LEDGER = Table(
     "delivery_ledger",
     {
+        "entry_no": LongType(),
+        "channel": StringType(),
         "delivery_id": LongType(),
         "folder": StringType(),
+        "digest": StringType(),
         "sheet_id": LongType(),
+        "date_sk": LongType(),
         "outcome": StringType(),
+        "staged_rows": LongType(),
         "missing_sources": ArrayType(StringType()),
     },
+    surrogate_key="entry_no",
 )
 
 DIM_CUSTOMER = Table(
@@ -160,6 +187,13 @@ CUSTOMER_HISTORY = Table(
     surrogate_key="customer_sk",
     natural_key=("customer_id", "version_no"),
 )
+# Each customer's attributes in every load that listed them, from which a late load rebuilds their versions.
+DATED_PROFILES = Table(
+    "customer_profiles",
+    {"customer_id": CUSTOMER_ID, "effective_from": DateType(), **_MEMBER_ORIGIN, **ATTRIBUTES},
+    natural_key=("customer_id", "effective_from", *_MEMBER_ORIGIN),
+    optional=_null_if_absent("source_sheet_id"),
+)
 DIM_GEOGRAPHY = Table(
     "dim_geography",
     {"geo_sk": LongType(), **_MEMBER_ORIGIN, **PLACE},
@@ -194,13 +228,21 @@ FOREIGN_KEYS = {
     "service_sk": DIM_SERVICES,
     "date_sk": DIM_TIME,
 }
+_FACT_KEYS = dict.fromkeys(FOREIGN_KEYS, LongType())
 FACT = Table(
     "fact_churn",
-    {"fact_sk": LongType(), **_ORIGIN, **OBSERVATION, **dict.fromkeys(FOREIGN_KEYS, LongType())},
+    {"fact_sk": LongType(), **_ORIGIN, **OBSERVATION, **_FACT_KEYS, **_BY_DATE_AND_CHANNEL},
     surrogate_key="fact_sk",
     natural_key=_SOURCE_ROW,
     optional={**_ORIGIN_DEFAULTS, **_null_if_absent("customer_sk", "geo_sk", "population_sk", "service_sk")},
     partition="date_sk",
 )
+# Facts that were taken out on purpose, and that promotion therefore does not miss.
+REMOVED_FACTS = Table(
+    "removed_facts",
+    {**dict.fromkeys(("fact_sk", "kept_sk", "load_id"), LongType()), **_BY_DATE_AND_CHANNEL},
+    natural_key=("fact_sk",),
+    partition="date_sk",
+)
 
 STAR_TABLES = (STAGING, *FOREIGN_KEYS.values(), FACT)

@@ -1,7 +1,5 @@
 """Estimating the monthly charges that cleaning turns into zeros, from the services a customer has ordered."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +14,8 @@ from churnhouse.warehouse.members import customer_services
 from churnhouse.warehouse.staging import clean
 
 _ADD_ONS = tuple(name for name in SERVICES if name not in PLAN_COLUMNS)
-# Charges above this quantile are learnt as if they equalled it, so that mistyped amounts do not pull the prices.
-_OUTLIER_QUANTILE = 0.995
-_BUCKET_WIDTH = 0.1
+# The median of this many rows is a real price, even if some of them are mistyped or resent.
+_CONFIRMING_ROWS = 9
 
 
 def impute_charges(core: DataFrame, services: DataFrame) -> DataFrame:
@@ -32,7 +29,7 @@ def impute_charges(core: DataFrame, services: DataFrame) -> DataFrame:
     add_ons = customer_services(services, _ADD_ONS, within=["load_date"])
     add_ons = valid_until_next_load(add_ons.withColumns({name: F.lower(name) for name in _ADD_ONS}))
     rows = materialize(
-        as_of(facts, add_ons, "load_date", spread_by=["row_id"]).select(
+        as_of(facts, add_ons, "load_date", spread_by=["row_id"], probe=core).select(
             "row_id",
             month_start("load_date").alias("month_start"),
             F.when(F.col("usable"), F.col("monthly_charges")).alias("actual"),
@@ -48,17 +45,12 @@ def impute_charges(core: DataFrame, services: DataFrame) -> DataFrame:
 
 
 def _learn_prices(training: DataFrame) -> CategoricalModel:
-    mean_fee = F.avg(F.least(F.col("actual").cast("double"), F.lit(_outlier_ceiling(training))))
-    combinations = training.groupBy(*SERVICES).agg(mean_fee.alias("label"), F.count("*").alias("weight"))
-    return CategoricalModel.fit("gaussian", combinations, list(SERVICES))
-
+    """Fit prices to the median charge of each combination of services, which mistyped amounts do not move.
 
-def _outlier_ceiling(training: DataFrame) -> float:
-    """Return a charge just above `_OUTLIER_QUANTILE`, from a histogram of at most 200 logarithmic buckets."""
-    buckets = sorted(training.groupBy(F.ceil(F.log1p("actual") / _BUCKET_WIDTH)).count().collect())
-    spare = (1 - _OUTLIER_QUANTILE) * sum(count for _, count in buckets)
-    for bucket, count in reversed(buckets):
-        spare -= count
-        if spare < 0:
-            return math.expm1(bucket * _BUCKET_WIDTH)
-    return 0.0
+    A combination with too few rows for that may not exceed the highest price that any other confirms.
+    """
+    median = F.percentile_approx(F.col("actual").cast("double"), 0.5).alias("label")
+    combinations = materialize(training.groupBy(*SERVICES).agg(median, F.count("*").alias("weight")))
+    (highest,) = combinations.where(F.col("weight") >= _CONFIRMING_ROWS).agg(F.max("label")).first()
+    plausible = combinations.withColumn("label", F.least("label", F.lit(highest)))
+    return CategoricalModel.fit("gaussian", plausible, list(SERVICES))

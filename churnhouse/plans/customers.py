@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnhouse.model import ATTRIBUTES, PLAN_COLUMNS, SERVICES
 from churnhouse.plans.inputs import read_facts
-from churnhouse.quality.spellings import standardize
+from churnhouse.quality.spellings import final_spellings, standardize
 from churnhouse.reports import associations, lifecycle, movements
 from churnhouse.reports.snapshots import latest_snapshots, monthly_snapshots
 from churnhouse.sources.extracts import read_table
@@ -51,10 +51,11 @@ def churn_after_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which changes of contract, connection and payment customers make, with their effect on fee and churn.
 
-    Spellings are standardised first, so that an abbreviation in one load does not pass for a change of plan.
+    Every spelling is first followed through the category map to its end, so that an abbreviation in one load does not
+    pass for a change of plan. A value that reaches no plan is never part of a move; `unrecognized_plans` lists those.
     """
-    facts = standardize(read_facts(spark, data_dir), read_table(spark, data_dir, "category_map"), PLAN_COLUMNS)
-    return movements.plan_migrations(facts)
+    plans = final_spellings(read_table(spark, data_dir, "category_map"))
+    return movements.plan_migrations(standardize(read_facts(spark, data_dir), plans, PLAN_COLUMNS, keep_unlisted=False))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

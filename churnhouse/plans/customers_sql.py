@@ -2,18 +2,16 @@
 
 from churnhouse.plans.shared_sql import (
     ATTRIBUTES,
-    ENTRIES,
     HOMES,
     ORDERED,
+    PLANS,
     PROFILES,
     SERVICES,
     SNAPSHOTS,
-    fold_case,
     money,
     percent,
     ratio,
     same,
-    standardized,
     statement,
 )
 
@@ -183,7 +181,7 @@ CHURN_DRIVER_STRENGTH = statement(
 )
 
 PLAN_MIGRATIONS = statement(
-    SNAPSHOTS | ENTRIES,
+    SNAPSHOTS | PLANS,
     f"""
     SELECT plan_column, a.value AS old_value, b.value AS new_value, count(*) AS moves,
            {ratio("sum(b.fee - a.fee)", "count(b.fee - a.fee)", 10)} AS avg_fee_change, count(c.row_id) AS followed,
@@ -192,14 +190,10 @@ PLAN_MIGRATIONS = statement(
     JOIN loaded l ON l.month_start = b.month_start AND previous_month = a.month_start
     LEFT JOIN snapshots c ON c.customer_id = b.customer_id AND c.month_start = next_month
     WHERE a.value != b.value GROUP BY 1, 2, 3""",
-    plans=f"""
-        SELECT row_id, {standardized("contract")} AS contract, {standardized("internet_service")} AS internet_service,
-               {standardized("payment_method")} AS payment_method
-        FROM core_extract""",
-    choices=f"""
-        SELECT customer_id, month_start, nullif(monthly_charges, 0) AS fee, plan_column, {fold_case("text")} AS value
-        FROM (FROM plans UNPIVOT (text FOR plan_column IN (contract, internet_service, payment_method)))
-        JOIN snapshots USING (row_id) WHERE churn_flag = 0""",
+    choices="""
+        SELECT customer_id, month_start, nullif(monthly_charges, 0) AS fee, column_name AS plan_column,
+               final_text AS value
+        FROM plans JOIN snapshots USING (row_id) WHERE churn_flag = 0""",
 )
 
 
@@ -216,5 +210,8 @@ WINBACK_RATES = statement(
            {_back_within(3)}, {_back_within(6)}, {_back_within(12)}
     FROM followed WHERE churn_flag = 1 GROUP BY month_start""",
     followed="""
-        SELECT *, lead(month_start) OVER (PARTITION BY customer_id ORDER BY month_start) AS back_in FROM snapshots""",
+        SELECT *, (SELECT min(month_start) FROM snapshots later
+                   WHERE later.customer_id = s.customer_id AND later.month_start > s.month_start AND churn_flag = 0)
+                  AS back_in
+        FROM snapshots s""",
 )

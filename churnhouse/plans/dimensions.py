@@ -1,5 +1,7 @@
 """Jobs that build and maintain the dimensions and the customer history."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,12 @@ from churnhouse.model import (
     VALIDITY,
 )
 from churnhouse.plans.inputs import copy_of_stored, read_core, read_facts, with_stored_key
-from churnhouse.scratch import checkpoint
+from churnhouse.scratch import checkpoint, materialize
 from churnhouse.session import run_together
 from churnhouse.sources.database import Database
 from churnhouse.sources.extracts import read_table
 from churnhouse.warehouse import dimensions, history, links, members
+from churnhouse.warehouse.staging import of_dates
 from churnhouse.warehouse.store import Warehouse
 
 
@@ -128,18 +131,33 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a history from the stored dimension and apply the demographics loads to it in two runs; returns it."""
-    warehouse, demographics = Warehouse.fresh(spark), read_table(spark, data_dir, "demographics_extract")
-    history.start_history(warehouse, read_table(spark, data_dir, "stored_customers"))
-    dates = sorted(row.load_date for row in demographics.select("load_date").distinct().collect())
+    warehouse, demographics, dates = _started_history(spark, data_dir)
     for run in (dates[: len(dates) // 2], dates[len(dates) // 2 :]):
-        history.merge_history(warehouse, demographics.where(F.col("load_date").isin(run)))
+        history.merge_history(warehouse, of_dates(demographics, run))
     return warehouse.read(CUSTOMER_HISTORY)
 
 
+def merge_late_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every other demographics load to a history, and then those between them, late; returns the history.
+
+    A version's `outcome` says what the late loads did to it, and `earlier_sk` is the key that it had before them.
+    """
+    warehouse, demographics, dates = _started_history(spark, data_dir)
+    start = "struct(customer_id, effective_from) AS start"
+    history.merge_history(warehouse, of_dates(demographics, dates[::2]))
+    earlier = warehouse.read(CUSTOMER_HISTORY).selectExpr(start, "customer_sk AS earlier_sk", "effective_to AS old_end")
+    earlier = materialize(earlier)
+    history.merge_history(warehouse, of_dates(demographics, dates[1::2]))
+
+    outcome = "IF(earlier_sk IS NULL, 'added', IF(effective_to <=> old_end, 'unchanged', 'end_changed')) AS outcome"
+    compared = warehouse.read(CUSTOMER_HISTORY).selectExpr("*", start).join(earlier, "start", "left")
+    return compared.selectExpr("customer_sk", "earlier_sk", *CUSTOMER_HISTORY.required, outcome)
+
+
 def facts_with_profile_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each fact the customer attributes that were valid on its load date."""
     versions = history.attribute_versions(read_table(spark, data_dir, "demographics_extract"))
-    facts = history.as_of(read_facts(spark, data_dir), versions, "load_date", spread_by=["row_id"])
+    facts = history.as_of(read_facts(spark, data_dir), versions, "load_date", ["row_id"], read_core(spark, data_dir))
     return facts.select("row_id", "load_date", "customer_id", "churn_flag", "version_no", "effective_from", *ATTRIBUTES)
 
 
@@ -155,6 +173,13 @@ def _load_customers(warehouse: Warehouse, data_dir: str) -> DataFrame:
     return warehouse.read(DIM_CUSTOMER)
 
 
+def _started_history(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame, list[datetime.date]]:
+    """Return a warehouse whose history starts with the stored customers, the demographics, and their load dates."""
+    warehouse, demographics = Warehouse.fresh(spark), read_table(spark, data_dir, "demographics_extract")
+    history.start_history(warehouse, read_table(spark, data_dir, "stored_customers"))
+    return warehouse, demographics, sorted(row[0] for row in demographics.select("load_date").distinct().collect())
+
+
 def _with_services(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.fresh(spark)
     dimensions.load_services(warehouse, read_table(spark, data_dir, "services_extract"), read_core(spark, data_dir))

@@ -122,6 +122,21 @@ MERGE_CUSTOMER_HISTORY = statement(
     timeline=f"FROM dated UNION ALL SELECT customer_id, NULL, {ATTRIBUTES} FROM stored_customers",
 )
 
+MERGE_LATE_HISTORY = statement(
+    _DATED,
+    """
+    SELECT f.*, CASE WHEN e.customer_id IS NULL THEN 'added'
+                     WHEN e.effective_to IS DISTINCT FROM f.effective_to THEN 'end_changed'
+                     ELSE 'unchanged' END AS outcome
+    FROM final_versions f LEFT JOIN earlier_versions e
+      ON e.customer_id = f.customer_id AND e.effective_from IS NOT DISTINCT FROM f.effective_from""",
+    timeline=f"FROM dated UNION ALL SELECT customer_id, NULL, {ATTRIBUTES} FROM stored_customers",
+    late_dates="SELECT load_date FROM demographics_extract QUALIFY dense_rank() OVER (ORDER BY load_date) % 2 = 0",
+    on_time="FROM timeline ANTI JOIN late_dates USING (load_date)",
+    earlier_versions=_versions("on_time"),
+    final_versions=_versions("timeline"),
+)
+
 FACTS_WITH_PROFILE_AS_OF = statement(
     FACTS | _DATED,
     f"""

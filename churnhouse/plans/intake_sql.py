@@ -54,17 +54,14 @@ def _rows_of(sources: str, targets: str) -> str:
 
 RESOLVE_HEADER_ALIASES = statement(_SHEETS, "FROM matches")
 
-STAGE_MIXED_LAYOUTS = statement(
-    _SHEETS
-    | {
-        "picked": _rows_of(
-            "'core', 'fallback'", "customer_id, monthly_charges, total_charges, tenure_months, churn_label"
-        ),
-        "labelled": "SELECT * REPLACE (IF(has_label, churn_label, 'Unknown') AS churn_label) FROM picked",
-    }
-    | facts_of("labelled"),
-    f"SELECT sheet_id, row_no, date_sk, customer_id, {OBSERVED} FROM facts",
-)
+SHEET_FACTS = {
+    **_SHEETS,
+    "picked": _rows_of("'core', 'fallback'", "customer_id, monthly_charges, total_charges, tenure_months, churn_label"),
+    "labelled": "SELECT * REPLACE (IF(has_label, churn_label, 'Unknown') AS churn_label) FROM picked",
+    **facts_of("labelled"),
+}
+
+STAGE_MIXED_LAYOUTS = statement(SHEET_FACTS, f"SELECT sheet_id, row_no, date_sk, customer_id, {OBSERVED} FROM facts")
 
 PROJECT_KNOWN_COLUMNS = statement(
     _SHEETS,

@@ -10,16 +10,19 @@ from churnhouse.functions.dates import date_key
 from churnhouse.functions.ratios import money_sum
 from churnhouse.model import DIM_CUSTOMER, DIM_TIME, FACT, FOREIGN_KEYS, OBSERVATION, STAGING
 from churnhouse.plans.inputs import copy_of_stored, read_core, read_core_or_fallback, read_facts, read_workbooks
+from churnhouse.quality.reconciliation import fact_totals
 from churnhouse.reports.kpis import MONTH, totals, with_rates
+from churnhouse.sources.database import Database
 from churnhouse.sources.extracts import Sources, read_fallback, read_sources, read_table
-from churnhouse.warehouse import deliveries, monthly
+from churnhouse.warehouse import deliveries, monthly, publishing
 from churnhouse.warehouse.facts import append_facts, remove_copies, with_keys
 from churnhouse.warehouse.kpi_view import query_kpi_view
-from churnhouse.warehouse.promotion import promote, promote_appending, read_star
+from churnhouse.warehouse.promotion import backfill_keys, promote, promote_appending, read_star
 from churnhouse.warehouse.staging import STAGED_COLUMNS, clean, stage, stage_appending
 from churnhouse.warehouse.store import Warehouse
 
 _YEAR_END_RUNS = (datetime.date(2023, 12, 31), datetime.date(2024, 12, 31))
+_LINK_KEYS = ("geo_sk", "population_sk", "service_sk")
 
 
 def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +46,57 @@ def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promote_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the core extract and promote it into a full star schema; returns each fact with what its keys reach."""
-    warehouse, sources = Warehouse.fresh(spark), read_sources(spark, data_dir)
-    stage(warehouse, sources.core.drop("notes"))
-    promote(warehouse, sources)
-    place = ("state", "city", "zip_code", "latitude", "population")
-    reached = ("d_date", "customer_id", "gender", *place, "online_security", "contract")
-    return read_star(warehouse, *reached).select("row_id", "fact_sk", *reached, *OBSERVATION)
+    return _reached(_promoted(spark, data_dir))
+
+
+def promote_star_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promote as `promote_star` does, but give each fact the place and services that were valid on its load date."""
+    return _reached(_promoted(spark, data_dir, as_of=True), *_LINK_KEYS)
+
+
+def promote_star_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promote as `promote_star` does, but let spellings that differ in case or accents share one dimension row."""
+    return _reached(_promoted(spark, data_dir, ignore_case=True), "customer_sk", *_LINK_KEYS)
+
+
+def backfill_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the stored facts the place and service keys that they were promoted without; returns what those reach."""
+    warehouse = copy_of_stored(spark, data_dir, DIM_CUSTOMER, FACT)
+    backfill_keys(warehouse, read_sources(spark, data_dir))
+    reached = ("state", "city", "zip_code", "population", "internet_service", "contract")
+    return read_star(warehouse, *reached).select("fact_sk", *FOREIGN_KEYS, *reached, *OBSERVATION)
+
+
+def load_all_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load workbooks, portal uploads and extracts into one warehouse, two of them twice; returns totals per channel."""
+    warehouse, workbooks = Warehouse.fresh(spark), read_workbooks(spark, data_dir)
+    deliveries.load_star(warehouse, data_dir, deliveries.UPLOADS)
+    for _ in range(2):
+        deliveries.load_star(warehouse, workbooks)
+        monthly.load(warehouse, read_core_or_fallback(spark, data_dir), Sources())
+    return fact_totals(warehouse.read(FACT), "date_sk", "channel")
+
+
+def publish_warehouse(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Publish the star to the database at a JDBC `url`, by default an embedded one, and then its latest date twice.
+
+    Returns the database's own KPI view, with each month's staged rows and the dimension rows that its facts reach.
+    """
+    database = Database(url) if url else Database.embedded(spark)
+    warehouse = _promoted(spark, data_dir)
+    dates = sorted(warehouse.partitions(STAGING))
+    for run in (dates[:-1], dates[-1:], dates[-1:]):
+        publishing.publish_star(warehouse, database, run)
+
+    # One row per load date.
+    months = F.broadcast(database.read(spark, DIM_TIME).select("date_sk", *MONTH))
+    staged, facts = (
+        database.read(spark, table).join(months, "date_sk").groupBy(*MONTH)
+        for table in (publishing.PUBLISHED_STAGING, publishing.PUBLISHED_FACT)
+    )
+    reached = facts.agg(*(F.count_distinct(key).alias(key.replace("_sk", "_keys")) for key in FOREIGN_KEYS))
+    counts = staged.agg(F.count("*").alias("staged_rows")).join(reached, list(MONTH))
+    return database.read(spark, publishing.PUBLISHED_KPIS).join(counts, list(MONTH))
 
 
 def workbooks_to_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,19 +164,7 @@ def resume_interrupted_promotion(spark: SparkSession, data_dir: str) -> DataFram
 
     warehouse = Warehouse(spark, first_attempt.location)
     promote(warehouse, sources)
-
-    per_customer = warehouse.read(FACT).groupBy("date_sk", "customer_sk").agg(F.count("*"), *_churn_and_charges())
-    return (
-        per_customer.toDF("date_sk", "customer_sk", "rows", "churn_flag", "monthly_charges")
-        .groupBy("date_sk")
-        .agg(
-            F.sum("rows").alias("fact_rows"),
-            F.expr("sum(IF(customer_sk IS NULL, rows, 0)) AS unkeyed_rows"),
-            F.count("customer_sk").alias("customers"),
-            F.count_if(is_new).alias("new_customers"),
-            *_churn_and_charges(),
-        )
-    )
+    return fact_totals(warehouse.read(FACT), "date_sk", new_customers=F.count_if(is_new))
 
 
 def load_fact_churn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,5 +184,18 @@ def remove_duplicate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.join(removed, "fact_sk", "left").fillna({"removed_copies": 0})
 
 
+def _promoted(spark: SparkSession, data_dir: str, **matching: bool) -> Warehouse:
+    warehouse, sources = Warehouse.fresh(spark), read_sources(spark, data_dir)
+    stage(warehouse, sources.core.drop("notes"))
+    promote(warehouse, sources, **matching)
+    return warehouse
+
+
+def _reached(warehouse: Warehouse, *keys: str) -> DataFrame:
+    place = ("state", "city", "zip_code", "latitude", "population")
+    reached = ("d_date", "customer_id", "gender", *place, "online_security", "contract")
+    return read_star(warehouse, *reached).select("row_id", "fact_sk", *keys, *reached, *OBSERVATION)
+
+
 def _churn_and_charges() -> tuple[Column, Column]:
     return F.sum("churn_flag").alias("churned_rows"), money_sum("monthly_charges").alias("monthly_sum")

@@ -1,16 +1,22 @@
 """What the jobs in `loading` return, in DuckDB's SQL. Generated keys, whose values are open, are left out."""
 
 from churnhouse.plans.shared_sql import (
+    CONFORMED_SERVICES,
     DATES,
     FACTS,
+    GEOGRAPHY,
     KPIS,
     OBSERVED,
     ORDERED,
     PLACES,
+    POPULATION,
     PROFILES,
+    SERVICES,
     SOURCE_ROWS,
     facts_of,
+    fold_accents,
     money,
+    same,
     statement,
 )
 
@@ -31,6 +37,71 @@ PROMOTE_STAR = statement(
     LEFT JOIN ordered USING (customer_id)""",
 )
 
+
+def _dated(table: str, columns: str) -> str:
+    return f"""SELECT left(customer_id, 64) AS id, load_date AS since, {columns} FROM {table}
+               QUALIFY row_number() OVER (PARTITION BY id, since ORDER BY row_id) = 1"""
+
+
+def _first_of(table: str, columns: str, order: str = "source_row_id") -> str:
+    return f"FROM {table} QUALIFY row_number() OVER (PARTITION BY {columns} ORDER BY {order}) = 1"
+
+
+def _folded(columns: str, table: str | None = None) -> str:
+    return f"[{', '.join(fold_accents(f'{table}.{name}' if table else name) for name in columns.split(', '))}]"
+
+
+PROMOTE_STAR_AS_OF = statement(
+    FACTS | PROFILES | GEOGRAPHY | POPULATION,
+    f"""
+    SELECT row_id, load_date AS d_date, customer_id, gender, g.state, g.city, g.zip_code, latitude, population,
+           online_security, o.contract, {OBSERVED}
+    FROM facts LEFT JOIN profiles USING (customer_id)
+    ASOF LEFT JOIN homes h ON h.id = customer_id AND load_date >= h.since
+    ASOF LEFT JOIN orders o ON o.id = customer_id AND load_date >= o.since
+    LEFT JOIN zips g ON h.id IS NOT NULL AND {same("h", "g", "state, city, zip_code")}
+    LEFT JOIN towns c ON h.id IS NOT NULL AND {same("h", "c", "state, city")}""",
+    homes=_dated("locations", "state, city, zip_code"),
+    orders=_dated("services_extract", CONFORMED_SERVICES),
+    zips=_first_of("geography", "state, city, zip_code"),
+    towns=_first_of("cities", "state, city"),
+)
+
+_FOLDED_ID = fold_accents("left(customer_id, 64)")
+
+PROMOTE_STAR_IGNORING_CASE = statement(
+    FACTS | GEOGRAPHY | POPULATION,
+    f"""
+    SELECT f.row_id, f.load_date AS d_date, left(p.customer_id, 64) AS customer_id, left(gender, 16) AS gender, g.state,
+           g.city, g.zip_code, g.latitude, population, s.online_security, s.contract,
+           f.monthly_charges, f.total_charges, f.tenure_months, churn_flag, f.churn_label
+    FROM (SELECT *, {_FOLDED_ID} AS id FROM facts) f
+    LEFT JOIN people p USING (id) LEFT JOIN profiles USING (id)
+    LEFT JOIN homes h USING (id) LEFT JOIN orders o USING (id)
+    LEFT JOIN zips g ON h.row_id IS NOT NULL
+         AND {_folded("state, city, zip_code", "h")} IS NOT DISTINCT FROM {_folded("state, city, zip_code", "g")}
+    LEFT JOIN towns c ON h.row_id IS NOT NULL
+         AND {_folded("state, city", "h")} IS NOT DISTINCT FROM {_folded("state, city", "c")}
+    LEFT JOIN bundles s ON o.row_id IS NOT NULL
+         AND {_folded(SERVICES, "o")} IS NOT DISTINCT FROM {_folded(SERVICES, "s")}""",
+    choices=f"SELECT row_id, customer_id, {CONFORMED_SERVICES} FROM services_extract",
+    people=f"SELECT *, {_FOLDED_ID} AS id {_first_of('core_extract', 'id', 'row_id')}",
+    profiles=f"SELECT *, {_FOLDED_ID} AS id {_first_of('demographics_extract', 'id', 'row_id')}",
+    homes=f"SELECT *, {_FOLDED_ID} AS id {_first_of('locations', 'id', 'row_id')}",
+    orders=f"SELECT *, {_FOLDED_ID} AS id {_first_of('choices', 'id', 'row_id')}",
+    zips=_first_of("locations", _folded("state, city, zip_code"), "row_id"),
+    towns=_first_of("statistics", _folded("state, city")),
+    bundles=_first_of("choices", _folded(SERVICES), "row_id"),
+)
+
+BACKFILL_FACT_KEYS = statement(
+    PLACES | ORDERED,
+    """
+    SELECT f.*, state, city, zip_code, population, internet_service, contract
+    FROM stored_facts f LEFT JOIN stored_customers USING (customer_sk)
+    LEFT JOIN places USING (customer_id) LEFT JOIN ordered USING (customer_id)""",
+)
+
 INCREMENTAL_MONTHLY_LOAD = statement(
     _CHOSEN_FACTS | DATES,
     f"""

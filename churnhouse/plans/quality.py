@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnhouse.model import DIM_GEOGRAPHY, DIM_POPULATION, DIM_SERVICES, FACT, QUARANTINE, SERVICES, STAGING
+from churnhouse.model import DIM_GEOGRAPHY, DIM_POPULATION, DIM_SERVICES, FACT, PLAN_COLUMNS, SERVICES, STAGING
 from churnhouse.operators.joins import stack
 from churnhouse.plans.inputs import copy_of_stored, read_core, read_facts
 from churnhouse.quality import identifiers, plausibility, profiles, reconciliation, spellings
 from churnhouse.sources.extracts import read_fallback, read_table
 from churnhouse.warehouse.facts import append_facts, orphans
-from churnhouse.warehouse.staging import RAW_COLUMNS, clean, require_all_accounted_for, stage
+from churnhouse.warehouse.staging import RAW_COLUMNS, clean, quarantined, require_all_accounted_for, stage
 from churnhouse.warehouse.store import Warehouse
 
 _CUSTOMER_SOURCES = ("core", "demographics", "location", "services")
@@ -25,7 +25,7 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage only core rows with an id and usable measures; returns the quarantined others with their reasons."""
     warehouse, core = Warehouse.fresh(spark), read_core(spark, data_dir)
     require_all_accounted_for(core, stage(warehouse, core, strict=True))
-    return warehouse.read(QUARANTINE).select("row_id", *RAW_COLUMNS, "reasons")
+    return quarantined(warehouse).select("row_id", *RAW_COLUMNS, "reasons")
 
 
 def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +48,12 @@ def resolve_category_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.resolve_chains(services, read_table(spark, data_dir, "category_map"), list(SERVICES))
 
 
+def unrecognized_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the contract, connection and payment values of the core extract that the category map cannot place."""
+    category_map = read_table(spark, data_dir, "category_map")
+    return spellings.unrecognized_values(read_core(spark, data_dir), category_map, PLAN_COLUMNS)
+
+
 def cluster_city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the misspelt city names of each state and propose one standard spelling per group."""
     return spellings.cluster_cities(read_table(spark, data_dir, "location_extract"))

@@ -3,6 +3,7 @@
 from churnhouse.plans.shared_sql import (
     ENTRIES,
     FACTS,
+    PLANS,
     REASONS,
     SERVICE_WIDTHS,
     SERVICES,
@@ -236,3 +237,7 @@ SNAPSHOT_HISTORY_BREAKS = statement(
     JOIN snapshots p ON p.customer_id = s.customer_id AND p.month_start = previous_month
     WHERE p.churn_flag = 0 AND (tenure_jumps OR total_falls)""",
 )
+
+UNRECOGNIZED_PLANS = statement(
+    PLANS, "SELECT column_name, spelling AS value, count(*) AS row_count FROM plans WHERE final_text IS NULL GROUP BY ALL"
+)

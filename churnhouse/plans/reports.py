@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from churnhouse.model import DIM_POPULATION, DIM_TIME, FACT
-from churnhouse.plans.inputs import STORED_TABLES, read_facts
+from churnhouse.plans.inputs import STORED_TABLES, read_core, read_facts
 from churnhouse.reports import breakdowns, estimates, kpis
 from churnhouse.sources.extracts import SCHEMAS, read_table, table_path
 from churnhouse.warehouse import members
@@ -49,38 +49,39 @@ def tenure_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the monthly KPIs by tenure band, charge band and contract."""
     contracts = members.customer_services(read_table(spark, data_dir, "services_extract"), ["contract"])
-    return breakdowns.by_segment(read_facts(spark, data_dir), contracts)
+    return breakdowns.by_segment(read_facts(spark, data_dir), contracts, probe=read_core(spark, data_dir))
 
 
 def churn_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the monthly KPIs by each of the five customer attributes."""
     attributes = members.customer_attributes(read_table(spark, data_dir, "demographics_extract"))
-    return breakdowns.by_demographics(read_facts(spark, data_dir), attributes)
+    return breakdowns.by_demographics(read_facts(spark, data_dir), attributes, probe=read_core(spark, data_dir))
 
 
 def service_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the monthly KPIs and share of customers for every value of every service."""
     services = members.customer_services(read_table(spark, data_dir, "services_extract"))
-    return breakdowns.by_service(read_facts(spark, data_dir), services)
+    return breakdowns.by_service(read_facts(spark, data_dir), services, probe=read_core(spark, data_dir))
 
 
 def churn_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the monthly KPIs by state, city and zip code, with subtotals."""
     places = members.customer_places(read_table(spark, data_dir, "location_extract"))
-    return breakdowns.by_location(read_facts(spark, data_dir), places)
+    return breakdowns.by_location(read_facts(spark, data_dir), places, probe=read_core(spark, data_dir))
 
 
 def churn_by_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report monthly churn and customers per thousand residents for each city, beside its statistics."""
     places = members.customer_places(read_table(spark, data_dir, "location_extract"), DIM_POPULATION.natural_key)
     cities = members.place_members(read_table(spark, data_dir, "population_extract"), DIM_POPULATION)
-    return breakdowns.by_population(read_facts(spark, data_dir), places, one_per_natural_key(cities, DIM_POPULATION))
+    cities = one_per_natural_key(cities, DIM_POPULATION)
+    return breakdowns.by_population(read_facts(spark, data_dir), places, cities, probe=read_core(spark, data_dir))
 
 
 def churn_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the five zip codes with the highest churn rate in each state and year."""
     places = members.customer_places(read_table(spark, data_dir, "location_extract"))
-    return breakdowns.hotspots(read_facts(spark, data_dir), places)
+    return breakdowns.hotspots(read_facts(spark, data_dir), places, probe=read_core(spark, data_dir))
 
 
 def churn_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:

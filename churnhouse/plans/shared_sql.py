@@ -49,7 +49,7 @@ def fold_accents(text: str) -> str:
 
 def number(text: str) -> str:
     """Parse a number, giving null for junk. Magnitudes beyond any column's range become 1e16."""
-    bare = strip(text)
+    bare = rf"regexp_replace({text}, '^[\t-\r ]+|[\t-\r ]+$', '', 'g')"
     beyond = f"CAST(IF({bare} LIKE '-%', -1e16, 1e16) AS DECIMAL(38,20))"
     return f"""CASE WHEN regexp_full_match({bare}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
                     THEN coalesce(TRY_CAST({bare} AS DECIMAL(38,20)), {beyond}) END"""
@@ -166,12 +166,12 @@ PROFILES = {"profiles": _first_per_id("demographics_extract", CONFORMED_ATTRIBUT
 ORDERED = {"ordered": _first_per_id("services_extract", CONFORMED_SERVICES)}
 GEOGRAPHY = {
     "locations": f"""
-        SELECT row_id, customer_id, left(state, 64) AS state, left(city, 128) AS city, left(zip_code, 16) AS zip_code,
-               left(county, 128) AS county, {clamped("latitude", 9, 6)} AS latitude,
+        SELECT row_id, load_date, customer_id, left(state, 64) AS state, left(city, 128) AS city,
+               left(zip_code, 16) AS zip_code, left(county, 128) AS county, {clamped("latitude", 9, 6)} AS latitude,
                {clamped("longitude", 9, 6)} AS longitude
         FROM location_extract""",
     "geography": """
-        SELECT row_id AS source_row_id, * EXCLUDE (row_id, customer_id) FROM locations
+        SELECT row_id AS source_row_id, * EXCLUDE (row_id, load_date, customer_id) FROM locations
         QUALIFY row_id = IF(state || city || zip_code IS NULL,
                             min(row_id) OVER (PARTITION BY state, city, zip_code, county, latitude, longitude),
                             min(row_id) OVER (PARTITION BY state, city, zip_code))""",
@@ -213,3 +213,21 @@ ENTRIES = {
         SELECT column_name, {fold_case("variant_text")} AS variant, min(standard_text) AS standard_text
         FROM category_map WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL"""
 }
+# Each spelling whose chain of corrections ends, with the text that it ends at. Longer walks than the map are circles.
+PLANS = ENTRIES | {
+    "walks": f"""
+        SELECT column_name, {fold_case("text")} AS spelling, {strip("text")} AS reached, 0 AS hops
+        FROM (FROM category_map WHERE COLUMNS(*) IS NOT NULL), unnest([variant_text, standard_text]) AS listed (text)
+        UNION
+        SELECT w.column_name, spelling, standard_text, hops + 1
+        FROM walks w JOIN entries e ON e.column_name = w.column_name AND variant = {fold_case("reached")}
+        WHERE standard_text != reached AND hops <= (SELECT count(*) FROM entries)""",
+    "final_texts": f"""
+        SELECT column_name, spelling, {fold_case("arg_max(reached, hops)")} AS final_text FROM walks
+        GROUP BY 1, 2 HAVING max(hops) <= (SELECT count(*) FROM entries)""",
+    "plans": f"""
+        SELECT row_id, column_name, spelling, final_text
+        FROM (SELECT row_id, column_name, {fold_case("text")} AS spelling
+              FROM core_extract UNPIVOT (text FOR column_name IN (contract, internet_service, payment_method)))
+        LEFT JOIN final_texts USING (column_name, spelling)""",
+}

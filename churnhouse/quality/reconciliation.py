@@ -1,10 +1,11 @@
 """Comparing what a source delivered with what the warehouse, or another source, holds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnhouse.functions.dates import date_key
-from churnhouse.model import FACT, MEASURES, QUARANTINE, STAGING
+from churnhouse.functions.ratios import money_sum
+from churnhouse.model import DELIVERY_LEDGER, FACT, MEASURES, QUARANTINE, STAGING
 from churnhouse.operators.dedupe import last_per_key
 from churnhouse.operators.joins import stack
 from churnhouse.warehouse.store import Warehouse
@@ -26,6 +27,40 @@ def reconcile(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return per_date.selectExpr("*", "source_rows = staged_rows + refused_rows AND fact_rows = staged_rows AS balanced")
 
 
+def fact_totals(facts: DataFrame, *groups: str, **of_customers: Column) -> DataFrame:
+    """Return the control totals of stored facts per group: rows, rows without a customer, customers, churn and charges.
+
+    `of_customers` are further aggregates, over each group's distinct values of `customer_sk`.
+    """
+    sums = ("count(*) AS rows", "sum(churn_flag) AS churned", "sum(monthly_charges) AS charges")
+    per_customer = facts.groupBy(*groups, "customer_sk").agg(*map(F.expr, sums))
+    return per_customer.groupBy(*groups).agg(
+        F.sum("rows").alias("fact_rows"),
+        F.expr("sum(IF(customer_sk IS NULL, rows, 0)) AS unkeyed_rows"),
+        F.count("customer_sk").alias("customers"),
+        *(value.alias(name) for name, value in of_customers.items()),
+        F.sum("churned").alias("churned_rows"),
+        money_sum("charges").alias("monthly_sum"),
+    )
+
+
+def correction_report(warehouse: Warehouse, channel: str) -> DataFrame:
+    """Return for each of a channel's deliveries what became of it since it first arrived, and its facts' totals.
+
+    The `outcome` is `unchanged` if its files are still the same, `replaced` if their latest correction was staged, and
+    `refused` if not; the delivery ledger has the reason. `rows_before` counts what its first version staged.
+    """
+    entries = warehouse.read(DELIVERY_LEDGER, channel=channel)
+    first = F.min_by(F.struct("digest", "staged_rows"), "entry_no")
+    deliveries = last_per_key(entries, ["delivery_id"], ["entry_no"], first=first).selectExpr(
+        "delivery_id",
+        "IF(digest = first.digest, 'unchanged', IF(outcome = 'staged', 'replaced', 'refused')) AS outcome",
+        "first.staged_rows AS rows_before",
+    )
+    totals = fact_totals(warehouse.read(FACT, channel=channel), "delivery_id").drop("unkeyed_rows")
+    return deliveries.join(totals, "delivery_id", "left").fillna(0)
+
+
 def source_disagreements(core_facts: DataFrame, fallback_facts: DataFrame) -> DataFrame:
     """Count, for each date that both sources have, the fallback's customers that core lacks or describes otherwise.
 

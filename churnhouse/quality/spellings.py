@@ -1,8 +1,8 @@
 """Standardising the spellings of categories and city names."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnhouse.functions.text import fold_accents, fold_case, strip, translated
@@ -20,52 +20,47 @@ def corrections(category_map: DataFrame) -> DataFrame:
     return entries.agg(F.min("standard_text").alias("standard_text"))
 
 
-def standardize(raw: DataFrame, category_map: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each value that the map lists, in any case or padding, by its standard text, and trim the others.
+def standardize(
+    raw: DataFrame, category_map: DataFrame, columns: Sequence[str], *, keep_unlisted: bool = True
+) -> DataFrame:
+    """Replace each value that the map lists, in any case or padding, by its standard text.
 
-    A short map becomes part of the expressions, so the rows are neither joined nor shuffled. A long one is joined.
+    Other values are trimmed, or without `keep_unlisted` become null. A short map becomes part of the expressions, so
+    the rows are neither joined nor shuffled. A long one is joined.
     """
     entries = corrections(category_map)
     trimmed = raw.withColumns({name: strip(name) for name in columns})
     listed = entries.take(_INLINE_ENTRIES + 1)
     if len(listed) > _INLINE_ENTRIES:
-        return _corrected_by_joins(trimmed, materialize(entries), columns)
+        return _corrected_by_joins(trimmed, materialize(entries), columns, keep_unlisted)
 
     corrected = {}
     for name in columns:
-        if standard := {entry.variant: entry.standard_text for entry in listed if entry.column_name == name}:
-            corrected[name] = F.coalesce(translated(F.lower(name), standard), name)
+        standard = {entry.variant: entry.standard_text for entry in listed if entry.column_name == name}
+        found = translated(F.lower(name), standard) if standard else F.lit(None).cast("string")
+        corrected[name] = F.coalesce(found, name) if keep_unlisted else found
     return trimmed.withColumns(corrected)
 
 
-def resolve_chains(raw: DataFrame, category_map: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Follow each observed value through the map to its `final_value`, counting `hops`, or find that it is `cyclic`."""
-    entries = checkpoint(corrections(category_map))
+def final_spellings(category_map: DataFrame) -> DataFrame:
+    """Return a map that takes every variant, and every standard text, straight to the end of its chain of corrections.
 
-    def with_next_text(values: DataFrame) -> DataFrame:
-        """Add the `next_text` of each `value`: its correction, or null if there is none or it changes nothing."""
-        folded = values.withColumn("variant", fold_case("value"))
-        found = lookup(folded, entries, ["column_name", "variant"], spread_by=["value"])
-        return found.withColumn("next_text", F.nullif("standard_text", "value"))
+    Variants whose chain runs in a circle reach no standard text and are left out.
+    """
+    texts = category_map.dropna().selectExpr("column_name", "explode(array(variant_text, standard_text)) AS value")
+    chains = _with_chain_ends(texts.withColumn("value", strip("value")).distinct(), category_map)
+    return chains.where("NOT cyclic").selectExpr("column_name", "value AS variant_text", "final_value AS standard_text")
 
-    # After its first step a value is one of the map's standard texts, so only chains among those are followed.
-    texts = entries.selectExpr("column_name", "standard_text AS value").distinct()
-    steps = with_next_text(texts).where("next_text IS NOT NULL")
-    links = steps.selectExpr("struct(column_name, value) AS node", "struct(column_name, next_text AS value) AS target")
-    ends = follow_chains(links).selectExpr(
-        "node.column_name", "node.value AS next_text", "target.value AS last_text", "hops", "target IS NULL AS cyclic"
-    )
 
-    as_written = raw.unpivot([], list(columns), "column_name", "value").dropna().groupBy("column_name", "value").count()
-    observed = as_written.groupBy("column_name", strip("value").alias("value")).agg(F.sum("count").alias("row_count"))
-    return lookup(with_next_text(observed), ends, ["column_name", "next_text"], spread_by=["value"]).selectExpr(
-        "column_name",
-        "value",
-        "row_count",
-        "IF(cyclic, NULL, coalesce(last_text, next_text, value)) AS final_value",
-        "IF(cyclic, NULL, int(nvl2(next_text, 1, 0) + zeroifnull(hops))) AS hops",
-        "cyclic IS TRUE AS cyclic",
-    )
+def unrecognized_values(raw: DataFrame, category_map: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Return the trimmed, lowercased values that no chain of corrections leads to a standard text, with their rows."""
+    known = corrections(final_spellings(category_map)).withColumnRenamed("variant", "value")
+    return _observed(raw, columns, fold_case).join(known, ["column_name", "value"], "left_anti")
+
+
+def resolve_chains(raw: DataFrame, category_map: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Follow each observed value through the map to its `final_value`, counting `hops`, or find that it is `cyclic`."""
+    return _with_chain_ends(_observed(raw, columns, strip), category_map)
 
 
 def cluster_cities(location: DataFrame) -> DataFrame:
@@ -88,11 +83,44 @@ def cluster_cities(location: DataFrame) -> DataFrame:
     )
 
 
-def _corrected_by_joins(trimmed: DataFrame, entries: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _observed(raw: DataFrame, columns: Sequence[str], tidy: Callable[[str], Column]) -> DataFrame:
+    as_written = raw.unpivot([], list(columns), "column_name", "value").dropna().groupBy("column_name", "value").count()
+    return as_written.groupBy("column_name", tidy("value").alias("value")).agg(F.sum("count").alias("row_count"))
+
+
+def _with_chain_ends(observed: DataFrame, category_map: DataFrame) -> DataFrame:
+    entries = checkpoint(corrections(category_map))
+
+    def with_next_text(values: DataFrame) -> DataFrame:
+        """Add the `next_text` of each `value`: its correction, or null if there is none or it changes nothing."""
+        folded = values.withColumn("variant", fold_case("value"))
+        found = lookup(folded, entries, ["column_name", "variant"], spread_by=["value"])
+        return found.withColumn("next_text", F.nullif("standard_text", "value"))
+
+    # After its first step a value is one of the map's standard texts, so only chains among those are followed.
+    texts = entries.selectExpr("column_name", "standard_text AS value").distinct()
+    steps = with_next_text(texts).where("next_text IS NOT NULL")
+    links = steps.selectExpr("struct(column_name, value) AS node", "struct(column_name, next_text AS value) AS target")
+    ends = follow_chains(links).selectExpr(
+        "node.column_name", "node.value AS next_text", "target.value AS last_text", "hops", "target IS NULL AS cyclic"
+    )
+
+    return lookup(with_next_text(observed), ends, ["column_name", "next_text"], spread_by=["value"]).selectExpr(
+        *observed.columns,
+        "IF(cyclic, NULL, coalesce(last_text, next_text, value)) AS final_value",
+        "IF(cyclic, NULL, int(nvl2(next_text, 1, 0) + zeroifnull(hops))) AS hops",
+        "cyclic IS TRUE AS cyclic",
+    )
+
+
+def _corrected_by_joins(
+    trimmed: DataFrame, entries: DataFrame, columns: Sequence[str], keep_unlisted: bool
+) -> DataFrame:
     rows = trimmed
     for name in columns:
         key = {"variant": F.lower(name)}
         standard = entries.where(F.col("column_name") == name).drop("column_name")
         found = lookup(rows.withColumns(key), standard, list(key), spread_by=["row_id"], probe=trimmed.withColumns(key))
-        rows = found.withColumn(name, F.coalesce("standard_text", name)).drop(*key, "standard_text")
+        corrected = F.coalesce("standard_text", name) if keep_unlisted else F.col("standard_text")
+        rows = found.withColumn(name, corrected).drop(*key, "standard_text")
     return rows

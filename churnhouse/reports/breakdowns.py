@@ -2,6 +2,9 @@
 
 Facts meet a customer-sized table once, through a lookup that spreads frequent ids, and are summed at the finest grain
 a report needs. Subtotals and unpivoting then work on those sums rather than on copies of the facts.
+
+A report's `probe` is a frame with about the same ids as the facts, such as the raw rows that they were cleaned from.
+The frequent ids are then found from that one column, without cleaning any row.
 """
 
 from collections.abc import Sequence
@@ -20,10 +23,10 @@ from churnhouse.scratch import checkpoint
 _PLACE = ("state", "city", "zip_code")
 
 
-def with_profile(facts: DataFrame, profiles: DataFrame) -> DataFrame:
+def with_profile(facts: DataFrame, profiles: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     """Add to each fact the columns of its customer's one row in `profiles`, or nulls if there is none."""
     overridden = [name for name in profiles.columns if name != "customer_id"]
-    return lookup(facts.drop(*overridden), profiles, ["customer_id"], spread_by=["row_id"])
+    return lookup(facts.drop(*overridden), profiles, ["customer_id"], spread_by=["row_id"], probe=probe)
 
 
 def by_tenure(facts: DataFrame, band_months: int = 12) -> DataFrame:
@@ -32,22 +35,26 @@ def by_tenure(facts: DataFrame, band_months: int = 12) -> DataFrame:
 
 
 def by_segment(
-    facts: DataFrame, contracts: DataFrame, tenure_edges: Edges = (12, 24, 48), charge_edges: Edges = (35, 70, 100)
+    facts: DataFrame,
+    contracts: DataFrame,
+    tenure_edges: Edges = (12, 24, 48),
+    charge_edges: Edges = (35, 70, 100),
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Return the monthly KPIs per tenure band, charge band and contract. A value on an edge is in the higher band."""
     tenure_band = band("tenure_months", tenure_edges).alias("tenure_band")
     charge_band = band("monthly_charges", charge_edges).alias("charge_band")
-    return kpis_by(with_profile(facts, contracts), tenure_band, charge_band, "contract")
+    return kpis_by(with_profile(facts, contracts, probe), tenure_band, charge_band, "contract")
 
 
-def by_demographics(facts: DataFrame, attributes: DataFrame) -> DataFrame:
+def by_demographics(facts: DataFrame, attributes: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     """Return the monthly KPIs for each value of each customer attribute. A fact counts once per attribute."""
-    return with_rates(_per_column_value(with_profile(facts, attributes), list(ATTRIBUTES), "attribute"))
+    return with_rates(_per_column_value(with_profile(facts, attributes, probe), list(ATTRIBUTES), "attribute"))
 
 
-def by_service(facts: DataFrame, services: DataFrame) -> DataFrame:
+def by_service(facts: DataFrame, services: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     """Return the monthly KPIs for each value of each service, and its `share_pct` of the month's facts."""
-    usage = checkpoint(with_rates(_per_column_value(with_profile(facts, services), list(SERVICES), "service")))
+    usage = checkpoint(with_rates(_per_column_value(with_profile(facts, services, probe), list(SERVICES), "service")))
     # Twelve rows per month.
     per_service = [*MONTH, "service_name"]
     month_sizes = F.broadcast(usage.groupBy(*per_service).agg(F.sum("total_customers").alias("month_size")))
@@ -55,16 +62,16 @@ def by_service(facts: DataFrame, services: DataFrame) -> DataFrame:
     return usage.join(month_sizes, per_service).withColumn("share_pct", share).drop("month_size")
 
 
-def by_location(facts: DataFrame, places: DataFrame) -> DataFrame:
+def by_location(facts: DataFrame, places: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     """Return the monthly KPIs per zip code, city, state and overall, told apart by `geo_level`."""
-    per_zip = totals(with_month(with_profile(facts, places)), [*MONTH, *_PLACE])
+    per_zip = totals(with_month(with_profile(facts, places, probe)), [*MONTH, *_PLACE])
     levels = [[*MONTH, *_PLACE[:depth]] for depth in range(len(_PLACE) + 1)]
     level = F.expr("CASE grouping_id() WHEN 0 THEN 'zip' WHEN 1 THEN 'city' WHEN 3 THEN 'state' ELSE 'all' END")
     subtotals = add_up(per_zip.groupingSets(levels, *MONTH, *_PLACE), level.alias("geo_level"))
     return with_rates(subtotals.select(*MONTH, "geo_level", *_PLACE, *TOTALS))
 
 
-def by_population(facts: DataFrame, places: DataFrame, cities: DataFrame) -> DataFrame:
+def by_population(facts: DataFrame, places: DataFrame, cities: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     """Return the monthly KPIs per city beside its statistics, over the facts whose customer has a location row.
 
     Args:
@@ -73,16 +80,18 @@ def by_population(facts: DataFrame, places: DataFrame, cities: DataFrame) -> Dat
         cities: One row of statistics per `state` and `city`.
     """
     city = ["state", "city"]
-    located = with_profile(facts, places.withColumn("located", F.lit(True))).where("located")
+    located = with_profile(facts, places.withColumn("located", F.lit(True)), probe).where("located")
     report = lookup(
         kpis_by(located, *city), cities.select(*city, *CITY_FIGURES), city, spread_by=MONTH, nulls_match=True
     )
     return report.selectExpr("*", "IF(population > 0, 1000 * total_customers / population, NULL) AS customers_per_1000")
 
 
-def hotspots(facts: DataFrame, places: DataFrame, top: int = 5, min_facts: int = 30) -> DataFrame:
+def hotspots(
+    facts: DataFrame, places: DataFrame, top: int = 5, min_facts: int = 30, probe: DataFrame | None = None
+) -> DataFrame:
     """Return the `top` zip codes by churn rate in each state and year, among those with at least `min_facts` facts."""
-    located = with_profile(facts, places).dropna(subset=list(_PLACE))
+    located = with_profile(facts, places, probe).dropna(subset=list(_PLACE))
     per_zip = totals(with_month(located), ["year", *_PLACE], lost_to_churn("monthly_charges").alias("monthly_lost"))
     # Twenty-five places tell apart any two different shares of up to a trillion facts.
     share = F.expr("CAST(churned_customers AS decimal(13,0)) / CAST(total_customers AS decimal(24,0))")

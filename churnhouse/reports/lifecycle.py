@@ -9,16 +9,22 @@ from churnhouse.functions.dates import months_apart
 from churnhouse.functions.ratios import money_sum, percent
 from churnhouse.operators.dedupe import last_per_key
 from churnhouse.operators.numbering import number_rows, running_product
-from churnhouse.reports.snapshots import customer_timeline, latest_snapshots, loaded_months, monthly_snapshots
+from churnhouse.reports.snapshots import (
+    customer_timeline,
+    latest_snapshots,
+    loaded_months,
+    monthly_snapshots,
+    stored_snapshots,
+)
 
 
 def cohort_retention(facts: DataFrame) -> DataFrame:
     """Follow the customers first seen in each month through every later loaded month, also when none is left."""
     is_active = F.col("churn_flag") == 0
     cell = ["cohort_month", "month_start"]
+    snapshots = stored_snapshots(facts, ["monthly_charges", "churn_flag"])
     observed = (
-        monthly_snapshots(facts, ["monthly_charges", "churn_flag"])
-        .withColumn("cohort_month", F.first("month_start").over(customer_timeline()))
+        snapshots.withColumn("cohort_month", F.first("month_start").over(customer_timeline()))
         .groupBy(*cell)
         .agg(
             F.count("*").alias("seen"),
@@ -28,7 +34,7 @@ def cohort_retention(facts: DataFrame) -> DataFrame:
     )
     # The grid has a cell per loaded month and earlier one, so the calendar bounds its size.
     months_so_far = F.collect_list("month_start").over(Window.orderBy("month_start")).alias("months")
-    grid = loaded_months(facts).select("month_start", months_so_far)
+    grid = loaded_months(snapshots).select("month_start", months_so_far)
     cells = grid.select(F.explode("months").alias("cohort_month"), "month_start").join(observed, cell, "left")
     cohort_size = F.first("seen").over(Window.partitionBy("cohort_month").orderBy("month_start"))
     report = cells.select(
@@ -64,20 +70,22 @@ def subscription_spells(facts: DataFrame) -> DataFrame:
 def winback_rates(facts: DataFrame, horizons: Sequence[int] = (3, 6, 12)) -> DataFrame:
     """Return how many customers churned in each month, and the share that came back within each horizon of months.
 
-    A share is null until its horizon has passed, as it would otherwise understate the recent months.
+    A customer is back with their next active snapshot; being labelled churned again is no return. A share is null
+    until its horizon has passed, as it would otherwise understate the recent months.
     """
-    months_to_return = F.lead("months_away").over(Window.partitionBy("customer_id").orderBy("spell_no"))
-    churns = subscription_spells(facts).withColumn("away", months_to_return).where("ended_in_churn")
+    snapshots = stored_snapshots(facts, ["churn_flag"])
+    from_here_on = Window.partitionBy("customer_id").orderBy(F.desc("month_start"))
+    back_in = F.min(F.when(F.col("churn_flag") == 0, F.col("month_start"))).over(from_here_on)
+    churns = snapshots.withColumn("away", months_apart("month_start", back_in)).where("churn_flag = 1")
     last_loaded = F.max("month_start").over(Window.partitionBy())
-    elapsed = loaded_months(facts).select("month_start", months_apart("month_start", last_loaded).alias("elapsed"))
+    elapsed = loaded_months(snapshots).select("month_start", months_apart("month_start", last_loaded).alias("elapsed"))
     churned, away = F.count("*"), F.col("away")
     shares = (
         F.when(F.col("elapsed") >= months, percent(F.count_if(away <= months), churned)).alias(f"within_{months}_pct")
         for months in horizons
     )
     return (
-        churns.withColumnRenamed("last_month", "month_start")
-        .join(F.broadcast(elapsed), "month_start")
+        churns.join(F.broadcast(elapsed), "month_start")
         .groupBy("month_start", "elapsed")
         .agg(churned.alias("churned"), F.count(away).alias("won_back"), *shares)
         .drop("elapsed")

@@ -14,6 +14,7 @@ from churnhouse.functions.dates import month_start
 from churnhouse.functions.text import fold_case
 from churnhouse.model import MEASURES, PLAN_COLUMNS
 from churnhouse.operators.dedupe import last_per_key
+from churnhouse.scratch import materialize
 
 SNAPSHOT_VALUES = (*MEASURES, "churn_flag", "contract")
 _RECENCY = ("load_date", "row_id")
@@ -28,24 +29,28 @@ def monthly_snapshots(facts: DataFrame, values: Sequence[str] = SNAPSHOT_VALUES)
     return _last_facts(monthly, ["customer_id", "month_start"], values, fact_rows=F.count("*"))
 
 
+def stored_snapshots(facts: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Compute the snapshots' `values` once, for a report that needs them twice, so that the facts are read only once."""
+    return materialize(monthly_snapshots(facts, values).drop("row_id", "fact_rows"))
+
+
 def latest_snapshots(facts: DataFrame, values: Sequence[str]) -> DataFrame:
     """Return the `values` of each customer's latest snapshot."""
     return _last_facts(facts, ["customer_id"], values).drop("row_id")
 
 
-def loaded_months(facts: DataFrame) -> DataFrame:
+def loaded_months(snapshots: DataFrame) -> DataFrame:
     """Return each loaded `month_start` with its `previous_month`, its `next_month` and how many `months_after` it.
 
     The calendar bounds this table, so it can go through one window and be broadcast.
     """
-    months = facts.where("customer_id IS NOT NULL").select(month_start("load_date").alias("month_start")).distinct()
     in_order = Window.orderBy("month_start")
     neighbours = {
         "previous_month": F.lag("month_start").over(in_order),
         "next_month": F.lead("month_start").over(in_order),
         "months_after": F.count("*").over(in_order.rowsBetween(1, Window.unboundedFollowing)),
     }
-    return months.withColumns(neighbours)
+    return snapshots.select("month_start").distinct().withColumns(neighbours)
 
 
 def customer_timeline() -> WindowSpec:
@@ -66,8 +71,9 @@ def linked_snapshots(facts: DataFrame, values: Sequence[str]) -> DataFrame:
         "before": F.expr("IF(before.month_start = previous_month, before, NULL)"),
         "after": F.expr("IF(after.month_start = next_month, after, NULL)"),
     }
-    linked = monthly_snapshots(facts, values).withColumns(neighbours)
-    return linked.join(F.broadcast(loaded_months(facts)), "month_start").withColumns(adjacent)
+    snapshots = stored_snapshots(facts, values)
+    linked = snapshots.withColumns(neighbours)
+    return linked.join(F.broadcast(loaded_months(snapshots)), "month_start").withColumns(adjacent)
 
 
 def _last_facts(facts: DataFrame, keys: list[str], values: Sequence[str], **totals: Column) -> DataFrame:

@@ -4,14 +4,15 @@ Files are UTF-8, quoted as in RFC 4180. Null is an empty field and empty text is
 line breaks, a file cannot be split, and reading is parallel across files.
 """
 
+import csv
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from churnhouse.operators.columns import require_columns
-
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -28,21 +29,26 @@ def write_csv_folder(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
 
 
-def read_csv_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read a CSV folder. A malformed record, or a file whose header differs from `schema`, fails the job."""
+def read_csv_folder(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
+    """Read a CSV folder, or some files, whose columns are those of `schema` by position. A malformed record fails."""
     # Spark turns every field equal to `nullValue` into null, even a quoted one. With a marker that no file holds,
     # only fields that are entirely absent become null.
-    checks = {"nullValue": uuid.uuid4().hex, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**_DIALECT, **checks, multiLine=True).csv(folder)
+    checks = {"nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
+    return spark.read.schema(schema).options(**_DIALECT, **checks, multiLine=True).csv(paths)
 
 
-def require_csv_columns(spark: SparkSession, folder: str, columns: list[str]) -> None:
-    """Raise `MissingColumnsError`, naming a file and its absent columns, unless every file has all `columns`."""
+def files_by_headers(spark: SparkSession, folder: str) -> list[tuple[list[str], list[str]]]:
+    """Return each distinct header line of a folder's files, as its headers, with the paths of the files that have it."""
     lines = spark.read.text(folder).where("_metadata.file_block_start = 0")
     numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line_no"))
     first_lines = numbered.groupBy("file_path").agg(F.min_by("value", "line_no").alias("header"))
-    names = F.split(F.translate("header", '"\ufeff', ""), ",")
-    lacking = first_lines.where(F.size(F.array_except(F.lit(columns), names)) > 0)
-    offender = lacking.select("file_path", names.alias("names")).orderBy("file_path").first()
-    if offender is not None:
-        require_columns(offender.names, columns, offender.file_path)
+    layouts = first_lines.groupBy("header").agg(F.sort_array(F.collect_list("file_path"))).collect()
+    return [
+        (next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")])), list(map(_literal_path, uris)))
+        for line, uris in sorted(layouts)
+    ]
+
+
+def _literal_path(uri: str) -> str:
+    """Turn a file's URI into a path that Spark's readers do not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

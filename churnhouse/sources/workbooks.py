@@ -1,12 +1,14 @@
-"""Decoding dealer workbooks on the executors.
+"""Decoding dealer workbooks, or the CSV files that stand in for them, on the executors.
 
 Workbook files are rows of `file_id`, `delivery_id`, `load_date`, `source_name` and `content`, taken from a table or a
 folder. A workbook cannot be split, so the work is parallel across files.
 """
 
+import csv
 import datetime
+import io
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -30,6 +32,10 @@ cloudpickle.register_pickle_by_value(xlsx)
 # Endings of lowercased file names, and the source that each stands for.
 FILE_ENDINGS = {**{name: name for name in SOURCE_NAMES}, "customer_churn": "core", "customerchurn": "fallback"}
 WORKBOOK_LISTING = {"recursiveFileLookup": True, "pathGlobFilter": "*.[xX][lL][sS][xX]"}
+_CSV_LISTING = {"recursiveFileLookup": True, "pathGlobFilter": "*.{[cC][sS][vV],txt}"}
+
+# Turns a file's bytes into its headers and its data rows.
+SheetReader = Callable[[bytes], tuple[list[str | None], list[list[str | None]]]]
 
 # Parquet readers hold 4,096 blocks at once, so blocks must be short.
 _BLOCK_ROWS = 128
@@ -44,23 +50,33 @@ def read_workbook_folder(spark: SparkSession, folder: str, as_of: datetime.date
     return describe_files(listed, as_of or datetime.date.today())
 
 
+def read_csv_deliveries(spark: SparkSession, folder: str, as_of: datetime.date | None = None) -> DataFrame:
+    """Read the .csv and .txt files in and below a folder, by the same naming rules as workbooks."""
+    listed = spark.read.format("binaryFile").options(**_CSV_LISTING).load(folder)
+    return describe_files(listed, as_of or datetime.date.today())
+
+
 def describe_files(binary_files: DataFrame, as_of: datetime.date | None = None) -> DataFrame:
     """Derive ids, load date and source from the paths of Spark's `binaryFile` rows, in a batch or a stream.
 
     The load date is the last folder in the path named yyyy-mm-dd, else `as_of`, else the day the file was written. The
     files of one folder and load date are a delivery, so a folder that is refilled every month gives a new one each
     time. Ids are hashes of `path` and date. The ending of a file's name gives its source, by `FILE_ENDINGS`.
+
+    Folders named `load_date=...`, `delivery_id=...` or `source_name=...` state those values outright.
     """
-    folder_date = F.regexp_extract("path", r"^.*/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1).try_cast("date")
+    stated_id = F.regexp_extract("path", r"/delivery_id=(-?[0-9]+)/", 1).try_cast("bigint")
+    stated_source = F.nullif(F.regexp_extract("path", r"/source_name=([^/]+)/", 1), F.lit(""))
+    folder_date = F.regexp_extract("path", r"^.*/(?:load_date=)?([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1).try_cast("date")
     stem = F.lower(F.regexp_extract("path", r"([^/]*)\.[^.]*$", 1))
     ending = F.regexp_extract(stem, rf"(?<![a-z])({'|'.join(FILE_ENDINGS)})$", 1)
     load_date = F.coalesce(folder_date, F.lit(as_of), F.to_date("modificationTime"))
     # A spreadsheet program keeps a `~$` lock file beside each open workbook.
     return binary_files.where(~stem.startswith("~$")).select(
         _hashed_id(F.col("path"), load_date).alias("file_id"),
-        _hashed_id(F.regexp_extract("path", r"^(.*)/", 1), load_date).alias("delivery_id"),
+        F.coalesce(stated_id, _hashed_id(F.regexp_extract("path", r"^(.*)/", 1), load_date)).alias("delivery_id"),
         load_date.alias("load_date"),
-        F.coalesce(translated(ending, FILE_ENDINGS), stem).alias("source_name"),
+        F.coalesce(stated_source, translated(ending, FILE_ENDINGS), stem).alias("source_name"),
         "content",
         "path",
     )
@@ -81,13 +97,44 @@ def decode_workbooks(
     An unreadable file gives a sheet with an `error` and no rows, so it never stops the job. Without `with_cells`,
     files are still checked to their end, but only headers and counts are returned.
     """
+    return _decode(files, lambda content: xlsx.read_first_sheet(content, missing_texts), with_cells)
+
+
+def decode_csv_files(files: DataFrame) -> DataFrame:
+    """Decode UTF-8 CSV files, each with its own header line, into sheets as `decode_workbooks` does.
+
+    Empty fields are null, fields beyond the headers are ignored, and records that are then all null are skipped.
+    """
+
+    def read(content: bytes) -> tuple[list[str | None], list[list[str | None]]]:
+        csv.field_size_limit(max(len(content), csv.field_size_limit()))
+        records = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), strict=True)
+        headers = [field or None for field in next(records, [])]
+        rows = ([field or None for field in record[: len(headers)]] for record in records)
+        return headers, list(filter(any, rows))
+
+    return _decode(files, read, with_cells=True)
+
+
+def extract_workbooks(
+    files: DataFrame, scratch: str | None = None, decode: Callable[[DataFrame], DataFrame] = decode_workbooks
+) -> DataFrame:
+    """Decode files once, into the folder `scratch` if given, warn of the unreadable ones and return the sheets."""
+    sheets = materialize(decode(files), scratch)
+    count, example = sheets.where("error IS NOT NULL").agg(F.count("*"), F.min(F.struct("path", "error"))).first()
+    if count:
+        log.warning("%d workbooks are unreadable and count as empty, such as %s (%s).", count, *example)
+    return sheets
+
+
+def _decode(files: DataFrame, read: SheetReader, with_cells: bool) -> DataFrame:
     schema = StructType.fromDDL(f"{SHEET_SCHEMA}, path string")
     arrow_schema = to_arrow_schema(schema)
 
     def blocks_of(content: bytes) -> Iterator[dict]:
         head = {"block_no": 0, "first_row_no": _FIRST_DATA_ROW}
         try:
-            headers, rows = xlsx.read_first_sheet(content, missing_texts)
+            headers, rows = read(content)
         except MemoryError:
             raise
         except Exception as error:
@@ -116,15 +163,6 @@ def decode_workbooks(
     return _across_cores(inputs).mapInArrow(decode, schema)
 
 
-def extract_workbooks(files: DataFrame, scratch: str | None = None) -> DataFrame:
-    """Decode workbooks once, into the folder `scratch` if given, warn of the unreadable ones and return the sheets."""
-    sheets = materialize(decode_workbooks(files), scratch)
-    count, example = sheets.where("error IS NOT NULL").agg(F.count("*"), F.min(F.struct("path", "error"))).first()
-    if count:
-        log.warning("%d workbooks are unreadable and count as empty, such as %s (%s).", count, *example)
-    return sheets
-
-
 def _across_cores(files: DataFrame) -> DataFrame:
     """Spread files that fill less than one input split per core, because decoding costs far more than reading."""
     cores = files.sparkSession.sparkContext.defaultParallelism

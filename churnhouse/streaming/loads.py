@@ -8,9 +8,10 @@ that stopped halfway is completed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StringType
 
 from churnhouse.functions.dates import date_key
-from churnhouse.model import DIM_CUSTOMER, FACT, FILE_LEDGER, QUARANTINE, STAGING, Table
+from churnhouse.model import DIM_CUSTOMER, FACT, FILE_LEDGER, QUARANTINE, STAGING, WORKBOOK, Table
 from churnhouse.scratch import materialize, temporary_folder
 from churnhouse.session import run_together
 from churnhouse.sources.sheets import of_sources
@@ -20,11 +21,13 @@ from churnhouse.warehouse.deliveries import accepted_facts, judge_sheets
 from churnhouse.warehouse.dimensions import load_customers, load_dates
 from churnhouse.warehouse.facts import with_keys
 from churnhouse.warehouse.merge import insert_missing
-from churnhouse.warehouse.staging import RAW_COLUMNS, clean, split
+from churnhouse.warehouse.staging import RAW_COLUMNS, clean, triage
 from churnhouse.warehouse.store import Warehouse
 
 DISTINCT_ROWS = Table(
-    "core_distinct", {name: QUARANTINE.columns[name] for name in (*RAW_COLUMNS, "date_sk")}, partition="date_sk"
+    "core_distinct",
+    {**dict.fromkeys(RAW_COLUMNS, StringType()), "load_date": DateType(), "date_sk": LongType()},
+    partition="date_sk",
 )
 
 
@@ -36,11 +39,11 @@ def stage_stream(warehouse: Warehouse, core: DataFrame, every: str | None = None
 
 def stage_batch(warehouse: Warehouse, raw: DataFrame) -> None:
     """Add one batch of raw core rows to staging and quarantine."""
-    facts, refused = split(raw)
+    rows = triage(raw)
     run_together(
         warehouse.spark,
-        lambda: insert_missing(warehouse, STAGING, facts),
-        lambda: insert_missing(warehouse, QUARANTINE, refused),
+        lambda: insert_missing(warehouse, STAGING, rows.where(F.col("target") == STAGING.name)),
+        lambda: insert_missing(warehouse, QUARANTINE, rows.where(F.col("target") == QUARANTINE.name)),
     )
 
 
@@ -76,8 +79,8 @@ def ingest_batch(warehouse: Warehouse, files: DataFrame) -> None:
     with temporary_folder(warehouse.spark) as scratch:
         sheets = extract_workbooks(files, scratch)
         judged = materialize(judge_sheets(sheets), scratch)
-        insert_missing(warehouse, STAGING, accepted_facts(sheets, judged), ["sheet_id", "row_id"])
-        insert_missing(warehouse, FILE_LEDGER, judged, ["sheet_id"])
+        insert_missing(warehouse, STAGING, accepted_facts(sheets, judged), ["sheet_id", "row_id", "channel"])
+        insert_missing(warehouse, FILE_LEDGER, judged, ["sheet_id", "channel"])
 
 
 def ingested_files(warehouse: Warehouse) -> DataFrame:
@@ -87,8 +90,9 @@ def ingested_files(warehouse: Warehouse) -> DataFrame:
         "churned_rows": F.sum("churn_flag"),
         "monthly_sum": F.sum("monthly_charges").cast("decimal(24,2)"),
     }
-    staged = warehouse.read(STAGING).groupBy("sheet_id").agg(*(value.alias(name) for name, value in figures.items()))
-    files = warehouse.read(FILE_LEDGER).join(staged, "sheet_id", "left")
+    per_file = warehouse.read(STAGING, channel=WORKBOOK).groupBy("sheet_id")
+    staged = per_file.agg(*(value.alias(name) for name, value in figures.items()))
+    files = warehouse.read(FILE_LEDGER, channel=WORKBOOK).join(staged, "sheet_id", "left")
     return files.selectExpr("sheet_id AS file_id", "outcome", *(f"zeroifnull({name}) AS {name}" for name in figures))
 
 

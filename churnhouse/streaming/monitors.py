@@ -1,7 +1,8 @@
 """Reports that stay current as core rows land.
 
 Each batch writes its figures to its own partition of a log table, which a replayed batch overwrites. A view over the
-log gives the current report, so a batch costs only as much as the groups it touches.
+log gives the current report, so a batch costs only as much as the groups it touches. Every so often the
+finished batches are folded into one, so that reading the report does not slow down as the stream ages.
 """
 
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from churnhouse.functions.dates import is_late
 from churnhouse.model import Table
+from churnhouse.operators.joins import shuffle_partitions
 from churnhouse.reports.breakdowns import with_profile
 from churnhouse.reports.kpis import MONTH, totals, with_month
 from churnhouse.scratch import materialize
@@ -29,11 +31,21 @@ _HOURLY_STORES = 4
 
 @dataclass(frozen=True)
 class LiveReport:
-    """A view called `name`, given by `query`, over a `{log}` of batches that have the columns of `schema`."""
+    """A view over a log of batches.
+
+    Attributes:
+        name: The view's name.
+        schema: The columns of a batch.
+        query: The view's SQL over a `{log}`.
+        summary: SQL that folds a `{log}` into one batch with the same effect; by default the view's own.
+        max_batches: The log is compacted when it has this many batches.
+    """
 
     name: str
     schema: str
     query: str
+    summary: str | None = None
+    max_batches: int = 100
 
     @property
     def log(self) -> Table:
@@ -47,8 +59,21 @@ class LiveReport:
 
     def publish(self, warehouse: Warehouse, rows: DataFrame, batch_id: int) -> None:
         """Store one batch's rows, replacing those of an earlier attempt at the same batch."""
+        if len(warehouse.partitions(self.log)) >= self.max_batches:
+            self.compact(warehouse)
         warehouse.replace_partitions(self.log, rows.withColumn("batch_id", F.lit(batch_id)), rebalance=False)
 
+    def compact(self, warehouse: Warehouse) -> None:
+        """Fold all batches but the last, which a restart may replay, into one. The report stays the same.
+
+        The log switches to its compacted version in one step. Call this only from the stream or while it is stopped.
+        """
+        last = max(warehouse.partitions(self.log), default=0)
+        earlier = f"(SELECT * FROM {warehouse.qualified(self.log.name)} WHERE batch_id < {last})"
+        folded = warehouse.spark.sql((self.summary or self.query).format(log=earlier))
+        rows = folded.withColumn("batch_id", F.lit(last - 1)).unionByName(warehouse.read(self.log, [last]))
+        warehouse.replace(self.log, rows)
+
     def read(self, warehouse: Warehouse) -> DataFrame:
         """Return the report as of the last finished batch."""
         self.create(warehouse)
@@ -64,6 +89,8 @@ STATE_KPIS = LiveReport(
     "state_kpis",
     "year int, month int, state string, churned_customers bigint, total_customers bigint, charges decimal(24,2)",
     f"SELECT year, month, state, {kpi_columns(charged='total_customers')} FROM {{log}} GROUP BY year, month, state",
+    "SELECT year, month, state, sum(churned_customers) AS churned_customers, sum(total_customers) AS total_customers, "
+    "sum(charges) AS charges FROM {log} GROUP BY year, month, state",
 )
 CUSTOMER_STATUS = LiveReport(
     "customer_status",
@@ -101,7 +128,8 @@ def track_customer_status(
     """Keep `CUSTOMER_STATUS` current: whether each customer is `active`, `churned` or `won_back`.
 
     The state is one row of aggregates per customer, which does not depend on the order in which rows arrive. It is
-    split over a number of `stores` that is fixed at the first start, by default one per core.
+    split over a number of `stores` that is fixed at the first start. The default is the session's shuffle partitions,
+    which are sized for the data and not for the executors that happen to be up.
     """
     customers = (
         clean(core)
@@ -120,7 +148,7 @@ def track_customer_status(
         .otherwise("active")
     )
     current = customers.selectExpr("*", "current.load_date AS last_load_date", "current.monthly_charges")
-    with state_partitions(core.sparkSession, stores or core.sparkSession.sparkContext.defaultParallelism):
+    with state_partitions(core.sparkSession, stores or shuffle_partitions(core)):
         return _publish_updates(current.withColumn("status", status), warehouse, CUSTOMER_STATUS, every)
 
 

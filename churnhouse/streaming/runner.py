@@ -46,7 +46,7 @@ def start(
 def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """Give the streams first started in this block `count` state stores, which they keep for good.
 
-    Every batch commits every store, so the session's shuffle partitions, sized for batch loads, would be far too many.
+    Every batch commits every store, so a small state needs far fewer than the session's shuffle partitions.
     """
     setting = "spark.sql.shuffle.partitions"
     before = spark.conf.get(setting)

@@ -1,25 +1,39 @@
 """Staging the core extract from a folder of CSV files."""
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
-from churnhouse.sources.csv_folder import read_csv_folder, require_csv_columns
+from churnhouse.functions.headers import Layout
+from churnhouse.operators.columns import require_columns
+from churnhouse.operators.joins import stack
+from churnhouse.sources.csv_folder import files_by_headers, read_csv_folder
 from churnhouse.sources.extracts import SCHEMAS
-from churnhouse.warehouse.staging import StagingReport, stage
+from churnhouse.sources.layouts import CORE_ALIASES
+from churnhouse.warehouse.staging import RAW_COLUMNS, StagingReport, stage
 from churnhouse.warehouse.store import Warehouse
 
+_LAYOUT = Layout(CORE_ALIASES, known=("row_id", "load_date", "notes"))
 
-def stage_csv_folder(warehouse: Warehouse, folder: str, schema: str = SCHEMAS["core_extract"]) -> StagingReport:
-    """Stage CSV files whose columns are those of `schema`, in that order, with the measures declared as text.
+
+def stage_csv_folder(warehouse: Warehouse, folder: str) -> StagingReport:
+    """Stage CSV files that have the core extract's columns, each file in any order and under any accepted headers.
+
+    `notes` may be absent, and unknown columns are ignored. A folder without files changes nothing.
 
     Raises:
-        MissingColumnsError: If a file lacks a column. Nothing is staged then.
+        MissingColumnsError: If a file lacks a required column. Nothing is staged then.
     """
-    declared = StructType.fromDDL(schema)
-    try:
-        return stage(warehouse, read_csv_folder(warehouse.spark, folder, declared))
-    except (Py4JJavaError, PySparkException):
-        # Headers are checked while the files are read, so only a failed load pays for a pass that names the fault.
-        require_csv_columns(warehouse.spark, folder, declared.names)
-        raise
+    parts = [_read_layout(warehouse.spark, *layout) for layout in files_by_headers(warehouse.spark, folder)]
+    return stage(warehouse, stack(parts)) if parts else StagingReport(0, 0, frozenset())
+
+
+def _read_layout(spark: SparkSession, headers: list[str], paths: list[str]) -> DataFrame:
+    """Read files that share their headers, with the extract's names and declared types."""
+    names = {place: name for name, place in _LAYOUT.match(headers).items() if place}
+    require_columns(list(names.values()), ("row_id", *RAW_COLUMNS), paths[0])
+    declared = StructType.fromDDL(SCHEMAS["core_extract"])
+    fields = [
+        declared[names[place]] if place in names else StructField(f"ignored_{place}", StringType())
+        for place in range(1, len(headers) + 1)
+    ]
+    return read_csv_folder(spark, paths, StructType(fields)).select(*names.values())

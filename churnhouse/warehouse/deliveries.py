@@ -1,28 +1,33 @@
 """Loading dealer deliveries: sets of at most one sheet per source, any of which may be absent or broken.
 
 All deliveries are handled in the same jobs, and none affects another. What happened to each file and delivery is
-recorded in two ledger tables, since there may be far too many to log.
+recorded in two ledger tables, since there may be far too many to log. The delivery ledger also holds a digest of each
+delivery's files, by which a later run tells a correction from a repeat.
 """
 
 import datetime
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnhouse.model import DELIVERY_LEDGER, FILE_LEDGER, STAGING
-from churnhouse.operators.dedupe import first_per_key
+from churnhouse.functions.dates import date_key
+from churnhouse.model import CSV, DELIVERY_LEDGER, FILE_LEDGER, PORTAL, STAGING, WORKBOOK
+from churnhouse.operators.dedupe import first_per_key, last_per_key
+from churnhouse.operators.joins import lookup, stack
 from churnhouse.scratch import materialize, temporary_folder
 from churnhouse.session import run_together
-from churnhouse.sources.extracts import Sources
+from churnhouse.sources import workbooks as dealer_files
+from churnhouse.sources.extracts import Sources, read_table
 from churnhouse.sources.layouts import CORE_SOURCES, ID_LAYOUT, LAYOUTS, SOURCE_NAMES, STAGING_LAYOUT
-from churnhouse.sources.sheets import column_mapping, matched_rows, of_sources, raw_rows, sheet_heads
-from churnhouse.sources.workbooks import extract_workbooks, read_workbook_folder, with_path
+from churnhouse.sources.sheets import column_mapping, from_portal, matched_rows, of_sources, raw_rows, sheet_heads
+from churnhouse.sources.workbooks import extract_workbooks, with_path
 from churnhouse.warehouse.kpi_view import create_star
 from churnhouse.warehouse.members import customer_ids, with_attributes
-from churnhouse.warehouse.merge import insert_missing
 from churnhouse.warehouse.promotion import promote, promote_appending
-from churnhouse.warehouse.staging import clean, is_misfit
+from churnhouse.warehouse.staging import clean, is_misfit, new_load_id
 from churnhouse.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,44 +39,101 @@ _FAILURES = {
 }
 
 
-def stage_workbooks(warehouse: Warehouse, workbooks: DataFrame | str, *, append: bool = False) -> int:
+class NothingStagedError(ValueError):
+    """There was no delivery, or every delivery failed."""
+
+
+@dataclass(frozen=True)
+class Channel:
+    """One way in which dealers deliver.
+
+    Attributes:
+        name: The `channel` of its rows in staging and facts.
+        read: Lists its files, given a session and a folder.
+        decode: Turns those files into sheets.
+        skips_misfits: Whether a row that does not fit is left out, rather than failing its delivery.
+    """
+
+    name: str
+    read: Callable[..., DataFrame]
+    decode: Callable[[DataFrame], DataFrame]
+    skips_misfits: bool = False
+
+
+def _read_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    uploads = read_table(spark, folder, "portal_sheets")
+    return with_path(uploads.selectExpr("*", "sheet_id AS file_id", "to_json(struct(headers, cell_rows)) AS content"))
+
+
+WORKBOOKS = Channel(WORKBOOK, dealer_files.read_workbook_folder, dealer_files.decode_workbooks)
+CSV_FILES = Channel(CSV, dealer_files.read_csv_deliveries, dealer_files.decode_csv_files)
+UPLOADS = Channel(PORTAL, _read_uploads, lambda uploads: from_portal(uploads.drop("content")), skips_misfits=True)
+
+
+def stage_workbooks(
+    warehouse: Warehouse,
+    workbooks: DataFrame | str,
+    channel: Channel = WORKBOOKS,
+    *,
+    append: bool = False,
+    require_any: bool = False,
+) -> int:
     """Create the warehouse if absent and stage each delivery's core workbook, or else its fallback.
 
-    A delivery is staged whole or not at all. Deliveries that are already staged are skipped unless `append` is set.
+    A delivery is staged whole or not at all. One that is staged already is skipped if its files are the same as then.
+    If they differ, its rows are replaced, unless the correction fails; the earlier rows then stay.
 
     Args:
         warehouse: The warehouse to load.
-        workbooks: A folder of workbooks, or a table of workbook files.
-        append: Whether to stage every delivery again, whatever staging holds.
+        workbooks: A folder of the channel's files, or a table of such files.
+        channel: How the files are read, and under which name their rows are kept.
+        append: Whether to add every delivery's rows again, whatever staging holds.
+        require_any: Whether it is an error if none of the deliveries is staged, now or by an earlier run.
 
     Returns:
-        The number of rows added to staging.
+        The number of rows staged by this run.
+
+    Raises:
+        NothingStagedError: If `require_any` is not met. The ledgers give the reasons.
     """
-    files = _as_files(warehouse, workbooks)
-    if not append:
-        files = _not_yet_staged(warehouse, files)
+    files = _as_files(warehouse, workbooks, channel)
     with temporary_folder(warehouse.spark) as scratch:
-        sheets = extract_workbooks(of_sources(files, CORE_SOURCES), scratch)
-        return _stage_sheets(warehouse, files, sheets, scratch, append=append)
+        due, due_files = _due_deliveries(warehouse, files, channel, scratch, append)
+        sheets = extract_workbooks(of_sources(due_files, CORE_SOURCES), scratch, channel.decode)
+        staged = _stage_sheets(warehouse, due, sheets, channel, scratch, append)
+        if require_any and not staged and files.join(due, "delivery_id", "left_anti").isEmpty():
+            raise NothingStagedError(f"No delivery has a usable core or fallback file; see {DELIVERY_LEDGER.name}.")
+    return staged
 
 
-def promote_workbooks(warehouse: Warehouse, workbooks: DataFrame | str, append_as: datetime.date | None = None) -> int:
-    """Promote staging with dimensions from the workbooks, and return the number of facts written.
+def promote_workbooks(
+    warehouse: Warehouse,
+    workbooks: DataFrame | str,
+    append_as: datetime.date | None = None,
+    channel: Channel = WORKBOOKS,
+    **matching: bool,
+) -> int:
+    """Promote a channel's staged rows with dimensions from its files, and return the number of facts added.
 
-    With a date as `append_as`, all of staging is appended under that date, as in `promote_appending`.
+    With a date as `append_as`, all of staging is appended under that date, as in `promote_appending`. Otherwise
+    `matching` is `ignore_case` or `as_of`, as for `promote`.
     """
+    files = of_sources(_as_files(warehouse, workbooks, channel), list(LAYOUTS))
     with temporary_folder(warehouse.spark) as scratch:
-        sources = sources_of(extract_workbooks(of_sources(_as_files(warehouse, workbooks), list(LAYOUTS)), scratch))
-        return promote_appending(warehouse, sources, append_as) if append_as else promote(warehouse, sources)
+        sources = sources_of(extract_workbooks(files, scratch, channel.decode))
+        if append_as:
+            return promote_appending(warehouse, sources, append_as)
+        return promote(warehouse, sources, channel=channel.name, **matching)
 
 
-def load_star(warehouse: Warehouse, workbooks: DataFrame | str) -> int:
-    """Stage the deliveries and promote them, decoding each workbook once. Returns the number of facts written."""
-    files = _as_files(warehouse, workbooks)
+def load_star(warehouse: Warehouse, workbooks: DataFrame | str, channel: Channel = WORKBOOKS) -> int:
+    """Stage the deliveries and promote them, decoding each file once. Returns the number of facts added."""
+    files = _as_files(warehouse, workbooks, channel)
     with temporary_folder(warehouse.spark) as scratch:
-        sheets = extract_workbooks(of_sources(files, list(LAYOUTS)), scratch)
-        _stage_sheets(warehouse, _not_yet_staged(warehouse, files), _not_yet_staged(warehouse, sheets), scratch)
-        return promote(warehouse, sources_of(sheets))
+        sheets = extract_workbooks(of_sources(files, list(LAYOUTS)), scratch, channel.decode)
+        due, due_files = _due_deliveries(warehouse, files, channel, scratch)
+        _stage_sheets(warehouse, due, sheets.join(due_files, "delivery_id", "left_semi"), channel, scratch)
+        return promote(warehouse, sources_of(sheets), channel=channel.name)
 
 
 def sources_of(sheets: DataFrame) -> Sources:
@@ -82,21 +144,26 @@ def sources_of(sheets: DataFrame) -> Sources:
     return Sources(core=matched_rows(main, LAYOUTS["core"]), customers=_id_rows(sheets), **rows)
 
 
-def judge_sheets(sheets: DataFrame) -> DataFrame:
-    """Return a file ledger row for each core sheet, whose `outcome` is `staged` if the sheet can be staged whole."""
+def judge_sheets(sheets: DataFrame, channel: Channel = WORKBOOKS) -> DataFrame:
+    """Return a file ledger row and the `date_sk` of each core sheet. The `outcome` is `staged` if it can be staged."""
     misfits = matched_rows(sheets, STAGING_LAYOUT).groupBy("sheet_id").agg(F.count_if(is_misfit()).alias("misfit_rows"))
-    verdict = F.expr("CASE WHEN misfit_rows IS NULL THEN 'no_columns' WHEN misfit_rows > 0 THEN 'misfit' END")
+    too_many = "misfit_rows = row_count" if channel.skips_misfits else "misfit_rows > 0"
+    verdict = F.expr(f"CASE WHEN misfit_rows IS NULL THEN 'no_columns' WHEN {too_many} THEN 'misfit' END")
     findings = {
         "outcome": F.coalesce(_why_no_rows(), verdict, F.lit("staged")),
         "column_mapping": column_mapping(STAGING_LAYOUT),
+        "date_sk": date_key("load_date"),
+        "channel": F.lit(channel.name),
     }
-    return sheet_heads(sheets).join(misfits, "sheet_id", "left").withColumns(findings).select(*FILE_LEDGER.columns)
+    judged = sheet_heads(sheets).join(misfits, "sheet_id", "left").withColumns(findings)
+    return judged.select(*FILE_LEDGER.columns, "date_sk")
 
 
-def accepted_facts(sheets: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Return the cleaned rows of the sheets that a ledger marks as `staged`."""
+def accepted_facts(sheets: DataFrame, ledger: DataFrame, channel: Channel = WORKBOOKS) -> DataFrame:
+    """Return the cleaned rows of the sheets that a ledger marks as `staged`, each sheet as a new load."""
     accepted = sheets.join(ledger.where("outcome = 'staged'"), "sheet_id", "left_semi")
-    return clean(matched_rows(accepted, STAGING_LAYOUT))
+    origin = {"channel": F.lit(channel.name), "load_id": new_load_id("sheet_id")}
+    return clean(matched_rows(accepted, STAGING_LAYOUT)).withColumns(origin)
 
 
 def source_inventory(files: DataFrame, sheets: DataFrame) -> DataFrame:
@@ -144,30 +211,50 @@ def _id_rows(sheets: DataFrame) -> DataFrame:
     return matched_rows(candidates.where("coalesce(sheet_id = id_sheet, source_name = 'demographics')"), ID_LAYOUT)
 
 
-def _as_files(warehouse: Warehouse, workbooks: DataFrame | str) -> DataFrame:
-    return read_workbook_folder(warehouse.spark, workbooks) if isinstance(workbooks, str) else workbooks
+def _as_files(warehouse: Warehouse, workbooks: DataFrame | str, channel: Channel) -> DataFrame:
+    return channel.read(warehouse.spark, workbooks) if isinstance(workbooks, str) else workbooks
+
 
+def _due_deliveries(
+    warehouse: Warehouse, files: DataFrame, channel: Channel, scratch: str, append: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Return the deliveries that are not staged as they now are, each with any `earlier_date_sk`, and their files."""
+    delivered = F.collect_set(F.when(F.col("source_name").isin(*SOURCE_NAMES), F.col("source_name")))
+    contents = F.sort_array(F.collect_set(F.struct("source_name", "load_date", F.sha2("content", 256).alias("sha"))))
+    by_delivery = with_path(files).groupBy("delivery_id", F.lit(channel.name).alias("channel"))
+    described = by_delivery.agg(
+        F.min(F.regexp_extract("path", "^(.*)/", 1)).alias("folder"),
+        F.array_except(F.lit(list(SOURCE_NAMES)), delivered).alias("missing_sources"),
+        F.sha2(F.to_json(contents), 256).alias("digest"),
+    )
+    if append or not warehouse.has_files(DELIVERY_LEDGER):
+        return described.withColumn("earlier_date_sk", F.lit(None).cast("bigint")), files
 
-def _not_yet_staged(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    if not warehouse.has_files(DELIVERY_LEDGER):
-        return files
-    return files.join(warehouse.read(DELIVERY_LEDGER).where("outcome = 'staged'"), "delivery_id", "left_anti")
+    entries = warehouse.read(DELIVERY_LEDGER, channel=channel.name).where("outcome = 'staged'")
+    staged = last_per_key(entries, ["delivery_id"], ["entry_no"])
+    earlier = staged.selectExpr("delivery_id", "digest AS earlier_digest", "date_sk AS earlier_date_sk")
+    compared = described.join(earlier, "delivery_id", "left")
+    due = materialize(compared.where("digest IS DISTINCT FROM earlier_digest"), scratch)
+    return due, files.join(due, "delivery_id", "left_semi")
 
 
 def _stage_sheets(
-    warehouse: Warehouse, files: DataFrame, sheets: DataFrame, scratch: str, *, append: bool = False
+    warehouse: Warehouse, due: DataFrame, sheets: DataFrame, channel: Channel, scratch: str, append: bool = False
 ) -> int:
     spark, candidates = warehouse.spark, of_sources(sheets, CORE_SOURCES)
     judged, _ = run_together(
-        spark, lambda: materialize(judge_sheets(candidates), scratch), lambda: create_star(warehouse)
+        spark, lambda: materialize(judge_sheets(candidates, channel), scratch), lambda: create_star(warehouse)
     )
-    deliveries = materialize(_delivery_ledger(files, judged), scratch)
+    accepted_rows = F.expr("IF(outcome = 'staged', row_count - misfit_rows, 0)")
+    with_rows = judged.where("row_count > 0").withColumn("staged_rows", accepted_rows)
+    entries = due.join(_main_sheets(with_rows, "outcome", "date_sk", "staged_rows"), "delivery_id", "left")
+    deliveries = materialize(entries.fillna({"outcome": "no_data", "staged_rows": 0}), scratch)
 
-    facts = accepted_facts(candidates, deliveries)
-    if append:
+    facts = accepted_facts(candidates, deliveries, channel)
+    if append or not warehouse.has_files(STAGING):
         staged = warehouse.append(STAGING, facts).rows
     else:
-        staged = insert_missing(warehouse, STAGING, facts, ["sheet_id", "row_id"])
+        staged = _replace_deliveries(warehouse, facts, deliveries.where("outcome = 'staged'"), channel)
 
     # The ledgers follow staging, so a delivery that is recorded as staged is complete.
     chosen = deliveries.selectExpr("sheet_id", "true AS chosen").dropna()
@@ -182,13 +269,23 @@ def _stage_sheets(
     return staged
 
 
-def _delivery_ledger(files: DataFrame, judged: DataFrame) -> DataFrame:
-    delivered = F.collect_set(F.when(F.col("source_name").isin(*SOURCE_NAMES), F.col("source_name")))
-    missing = F.array_except(F.lit(list(SOURCE_NAMES)), delivered).alias("missing_sources")
-    folder = F.min(F.regexp_extract("path", "^(.*)/", 1)).alias("folder")
-    described = with_path(files).groupBy("delivery_id").agg(folder, missing)
-    chosen = _main_sheets(judged.where("row_count > 0"), "outcome")
-    return described.join(chosen, "delivery_id", "left").fillna({"outcome": "no_data"})
+def _replace_deliveries(warehouse: Warehouse, facts: DataFrame, accepted: DataFrame, channel: Channel) -> int:
+    """Stage facts in place of whatever rows their deliveries have, rewriting only the dates that hold any.
+
+    Staging is searched rather than the ledger, which does not know of rows that a stopped run left behind.
+    """
+    dates = accepted.select(F.explode(F.array("date_sk", "earlier_date_sk"))).dropna().distinct().collect()
+    replaced = accepted.selectExpr("delivery_id", "true AS is_replaced")
+    stored = warehouse.read(STAGING, [row[0] for row in dates], channel.name)
+    marked = lookup(stored, replaced, ["delivery_id"], spread_by=["row_id"])
+    tallies = marked.groupBy("date_sk").agg(F.count("is_replaced"), F.count_if(F.isnull("is_replaced"))).collect()
+    staying = {date_sk: others for date_sk, going, others in tallies if going}
+    if not staying:
+        return warehouse.append(STAGING, facts).rows
+    is_rewritten = F.col("date_sk").isin(list(staying))
+    rewritten = stack([marked.where("is_replaced IS NULL"), facts]).where(is_rewritten)
+    staged = warehouse.replace_partitions(STAGING, rewritten).rows - sum(staying.values())
+    return staged + warehouse.append(STAGING, facts.where(~is_rewritten)).rows
 
 
 def _main_sheets(heads: DataFrame, *keep: str) -> DataFrame:
@@ -207,15 +304,22 @@ def _why_no_rows() -> Column:
 
 
 def _log_files(judged: DataFrame) -> None:
-    files, rows = judged.agg(F.count("*"), F.zeroifnull(F.sum("row_count"))).first()
+    sums = (F.zeroifnull(F.sum(name)) for name in ("row_count", "misfit_rows"))
+    files, rows, misfits = judged.agg(F.count("*"), *sums).first()
     log.info("Read %d rows from %d workbooks; their column mappings are in %s.", rows, files, FILE_LEDGER.name)
+    if misfits:
+        log.warning("%d rows do not fit the staging columns; %s counts them per file.", misfits, FILE_LEDGER.name)
 
 
 def _log_deliveries(deliveries: DataFrame) -> None:
-    findings = deliveries.selectExpr("folder", "explode(array_append(missing_sources, outcome)) AS finding")
-    summary = findings.groupBy("finding").agg(F.count("*"), F.min("folder"))
-    for finding, count, example in sorted(summary.collect()):
+    findings = deliveries.withColumn("finding", F.explode(F.array_append("missing_sources", F.col("outcome"))))
+    summary = findings.groupBy("finding").agg(F.count("*"), F.min("folder"), F.count("earlier_date_sk"))
+    for finding, count, example, corrections in sorted(summary.collect()):
         if finding in _FAILURES:
             log.warning("%d deliveries, such as %s, staged nothing: %s.", count, example, _FAILURES[finding])
+            if corrections:
+                log.warning("%d of them are refused corrections, whose earlier rows stay.", corrections)
+        elif finding == "staged" and corrections:
+            log.info("%d corrected deliveries replaced their earlier rows.", corrections)
         elif finding in SOURCE_NAMES:
             log.warning("%d deliveries, such as %s, lack the %s workbook.", count, example, finding)

@@ -12,6 +12,7 @@ from churnhouse.operators.dedupe import first_per_key
 from churnhouse.operators.joins import narrowed_to, without_keys
 from churnhouse.operators.numbering import number_rows
 from churnhouse.scratch import materialize, temporary_folder
+from churnhouse.sources.extracts import source_order
 from churnhouse.warehouse import members
 from churnhouse.warehouse.merge import append_if_any, insert_missing
 from churnhouse.warehouse.store import Warehouse
@@ -55,6 +56,16 @@ def load_customers_ignoring_case(warehouse: Warehouse, spellings: DataFrame) ->
     return append_if_any(warehouse, DIM_CUSTOMER, without_keys(spellings, stored, ["folded_id"]))
 
 
+def load_first_spellings(warehouse: Warehouse, core: DataFrame, demographics: DataFrame | None = None) -> int:
+    """Do what `load_customers` does while ignoring case and accents. A new customer is spelt as in its first row."""
+    order = source_order(core)
+    exact = first_per_key(members.with_customer_id(core.select("customer_id", *order)), ["customer_id"], order)
+    first = first_per_key(members.with_folded_id(exact.selectExpr("*", "customer_id AS spelling")), ["customer_id"], order)
+    new = without_keys(first, members.with_folded_id(warehouse.read(DIM_CUSTOMER)), ["customer_id"])
+    described = members.with_attributes(new, None if demographics is None else members.with_folded_id(demographics))
+    return append_if_any(warehouse, DIM_CUSTOMER, described.withColumn("customer_id", F.col("spelling")))
+
+
 def id_spellings(facts: DataFrame) -> DataFrame:
     """Return per `folded_id` its first spelling as `customer_id`, its `fact_rows` and its number of `spellings`."""
     exact = facts.where("customer_id IS NOT NULL").groupBy("customer_id")
@@ -64,14 +75,21 @@ def id_spellings(facts: DataFrame) -> DataFrame:
     return first.drop("first_row", "rows")
 
 
-def load_services(warehouse: Warehouse, *sources: DataFrame) -> int:
+def load_services(warehouse: Warehouse, *sources: DataFrame, ignore_case: bool = False) -> int:
     """Insert the sources' service combinations that are not stored, and return their number."""
-    return insert_missing(warehouse, DIM_SERVICES, members.service_members(*sources))
+    if not ignore_case:
+        return insert_missing(warehouse, DIM_SERVICES, members.service_members(*sources))
+    stored = members.with_folded_services(warehouse.read(DIM_SERVICES))
+    new = without_keys(members.service_spellings(*sources), stored, ["identity"])
+    return append_if_any(warehouse, DIM_SERVICES, new)
 
 
-def load_places(warehouse: Warehouse, table: Table, raw: DataFrame) -> int:
+def load_places(warehouse: Warehouse, table: Table, raw: DataFrame, *, ignore_case: bool = False) -> int:
     """Insert the new members of the geography or population dimension from its raw source."""
-    return insert_places(warehouse, table, members.place_members(raw, table))
+    places = members.place_members(raw, table)
+    if ignore_case:
+        places = members.merge_spellings(places, table)
+    return insert_places(warehouse, table, places, ignore_case=ignore_case)
 
 
 def insert_places(

@@ -6,11 +6,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnhouse.model import FACT, FOREIGN_KEYS, OBSERVATION
-from churnhouse.operators.dedupe import first_per_key
+from churnhouse.model import FACT, FOREIGN_KEYS, OBSERVATION, REMOVED_FACTS
 from churnhouse.operators.joins import lookup, stack
 from churnhouse.scratch import materialize
 from churnhouse.sources.extracts import source_order
+from churnhouse.warehouse.merge import insert_missing
 from churnhouse.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -51,8 +51,13 @@ def require_references(warehouse: Warehouse, *holders: DataFrame) -> None:
 
 
 def with_keys(staged: DataFrame, keys: DataFrame) -> DataFrame:
-    """Add the dimension keys that `keys` has for each staged row's exact id. Rows without a match keep null keys."""
-    return lookup(staged, keys, ["customer_id"], spread_by=source_order(staged))
+    """Add the dimension keys that `keys` has for each staged row's exact id. Rows without a match keep null keys.
+
+    If `keys` has periods, as from `links.customer_keys`, a row gets the keys of the period that holds its date.
+    """
+    in_period = F.expr("(date_sk < valid_from OR date_sk >= valid_to) IS NOT TRUE") if "valid_to" in keys.columns else None
+    keyed = lookup(staged, keys, ["customer_id"], spread_by=source_order(staged), condition=in_period)
+    return keyed.drop("valid_from", "valid_to")
 
 
 def append_facts(warehouse: Warehouse, facts: DataFrame, *, strict: bool = True) -> int:
@@ -71,26 +76,26 @@ def append_facts(warehouse: Warehouse, facts: DataFrame, *, strict: bool = True)
 def remove_copies(warehouse: Warehouse) -> DataFrame:
     """Remove the facts that a repeated promotion added, rewriting only the dates that have any.
 
-    Facts are copies if they agree in a non-null customer key, the date and all observed values. The one with the
-    lowest `fact_sk` stays.
+    Facts are copies if they agree in a non-null customer key, the date, the channel and all observed values. The one
+    with the lowest `fact_sk` stays. The others are listed in `removed_facts`, so no later promotion brings them back.
 
     Returns:
         The `fact_sk` of each kept fact that had copies, with the number of `removed_copies`.
     """
-    same = ["customer_sk", "date_sk", *OBSERVATION]
+    same = ["customer_sk", *FACT.layout, *OBSERVATION]
     copied = materialize(
         warehouse.read(FACT)
         .where("customer_sk IS NOT NULL")
         .groupBy(*same)
-        .agg(F.min("fact_sk").alias("fact_sk"), (F.count("*") - 1).alias("removed_copies"))
+        .agg(F.min("fact_sk").alias("kept_sk"), (F.count("*") - 1).alias("removed_copies"))
         .where("removed_copies > 0")
-        .select("fact_sk", "date_sk", "removed_copies")
     )
     dates = [row.date_sk for row in copied.select("date_sk").distinct().collect()]
     if dates:
-        affected = warehouse.read(FACT, dates).withColumn("unkeyed", F.expr("IF(customer_sk IS NULL, fact_sk, NULL)"))
-        warehouse.replace_partitions(FACT, first_per_key(affected, [*same, "unkeyed"], ["fact_sk"]))
-    return copied.drop("date_sk")
+        marked = lookup(warehouse.read(FACT, dates), copied, same, spread_by=["fact_sk"], nulls_match=True)
+        insert_missing(warehouse, REMOVED_FACTS, marked.where("fact_sk != kept_sk"))
+        warehouse.replace_partitions(FACT, marked.where("(fact_sk != kept_sk) IS NOT TRUE"))
+    return copied.selectExpr("kept_sk AS fact_sk", "removed_copies")
 
 
 def _key_values(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -7,13 +7,13 @@ row per date, however often the source lists an id.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnhouse.model import ATTRIBUTES, CUSTOMER_HISTORY, DIM_CUSTOMER
+from churnhouse.model import ATTRIBUTES, CUSTOMER_HISTORY, DATED_PROFILES, DIM_CUSTOMER
 from churnhouse.operators.dedupe import first_per_key
 from churnhouse.operators.joins import lookup, stack
 from churnhouse.scratch import checkpoint
 from churnhouse.sources.extracts import source_order
 from churnhouse.warehouse.members import conform, customer_attributes, with_customer_id
-from churnhouse.warehouse.merge import upsert
+from churnhouse.warehouse.merge import insert_missing, upsert
 from churnhouse.warehouse.store import Warehouse
 
 
@@ -41,7 +41,8 @@ def refresh_customers(warehouse: Warehouse, demographics: DataFrame) -> DataFram
 
 def attribute_versions(demographics: DataFrame) -> DataFrame:
     """Return one version per change in a customer's attributes, valid over [`effective_from`, `effective_to`)."""
-    return _as_versions(_dated_profiles(demographics).withColumn("version_no", F.lit(None).cast("int")))
+    profiles = customer_attributes(demographics, within=["load_date"])
+    return _as_versions(profiles.withColumnRenamed("load_date", "effective_from"))
 
 
 def start_history(warehouse: Warehouse, customers: DataFrame) -> None:
@@ -52,27 +53,40 @@ def start_history(warehouse: Warehouse, customers: DataFrame) -> None:
 
 
 def merge_history(warehouse: Warehouse, demographics: DataFrame) -> None:
-    """Apply any number of demographics loads to the history table, closing old versions and opening new ones.
+    """Apply any number of demographics loads, of any dates, to the history table.
 
-    Loads must come in date order across calls. Rows dated no later than their customer's open version are taken as
-    applied, so repeating a call changes nothing.
+    Every dated profile is kept, also one that changed nothing, and the versions of the customers in `demographics` are
+    rebuilt from all of theirs. A late load can thus split a version, move its start or make it redundant, and any order
+    of loads gives the same versions. A version keeps its key as long as it keeps its start, other customers are not
+    touched, and repeating a call changes nothing.
     """
-    open_versions = warehouse.read(CUSTOMER_HISTORY).where("is_current = 1")
-    is_stored = F.isnotnull("customer_sk")
-    opened_on = F.max(F.when(is_stored, F.col("effective_from"))).over(Window.partitionBy("customer_id"))
-    timeline = (
-        stack([open_versions, _dated_profiles(demographics)])
-        .withColumn("opened_on", opened_on)
-        .where(is_stored | F.expr("opened_on IS NULL OR effective_from > opened_on"))
+    order, version = source_order(demographics), ["customer_id", "effective_from"]
+    renamed = {"load_date": "effective_from", **{name: f"source_{name}" for name in order}}
+    rows = with_customer_id(demographics.select("customer_id", "load_date", *order, *ATTRIBUTES))
+    first = first_per_key(rows, ["customer_id", "load_date"], order).withColumnsRenamed(renamed)
+    arrived = checkpoint(conform(first, DIM_CUSTOMER, ATTRIBUTES))
+    insert_missing(warehouse, DATED_PROFILES, arrived)
+
+    stored, profiles = (
+        warehouse.read(table).join(arrived, "customer_id", "left_semi") for table in (CUSTOMER_HISTORY, DATED_PROFILES)
     )
-    changes = _as_versions(timeline).where(~is_stored | F.isnotnull("effective_to"))
-    upsert(warehouse, CUSTOMER_HISTORY, checkpoint(changes.select(*CUSTOMER_HISTORY.columns)))
+    # A stored version speaks for its date where no profile does, as for the version that a history starts with.
+    known = stack([profiles, stored.select(*version, *ATTRIBUTES)])
+    timeline = first_per_key(known, version, [F.isnull("source_row_id"), "source_sheet_id", "source_row_id"])
 
+    start, content = F.struct(*version).alias("start"), F.struct(*CUSTOMER_HISTORY.required)
+    old = stored.select(start, content.alias("old"), "customer_sk")
+    new = _as_versions(timeline).select(start, content.alias("new"))
+    changes = old.join(new, "start", "full").where("old IS DISTINCT FROM new").select("customer_sk", "new.*")
+    upsert(warehouse, CUSTOMER_HISTORY, checkpoint(changes), deleted="version_no IS NULL")
 
-def as_of(rows: DataFrame, versions: DataFrame, date: str, spread_by: list[str]) -> DataFrame:
+
+def as_of(
+    rows: DataFrame, versions: DataFrame, date: str, spread_by: list[str], probe: DataFrame | None = None
+) -> DataFrame:
     """Add to each row the version of its customer that was valid on `date`, or nulls if there was none."""
     valid = F.expr(f"effective_from <= {date} AND (effective_to IS NULL OR {date} < effective_to)")
-    return lookup(rows, versions, ["customer_id"], spread_by=spread_by, condition=valid)
+    return lookup(rows, versions, ["customer_id"], spread_by=spread_by, condition=valid, probe=probe)
 
 
 def valid_until_next_load(dated: DataFrame) -> DataFrame:
@@ -81,22 +95,14 @@ def valid_until_next_load(dated: DataFrame) -> DataFrame:
     return dated.withColumn("effective_to", next_load).withColumnRenamed("load_date", "effective_from")
 
 
-def _dated_profiles(demographics: DataFrame) -> DataFrame:
-    return customer_attributes(demographics, within=["load_date"]).withColumnRenamed("load_date", "effective_from")
-
-
 def _as_versions(timeline: DataFrame) -> DataFrame:
-    """Drop the dated profiles that repeat the one before, and number and close the rest.
-
-    A customer's first row may be a stored version; numbering then goes on from its `version_no`.
-    """
+    """Drop the dated profiles that repeat the one before, and number and close the rest."""
     by_date = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("effective_from"))
     profile, next_start = F.struct(*ATTRIBUTES), F.lead("effective_from").over(by_date)
     changes = timeline.withColumn("repeats", profile.eqNullSafe(F.lag(profile).over(by_date))).where("NOT repeats")
-    first_number = F.coalesce(F.first("version_no").over(by_date), F.lit(1))
     return changes.drop("repeats").withColumns(
         {
-            "version_no": first_number + F.row_number().over(by_date) - 1,
+            "version_no": F.row_number().over(by_date),
             "effective_to": next_start,
             "is_current": F.isnull(next_start).cast("tinyint"),
         }

@@ -1,15 +1,18 @@
 """Finding the dimension rows that belong to each customer, so that facts can reach them."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from churnhouse.functions.dates import date_key
 from churnhouse.functions.text import fold_accents
 from churnhouse.model import DIM_CUSTOMER, DIM_GEOGRAPHY, DIM_POPULATION, DIM_SERVICES, Table
 from churnhouse.operators.dedupe import first_per_key
-from churnhouse.operators.joins import lookup
+from churnhouse.operators.joins import lookup, narrowed_to, stack
 from churnhouse.sources.extracts import Sources
-from churnhouse.warehouse.members import customer_places, customer_services
+from churnhouse.warehouse.members import customer_places, customer_services, with_customer_id, with_folded_id
 from churnhouse.warehouse.store import Warehouse
 
 _MEMBER_ORDER = ("source_sheet_id", "source_row_id")
@@ -21,29 +24,72 @@ def one_per_natural_key(dimension: DataFrame, table: Table) -> DataFrame:
     return first_per_key(dimension, table.natural_key, order).drop(*_MEMBER_ORDER)
 
 
-def service_links(warehouse: Warehouse, services: DataFrame) -> DataFrame:
-    """Return each customer of the raw services source with their row of the services dimension."""
-    return _linked(customer_services(services), warehouse.read(DIM_SERVICES), DIM_SERVICES.natural_key)
+def service_links(
+    warehouse: Warehouse, services: DataFrame, within: Sequence[str] = (), *, ignore_case: bool = False
+) -> DataFrame:
+    """Return each customer of the raw services source (per value of `within`) with their row of the dimension."""
+    ordered, dimension = customer_services(services, within=within), warehouse.read(DIM_SERVICES)
+    if ignore_case:
+        ordered = _folded(ordered, DIM_SERVICES)
+        dimension = one_per_natural_key(_folded(dimension, DIM_SERVICES), DIM_SERVICES)
+    return _linked(ordered, dimension, DIM_SERVICES.natural_key)
 
 
-def place_links(warehouse: Warehouse, location: DataFrame) -> DataFrame:
-    """Return each customer of the raw location source with their geography row and, if any, population row."""
-    places = links = customer_places(location)
+def place_links(
+    warehouse: Warehouse, location: DataFrame, within: Sequence[str] = (), *, ignore_case: bool = False
+) -> DataFrame:
+    """Return each customer of the raw location source (per value of `within`) with their geography and population."""
+    places = customer_places(location, within=within)
+    places = links = _folded(places, DIM_GEOGRAPHY) if ignore_case else places
     for table in (DIM_GEOGRAPHY, DIM_POPULATION):
-        links = _linked(links, one_per_natural_key(warehouse.read(table), table), table.natural_key, probe=places)
+        dimension = _folded(warehouse.read(table), table) if ignore_case else warehouse.read(table)
+        links = _linked(links, one_per_natural_key(dimension, table), table.natural_key, probe=places)
     return links
 
 
-def customer_keys(warehouse: Warehouse, sources: Sources) -> DataFrame:
-    """Return each stored `customer_id` with its own key and the place and service keys that the sources give it."""
+def customer_keys(
+    warehouse: Warehouse,
+    sources: Sources,
+    ids: DataFrame | None = None,
+    *,
+    ignore_case: bool = False,
+    as_of: bool = False,
+) -> DataFrame:
+    """Return each stored `customer_id` with its own key and the place and service keys that the sources give it.
+
+    Args:
+        warehouse: The warehouse, with its dimensions loaded.
+        sources: Where customers live and what they have ordered.
+        ids: The distinct ids to look up, by default all stored ones.
+        ignore_case: Whether ids and dimension text match whatever their case and accents.
+        as_of: Whether to return one row per period from `valid_from` until before `valid_to`, as date keys with null for
+            an open end, instead of one with the keys of the customer's first source rows.
+    """
     keys = warehouse.read(DIM_CUSTOMER).select("customer_id", "customer_sk")
+    matchable, within = with_folded_id if ignore_case else with_customer_id, ["load_date"] if as_of else []
+    if ignore_case:
+        ids = keys if ids is None else ids
+        keys = first_per_key(with_folded_id(keys), ["customer_id"], ["customer_sk"])
+    if ids is not None:
+        ids = matchable(ids.selectExpr("customer_id", "customer_id AS spelling"))
+
+    def wanted(raw: DataFrame) -> DataFrame:
+        return raw if ids is None else narrowed_to(matchable(raw), ids, ["customer_id"])
+
+    links = []
     if sources.location is not None:
-        places = place_links(warehouse, sources.location).select("customer_id", "geo_sk", "population_sk")
-        keys = keys.join(places, "customer_id", "left")
+        places = place_links(warehouse, wanted(sources.location), within, ignore_case=ignore_case)
+        links.append(places.select("customer_id", *within, "geo_sk", "population_sk"))
     if sources.services is not None:
-        services = service_links(warehouse, sources.services).select("customer_id", "service_sk")
-        keys = keys.join(services, "customer_id", "left")
-    return keys
+        services = service_links(warehouse, wanted(sources.services), within, ignore_case=ignore_case)
+        links.append(services.select("customer_id", *within, "service_sk"))
+    if as_of:
+        keys = _periods(keys, links)
+    else:
+        keys = reduce(lambda known, more: known.join(more, "customer_id", "left"), links, keys)
+    if ids is None:
+        return keys
+    return keys.join(ids, "customer_id").drop("customer_id").withColumnRenamed("spelling", "customer_id")
 
 
 def customers_by_folded_id(customers: DataFrame) -> DataFrame:
@@ -52,5 +98,26 @@ def customers_by_folded_id(customers: DataFrame) -> DataFrame:
     return first_per_key(folded, ["folded_id"], ["customer_sk"])
 
 
+def _periods(customers: DataFrame, dated_links: Sequence[DataFrame]) -> DataFrame:
+    """Cut each customer's time at every date of any of their links, and give each period the links then in force.
+
+    A link is carried on whole, nulls included. A customer has at most one row per link and load date.
+    """
+    from_the_start = customers.withColumn("load_date", F.lit(None).cast("date"))
+    events = {}
+    for number, rows in enumerate([from_the_start, *dated_links]):
+        held = F.struct(*rows.drop("customer_id", "load_date").columns).alias(f"link_{number}")
+        events[f"link_{number}"] = rows.select("customer_id", date_key("load_date").alias("valid_from"), held)
+    by_date = Window.partitionBy("customer_id").orderBy("valid_from")
+    in_force = {name: F.last(name, ignorenulls=True).over(by_date) for name in events}
+    periods = stack(events.values()).withColumns(in_force | {"valid_to": F.lead("valid_from").over(by_date)})
+    lasting = periods.where("(valid_from = valid_to) IS NOT TRUE")
+    return lasting.select("customer_id", "valid_from", "valid_to", *(f"{name}.*" for name in events))
+
+
+def _folded(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.withColumns({name: fold_accents(name) for name in table.natural_key})
+
+
 def _linked(customers: DataFrame, dimension: DataFrame, on: Sequence[str], probe: DataFrame | None = None) -> DataFrame:
     return lookup(customers, dimension, on, spread_by=["customer_id"], nulls_match=True, probe=probe)

@@ -15,7 +15,7 @@ from churnhouse.functions.dates import calendar_parts, date_key
 from churnhouse.functions.flags import yes_no_code
 from churnhouse.functions.numbers import parse_clamped
 from churnhouse.functions.text import cut, fold_accents, strip
-from churnhouse.model import ATTRIBUTES, DIM_CUSTOMER, DIM_GEOGRAPHY, DIM_SERVICES, SERVICES, Table
+from churnhouse.model import ATTRIBUTES, CUSTOMER_ID, DIM_CUSTOMER, DIM_GEOGRAPHY, DIM_SERVICES, SERVICES, Table
 from churnhouse.operators.dedupe import first_per_key
 from churnhouse.operators.joins import stack
 from churnhouse.sources.extracts import source_order
@@ -51,6 +51,14 @@ def with_customer_id(raw: DataFrame) -> DataFrame:
     return conform(raw.where("customer_id IS NOT NULL"), DIM_CUSTOMER, ["customer_id"])
 
 
+def with_folded_id(raw: DataFrame) -> DataFrame:
+    """Keep the rows that have an id, and replace it by one that all its spellings share, whatever case and accents."""
+    folded = with_customer_id(raw).withColumn("customer_id", fold_accents("customer_id"))
+    # Folding can lengthen an id, and cutting it again would merge different ones.
+    fitting = f"IF(length(customer_id) > {CUSTOMER_ID.length}, sha2(customer_id, 256), customer_id)"
+    return folded.withColumn("customer_id", F.expr(fitting))
+
+
 def customer_attributes(
     demographics: DataFrame, names: Sequence[str] = tuple(ATTRIBUTES), within: Sequence[str] = ()
 ) -> DataFrame:
@@ -58,9 +66,11 @@ def customer_attributes(
     return _first_per_customer(demographics, DIM_CUSTOMER, names, within)
 
 
-def customer_places(location: DataFrame, names: Sequence[str] = DIM_GEOGRAPHY.natural_key) -> DataFrame:
-    """Return where each customer lives, from their first location row."""
-    return _first_per_customer(location, DIM_GEOGRAPHY, names)
+def customer_places(
+    location: DataFrame, names: Sequence[str] = DIM_GEOGRAPHY.natural_key, within: Sequence[str] = ()
+) -> DataFrame:
+    """Return where each customer lives, from their first location row (per value of `within`)."""
+    return _first_per_customer(location, DIM_GEOGRAPHY, names, within)
 
 
 def customer_services(
@@ -94,6 +104,23 @@ def service_members(*sources: DataFrame) -> DataFrame:
     return stacked.withColumns(absent).distinct()
 
 
+def service_spellings(*sources: DataFrame) -> DataFrame:
+    """Return the first spelling, by source and then by row, of each of the `service_members` that differ when folded."""
+    order, combinations = ["source_no", "sheet_id", "row_id"], []
+    for number, source in enumerate(sources):
+        names, position = [name for name in SERVICES if name in source.columns], source_order(source)
+        first = first_per_key(source.select(*names, *position), names, position)
+        absent = {name: F.lit(None).cast("string") for name in SERVICES if name not in names}
+        ranks = {"source_no": F.lit(number), "sheet_id": F.col("sheet_id") if "sheet_id" in position else F.lit(0)}
+        combinations.append(conform(first, DIM_SERVICES, names).withColumns(absent | ranks))
+    return first_per_key(with_folded_services(stack(combinations)), ["identity"], order).drop(*order)
+
+
+def with_folded_services(members: DataFrame) -> DataFrame:
+    """Add the `identity` that tells service combinations apart when case and accents are ignored."""
+    return members.withColumn("identity", F.struct(*(fold_accents(name).alias(name) for name in SERVICES)))
+
+
 def place_members(raw: DataFrame, table: Table) -> DataFrame:
     """Return the members of the geography or population dimension, each with the position of its source row."""
     origin = {name: f"source_{name}" for name in source_order(raw)}

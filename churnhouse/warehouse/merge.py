@@ -39,15 +39,16 @@ def insert_missing(warehouse: Warehouse, table: Table, rows: DataFrame, key: Seq
     return append_if_any(warehouse, table, rows)
 
 
-def upsert(warehouse: Warehouse, table: Table, changes: DataFrame) -> None:
+def upsert(warehouse: Warehouse, table: Table, changes: DataFrame, deleted: str = "false") -> None:
     """Replace the stored rows whose surrogate key occurs in `changes`, and insert the changes that have no key.
 
-    The table switches to its new content in one step, and is not rewritten when there are no changes. `changes` is
-    read several times, so pass it checkpointed.
+    A change that meets the SQL condition `deleted` only removes its stored row. The table switches to its new content
+    in one step, and is not rewritten when there are no changes. `changes` is read several times, so pass it
+    checkpointed.
     """
     if not changes.isEmpty():
         untouched = warehouse.read(table).join(changes, table.surrogate_key, "left_anti")
-        warehouse.replace(table, stack([untouched, changes]))
+        warehouse.replace(table, stack([untouched, changes.where(f"NOT ({deleted})")]))
 
 
 def _stored_nearby(warehouse: Warehouse, table: Table, rows: DataFrame, column: str) -> DataFrame:

@@ -17,12 +17,17 @@ from churnhouse.warehouse.store import Warehouse
 
 
 def load(
-    warehouse: Warehouse, raw: DataFrame, sources: Sources, dates: Collection[datetime.date] | None = None
+    warehouse: Warehouse,
+    raw: DataFrame,
+    sources: Sources,
+    dates: Collection[datetime.date] | None = None,
+    **matching: bool,
 ) -> StagingReport:
     """Stage and promote the given load dates of raw core rows, by default all of them.
 
-    Each date's facts replace those stored for it, so the outcome is the same however dates are grouped into runs or
-    repeated. A date without rows changes nothing, and one with nothing but misfits keeps its stored facts.
+    Each date's facts replace those that extracts stored for it, so the outcome is the same however dates are grouped
+    into runs or repeated. A date without rows changes nothing, and one with nothing but misfits keeps its stored facts.
+    `matching` is `ignore_case` or `as_of`, as for `promote`.
     """
     days = checkpoint(of_dates(raw, dates).select("load_date").distinct())
     delivered = [row.load_date for row in days.collect()]
@@ -31,7 +36,7 @@ def load(
     )
     if sources.core is not None:
         sources = replace(sources, core=of_dates(sources.core, dates))
-    promote(warehouse, sources, report.dates)
+    promote(warehouse, sources, report.dates, **matching)
     return report
 
 

@@ -7,6 +7,7 @@ remain are called facts throughout the library.
 
 import datetime
 import logging
+import secrets
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cache, reduce
@@ -21,7 +22,6 @@ from churnhouse.functions.numbers import is_negative, is_non_negative, measure_o
 from churnhouse.functions.text import is_blank
 from churnhouse.model import CHURN_LABEL, CUSTOMER_ID, MEASURES, OBSERVATION, QUARANTINE, STAGING
 from churnhouse.operators.columns import require_columns
-from churnhouse.session import run_together
 from churnhouse.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -84,30 +84,44 @@ def clean(raw: DataFrame, *, strict: bool = False) -> DataFrame:
     return raw.where(~_is_refused(strict)).withColumns(_cleaned_columns())
 
 
-def split(raw: DataFrame, *, strict: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Split raw core rows into their facts and the rows that `clean` leaves out, which stay raw and gain `reasons`."""
-    facts = clean(raw, strict=strict)
-    findings = {"reasons": quarantine_reasons(), "date_sk": date_key("load_date")}
-    return facts, raw.where(_is_refused(strict)).withColumns(findings)
+def triage(raw: DataFrame, *, strict: bool = False) -> DataFrame:
+    """Return all raw core rows as one new load, each with the columns and the name, as `target`, of its table.
+
+    The rows that `clean` leaves out are for the quarantine, where they keep their raw measures and gain `reasons`.
+    """
+    require_columns(raw.columns, RAW_COLUMNS, "The core source")
+    targeted = raw.withColumn("target", F.when(_is_refused(strict), QUARANTINE.name).otherwise(STAGING.name))
+    evidence = {"reasons": quarantine_reasons(), **{f"raw_{name}": F.col(name) for name in MEASURES}}
+    if_refused = {name: F.when(F.col("target") == QUARANTINE.name, value) for name, value in evidence.items()}
+    return targeted.withColumns(if_refused).withColumns({**_cleaned_columns(), "load_id": new_load_id()})
+
+
+def new_load_id(*parts: str) -> Column:
+    """Return an id that no earlier load has, and that differs between the values of the columns `parts`."""
+    return F.xxhash64(F.lit(secrets.randbits(63)), *parts)
 
 
 def stage(
-    warehouse: Warehouse, raw: DataFrame, dates: Collection[datetime.date] | None = None, *, strict: bool = False
+    warehouse: Warehouse,
+    raw: DataFrame,
+    dates: Collection[datetime.date] | None = None,
+    *,
+    strict: bool = False,
+    rebalance: bool = False,
 ) -> StagingReport:
-    """Replace load dates in staging and quarantine by their rows in `raw`. Other dates stay untouched.
+    """Replace the extracts' rows of some load dates in staging and quarantine, in one pass over `raw`.
+
+    Other dates stay untouched, and so do the rows that other channels loaded under the same dates.
 
     Args:
         warehouse: The warehouse to load.
         raw: Raw core rows. Origin columns and `notes` are staged too where present.
         dates: The dates to replace, even by no rows. By default those that `raw` has, so no input changes nothing.
         strict: Whether to quarantine rows with a missing id or unusable measure instead of staging zeros.
+        rebalance: Whether to shuffle by date first. Input that mixes many dates otherwise gives many small files.
     """
-    facts, refused = split(of_dates(raw, dates), strict=strict)
-    staged, set_aside = run_together(
-        warehouse.spark,
-        lambda: warehouse.replace_partitions(STAGING, facts, rebalance=dates is None or len(dates) > 1),
-        lambda: warehouse.replace_partitions(QUARANTINE, refused),
-    )
+    rows = triage(of_dates(raw, dates), strict=strict)
+    staged, set_aside = warehouse.deal_out([STAGING, QUARANTINE], rows, replace=True, rebalance=rebalance)
     replaced = {*map(key_of_day, dates or ()), *staged.partitions, *set_aside.partitions}
     warehouse.clear_partitions(STAGING, replaced - staged.partitions)
     warehouse.clear_partitions(QUARANTINE, replaced - set_aside.partitions)
@@ -116,13 +130,15 @@ def stage(
 
 def stage_appending(warehouse: Warehouse, raw: DataFrame) -> StagingReport:
     """Add the facts of `raw` to staging without clearing anything. Loading the same rows twice stages them twice."""
-    facts, refused = split(raw)
-    staged, set_aside = run_together(
-        warehouse.spark, lambda: warehouse.append(STAGING, facts), lambda: warehouse.append(QUARANTINE, refused)
-    )
+    staged, set_aside = warehouse.deal_out([STAGING, QUARANTINE], triage(raw), replace=False, rebalance=False)
     return _reported(StagingReport(staged.rows, set_aside.rows, staged.partitions))
 
 
+def quarantined(warehouse: Warehouse) -> DataFrame:
+    """Return the rows that were set aside as they arrived, with their `reasons`, ready to be mended and staged."""
+    return warehouse.read(QUARANTINE).withColumnsRenamed({f"raw_{name}": name for name in MEASURES})
+
+
 def require_all_accounted_for(raw: DataFrame, report: StagingReport) -> None:
     """Raise `RowCountError` unless every raw row was either staged or set aside."""
     expected = raw.count()

@@ -7,14 +7,15 @@ and opening it again from any session gives the same tables.
 import hashlib
 import logging
 import secrets
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from churnhouse.model import Table
+from churnhouse.model import EXTRACT, Table
 from churnhouse.operators.columns import require_columns
 from churnhouse.scratch import new_folder
 from churnhouse.session import run_together
@@ -30,12 +31,17 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Written:
-    """What one write stored: the number of rows, the partitions that received any, and the greatest key."""
+    """What one write stored: the number of rows, the `layout` values that received any, and the greatest key."""
 
     rows: int
-    partitions: frozenset[int | None]
+    folders: frozenset[tuple]
     highest_key: int | None
 
+    @property
+    def partitions(self) -> frozenset[int | None]:
+        """The partitions that received rows."""
+        return frozenset(folder[0] for folder in self.folders)
+
 
 class Warehouse:
     """Reads and writes the tables under `location`, creating each on first use."""
@@ -81,10 +87,12 @@ class Warehouse:
         """Select everything from a view."""
         return self.spark.sql(f"SELECT * FROM {self.qualified(name)}")
 
-    def read(self, table: Table, partitions: Iterable[int | None] | None = None) -> DataFrame:
-        """Return a table's rows, or those of some of its partitions."""
+    def read(self, table: Table, partitions: Iterable[int | None] | None = None, channel: str | None = None) -> DataFrame:
+        """Return a table's rows, or only those of some partitions or of one channel."""
         self.create(table)
         rows = self.spark.table(self.qualified(table.name))
+        if channel is not None:
+            rows = rows.where(F.col("channel") == channel)
         if partitions is None:
             return rows
         wanted = set(partitions)
@@ -95,11 +103,12 @@ class Warehouse:
         """Tell, without running a job, whether a table may hold rows."""
         return self._folder.matches(f"{self._current_version(table)}/[^_.]*")
 
-    def partitions(self, table: Table) -> set[int | None]:
-        """Return the partition values that have been written, including those emptied since."""
+    def partitions(self, table: Table, channel: str | None = None) -> set[int | None]:
+        """Return the partition values that any or one channel has written, including those emptied since."""
         self.create(table)
         listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table.name)}").collect()
-        values = (row.partition.partition("=")[2] for row in listed)
+        paths = (row.partition.split("/") for row in listed)
+        values = (path[0].partition("=")[2] for path in paths if channel is None or f"channel={channel}" in path)
         return {None if value == _NULL_PARTITION else int(value) for value in values}
 
     def highest_key(self, table: Table) -> int:
@@ -122,38 +131,72 @@ class Warehouse:
         return self._write_in_place(table, rows, "append", rebalance)
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, also: Iterable[int | None] = (), *, rebalance: bool = True
+        self,
+        table: Table,
+        rows: DataFrame,
+        also: Iterable[int | None] = (),
+        *,
+        channel: str = EXTRACT,
+        rebalance: bool = True,
     ) -> Written:
-        """Replace the partitions that `rows` fall into, empty the others of `also`, and leave the rest untouched."""
+        """Replace the partitions that `rows` fall into, empty the others of `also`, and leave the rest untouched.
+
+        In a table with channels, only the rows' own channels are replaced, and only `channel` is emptied.
+        """
         if table.partition is None:
             raise ValueError(f"{table.name} has no partitions.")
         written = self._write_in_place(table, rows, "overwrite", rebalance)
-        self.clear_partitions(table, set(also) - written.partitions)
+        self.clear_partitions(table, set(also) - written.partitions, channel)
         return written
 
-    def clear_partitions(self, table: Table, values: set[int | None]) -> None:
-        """Empty those of the given partitions that exist."""
-        no_rows = f"SELECT {', '.join(['NULL'] * (len(table.columns) - 1))} WHERE false"
-        for value in values and values & self.partitions(table):
-            self.spark.sql(f"INSERT OVERWRITE {self.qualified(table.name)} {_partition_clause(table, value)} {no_rows}")
+    def deal_out(self, tables: Sequence[Table], rows: DataFrame, *, replace: bool, rebalance: bool) -> list[Written]:
+        """Write each row, in one pass, to that table of a group which its `target` names.
+
+        The rows have the columns of all the tables. They are appended, or they `replace` the partitions they fall into.
+        """
+        self.create(*tables)
+        columns = {"target": StringType()} | {name: kind for table in tables for name, kind in table.columns.items()}
+        optional = {name: value for table in tables for name, value in table.optional.items()}
+        group = Table(tables[0].group, columns, optional=optional, partition=tables[0].partition)
+        rows = in_shape_of(group, rows)
+        if rebalance:
+            rows = rows.hint("rebalance", "target", group.partition)
+        self._registered.difference_update(table.name for table in tables)
+        results = _save(tables, rows, f"{self.location}/{group.name}", "overwrite" if replace else "append")
+        for table, written in zip(tables, results, strict=True):
+            self._show(table, written)
+        return results
+
+    def clear_partitions(self, table: Table, values: set[int | None], channel: str = EXTRACT) -> None:
+        """Empty those of the given partitions that exist, or in a table with channels one channel's share of them."""
+        no_rows = f"SELECT {', '.join(['NULL'] * (len(table.columns) - len(table.layout)))} WHERE false"
+        within = (channel,) if "channel" in table.layout else ()
+        for value in values and values & self.partitions(table, *within):
+            folder = (value, *within)
+            self.spark.sql(f"INSERT OVERWRITE {self.qualified(table.name)} {_partition_clause(table, folder)} {no_rows}")
             # The empty folder tells a later session that the partition was emptied rather than never written.
-            folder = f"{table.partition}={_NULL_PARTITION if value is None else value}"
-            self._folder.make_folder(f"{self._current_version(table)}/{folder}")
+            names = (f"{name}={_NULL_PARTITION if part is None else part}" for name, part in zip(table.layout, folder))
+            self._folder.make_folder("/".join([self._current_version(table), *names]))
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
-        """Replace an unpartitioned table whole. `rows` may derive from the table itself.
+        """Replace a table whole. `rows` may derive from the table itself.
 
         The rows go to a new version folder, and the table switches to it only once it is complete, so a stop at any
         point leaves either all old or all new rows. Earlier versions stay for queries that are still reading them.
         """
-        if table.partition is not None:
+        if table.group is not None:
             raise ValueError(f"{table.name} is replaced by partition.")
         self.create(table)
         newest = max(self._folder.glob(f"{table.name}/v*"))
         version = f"{table.name}/v{int(newest.rpartition('v')[2]) + 1:06d}"
         written = self._write(table, in_shape_of(table, rows), version, "errorifexists")
         self._folder.write_text(f"{version}/{_PUBLISHED}", "")
-        self._point_at(table, version)
+        if table.partition is None:
+            self._point_at(table, version)
+        else:
+            # The catalog holds a location for every partition.
+            self.drop(table)
+            self.create(table)
         return written
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
@@ -172,7 +215,7 @@ class Warehouse:
     def _register(self, table: Table) -> None:
         name, version = self.qualified(table.name), self._current_version(table)
         columns = ", ".join(f"`{column}` {kind.simpleString()}" for column, kind in table.columns.items())
-        layout = f"PARTITIONED BY ({table.partition})" if table.partition else ""
+        layout = f"PARTITIONED BY ({', '.join(table.layout)})" if table.layout else ""
         self._folder.make_folder(version)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout} {self._at(version)}")
         if not version.endswith(_FIRST_VERSION):
@@ -181,6 +224,8 @@ class Warehouse:
             self.spark.sql(f"{'REPAIR' if table.partition else 'REFRESH'} TABLE {name}")
 
     def _current_version(self, table: Table) -> str:
+        if table.group is not None:
+            return table.folder
         markers = self._folder.glob(f"{table.name}/v*/{_PUBLISHED}")
         return markers[-1].rpartition("/")[0] if markers else f"{table.name}/{_FIRST_VERSION}"
 
@@ -192,28 +237,33 @@ class Warehouse:
 
     def _write_in_place(self, table: Table, rows: DataFrame, mode: str, rebalance: bool) -> Written:
         self.create(table)
-        name, rows = self.qualified(table.name), in_shape_of(table, rows)
+        rows = in_shape_of(table, rows)
         if table.partition and rebalance:
             rows = rows.hint("rebalance", table.partition)
         # Should the write stop halfway, the table's next use looks at its folder afresh.
         self._registered.discard(table.name)
         written = self._write(table, rows, self._current_version(table), mode)
-        if written.partitions:
-            clauses = " ".join(_partition_clause(table, value) for value in written.partitions)
+        self._show(table, written)
+        return written
+
+    def _show(self, table: Table, written: Written) -> None:
+        """Make the catalog show what a finished write has added."""
+        name = self.qualified(table.name)
+        if written.folders:
+            clauses = " ".join(_partition_clause(table, folder) for folder in written.folders)
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
         self.spark.catalog.refreshTable(name)
         self._registered.add(table.name)
-        return written
 
     def _write(self, table: Table, rows: DataFrame, version: str, mode: str) -> Written:
         path, key = f"{self.location}/{version}", table.surrogate_key
         if key is None:
-            return _save(table, rows, path, mode)
+            return _save([table], rows, path, mode)[0]
         highest, note = self.highest_key(table), f"{table.name}/{_HIGHEST_KEY}"
         self._folder.write_text(note, "")
         # Keys are drawn in the writing task from a range of its own, so a repeated task cannot make duplicates.
         keyed = rows.withColumn(key, F.expr(f"coalesce({key}, {highest + 1}L + monotonically_increasing_id())"))
-        written = _save(table, keyed, path, mode)
+        (written,) = _save([table], keyed, path, mode)
         self._folder.write_text(note, str(max(highest, written.highest_key or 0)))
         return written
 
@@ -230,13 +280,17 @@ def in_shape_of(table: Table, rows: DataFrame) -> DataFrame:
     return rows.selectExpr([f"CAST({sql} AS {table.frame_type(name)}) AS `{name}`" for name, sql in values.items()])
 
 
-def _save(table: Table, rows: DataFrame, path: str, mode: str) -> Written:
-    """Write rows, observing on the way what they hold. Overwriting affects only the partitions that get rows."""
-    metrics = ["count(*) AS rows"]
-    if table.partition:
-        metrics += [f"collect_set({table.partition}) AS partitions", f"any({table.partition} IS NULL) AS has_null"]
-    if table.surrogate_key:
-        metrics.append(f"max({table.surrogate_key}) AS highest_key")
+def _save(tables: Sequence[Table], rows: DataFrame, path: str, mode: str) -> list[Written]:
+    """Write the rows of a table or a group, observing what each table gets. Overwriting affects only those folders."""
+    layout, key, is_group = tables[0].layout, tables[0].surrogate_key, len(tables) > 1
+    metrics = []
+    for number, table in enumerate(tables):
+        is_its = f"target = '{table.name}'" if is_group else "true"
+        metrics.append(f"count_if({is_its}) AS rows_{number}")
+        if layout:
+            metrics.append(f"collect_set(IF({is_its}, struct({', '.join(layout)}), NULL)) AS folders_{number}")
+    if key:
+        metrics.append(f"max({key}) AS highest_key")
     options = {
         "partitionOverwriteMode": "dynamic",
         # With a pending folder of its own, an append cannot publish task files that a killed job left behind.
@@ -244,15 +298,19 @@ def _save(table: Table, rows: DataFrame, path: str, mode: str) -> Written:
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
     }
     seen = Observation()
-    rows.observe(seen, *map(F.expr, metrics)).write.options(**options).parquet(path, mode, partitionBy=table.partition)
-    found = seen.get
-    log.info("Wrote %d rows to %s.", found["rows"], table.name)
-    null_partition = [None] if found.get("has_null") else []
-    return Written(found["rows"], frozenset([*found.get("partitions", ()), *null_partition]), found.get("highest_key"))
-
-
-def _partition_clause(table: Table, value: int | None) -> str:
-    return f"PARTITION ({table.partition} = {'NULL' if value is None else int(value)})"
+    writer = rows.observe(seen, *map(F.expr, metrics)).write.options(**options)
+    writer.parquet(path, mode, partitionBy=["target", *layout] if is_group else list(layout))
+    found, results = seen.get, []
+    for number, table in enumerate(tables):
+        folders = frozenset(map(tuple, found.get(f"folders_{number}", ())))
+        results.append(Written(found[f"rows_{number}"], folders, found.get("highest_key")))
+        log.info("Wrote %d rows to %s.", results[-1].rows, table.name)
+    return results
+
+
+def _partition_clause(table: Table, folder: tuple) -> str:
+    values = ("NULL" if value is None else _quoted(str(value)) for value in folder)
+    return f"PARTITION ({', '.join(map('{} = {}'.format, table.layout, values))})"
 
 
 def _quoted(text: str) -> str:

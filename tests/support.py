@@ -49,7 +49,7 @@ def values(rows: DataFrame, *columns: str) -> list:
 
 def stored_files(warehouse: Warehouse, table: Table) -> set[Path]:
     """List a table's data files, to show that a load did not touch them."""
-    return set(Path(urlparse(warehouse.location).path, table.name).rglob("*.parquet"))
+    return set(Path(urlparse(warehouse.location).path, table.folder).rglob("*.parquet"))
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:

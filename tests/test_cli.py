@@ -1,9 +1,12 @@
 """The command line, from a folder of workbooks or extracts to KPIs and a database."""
 
+import pytest
+
 from churnhouse.cli import main
 from churnhouse.model import FACT, STAGING
 from churnhouse.sources.database import Database
 from churnhouse.warehouse.promotion import read_star
+from churnhouse.warehouse.publishing import PUBLISHED_FACT
 from churnhouse.warehouse.store import Warehouse
 from tests.support import values
 from tests.workbooks import workbook
@@ -22,7 +25,7 @@ def test_workbooks_to_kpis_and_database(spark, tmp_path, capsys):
 
     database = Database.embedded(spark)
     main(["publish", database.url, *target])
-    assert values(database.read(spark, FACT), "churn_flag") == [0, 0, 1]
+    assert values(database.read(spark, PUBLISHED_FACT), "churn_flag") == [0, 0, 1]
 
 
 def test_monthly_load_and_a_job(spark, data_dir, tmp_path):
@@ -32,3 +35,16 @@ def test_monthly_load_and_a_job(spark, data_dir, tmp_path):
     assert values(read_star(warehouse, "customer_id"), "customer_id") == values(warehouse.read(STAGING), "customer_id")
     main(["job", "churn_trend", data_dir, "--output", str(tmp_path / "trend")])
     assert "rate_change" in spark.read.parquet(str(tmp_path / "trend")).columns
+
+
+def test_staging_fails_only_while_no_delivery_is_usable(spark, tmp_path):
+    folder, target = tmp_path / "delivery", ["--warehouse", str(tmp_path / "warehouse")]
+    folder.mkdir()
+    # Deliberately no workbook.
+    (folder / "core.xlsx").write_text("junk")
+    (folder / "core.csv").write_bytes('Churn,Other, Customer ID\r\nYes,,"a,\r\n""b""",x\r\n,,,x\r\nNo\r\n'.encode("utf-8-sig"))
+    with pytest.raises(SystemExit, match="No delivery"):
+        main(["etl", str(folder), *target])
+    for _ in range(2):
+        main(["etl", str(folder), "--format", "csv", *target])
+    assert values(Warehouse(spark, target[1]).read(STAGING), "customer_id", "churn_flag") == [(None, 0), ('a,\r\n"b"', 1)]

@@ -68,3 +68,22 @@ def test_repeating_a_history_run_changes_nothing(spark, warehouse):
     assert stored_files(warehouse, CUSTOMER_HISTORY) == files
     versions = values(warehouse.read(CUSTOMER_HISTORY), "version_no", "partner", "effective_from", "effective_to")
     assert versions == [(1, None, None, FEB), (2, "1", FEB, MAR), (3, "0", MAR, APR), (4, "1", APR, None)]
+
+
+def test_late_loads_split_versions_and_move_their_starts(spark, warehouse):
+    answers = {"split": {JAN: "A", FEB: "B", MAR: "A"}, "moved": {JAN: "A", FEB: "B", MAR: "B"}, "absent": {JAN: "A"}}
+    rows = ({"customer_id": n, "load_date": day, "gender": answers[n][day]} for n in answers for day in answers[n])
+    loads = extract(spark, "demographics", *rows)
+    history.merge_history(warehouse, loads.where(loads.load_date != FEB))
+    keys = values(warehouse.read(CUSTOMER_HISTORY).where("version_no = 1"), "customer_id", "customer_sk")
+    history.merge_history(warehouse, loads.where(loads.load_date == FEB))
+
+    merged, files = warehouse.read(CUSTOMER_HISTORY), stored_files(warehouse, CUSTOMER_HISTORY)
+    assert values(merged, "customer_id", "version_no", "gender", "effective_from", "effective_to") == [
+        ("absent", 1, "A", JAN, None),
+        *[("moved", 1, "A", JAN, FEB), ("moved", 2, "B", FEB, None)],
+        *[("split", 1, "A", JAN, FEB), ("split", 2, "B", FEB, MAR), ("split", 3, "A", MAR, None)],
+    ]
+    assert values(merged.where("version_no = 1"), "customer_id", "customer_sk") == keys
+    history.merge_history(warehouse, loads.where(loads.load_date != FEB))
+    assert stored_files(warehouse, CUSTOMER_HISTORY) == files

@@ -3,6 +3,7 @@
 import datetime
 import random
 import re
+import string
 import sys
 import unicodedata
 from decimal import ROUND_DOWN, ROUND_HALF_UP, Context, Decimal
@@ -33,9 +34,9 @@ def random_numbers():
 
 
 def exact(raw, places, rounding=ROUND_HALF_UP):
-    if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", raw.strip()):
+    if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", raw.strip(string.whitespace)):
         return None
-    return Decimal(raw.strip()).quantize(Decimal(1).scaleb(-places), rounding, _WIDE)
+    return Decimal(raw.strip(string.whitespace)).quantize(Decimal(1).scaleb(-places), rounding, _WIDE)
 
 
 @pytest.mark.parametrize(
@@ -65,6 +66,7 @@ def test_clamping_equals_exact_arithmetic(spark, target, places, lowest, highest
 def test_junk_and_extreme_exponents(spark):
     charge = DecimalType(10, 2)
     zeros = [None, "NaN", "inf", "1,200", "\N{FULLWIDTH DIGIT FOUR}", "1e-999999999", "0e999999999999", "-1e999999999"]
+    zeros += ["12.5\N{IDEOGRAPHIC SPACE}", "\N{NO-BREAK SPACE}3"]
     assert evaluate(spark, zeros, lambda raw: numbers.parse_measure(raw, charge)) == [0] * len(zeros)
     huge = [None, "1e999999999", "1e99999999999"]
     assert evaluate(spark, huge, lambda raw: numbers.measure_overflows(raw, charge)) == [False, True, True]

@@ -19,6 +19,8 @@ STATEMENTS = {
 # Generated keys that must differ in every row, each with the stored table whose keys the new ones must exceed.
 DISTINCT_KEYS = {
     "promote_star": ("fact_sk", None),
+    "promote_star_as_of": ("fact_sk", None),
+    "promote_star_ignoring_case": ("fact_sk", None),
     "load_fact_churn": ("fact_sk", "stored_facts"),
     "load_dim_customer": ("customer_sk", None),
     "database_roundtrip": ("customer_sk", None),
@@ -30,6 +32,7 @@ DISTINCT_KEYS = {
     "merge_customers_ignoring_case": ("customer_sk", "stored_customers"),
     "upsert_customer_attributes": ("customer_sk", "stored_customers"),
     "merge_customer_history": ("customer_sk", "stored_customers"),
+    "merge_late_history": ("customer_sk", "stored_customers"),
 }
 # Looked-up keys that rows must share exactly when they share these values.
 SHARED_KEYS = {"resolve_service_key": ("service_sk", SERVICES), "resolve_place_keys": ("geo_sk", PLACE | CITY_FIGURES)}

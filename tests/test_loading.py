@@ -1,6 +1,10 @@
 """Staging, promotion and their behaviour when repeated, corrected or interrupted."""
 
+import shutil
+from urllib.parse import urlparse
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from churnhouse.model import (
@@ -15,15 +19,23 @@ from churnhouse.model import (
     STAR_TABLES,
 )
 from churnhouse.operators.columns import MissingColumnsError
+from churnhouse.plans import loading, loading_sql
 from churnhouse.reports.movements import retention
 from churnhouse.sources.extracts import Sources
 from churnhouse.warehouse import deliveries, monthly
 from churnhouse.warehouse.facts import ForeignKeyError, append_facts, remove_copies
 from churnhouse.warehouse.kpi_view import KPI_VIEW, query_kpi_view
-from churnhouse.warehouse.promotion import promote, promote_appending, read_star, star_facts, unpromoted_dates
+from churnhouse.warehouse.promotion import (
+    backfill_keys,
+    promote,
+    promote_appending,
+    read_star,
+    star_facts,
+    unpromoted_dates,
+)
 from churnhouse.warehouse.staging import RowCountError, require_all_accounted_for, stage, stage_appending
 from churnhouse.warehouse.store import Warehouse
-from tests.support import FEB, JAN, MAR, extract, stored_files, values
+from tests.support import FEB, JAN, MAR, assert_matches_sql, extract, stored_files, values
 from tests.workbooks import workbook, workbook_files
 
 MISFIT = {"monthly_charges": "1e8"}
@@ -159,5 +171,92 @@ def test_each_delivery_is_staged_whole_or_reported(spark, warehouse, caplog):
     assert created >= {KPI_VIEW, *(table.name for table in STAR_TABLES)}
 
     repaired = workbook_files(spark, (2, "core", good), (3, "core", good), first_id=20)
-    assert deliveries.stage_workbooks(warehouse, repaired) == 3
+    assert [deliveries.stage_workbooks(warehouse, repaired) for _ in range(2)] == [6, 0]
+    assert values(warehouse.read(STAGING), "source_name") == ["core"] * 9
     assert deliveries.stage_workbooks(warehouse, repaired, append=True) == 6
+
+
+@pytest.mark.parametrize("dealer_first", [True, False])
+def test_extracts_and_workbooks_of_one_date_leave_each_other_alone(spark, warehouse, core, dealer_first):
+    files = workbook_files(spark, (1, "core", workbook(["Id"], ["a"], ["dealer"])))
+    loads = [lambda: deliveries.load_star(warehouse, files), lambda: monthly.load(warehouse, core, Sources(), [JAN])]
+    first, second = loads if dealer_first else reversed(loads)
+    first()
+    before = set(values(warehouse.read(FACT)))
+    second()
+    assert before < set(values(warehouse.read(FACT)))
+    expected = [("extract", None), ("extract", "a"), ("extract", "a"), ("workbook", "a"), ("workbook", "dealer")]
+    assert values(warehouse.read(STAGING), "channel", "customer_id") == expected
+    assert values(read_star(warehouse, "customer_id"), "channel", "customer_id") == expected
+
+
+def test_a_corrected_workbook_replaces_its_own_rows_only(spark, warehouse, caplog):
+    def delivered(*ids):
+        return workbook_files(spark, *((n, "core", workbook(["Id"], [name])) for n, name in enumerate(ids)))
+
+    original = delivered("same", "old", "kept")
+    deliveries.load_star(warehouse, original)
+    others = values(warehouse.read(FACT).where("delivery_id != 1"))
+    corrected = original.where("delivery_id = 0").union(delivered("", "new", "x" * 65).where("delivery_id > 0"))
+    assert deliveries.load_star(warehouse, corrected) == 1
+    assert values(read_star(warehouse, "customer_id"), "customer_id") == ["kept", "new", "same"]
+    assert values(warehouse.read(FACT).where("delivery_id != 1")) == others
+    assert "1 of them are refused corrections" in caplog.text
+
+    files = [stored_files(warehouse, table) for table in (STAGING, FACT)]
+    assert deliveries.load_star(warehouse, corrected) == 0
+    assert [stored_files(warehouse, table) for table in (STAGING, FACT)] == files
+
+
+def test_removed_copies_stay_removed_and_a_copied_warehouse_knows_what_is_due(spark, warehouse, core, tmp_path):
+    monthly.load(warehouse, core, Sources())
+    assert remove_copies(warehouse).count() == 1
+    january = values(warehouse.read(FACT, [20240131]))
+    stage(warehouse, extract(spark, "core", {"row_id": 6, "customer_id": "c", "load_date": MAR, "churn_label": "Yes"}))
+
+    shutil.copytree(urlparse(warehouse.location).path, tmp_path / "copy", copy_function=shutil.copyfile)
+    copied = Warehouse(spark, str(tmp_path / "copy"))
+    assert promote(copied, Sources()) == 1
+    assert values(copied.read(FACT, [20240131])) == january
+    assert values(copied.read(FACT, [20240331]), "churn_flag") == [1]
+
+
+def test_other_spellings_find_their_rows_in_later_loads_when_case_is_ignored(spark, warehouse):
+    for day, name, city in ((JAN, "Zoë", "Köln"), (FEB, "ZOE", "koln")):
+        row = {"customer_id": name, "load_date": day, "city": city, "contract": city}
+        core, location, services = (extract(spark, source, row) for source in ("core", "location", "services"))
+        monthly.load(warehouse, core, Sources(core, location=location, services=services), ignore_case=True, as_of=True)
+    reached = ("customer_id", "city", "contract")
+    star = values(read_star(warehouse, *reached), "customer_sk", "geo_sk", "service_sk", *reached)
+    assert star == [(1, 1, 1, "Zoë", "Köln", "Köln")] * 2
+
+
+def test_backfilling_adds_only_missing_keys_and_then_changes_nothing(spark, warehouse, core):
+    def living_in(city, *names):
+        return Sources(location=extract(spark, "location", *({"customer_id": name, "city": city} for name in names)))
+
+    monthly.load(warehouse, core, living_in("Old", "a"), [FEB, MAR])
+    backfill_keys(warehouse, living_in("New", "a", "b"))
+    files = stored_files(warehouse, FACT)
+    backfill_keys(warehouse, living_in("New", "a", "b"))
+    assert stored_files(warehouse, FACT) == files
+    assert values(read_star(warehouse, "city"), "row_id", "city") == [(4, "Old"), (5, "New"), (6, None)]
+    assert unpromoted_dates(warehouse) == set()
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_load_reads_core_twice_and_shuffles_the_facts_once(spark, data_dir, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def record_and_write(writer, path, *arguments, **options):
+        plans.append((path, writer._df._jdf.queryExecution().executedPlan().toString(), writer._df.inputFiles()))
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    assert_matches_sql(loading.promote_star(spark, data_dir), data_dir, loading_sql.PROMOTE_STAR)
+    reading_core = [plan for _, plan, files in plans if any("core_extract" in file for file in files)]
+    assert [plan.count("FileScan") for plan in reading_core] == [1, 1]
+    assert "Exchange" not in reading_core[0]
+    (writing_facts,) = (plan for path, plan, _ in plans if FACT.name in path)
+    # One shuffle for each side of the key join.
+    assert (writing_facts.count("FileScan"), writing_facts.count("Exchange")) == (2, 2)

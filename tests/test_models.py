@@ -1,7 +1,10 @@
 """The models and sketches meet their accuracy goals on held-out data, and cope with next to no data."""
 
+import datetime
+
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +82,33 @@ def test_a_mistyped_charge_does_not_pull_the_prices(spark):
     assert values(imputed, "predicted") == [pytest.approx(10, abs=0.5)]
 
 
+def test_a_rare_premium_plan_gets_its_own_price_among_many_typos(spark):
+    plan = "CASE WHEN id % 1000 = 0 THEN 'premium' WHEN id % 40 = 1 THEN concat('typo', id) ELSE 'basic' END"
+    columns = {
+        "row_id": F.col("id"),
+        "load_date": F.when(F.col("id") < 50_000, JAN).otherwise(FEB),
+        "contract": F.expr(plan),
+        "monthly_charges": F.expr("IF(id % 1000 = 0, '400', '20')"),
+    }
+    core = extract(spark, "core", {}).withColumn("id", F.explode(F.sequence(F.lit(0), F.lit(50_002)))).withColumns(columns)
+    imputed = fees.impute_charges(core, extract(spark, "services")).where("split = 'test'")
+    assert values(imputed, "predicted") == pytest.approx([20, 20, 400], rel=0.02)
+
+
+def test_lifetime_value_ranks_later_revenue_better_than_the_fee_alone(spark, samples, tmp_path):
+    last_known = datetime.date(2023, 12, 31)
+    for name in ("core_extract.parquet", "demographics_extract.parquet", "services_extract.parquet"):
+        known = pq.read_table(samples / "sf0.1" / name, filters=[("load_date", "<=", last_known)])
+        pq.write_table(known, tmp_path / name)
+    billed = f"SELECT customer_id, count(*) AS months FROM snapshots WHERE month_start > '{last_known}' GROUP BY 1"
+    later = run_sql(str(samples / "sf0.1"), statement(SNAPSHOTS, billed)).to_pandas()
+    valued = predictions.expected_lifetime_value(spark, str(tmp_path)).toArrow().to_pandas()
+    valued = valued.merge(later, how="left").drop(columns="customer_id").astype(float).fillna(0)
+
+    agreement = valued.rank().corrwith((valued.monthly_fee * valued.months).rank())
+    assert agreement.expected_revenue > agreement.monthly_fee
+
+
 def test_lifetime_value_equals_a_month_by_month_projection(spark):
     customers = {"new": (0, 20), "settled": (23, 50), "ancient": (2**31 - 1, 50)}
     rows = [

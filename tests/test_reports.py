@@ -1,14 +1,26 @@
 """Report options, degenerate inputs and plan shapes that the job comparisons do not reach."""
 
+from decimal import Decimal
 from fractions import Fraction
 
 import pytest
 
-from churnhouse.plans import dimensions, dimensions_sql, quality, quality_sql, reports, reports_sql
-from churnhouse.quality import identifiers, spellings
-from churnhouse.reports import associations, estimates
+from churnhouse.plans import customers, dimensions, dimensions_sql, quality, quality_sql, reports, reports_sql
+from churnhouse.quality import identifiers, plausibility, reconciliation, spellings
+from churnhouse.reports import associations, estimates, lifecycle
+from churnhouse.sources.extracts import SCHEMAS, table_path
 from churnhouse.warehouse.staging import clean
-from tests.support import assert_matches_sql, extract, frame, values
+from tests.support import APR, FEB, JAN, MAR, assert_matches_sql, extract, frame, values
+
+
+def timelines(spark, column, **by_customer):
+    """Build a core extract in which each customer's `column` takes the given values from January on."""
+    rows = (
+        {"customer_id": name, "load_date": day, column: value}
+        for name, timeline in by_customer.items()
+        for day, value in zip((JAN, FEB, MAR, APR), timeline)
+    )
+    return extract(spark, "core", *rows)
 
 
 @pytest.mark.usefixtures("no_broadcast")
@@ -40,16 +52,16 @@ def test_hotspots_are_cut_to_the_top_before_a_state_meets_in_one_task(spark, dat
 
 def test_bundles_on_the_threshold_count_and_separators_do_no_harm(spark):
     rows = [("x;b=y", None, 1), ("x", "y", 1), ("x", "y", 0), ("x", "", 0)]
-    customers = frame(spark, rows, "a string, b string, churn_flag int")
-    bundles = associations.frequent_bundles(customers, ["b", "a"], Fraction(1, 2)).drop("churn_rate_pct")
+    holders = frame(spark, rows, "a string, b string, churn_flag int")
+    bundles = associations.frequent_bundles(holders, ["b", "a"], Fraction(1, 2)).drop("churn_rate_pct")
     assert values(bundles) == [("a=x", 1, 3, 1), ("a=x;b=y", 2, 2, 1), ("b=y", 1, 2, 1)]
-    assert associations.frequent_bundles(customers.limit(0), ["a", "b"]).isEmpty()
+    assert associations.frequent_bundles(holders.limit(0), ["a", "b"]).isEmpty()
 
 
 @pytest.mark.parametrize(("flags", "strength"), [((0, 1), 1.0), ((1, 1), 0.0), ((0, 0), 0.0)])
 def test_association_needs_two_outcomes_and_two_categories(spark, flags, strength):
-    customers = frame(spark, [("x", "x", flags[0]), ("x", None, flags[1])], "same string, other string, churn_flag int")
-    measured = associations.association_strength(customers, ["same", "other"])
+    people = frame(spark, [("x", "x", flags[0]), ("x", None, flags[1])], "same string, other string, churn_flag int")
+    measured = associations.association_strength(people, ["same", "other"])
     assert values(measured, "feature", "categories", "cramers_v") == [("other", 2, strength), ("same", 1, 0.0)]
 
 
@@ -71,3 +83,53 @@ def test_short_and_long_category_maps_act_alike(spark, entries):
     services = extract(spark, "services", {"contract": "v7\t", "tech_support": " v7"}, {"contract": " Other"})
     fixed = spellings.standardize(services, spark.range(entries).selectExpr(*listed), ["contract", "tech_support"])
     assert values(fixed, "contract", "tech_support") == [("Other", None), ("v8", "v7")]
+
+
+def test_bundles_of_more_items_than_one_number_holds(spark):
+    # Sixteen services with eight common values each take 64 bits. Only the first and the last go together.
+    names = [f"s{number:02d}" for number in range(16)]
+    columns = (f"IF(id div 16 = {number % 15}, string(id % 8), NULL) AS {name}" for number, name in enumerate(names))
+    bundles = associations.frequent_bundles(spark.range(240).selectExpr("0 AS churn_flag", *columns), names, Fraction(1, 120))
+    singles = [f"{name}={value}" for name in names for value in range(8)]
+    assert values(bundles, "bundle") == sorted([*singles, *(f"s00={value};s15={value}" for value in range(8))])
+
+
+def test_other_spellings_of_a_plan_are_no_moves(spark, tmp_path):
+    chains = {"internet_service": ["Fbr", "Fibre", "Fiber optic"], "contract": ["M2M", "Monthly", "Month-to-month"]}
+    entries = [(name, *step) for name, chain in chains.items() for step in zip(chain, chain[1:])]
+    entries += [("internet_service", *step) for step in (("ADSL", "DSL"), ("Coax", "Wire"), ("Wire", "Coax"))]
+    connections = {"short": ["Fbr", " FIBER OPTIC"], "typo": ["DSL", "DLS", "DSL"], "circle": ["Coax", "Wire"]}
+    core = timelines(spark, "internet_service", mover=["DSL", "Fiber optic", "Fibre"], **connections)
+    tables = {
+        "core_extract": core.union(timelines(spark, "contract", steady=["M2M", "Month-to-month"])),
+        "category_map": frame(spark, entries, SCHEMAS["category_map"]),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(table_path(str(tmp_path), name))
+    moves = values(customers.plan_migrations(spark, str(tmp_path)))
+    assert moves == [("internet_service", "dsl", "fiber optic", 1, 0, 1, 0)]
+    assert values(quality.unrecognized_plans(spark, str(tmp_path)), "value") == ["coax", "dls", "wire"]
+
+
+def test_only_an_active_month_is_a_return(spark):
+    core = timelines(spark, "churn_label", gone=["Yes", "Yes"], back=["Yes", "Yes", "Yes", "No"])
+    rates = lifecycle.winback_rates(clean(core), horizons=[1, 3])
+    assert [row[1:] for row in values(rates)] == [(2, 1, 0, 50), (2, 1, 0, None), (1, 1, 100, None)]
+
+
+def test_an_unusual_load_and_a_broken_history_are_flagged(spark):
+    core = timelines(spark, "tenure_months", a=["1", "2", "9", "10"])
+    breaks = plausibility.history_breaks(clean(core))
+    assert values(breaks, "tenure_months", "expected_tenure", "tenure_jumps", "total_falls") == [(9, 3, True, False)]
+    loads = plausibility.load_anomalies(core.union(core.where(core.load_date == MAR))).where("measure = 'row_count'")
+    assert values(loads.where("anomalous"), "load_date", "value", "usual") == [(MAR, Decimal(2), Decimal(1))]
+
+
+def test_the_fallback_is_compared_on_shared_dates_only(spark):
+    core = timelines(spark, "monthly_charges", same=["5"], other=["5"])
+    fallback = timelines(spark, "monthly_charges", same=["5.0", "7"], other=["6"], extra=["1"])
+    assert values(reconciliation.source_disagreements(clean(core), clean(fallback))) == [(JAN, 3, 1, 1, 0, 0, 0)]
+
+
+def test_retention_works_on_stored_snapshots_rather_than_reading_core_again(spark, data_dir):
+    assert not any("core_extract" in file for file in customers.retention(spark, data_dir).inputFiles())

@@ -110,6 +110,16 @@ def test_csv_files_lacking_a_column_are_refused(spark, warehouse, tmp_path):
     assert values(warehouse.read(STAGING), "notes") == ["kept"]
 
 
+def test_each_csv_file_may_order_and_spell_its_headers_in_its_own_way(warehouse, tmp_path):
+    (tmp_path / "csv").mkdir()
+    rest = "load_date,total_charges,Tenure,Monthly Charges\n"
+    (tmp_path / "csv" / "one [1] 100%.csv").write_text(f"row_id,Id,Churn,notes,{rest}1,a,Yes,note,2024-01-31,9,3,1\n")
+    (tmp_path / "csv" / "two.csv").write_text(f'"x,y",ChurnLabel, Customer ID,Row ID,{rest}?,No,b,2,2024-01-31,8,4,2\n')
+    stage_csv_folder(warehouse, str(tmp_path / "csv"))
+    staged = values(warehouse.read(STAGING), "row_id", "customer_id", "churn_flag", "tenure_months", "notes")
+    assert staged == [(1, "a", 1, 3, "note"), (2, "b", 0, 4, None)]
+
+
 @pytest.fixture
 def customers(spark):
     wide = "\N{GRINNING FACE}" * 64

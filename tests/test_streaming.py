@@ -1,5 +1,6 @@
 """Streams give the batch result across restarts, out-of-order rows and replayed batches."""
 
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -12,7 +13,7 @@ from churnhouse.model import DIM_CUSTOMER, QUARANTINE, STAGING
 from churnhouse.streaming import loads, monitors
 from churnhouse.streaming.runner import watch_table, watch_workbooks
 from churnhouse.warehouse.promotion import read_star
-from tests.support import FEB, JAN, MAR, extract, values
+from tests.support import FEB, JAN, MAR, extract, frame, values
 from tests.workbooks import workbook
 
 FIRST_WAVE = [
@@ -94,6 +95,21 @@ def test_customer_status(warehouse, feed):
     assert emitted == [(0, "a", "active"), (0, "b", "active"), (1, "a", "won_back"), (1, "c", "churned")]
 
 
+@pytest.mark.parametrize(
+    ("report", "column", "expected"),
+    [(monitors.STATE_KPIS, "total_customers", [6, 9]), (monitors.CUSTOMER_STATUS, "fact_rows", [4, 5])],
+    ids=["summed", "latest"],
+)
+def test_compacting_a_log_changes_no_report_even_before_a_replay(spark, warehouse, report, column, expected):
+    report = replace(report, max_batches=3)
+    report.create(warehouse)
+    for batch_id in (0, 1, 2, 3, 4, 4):
+        row = {"state": "ab"[batch_id % 2], "customer_id": "ab"[batch_id % 2], column: batch_id + 1}
+        report.publish(warehouse, frame(spark, [row], report.schema), batch_id)
+    assert values(warehouse.read_view(report.name), column) == expected
+    assert warehouse.partitions(report.log) == {3, 4}
+
+
 def test_arrivals(spark, warehouse, feed):
     query = feed(monitors.track_arrivals)
     assert query.lastProgress.stateOperators[0].numShufflePartitions == 4

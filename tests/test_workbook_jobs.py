@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from churnhouse.functions.dates import key_of_day
-from churnhouse.plans import intake, loading
+from churnhouse.plans import intake, intake_sql, loading, loading_sql
 from churnhouse.sources.layouts import SOURCE_NAMES
-from tests.support import values
+from tests.support import run_sql, values
 from tests.workbooks import plain_decode, plain_records, plain_staged
 
 
@@ -95,3 +95,22 @@ def test_whole_chain(spark, folder, files, main_files):
         means = ((total / len(facts)).quantize(Decimal("0.01"), ROUND_HALF_UP) for total in totals)
         expected.append((*key, churned, len(facts), *means))
     assert Counter(values(loading.workbooks_to_kpis(spark, folder))) == Counter(expected)
+
+
+def test_all_channels_survive_in_one_warehouse(spark, folder, main_files):
+    main_sheets = """
+        SELECT arg_min(sheet_id, source_name) FROM portal_sheets
+        WHERE source_name IN ('core', 'fallback') AND len(cell_rows) > 0 GROUP BY delivery_id"""
+    portal = f"FROM ({intake_sql.STAGE_MIXED_LAYOUTS}) WHERE sheet_id IN ({main_sheets})"
+    groups = defaultdict(list)
+    for channel, sql in (("portal", portal), ("extract", loading_sql.SOURCE_FALLBACK)):
+        for row in run_sql(folder, sql).to_pylist():
+            groups[row["date_sk"], channel].append((row["customer_id"], row["churn_flag"], row["monthly_charges"]))
+    for file in main_files:
+        for _, customer, charge, _, _, flag, _ in plain_staged(file)[1]:
+            groups[key_of_day(file["load_date"]), "workbook"].append((customer, flag, charge))
+    expected = []
+    for key, facts in sorted(groups.items()):
+        ids, flags, charges = zip(*facts)
+        expected.append((*key, len(ids), ids.count(None), len(set(ids) - {None}), sum(flags), sum(charges)))
+    assert values(loading.load_all_channels(spark, folder)) == expected

@@ -2,21 +2,29 @@
 
 import io
 import re
+import string
 import zipfile
 from decimal import ROUND_DOWN, ROUND_HALF_UP, Decimal
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 from xml.sax.saxutils import escape
 
+from pandas._libs.parsers import STR_NA_VALUES
 from pyspark.sql import DataFrame, SparkSession
 
 from churnhouse.sources.extracts import SCHEMAS
-from churnhouse.sources.layouts import LAYOUTS, STAGING_LAYOUT
-from churnhouse.sources.xlsx import MISSING_TEXTS
 from tests.support import JAN, frame
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _RELATION = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+# The headers of each staged column, the preferred one first, stated apart from the library's own lists.
+_STAGED_HEADERS = {
+    "customer_id": ["CustomerID", "customer_id", "Id"],
+    "monthly_charges": ["MonthlyCharges", "monthly_charges"],
+    "total_charges": ["TotalCharges", "total_charges"],
+    "tenure_months": ["Tenure", "tenure_months", "TenureMonths"],
+    "churn_label": ["ChurnLabel", "Churn", "churn_label"],
+}
 
 
 def workbook_of_xml(sheet_data: str, shared: str = "") -> bytes:
@@ -81,7 +89,7 @@ def plain_decode(content: bytes) -> tuple[dict[int, str], dict[int, dict[int, st
         plain = {"inlineStr": text_of(cell, "t"), "b": str(stored == "1"), "": stored.removesuffix(".0")}
         text = text_of(shared[int(stored)], "t") if kind == "s" else plain.get(kind, stored)
         if text:
-            missing = address[1:] != "1" and (kind == "e" or text in MISSING_TEXTS)
+            missing = address[1:] != "1" and (kind == "e" or text in STR_NA_VALUES)
             grid.setdefault(int(address[1:]), {})[ord(address[0]) - ord("@")] = None if missing else text
     return grid.get(1, {}), {row_no: grid.get(row_no, {}) for row_no in range(2, max(grid, default=1) + 1)}
 
@@ -89,22 +97,26 @@ def plain_decode(content: bytes) -> tuple[dict[int, str], dict[int, dict[int, st
 def plain_records(file: dict) -> dict[int, dict[str, str | None]]:
     """Return a file's data rows by row number, each with the columns that its headers match."""
     headers, rows = plain_decode(file["content"]) or ({}, {})
-    places = LAYOUTS[file["source_name"]].match([headers.get(n + 1, "") for n in range(max(headers, default=0))])
-    return {n: {name: row.get(place) for name, place in places.items() if place} for n, row in rows.items()}
+    places = {}
+    for name, spellings in (_STAGED_HEADERS | {"gender": ["Gender"]}).items():
+        for spelling in reversed(spellings):
+            places |= {name: n for n, text in headers.items() if text.strip().replace(" ", "").lower() == spelling.lower()}
+    places |= {text.strip().lower(): n for n, text in headers.items() if text.strip().lower() in ("state", "contract")}
+    return {n: {name: row.get(place) for name, place in places.items()} for n, row in rows.items()}
 
 
 def plain_staged(file: dict) -> tuple[str, list[tuple]]:
     """Return a core file's outcome, and row number, id, measures, flag and label of each row that it stages."""
 
     def measure(raw: str | None, unit: str, rounding: str) -> Decimal:
-        valid = re.fullmatch(r"\+?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", (raw or "").strip())
+        valid = re.fullmatch(r"\+?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", (raw or "").strip(string.whitespace))
         return Decimal(valid[0] if valid else 0).quantize(Decimal(unit), rounding)
 
     records, staged = plain_records(file), []
     if not records:
         return "empty" if plain_decode(file["content"]) else "unreadable", []
     for row_no, row in records.items():
-        if not row.keys() & STAGING_LAYOUT.columns:
+        if not row.keys() & _STAGED_HEADERS:
             return "no_columns", []
         customer, label = row.get("customer_id"), row.get("churn_label", "Unknown")
         monthly = measure(row.get("monthly_charges"), "0.01", ROUND_HALF_UP)
