@@ -26,6 +26,9 @@ _QUOTES = "¡¿«»‘’‚“”„…"
 _BYTES_AT_ONCE = 4 << 20
 # The likelihood-ratio statistic that a word unrelated to the label reaches once in a thousand times.
 _MIN_EVIDENCE = 10.83
+# Among many examples even everyday words lean significantly, if only because toxic texts are a little longer. They would
+# mark every sentence, so a cue must also be this many times as common in toxic examples.
+_MIN_LIFT = 3
 _STEPS = 400
 _LEARNING_RATE = 0.15
 _L1_PENALTY = 0.1
@@ -184,7 +187,7 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _choose_cues(examples: DataFrame, toxic: int, harmless: int, max_cues: int) -> list[str]:
-    """Return the cues that are significantly more common in toxic examples, by a G-test."""
+    """Return the cues that are far more common in toxic examples, and significantly so by a G-test."""
     if not (toxic and harmless):
         return []
     counts = examples.mapInArrow(_count_cues, "cue string, toxic bigint, harmless bigint")
@@ -193,8 +196,8 @@ def _choose_cues(examples: DataFrame, toxic: int, harmless: int, max_cues: int)
     cells = [(F.col(name), total * share) for name, total in (("toxic", toxic), ("harmless", harmless))]
     cells += [(toxic - F.col("toxic"), toxic * (1 - share)), (harmless - F.col("harmless"), harmless * (1 - share))]
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(F.try_divide(seen, due))).otherwise(0) for seen, due in cells)
-    leaning = counts.where(F.col("toxic") * harmless > F.col("harmless") * toxic).withColumn("evidence", evidence)
-    strongest = leaning.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "cue")
+    leaning = counts.where(F.col("toxic") * harmless >= F.col("harmless") * toxic * _MIN_LIFT)
+    strongest = leaning.where(evidence >= _MIN_EVIDENCE).orderBy(evidence.desc(), "cue")
     return [row.cue for row in strongest.take(max_cues)]
 
 
