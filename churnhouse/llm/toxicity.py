@@ -1,10 +1,9 @@
 """Toxicity by multiple-instance learning: a document is toxic if any of its sentences is.
 
-A sentence's score is logistic in the *cues* that it holds, and a document's score is the noisy-or of its sentences':
+A sentence's score grows with the *cues* that it holds, and a document's score is the noisy-or of its sentences':
 one minus the chance that all are harmless. Only documents are labelled, yet the fitted model points at sentences.
 """
 
-import math
 import string
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -29,24 +28,34 @@ _MIN_EVIDENCE = 10.83
 # Among many examples even everyday words lean significantly, if only because toxic texts are a little longer. They would
 # mark every sentence, so a cue must also be this many times as common in toxic examples.
 _MIN_LIFT = 3
+# A sentence starts out unlikely to be toxic, so that weak cues count only together.
+_MAX_BIAS = -5.0
 _STEPS = 400
 _LEARNING_RATE = 0.15
 _L1_PENALTY = 0.1
 _L2_PENALTY = 0.01
-_BAGS = "toxic boolean, sentences bigint, log_length double, sentence array<bigint>, cue array<int>"
+_BAGS = "toxic boolean, log_length double, sentence array<bigint>, cue array<int>"
 _VERDICT = "score double, offending array<struct<start bigint, end bigint, score double>>"
 
 
 class ToxicityModel(NamedTuple):
-    """A sentence's log-odds: `bias`, its cues' `weights`, and `length_weight` times its document's log length.
+    """What cues make a sentence toxic, and how much.
 
-    The length term lets the labels say how far a long text, with its many chances of a stray cue, is to be discounted.
+    Attributes:
+        cues: Words and stems.
+        weights: What each adds to the log-odds of its sentence.
+        bias: The log-odds that cues start from. Only the risk that they add counts, so a sentence without cues scores
+            0, and no number of such sentences makes a text toxic.
+        length_weight: Lowers that start by the text's log length, between -1 and 0. The labels thus say how far a long
+            text, with its many chances of a stray cue, is to be discounted.
+        leak: The chance that a text is labelled toxic for no cue, which keeps wrong labels from being explained away.
     """
 
     cues: list[str]
     weights: np.ndarray
-    bias: float
-    length_weight: float
+    bias: float = 0.0
+    length_weight: float = 0.0
+    leak: float = 0.0
 
 
 def fit_toxicity(
@@ -89,8 +98,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Score every whole text, and locate the sentences to blame in those that reach `threshold`.
 
-    Each row is scored by itself, without a shuffle, so ids and repeated rows do not matter. A text without words, or a
-    null one, scores 0. No rows give no rows.
+    Each row is scored by itself, without a shuffle, so ids and repeated rows do not matter. A text without cues, also an
+    empty or null one, scores the model's leak. No rows give no rows.
 
     Returns:
         `docs` with two columns that replace any of the same names: `score`, from 0 to 1, and `offending`, with `start`,
@@ -122,7 +131,6 @@ class _Sentences:
     Attributes:
         borders: The sentences' byte offsets in `data`, where the texts lie at `offsets`.
         text_of: For each sentence, its text.
-        has_words: For each sentence, whether it has a word. Only these are scored.
         log_lengths: For each text, the logarithm of its words, in hundreds.
         vocabulary: The distinct words.
         words: For each word in the texts, its place in `vocabulary`.
@@ -145,9 +153,8 @@ class _Sentences:
         is_word = (pc.binary_length(folded.dictionary).to_numpy() > 0)[words]
         self.vocabulary, self.words = folded.dictionary, words[is_word]
         self.sentence_of = pc.list_parent_indices(tokens).to_numpy()[is_word]
-        lengths = np.bincount(self.sentence_of, minlength=len(self.text_of))
-        self.has_words = lengths > 0
-        self.log_lengths = np.log(np.maximum(np.bincount(self.text_of, lengths, len(texts)), 1) / 100)
+        lengths = np.bincount(self.text_of[self.sentence_of], minlength=len(texts))
+        self.log_lengths = np.log(np.maximum(lengths, 1) / 100)
 
     def cue_forms(self) -> Iterator[pa.Array]:
         """Yield the vocabulary as it is and as stems of each length, which are null for words no longer than that."""
@@ -202,7 +209,7 @@ def _choose_cues(examples: DataFrame, toxic: int, harmless: int, max_cues: int)
 
 
 def _bags(batches: Iterator[pa.RecordBatch], cues: list[str]) -> Iterator[pa.RecordBatch]:
-    """Reduce each example to its number of sentences, its length and the occurrences of cues."""
+    """Reduce each example to its length and the occurrences of cues."""
     for examples, sentences in _example_sentences(batches):
         sentence, cue = sentences.occurrences(cues)
         text = sentences.text_of[sentence]
@@ -211,7 +218,6 @@ def _bags(batches: Iterator[pa.RecordBatch], cues: list[str]) -> Iterator[pa.Rec
             {
                 "doc_id": examples["doc_id"],
                 "toxic": examples["toxic"],
-                "sentences": np.bincount(sentences.text_of[sentences.has_words], minlength=len(examples)),
                 "log_length": sentences.log_lengths,
                 "sentence": as_lists(borders, sentence - np.searchsorted(sentences.text_of, text)),
                 "cue": as_lists(borders, cue),
@@ -220,48 +226,59 @@ def _bags(batches: Iterator[pa.RecordBatch], cues: list[str]) -> Iterator[pa.Rec
 
 
 def _maximize_likelihood(bags: pa.Table, importance: np.ndarray, cues: list[str]) -> ToxicityModel:
-    """Fit the noisy-or by Adam, keeping cue weights sparse and non-negative: no word makes a sentence harmless.
-
-    A bag's sentences without cues all score alike, so they are one instance that counts several times.
-    """
+    """Fit the noisy-or by Adam, keeping cue weights sparse and non-negative: no word makes a sentence harmless."""
     if not cues:
-        return ToxicityModel([], np.zeros(0), -math.inf, 0.0)
+        return ToxicityModel([], np.zeros(0))
     is_toxic, cue = bags["toxic"].to_numpy(), pc.list_flatten(bags["cue"]).to_numpy()
     bag_of_cue = np.repeat(np.arange(len(bags)), pc.list_value_length(bags["cue"]).to_numpy())
     marked, instance = np.unique(bag_of_cue << 32 | pc.list_flatten(bags["sentence"]).to_numpy(), return_inverse=True)
-    unmarked = bags["sentences"].to_numpy() - np.bincount(marked >> 32, minlength=len(bags))
-    bag, repeats = np.append(marked >> 32, np.arange(len(bags))), np.append(np.ones(len(marked)), unmarked)
-    log_length, importance = bags["log_length"].to_numpy()[bag], importance / importance.mean()
+    bag, importance = marked >> 32, importance / importance.mean()
+    log_length = bags["log_length"].to_numpy()[bag]
 
-    parameters = np.append(np.zeros(len(cues)), [-5.0, 0.0])
+    parameters = np.append([_MAX_BIAS, 0.0, -3.0], np.zeros(len(cues)))
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        weights, (bias, length_weight) = parameters[:-2], parameters[-2:]
-        log_odds = bias + length_weight * log_length + np.bincount(instance, weights[cue], len(bag))
-        hazard = np.logaddexp(0, log_odds)
-        score = np.maximum(-np.expm1(-np.bincount(bag, repeats * hazard)), 1e-12)
-        slope = repeats * -np.expm1(-hazard) * (importance * (1 - is_toxic / score))[bag]
+        (bias, length_weight, leak_odds), weights = parameters[:3], parameters[3:]
+        start = bias + length_weight * log_length
+        raised = start + np.bincount(instance, weights[cue])
+        total = np.logaddexp(0, leak_odds) + np.bincount(bag, _added_hazard(start, raised), len(bags))
+        error = importance * (1 + is_toxic / np.expm1(-total))
+        slope = error[bag] * _logistic(raised)
+        start_slope = slope - error[bag] * _logistic(start)
+        shared_slopes = [start_slope.sum(), start_slope @ log_length, error.sum() * _logistic(leak_odds)]
         cue_slopes = np.bincount(cue, slope[instance], len(cues)) + _L1_PENALTY
-        gradient = np.append(cue_slopes, [slope.sum(), slope @ log_length]) + _L2_PENALTY * parameters
+        gradient = np.append(shared_slopes, cue_slopes) + _L2_PENALTY * parameters
         mean, square = 0.9 * mean + 0.1 * gradient, 0.95 * square + 0.05 * gradient**2
         rate = _LEARNING_RATE * min(1, 4 * (1 - step / _STEPS))
         parameters -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.95**step)) + 1e-9)
-        parameters[:-2] = np.maximum(parameters[:-2], 0)
+        parameters[:2] = min(parameters[0], _MAX_BIAS), np.clip(parameters[1], -1, 0)
+        parameters[3:] = np.maximum(parameters[3:], 0)
+
+    (bias, length_weight, leak_odds), weights = parameters[:3].tolist(), parameters[3:]
+    used = np.flatnonzero(weights)
+    return ToxicityModel([cues[number] for number in used], weights[used], bias, length_weight, _logistic(leak_odds))
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
 
-    used = np.flatnonzero(parameters[:-2])
-    return ToxicityModel([cues[number] for number in used], parameters[used], *parameters[-2:].tolist())
+def _added_hazard(start: np.ndarray, raised: np.ndarray) -> np.ndarray:
+    """Return -log(1 - score) of sentences whose cues raise their log-odds. A noisy-or is the sum of such hazards."""
+    return np.logaddexp(0, raised) - np.logaddexp(0, start)
 
 
 def _verdicts(sentences: _Sentences, model: ToxicityModel, threshold: float) -> pa.Array:
     text_of, count = sentences.text_of, len(sentences.log_lengths)
     sentence, cue = sentences.occurrences(model.cues)
     log_odds = model.bias + model.length_weight * sentences.log_lengths[text_of]
-    hazard = np.logaddexp(0, log_odds + np.bincount(sentence, model.weights[cue], len(text_of))) * sentences.has_words
-    chance, score = -np.expm1(-hazard), np.abs(np.expm1(-np.bincount(text_of, hazard, count)))
+    hazard = _added_hazard(log_odds, log_odds + np.bincount(sentence, model.weights[cue], len(text_of)))
+    chance, score = -np.expm1(-hazard), 1 - (1 - model.leak) * np.exp(-np.bincount(text_of, hazard, count))
 
     worst = np.zeros(count)
     np.maximum.at(worst, text_of, chance)
-    blamed = np.flatnonzero((score >= threshold)[text_of] & (chance >= np.minimum(worst, threshold)[text_of]))
+    is_flagged = (score >= threshold) & (worst > 0)
+    blamed = np.flatnonzero(is_flagged[text_of] & (chance >= np.minimum(worst, threshold)[text_of]))
     continuations = np.flatnonzero(sentences.data >> 6 == 0b10)
     places = np.stack([sentences.offsets[text_of[blamed]], sentences.borders[blamed], sentences.borders[blamed + 1]])
     origin, start, end = places - np.searchsorted(continuations, places)
