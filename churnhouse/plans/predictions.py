@@ -19,10 +19,10 @@ def churn_risk_model(spark: SparkSession, data_dir: str, model_folder: str | Non
     return risk.backtest(_active_snapshots(spark, data_dir), model_folder or new_folder(spark, "risk-model"))
 
 
-def expected_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_lifetime_value(spark: SparkSession, data_dir: str, horizon_months: int = 60) -> DataFrame:
     """Predict each active customer's remaining months and revenue, and rank them for retention offers."""
     snapshots = _active_snapshots(spark, data_dir)
-    return lifetime.expected_lifetime_value(snapshots, risk.train(snapshots))
+    return lifetime.expected_lifetime_value(snapshots, risk.train(snapshots), horizon_months)
 
 
 def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:

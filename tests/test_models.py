@@ -102,11 +102,13 @@ def test_lifetime_value_ranks_later_revenue_better_than_the_fee_alone(spark, sam
         pq.write_table(known, tmp_path / name)
     billed = f"SELECT customer_id, count(*) AS months FROM snapshots WHERE month_start > '{last_known}' GROUP BY 1"
     later = run_sql(str(samples / "sf0.1"), statement(SNAPSHOTS, billed)).to_pandas()
-    valued = predictions.expected_lifetime_value(spark, str(tmp_path)).toArrow().to_pandas()
+    valued = predictions.expected_lifetime_value(spark, str(tmp_path), horizon_months=12).toArrow().to_pandas()
     valued = valued.merge(later, how="left").drop(columns="customer_id").astype(float).fillna(0)
 
-    agreement = valued.rank().corrwith((valued.monthly_fee * valued.months).rank())
-    assert agreement.expected_revenue > agreement.monthly_fee
+    # The share of the held-out year's revenue that the top of a ranking brings, averaged over all sizes of that top.
+    revenue = valued.monthly_fee * valued.months
+    gain = valued.rank(pct=True).mul(revenue, axis=0).sum() / revenue.sum()
+    assert gain.expected_revenue > gain.monthly_fee
 
 
 def test_lifetime_value_equals_a_month_by_month_projection(spark):
