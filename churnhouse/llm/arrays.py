@@ -43,3 +43,9 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def as_lists(borders: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """Return the values between each two neighbouring borders as one list."""
     return pa.ListArray.from_arrays(pa.array(borders, pa.int32()), values)
+
+
+def as_texts(offsets: np.ndarray, data: np.ndarray | bytes) -> pa.BinaryArray:
+    """Return the bytes between each two neighbouring offsets as one value, without copying them."""
+    buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -60,7 +61,8 @@ def remove_repeats(
             that a common phrase cannot flood a bucket. It does not change the result.
 
     Returns:
-        One row per row of `docs`: `doc_id`, the `kept` bytes, and the maximal `removed` spans (`start`, exclusive `end`).
+        One row per row of `docs`: `doc_id`, the `kept` bytes, and the maximal `removed` spans, each with its
+        `start` and exclusive `end`.
     """
     if length < 2:
         raise ValueError("A repeat must be at least two bytes long.")
@@ -119,7 +121,8 @@ class _Steps:
         """Step 1. However common an anchor is, it leaves a block as one count."""
         block = _Block(rows)
         keys, runs = np.unique(self._runs(block)[2], return_counts=True)
-        return _parcels(block.number, keys >> 32, pa.table({"tag": keys.astype(np.int32), "runs": runs.astype(np.int32)}))
+        counts = pa.table({"tag": keys.astype(np.int32), "runs": runs.astype(np.int32)})
+        return _parcels(block.number, keys >> 32, counts)
 
     def find_shared(self, parcels: pa.Table) -> pa.Table:
         """Step 2."""
@@ -136,18 +139,17 @@ class _Steps:
         starts, sizes, keys = self._runs(block)
         found = pc.fill_null(pc.index_in(keys, pa.array(shared_keys)), -1).to_numpy()
         starts, sizes, keys, found = (values[found >= 0] for values in (starts, sizes, keys, found))
-        runs = self._run_table(block, starts, sizes, keys)
+        runs = _run_table(block, starts, keys, block.excerpts(starts, sizes))
 
         is_copy = _later_copies(runs)
         is_hot = shared["is_hot"].to_numpy()[found] & ~is_copy
-        copies = runs.filter(is_copy).drop_columns("text")
-        windows = ranges(starts[is_hot], sizes[is_hot] - self.length + 1)
-        window_keys = self._window_keys(block, windows)
-        singles = self._run_table(block, windows, np.full(len(windows), self.length), window_keys)
-
-        is_plain = ~(is_copy | is_hot)
-        sent = pa.concat_tables([runs.filter(is_plain), singles, copies], promote_options="default")
-        buckets = np.concatenate([keys[is_plain] >> 32, window_keys >> 32, np.full(len(copies), block.number)])
+        if is_hot.any():
+            singles, single_keys = self._single_windows(block, ranges(starts[is_hot], sizes[is_hot] - self.length + 1))
+            runs, keys = pa.concat_tables([runs.filter(~is_hot), singles]), np.append(keys[~is_hot], single_keys)
+            is_copy = np.append(is_copy[~is_hot], _later_copies(singles))
+
+        sent = runs.drop_columns("text").append_column("text", pc.if_else(is_copy, None, runs["text"]))
+        buckets = np.where(is_copy, block.number, keys >> 32)
         return _parcels(block.number, buckets, sent)
 
     def find_cuts(self, parcels: pa.Table) -> pa.Table:
@@ -182,21 +184,23 @@ class _Steps:
             found.append(runs[:, anchors > 0])
         return tuple(np.concatenate(found, axis=1))
 
-    def _window_keys(self, block: _Block, windows: np.ndarray) -> np.ndarray:
-        data, offsets = text_bytes(block.excerpts(windows, np.full(len(windows), self.length)))
-        hashes = np.zeros(len(windows), np.uint64)
-        for offset in range(self.length):
-            _mix(hashes, data[offsets[:-1] + offset])
-        return self._keys(hashes)
+    def _single_windows(self, block: _Block, starts: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+        """Return windows as runs of their own, and keys that depend on all their bytes."""
+        windows = sliding_window_view(block.data, self.length)[starts]
+        hashes = np.zeros(len(starts), np.uint64)
+        for column in windows.T:
+            _mix(hashes, column)
+        keys, texts = self._keys(hashes), as_texts(np.arange(len(starts) + 1) * self.length, windows.ravel())
+        return _run_table(block, starts, keys, texts), keys
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
         buckets = (hashes * _MIXER >> _HALF) % np.uint64(self.buckets)
         return (buckets << _HALF | hashes.astype(np.uint32)).view(np.int64)
 
-    @staticmethod
-    def _run_table(block: _Block, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> pa.Table:
-        numbers = {"start": starts.astype(np.int32), "size": sizes.astype(np.int32), "tag": keys.astype(np.int32)}
-        return pa.table({**numbers, "owner": block.owners(starts), "text": block.excerpts(starts, sizes)})
+
+def _run_table(block: _Block, starts: np.ndarray, keys: np.ndarray, texts: pa.Array) -> pa.Table:
+    numbers = {"start": starts.astype(np.int32), "size": pc.binary_length(texts), "tag": keys.astype(np.int32)}
+    return pa.table({**numbers, "owner": block.owners(starts), "text": texts})
 
 
 def _cut(rows: pa.Table, parcels: pa.Table) -> pa.Table:
@@ -259,7 +263,8 @@ def _parcels(sender: int, receivers: np.ndarray, items: pa.Table) -> pa.Table:
     receivers, items = receivers[order].astype(np.int32), items.take(order)
     borders = run_borders(receivers)
     lists = {name: as_lists(borders, items[name].combine_chunks()) for name in items.column_names}
-    return pa.table({"receiver": receivers[borders[:-1]], "sender": np.full(len(borders) - 1, sender, np.int32), **lists})
+    senders = np.full(len(borders) - 1, sender, np.int32)
+    return pa.table({"receiver": receivers[borders[:-1]], "sender": senders, **lists})
 
 
 def _opened(parcels: pa.Table) -> pa.Table:
