@@ -38,6 +38,13 @@ def spread(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
     return rows.repartition(max(shuffle_partitions(rows), at_least), *keys)
 
 
+def hashed_sample(rows: DataFrame, key: str, count: int, size: int) -> DataFrame:
+    """Return, of `count` rows, the at most `size` whose distinct `key` hashes lowest."""
+    lot = F.shiftrightunsigned(F.xxhash64(key), 11) / 2**53
+    # Without the filter, every task would offer `size` rows.
+    return rows.where(lot * count < 2 * size + 64).orderBy(lot, key).limit(size)
+
+
 def running_total(rows: DataFrame, order: Sequence[Column | str], amount: str, name: str) -> DataFrame:
     """Sum `amount` over all rows up to and including the current one in a total `order`.
 

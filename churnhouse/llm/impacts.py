@@ -84,7 +84,8 @@ class ImpactShard:
     """One row of an index, ready to be searched."""
 
     def __init__(self, row: pa.Table) -> None:
-        columns = {name: row[name][0].values.to_numpy() for name in row.column_names if pa.types.is_list(row[name].type)}
+        lists = (field.name for field in row.schema if pa.types.is_list(field.type))
+        columns = {name: row[name][0].values.to_numpy() for name in lists}
         self._vec_ids, self._vectors = columns["vec_ids"], columns["vectors"].reshape(len(columns["vec_ids"]), -1)
         self._dimensions, self._impacts, self._sizes = columns["dimensions"], columns["impacts"], columns["sizes"]
         self._errors = columns["errors"]

@@ -115,7 +115,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the number of secrets of each known shape, a digest of their spans, and the spans of all secrets."""
+    """Per document: the number of secrets of each known shape, a digest of their spans, and all spans found."""
     docs = read_documents(spark, data_dir)
     shaped = F.filter("secrets", lambda secret: secret.kind.isin(*credentials.SHAPES))
     return credentials.scan_secrets(docs, credentials.common_identifiers(docs)).select(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnhouse.llm.arrays import as_lists, ranges, run_borders
-from churnhouse.llm.frames import long_array, spread
+from churnhouse.llm.frames import hashed_sample, long_array, spread
 from churnhouse.llm.vectors import as_matrix, best_places, finite_vectors, hashed_part, ranked, search_shards
 from churnhouse.scratch import materialize, temporary_folder
 
@@ -52,6 +52,10 @@ class Geometry:
         """Return each vector's cosine with each list's centre."""
         return self._unit(vectors) @ self.centroids.T
 
+    def probe_order(self, embeddings: pa.Array) -> np.ndarray:
+        """Return for each query all lists, the closest first."""
+        return (-self.closeness(as_matrix(embeddings, len(self.rotation)))).argsort(axis=1, kind="stable")
+
     def column_blocks(self, vectors: np.ndarray) -> list[np.ndarray]:
         """Return the rotated unit vectors, cut into blocks of columns."""
         rotated = self._unit(vectors) @ self.rotation
@@ -64,13 +68,13 @@ class Geometry:
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Vectors in inverted lists. The lists lie end to end and are cut into shards of equal size, however uneven they are.
+    """Vectors in inverted lists, which lie end to end and are cut into shards, so a crowded list spans several.
 
     Attributes:
         segments: Up to 256 vectors of one list and shard per row: their ids, column blocks and original values.
         geometry: The lists' centres and the rotation.
         list_sizes: The number of vectors in each list.
-        shard_size: The mean number of vectors in a shard.
+        shard_size: About how many vectors each shard but the last holds.
     """
 
     segments: DataFrame
@@ -97,7 +101,8 @@ def build_index(
     with temporary_folder(vectors.sparkSession) as folder:
         rows = materialize(_usable(vectors), folder)
         count, width = rows.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-        sample = _unit(as_matrix(_sample(rows, count, sample_size)["embedding"], width)).astype(np.float32)
+        drawn = hashed_sample(rows, "vec_id", count, sample_size).toArrow()
+        sample = _unit(as_matrix(drawn["embedding"], width)).astype(np.float32)
         lists = max(min(math.isqrt(count), len(sample) // _SAMPLES_PER_LIST), 1)
         rotation, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((width, width)))
         geometry = Geometry(_fit_centroids(sample, lists), rotation.astype(np.float32), block_width)
@@ -150,7 +155,7 @@ def nearest_neighbours(
     """
     queries = materialize(_usable(queries))
     count = queries.count()
-    probed = _lists_to_probe(index, _sample(queries, count, trial_queries), k, recall)
+    probed = _lists_to_probe(index, hashed_sample(queries, "vec_id", count, trial_queries).toArrow(), k, recall)
     geometry, sizes, shard_size = index.geometry, index.list_sizes, index.shard_size
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,12 +237,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return finite_vectors(vectors).where("exists(embedding, x -> x != 0)")
 
 
-def _sample(rows: DataFrame, count: int, size: int) -> pa.Table:
-    """Collect the at most `size` rows whose ids hash lowest. The filter keeps tasks from each offering that many."""
-    lot = F.shiftrightunsigned(F.xxhash64("vec_id"), 11) / 2**53
-    return rows.where(lot * count < 2 * size).orderBy(lot, "vec_id").limit(size).toArrow()
-
-
 def _chunks(count: int, size: int) -> Iterator[slice]:
     return (slice(first, first + size) for first in range(0, count, size))
 
@@ -305,8 +304,7 @@ def _lists_to_probe(index: NeighbourIndex, trials: pa.Table, k: int, recall: flo
         yield from best.table().to_batches()
 
     truth = ranked(index.segments.mapInArrow(brute_force, f"{_MATCHES}, list int"), k).collect()
-    turns = (-geometry.closeness(as_matrix(trials["embedding"], width))).argsort(axis=1, kind="stable").argsort(axis=1)
-    turns = dict(zip(trials["vec_id"].to_pylist(), turns))
+    turns = dict(zip(trials["vec_id"].to_pylist(), geometry.probe_order(trials["embedding"]).argsort(axis=1)))
     needed = np.array([turns[match.query_id][match.list] + 1 for match in truth] or [1])
     probed = int(np.quantile(needed, recall, method="higher"))
     reached = np.mean(needed <= probed)
@@ -318,7 +316,7 @@ def _probes(
     queries: pa.RecordBatch, geometry: Geometry, sizes: np.ndarray, shard_size: int, probed: int, k: int
 ) -> pa.RecordBatch:
     """Return each query once per shard that holds part of a list that it probes, with those lists."""
-    order = (-geometry.closeness(as_matrix(queries["embedding"], len(geometry.rotation)))).argsort(axis=1, kind="stable")
+    order = geometry.probe_order(queries["embedding"])
     is_wanted = (np.arange(len(sizes)) < probed) | (np.cumsum(sizes[order], axis=1) - sizes[order] <= k)
     query, turn = np.nonzero(is_wanted & (sizes[order] > 0))
     lists, ends = order[query, turn], np.cumsum(sizes)
@@ -330,7 +328,7 @@ def _probes(
     borders = run_borders(visits[by_visit])
     shard, query = np.divmod(visits[by_visit][borders[:-1]], len(queries))
     lists = as_lists(borders, np.repeat(lists, spans)[by_visit].astype(np.int32))
-    return pa.record_batch([pa.array(shard), *queries.take(query).columns, lists], ["shard", *queries.column_names, "lists"])
+    return queries.take(query).add_column(0, "shard", pa.array(shard)).append_column("lists", lists)
 
 
 def _scan_shard(segments: pa.Table, probes: pa.Table, geometry: Geometry, k: int, caution: float) -> pa.Table:
@@ -344,6 +342,7 @@ def _scan_shard(segments: pa.Table, probes: pa.Table, geometry: Geometry, k: int
         asking = askers[lists == segments["list"][row].as_py()]
         if len(asking):
             segment, squared_radii = _Segment(segments, row), 2 - 2 * best.floors[asking]
-            query, candidate = surviving_pairs([each[asking] for each in blocks], segment.blocks, squared_radii, caution)
+            asking_blocks = [block[asking] for block in blocks]
+            query, candidate = surviving_pairs(asking_blocks, segment.blocks, squared_radii, caution)
             best.offer(segment, asking[query], candidate)
     return best.table().drop_columns("list")

@@ -88,7 +88,7 @@ def pack(pieces: DataFrame, capacity: int, search: Search = Search()) -> DataFra
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces into one row per `sequence_id`: its `ids`, and its pieces' `doc_ids` and `offsets` in order."""
+    """Join packed pieces into one row per `sequence_id`: its `ids`, and its pieces' `doc_ids` and `offsets`."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         packed.groupBy("sequence_id")

@@ -43,7 +43,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """Group the documents that chains of fingerprints at most `radius` bits apart connect.
 
-    Copies collapse into one fingerprint before any are linked, so a large group of them costs no more than a single one.
+    Copies collapse into one fingerprint before any are linked, so a large group costs no more than one text.
 
     Null and empty texts have fingerprint zero and link like any other. A row with a null id links nothing, and has the
     group of a document with its fingerprint, or else none. Repeated rows are each returned, no rows give no rows, and

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnhouse.llm.arrays import as_lists, run_borders, text_bytes, text_stretches
-from churnhouse.llm.frames import doc_id, spare_name, whole_text
+from churnhouse.llm.frames import doc_id, hashed_sample, spare_name, whole_text
 from churnhouse.scratch import materialize, temporary_folder
 
 # A cue is a word, or the start of a longer word followed by `*`, which covers inflections never seen in training.
@@ -25,8 +25,8 @@ _QUOTES = "¡¿«»‘’‚“”„…"
 _BYTES_AT_ONCE = 4 << 20
 # The likelihood-ratio statistic that a word unrelated to the label reaches once in a thousand times.
 _MIN_EVIDENCE = 10.83
-# Among many examples even everyday words lean significantly, if only because toxic texts are a little longer. They would
-# mark every sentence, so a cue must also be this many times as common in toxic examples.
+# Among many examples even everyday words lean significantly, if only because toxic texts are a little longer. They
+# would mark every sentence, so a cue must also be this many times as common in toxic examples.
 _MIN_LIFT = 3
 # A sentence starts out unlikely to be toxic, so that weak cues count only together.
 _MAX_BIAS = -5.0
@@ -77,13 +77,14 @@ def fit_toxicity(
         max_cues: The most cues in the model; those with the strongest evidence are taken.
     """
     known = labels.select(doc_id(), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select(doc_id()), "doc_id", "left_semi")
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     with temporary_folder(docs.sparkSession) as folder:
-        known = materialize(known, folder)
+        known = materialize(known.join(docs.select(doc_id()), "doc_id", "left_semi"), folder)
         totals = {False: 0, True: 0} | dict(known.groupBy("toxic").count().collect())
         drawn = {label: min(total, max_examples) for label, total in totals.items()}
         harmless, toxic = (
-            known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(max_examples) for label in totals
+            hashed_sample(known.where(F.col("toxic") == label), "doc_id", total, max_examples)
+            for label, total in totals.items()
         )
         examples = docs.select(doc_id(), whole_text()).join(F.broadcast(harmless.union(toxic)), "doc_id")
         examples = materialize(examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")), folder)
@@ -98,8 +99,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Score every whole text, and locate the sentences to blame in those that reach `threshold`.
 
-    Each row is scored by itself, without a shuffle, so ids and repeated rows do not matter. A text without cues, also an
-    empty or null one, scores the model's leak. No rows give no rows.
+    Each row is scored by itself, without a shuffle, so ids and repeated rows do not matter. A text without cues, also
+    an empty or null one, scores the model's leak. No rows give no rows.
 
     Returns:
         `docs` with two columns that replace any of the same names: `score`, from 0 to 1, and `offending`, with `start`,

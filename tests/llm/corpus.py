@@ -24,7 +24,7 @@ def prose(seed: object, words: int) -> str:
 
 
 def odd_texts(first_id: int = 1000) -> list[tuple[int | None, str | None]]:
-    """Return ids with null, empty, blank, tiny, foreign and very long texts, a repeated row, and a row without an id."""
+    """Return ids with null, empty, blank, tiny, foreign and very long texts, a repeated row, and a null id."""
     texts = [None, "", " \t\n", "x", "Ünï\N{GRINNING FACE}\0cöde \N{IDEOGRAPHIC SPACE}漢字", prose("long", 70_000)]
     repeated = (first_id - 1, prose("repeated", 30))
     return [*enumerate(texts, first_id), repeated, repeated, (None, prose("nameless", 30))]

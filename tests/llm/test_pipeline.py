@@ -14,7 +14,8 @@ from tests.support import frame, values
 def test_stages_filter_deduplicate_redact_mix_and_pack(spark, tmp_path):
     clean = [(number, prose(number, 60), ["a", "b", None][number % 3]) for number in range(150)]
     toxic = [(number, f"{prose(number, 60)} You grobnik!") for number in range(150, 200)]
-    planted = [(200, clean[0][1].replace("k", "K")), (201, 'Use token = "abcdef123456" here.', "a"), (202, "Grobnik, you.")]
+    planted = [(200, clean[0][1].replace("k", "K")), (201, 'Use token = "abcdef123456" here.', "a")]
+    planted += [(202, "Grobnik, you.")]
     labels = frame(spark, [(number, int(number >= 150)) for number in (*range(200), 1005)], LABELS)
     folder = as_folder(tmp_path, documents=documents(spark, clean + toxic + planted + odd_texts()), labels=labels)
 

@@ -47,8 +47,8 @@ def plain_secrets(text):
 
 
 def test_exact_notices_equal_a_plain_search(spark, tmp_path):
-    fragments = ["Under the MIT\nLicense", "Apache License, Version 2", "CC BY-NC", "cc by ", " ", " ", ". ", "_", "é", "s"]
-    rows = random_texts(fragments)
+    fragments = ["Under the MIT\nLicense", "Apache License, Version 2", "CC BY-NC", "cc by "]
+    rows = random_texts([*fragments, " ", " ", ". ", "_", "é", "s"])
     found = jobs.license_notices(spark, as_folder(tmp_path, documents=documents(spark, rows))).collect()
     assert Counter(row[:6] for row in found) == Counter((doc_id, *plain_notices(text)) for doc_id, text in rows)
     assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} for row in found)

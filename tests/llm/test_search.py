@@ -55,7 +55,8 @@ def test_neighbours_reach_their_recall_with_exact_scores(spark, samples):
 def test_recall_holds_beyond_the_trial_queries_and_a_crowded_list_is_spread(spark):
     rows = with_a_crowd(600)
     index = neighbours.build_index(vectors(spark, rows), shard_size=64, block_width=8)
-    assert max(values(index.segments.selectExpr("shard", "size(vec_ids) AS n").groupBy("shard").sum("n"), "sum(n)")) < 100
+    shard_sizes = index.segments.selectExpr("shard", "size(vec_ids) AS n").groupBy("shard").sum("n")
+    assert max(values(shard_sizes, "sum(n)")) < 100
     found = values(neighbours.nearest_neighbours(index, vectors(spark, rows[:150]), 5, trial_queries=40, block_size=64))
     expected = brute_force(rows, range(150), 5, cosine)
     assert len({row[:3:2] for row in found} & {row[:3:2] for row in expected}) >= 0.9 * len(expected)
@@ -63,7 +64,8 @@ def test_recall_holds_beyond_the_trial_queries_and_a_crowded_list_is_spread(spar
 
 
 def test_far_candidates_are_abandoned_before_their_later_blocks_are_read():
-    query, far, near = np.eye(16, dtype=np.float32)[0], -np.eye(16, dtype=np.float32)[0], np.eye(16, dtype=np.float32)[0]
+    query = near = np.eye(16, dtype=np.float32)[0]
+    far = -query
     # The second block has no row for the far candidate, so reading it would fail.
     candidates = [np.stack([near, far]), np.zeros((1, 48), np.float32)]
     survivors = neighbours.surviving_pairs([query[None], np.zeros((1, 48), np.float32)], candidates, np.ones(1), 2.1)

@@ -13,7 +13,8 @@ from tests.support import values
 
 def assert_gapless(rows):
     counts = Counter(row.shard for row in rows)
-    assert sorted((row.shard, row.slot) for row in rows) == [(n, slot) for n in sorted(counts) for slot in range(counts[n])]
+    expected = [(shard, slot) for shard in sorted(counts) for slot in range(counts[shard])]
+    assert sorted((row.shard, row.slot) for row in rows) == expected
 
 
 def test_bytes_are_balanced_and_only_a_large_group_of_copies_is_parted(spark, tmp_path):

@@ -30,16 +30,16 @@ def test_held_out_documents_are_classified_well(spark, samples):
 
 
 def test_sentences_are_located_and_held_out_labels_are_not_learnt(spark, tmp_path):
-    insults = {0: "Yöu GROBNIK, you!", 1: "What a snarfwit!"}
+    remarks = {None: "Yöu, you! What a!", 0: "Yöu GROBNIK, you!", 1: "What a snarfwit!"}
     kinds = {n: int(is_held_out(n)) if n % 4 == 0 else None for n in range(400)}
-    texts = {n: f"{prose(n, 40)}\n{insults.get(kind, 'Yöu, you! What a!')} {prose(-n, 40)}" for n, kind in kinds.items()}
+    texts = {n: f"{prose(n, 40)}\n{remarks[kind]} {prose(-n, 40)}" for n, kind in kinds.items()}
     labels = [*((n, int(kind is not None)) for n, kind in kinds.items()), (None, 1), (1000, None), (1001, 1), (5000, 1)]
     tables = {"documents": documents(spark, [*texts.items(), *odd_texts()]), "labels": frame(spark, labels * 2, LABELS)}
     found = jobs.toxicity_scores(spark, as_folder(tmp_path, **tables)).collect()
 
     assert len(found) == len(texts) + len(odd_texts())
     blamed = {row.doc_id: texts[row.doc_id][slice(*map(int, row.spans.split(":")))] for row in found if row.predicted}
-    assert blamed == {n: insults[0] for n, kind in kinds.items() if kind == 0}
+    assert blamed == {n: remarks[0] for n, kind in kinds.items() if kind == 0}
 
 
 def test_a_document_scores_the_noisy_or_of_its_sentences(spark):
