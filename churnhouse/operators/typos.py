@@ -39,7 +39,8 @@ def nearest_within_one_edit(queries: DataFrame, known: DataFrame) -> DataFrame:
     )
     # Each query grows into dozens of rows, so their partitions must not be merged for being small.
     queries = queries.select("text").distinct().repartition(shuffle_partitions(queries), F.xxhash64("text"))
-    queries = queries.withColumn("query", F.struct(_compact(F.col("text")).alias("short"), F.length("text").alias("size")))
+    identity = F.struct(_compact(F.col("text")).alias("short"), F.length("text").alias("size"))
+    queries = queries.withColumn("query", identity)
     asked = _patterns(queries)
     equal_or_replaced = asked.selectExpr("query", "gap", "rest", f"IF(gap = {_WHOLE}, 'equal', 'replaced') AS edit")
     shorter = asked.where("starts_run").selectExpr("query", f"{_WHOLE} AS gap", "rest", "'shorter' AS edit")

@@ -239,5 +239,6 @@ SNAPSHOT_HISTORY_BREAKS = statement(
 )
 
 UNRECOGNIZED_PLANS = statement(
-    PLANS, "SELECT column_name, spelling AS value, count(*) AS row_count FROM plans WHERE final_text IS NULL GROUP BY ALL"
+    PLANS,
+    "SELECT column_name, spelling AS value, count(*) AS row_count FROM plans WHERE final_text IS NULL GROUP BY ALL",
 )

@@ -30,7 +30,7 @@ def monthly_snapshots(facts: DataFrame, values: Sequence[str] = SNAPSHOT_VALUES)
 
 
 def stored_snapshots(facts: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Compute the snapshots' `values` once, for a report that needs them twice, so that the facts are read only once."""
+    """Store the snapshots' `values` for a report that needs them twice, so that the facts are read only once."""
     return materialize(monthly_snapshots(facts, values).drop("row_id", "fact_rows"))
 
 

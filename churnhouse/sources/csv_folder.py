@@ -38,7 +38,7 @@ def read_csv_folder(spark: SparkSession, paths: str | list[str], schema: StructT
 
 
 def files_by_headers(spark: SparkSession, folder: str) -> list[tuple[list[str], list[str]]]:
-    """Return each distinct header line of a folder's files, as its headers, with the paths of the files that have it."""
+    """Return the headers of each distinct first line in a folder, with the paths of the files that have it."""
     lines = spark.read.text(folder).where("_metadata.file_block_start = 0")
     numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line_no"))
     first_lines = numbered.groupBy("file_path").agg(F.min_by("value", "line_no").alias("header"))

@@ -60,7 +60,8 @@ def load_first_spellings(warehouse: Warehouse, core: DataFrame, demographics: Da
     """Do what `load_customers` does while ignoring case and accents. A new customer is spelt as in its first row."""
     order = source_order(core)
     exact = first_per_key(members.with_customer_id(core.select("customer_id", *order)), ["customer_id"], order)
-    first = first_per_key(members.with_folded_id(exact.selectExpr("*", "customer_id AS spelling")), ["customer_id"], order)
+    folded = members.with_folded_id(exact.selectExpr("*", "customer_id AS spelling"))
+    first = first_per_key(folded, ["customer_id"], order)
     new = without_keys(first, members.with_folded_id(warehouse.read(DIM_CUSTOMER)), ["customer_id"])
     described = members.with_attributes(new, None if demographics is None else members.with_folded_id(demographics))
     return append_if_any(warehouse, DIM_CUSTOMER, described.withColumn("customer_id", F.col("spelling")))

@@ -55,8 +55,9 @@ def with_keys(staged: DataFrame, keys: DataFrame) -> DataFrame:
 
     If `keys` has periods, as from `links.customer_keys`, a row gets the keys of the period that holds its date.
     """
-    in_period = F.expr("(date_sk < valid_from OR date_sk >= valid_to) IS NOT TRUE") if "valid_to" in keys.columns else None
-    keyed = lookup(staged, keys, ["customer_id"], spread_by=source_order(staged), condition=in_period)
+    in_period = F.expr("(date_sk < valid_from OR date_sk >= valid_to) IS NOT TRUE")
+    condition = in_period if "valid_to" in keys.columns else None
+    keyed = lookup(staged, keys, ["customer_id"], spread_by=source_order(staged), condition=condition)
     return keyed.drop("valid_from", "valid_to")
 
 

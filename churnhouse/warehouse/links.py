@@ -62,8 +62,8 @@ def customer_keys(
         sources: Where customers live and what they have ordered.
         ids: The distinct ids to look up, by default all stored ones.
         ignore_case: Whether ids and dimension text match whatever their case and accents.
-        as_of: Whether to return one row per period from `valid_from` until before `valid_to`, as date keys with null for
-            an open end, instead of one with the keys of the customer's first source rows.
+        as_of: Whether to return one row per period from `valid_from` until before `valid_to`, as date keys with null
+            for an open end, instead of one with the keys of the customer's first source rows.
     """
     keys = warehouse.read(DIM_CUSTOMER).select("customer_id", "customer_sk")
     matchable, within = with_folded_id if ignore_case else with_customer_id, ["load_date"] if as_of else []

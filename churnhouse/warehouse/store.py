@@ -87,7 +87,9 @@ class Warehouse:
         """Select everything from a view."""
         return self.spark.sql(f"SELECT * FROM {self.qualified(name)}")
 
-    def read(self, table: Table, partitions: Iterable[int | None] | None = None, channel: str | None = None) -> DataFrame:
+    def read(
+        self, table: Table, partitions: Iterable[int | None] | None = None, channel: str | None = None
+    ) -> DataFrame:
         """Return a table's rows, or only those of some partitions or of one channel."""
         self.create(table)
         rows = self.spark.table(self.qualified(table.name))
@@ -173,7 +175,8 @@ class Warehouse:
         within = (channel,) if "channel" in table.layout else ()
         for value in values and values & self.partitions(table, *within):
             folder = (value, *within)
-            self.spark.sql(f"INSERT OVERWRITE {self.qualified(table.name)} {_partition_clause(table, folder)} {no_rows}")
+            clause = _partition_clause(table, folder)
+            self.spark.sql(f"INSERT OVERWRITE {self.qualified(table.name)} {clause} {no_rows}")
             # The empty folder tells a later session that the partition was emptied rather than never written.
             names = (f"{name}={_NULL_PARTITION if part is None else part}" for name, part in zip(table.layout, folder))
             self._folder.make_folder("/".join([self._current_version(table), *names]))

@@ -42,9 +42,11 @@ def test_staging_fails_only_while_no_delivery_is_usable(spark, tmp_path):
     folder.mkdir()
     # Deliberately no workbook.
     (folder / "core.xlsx").write_text("junk")
-    (folder / "core.csv").write_bytes('Churn,Other, Customer ID\r\nYes,,"a,\r\n""b""",x\r\n,,,x\r\nNo\r\n'.encode("utf-8-sig"))
+    records = 'Churn,Other, Customer ID\r\nYes,,"a,\r\n""b""",x\r\n,,,x\r\nNo\r\n'
+    (folder / "core.csv").write_bytes(records.encode("utf-8-sig"))
     with pytest.raises(SystemExit, match="No delivery"):
         main(["etl", str(folder), *target])
     for _ in range(2):
         main(["etl", str(folder), "--format", "csv", *target])
-    assert values(Warehouse(spark, target[1]).read(STAGING), "customer_id", "churn_flag") == [(None, 0), ('a,\r\n"b"', 1)]
+    staged = Warehouse(spark, target[1]).read(STAGING)
+    assert values(staged, "customer_id", "churn_flag") == [(None, 0), ('a,\r\n"b"', 1)]

@@ -90,8 +90,8 @@ def test_a_rare_premium_plan_gets_its_own_price_among_many_typos(spark):
         "contract": F.expr(plan),
         "monthly_charges": F.expr("IF(id % 1000 = 0, '400', '20')"),
     }
-    core = extract(spark, "core", {}).withColumn("id", F.explode(F.sequence(F.lit(0), F.lit(50_002)))).withColumns(columns)
-    imputed = fees.impute_charges(core, extract(spark, "services")).where("split = 'test'")
+    core = extract(spark, "core", {}).withColumn("id", F.explode(F.sequence(F.lit(0), F.lit(50_002))))
+    imputed = fees.impute_charges(core.withColumns(columns), extract(spark, "services")).where("split = 'test'")
     assert values(imputed, "predicted") == pytest.approx([20, 20, 400], rel=0.02)
 
 

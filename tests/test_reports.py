@@ -89,7 +89,8 @@ def test_bundles_of_more_items_than_one_number_holds(spark):
     # Sixteen services with eight common values each take 64 bits. Only the first and the last go together.
     names = [f"s{number:02d}" for number in range(16)]
     columns = (f"IF(id div 16 = {number % 15}, string(id % 8), NULL) AS {name}" for number, name in enumerate(names))
-    bundles = associations.frequent_bundles(spark.range(240).selectExpr("0 AS churn_flag", *columns), names, Fraction(1, 120))
+    holders = spark.range(240).selectExpr("0 AS churn_flag", *columns)
+    bundles = associations.frequent_bundles(holders, names, Fraction(1, 120))
     singles = [f"{name}={value}" for name in names for value in range(8)]
     assert values(bundles, "bundle") == sorted([*singles, *(f"s00={value};s15={value}" for value in range(8))])
 

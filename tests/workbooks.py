@@ -97,10 +97,10 @@ def plain_decode(content: bytes) -> tuple[dict[int, str], dict[int, dict[int, st
 def plain_records(file: dict) -> dict[int, dict[str, str | None]]:
     """Return a file's data rows by row number, each with the columns that its headers match."""
     headers, rows = plain_decode(file["content"]) or ({}, {})
-    places = {}
+    places, compact = {}, {n: text.strip().replace(" ", "").lower() for n, text in headers.items()}
     for name, spellings in (_STAGED_HEADERS | {"gender": ["Gender"]}).items():
         for spelling in reversed(spellings):
-            places |= {name: n for n, text in headers.items() if text.strip().replace(" ", "").lower() == spelling.lower()}
+            places |= {name: n for n, text in compact.items() if text == spelling.lower()}
     places |= {text.strip().lower(): n for n, text in headers.items() if text.strip().lower() in ("state", "contract")}
     return {n: {name: row.get(place) for name, place in places.items()} for n, row in rows.items()}
 
