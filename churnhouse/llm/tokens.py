@@ -1,6 +1,7 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -10,16 +11,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from churnhouse.llm.arrays import as_lists, ranges, text_stretches
+from churnhouse.llm.arrays import as_lists, as_texts, ranges, text_bytes, text_stretches
 from churnhouse.llm.frames import doc_id, whole_text
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _ID = np.dtype("<u4")
 _TEXT_BYTES_AT_ONCE = 1 << 20
-_WORD_BYTES_AT_ONCE = 12 << 20
-_REMEMBERED_WORDS = 1 << 20
-_WORDS_PER_CALL = 256
-_SEPARATOR = "\0"
+_REMEMBERED_PARTS = 1_200_000
+_WORDS_PER_TEXT = 64
+_WORDS_PER_CALL = 2048
 
 
 def cut_pieces(
@@ -41,8 +41,8 @@ def cut_pieces(
         tokenizer_file: A file of the `tokenizers` library. It is read where the job starts and sent to the tasks.
         max_length: The most tokens in a piece.
         end_id: The id that closes a document.
-        by_word: Whether the tokenizer drops white space and treats what lies between independently. Each distinct word
-            is then tokenized once, which is several times faster.
+        by_word: Whether the tokenizer ignores case and white space, treats each run of letters by itself, and marks
+            its end. Each distinct word is then tokenized about once per core, which is several times faster.
         folder: Where a relative `tokenizer_file` lies; by default the folder that `TOKENIZER_DIR` names.
 
     Returns:
@@ -52,16 +52,20 @@ def cut_pieces(
     if max_length < 1:
         raise ValueError("A piece must hold at least one token.")
     definition = Path(folder or os.environ.get("TOKENIZER_DIR", ""), tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps a broadcast value from task to task, and with it the encoder and the words that it has met.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = None
+        if "encoder" not in per_worker.value:
+            per_worker.value["encoder"] = _Encoder(Tokenizer.from_str(per_worker.value["definition"]))
+        encoder = per_worker.value["encoder"]
         for batch in batches:
-            encoder = encoder or _Encoder(Tokenizer.from_str(definition))
-            for rows in text_stretches(batch["text"], _WORD_BYTES_AT_ONCE if by_word else _TEXT_BYTES_AT_ONCE):
-                texts = batch["text"][rows]
-                ids, counts = encoder.by_word(texts) if by_word else encoder.whole(texts.to_pylist())
+            slices = text_stretches(batch["text"], _TEXT_BYTES_AT_ONCE)
+            groups = [batch["text"][rows] for rows in slices]
+            encoded = encoder.by_word(groups) if by_word else (encoder.whole(texts.to_pylist()) for texts in groups)
+            for rows, (ids, counts) in zip(slices, encoded, strict=True):
                 yield _pieces(batch["doc_id"][rows], np.insert(ids, np.cumsum(counts), end_id), counts + 1, max_length)
 
     return docs.select(doc_id(), whole_text()).mapInArrow(cut, _PIECES)
@@ -74,34 +78,62 @@ class _Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._separator, _ = self.whole([_SEPARATOR])
-        self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.list_(pa.uint32()))
+        self._known_parts, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
+        self._ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            for token, number in tokenizer.get_vocab().items():
+                self._ends_word[number] = token.endswith(suffix)
 
     def whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode each text with one call to the tokenizer."""
         ids = [np.array(each.ids, _ID) for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.concatenate(ids), np.array([len(each) for each in ids])
 
-    def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode only the words that this task has not met, and put the texts together from their words' ids."""
-        words, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
-        coded = pa.chunked_array([self._words, words.flatten()]).dictionary_encode().chunks[-1]
-        firsts = range(known, len(coded.dictionary), _WORDS_PER_CALL)
-        added = (self._encode_words(coded.dictionary[first : first + _WORDS_PER_CALL].to_pylist()) for first in firsts)
-        word_ids = pa.concat_arrays([self._word_ids, *added])
-        self._words, self._word_ids = coded.dictionary[:_REMEMBERED_WORDS], word_ids[:_REMEMBERED_WORDS]
-        ids = word_ids.take(coded.indices)
-        return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[words.offsets.to_numpy()]).astype(np.int64)
-
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        """Encode words as one text with separators, or one by one if the separators' id does not tell them apart."""
-        ids, _ = self.whole([f" {_SEPARATOR} ".join([*words, ""])])
-        ends = np.flatnonzero(np.isin(ids, self._separator))
-        if len(ends) == len(words):
-            return as_lists(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
-        ids, counts = self.whole(words)
-        return as_lists(np.append(0, np.cumsum(counts)), ids)
+    def by_word(self, groups: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Encode each distinct stretch between white space once, and put one group of texts together at a time."""
+        words = pc.ascii_split_whitespace(pa.chunked_array(groups))
+        borders = [chunk.offsets.to_numpy() for chunk in words.chunks]
+        words = pc.list_flatten(words).dictionary_encode()
+        word_ids = self._spelt(words.chunks[-1].dictionary)
+        for chunk, first_words in zip(words.chunks, borders, strict=True):
+            ids = word_ids.take(chunk.indices)
+            yield ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[first_words]).astype(np.int64)
+
+    def _spelt(self, words: pa.Array) -> pa.Array:
+        """Return each word's ids. Words that differ only in case and closing punctuation share the work."""
+        stems = pc.ascii_rtrim(words, string.punctuation)
+        stem_sizes = pc.binary_length(pc.if_else(pc.utf8_is_alpha(stems), stems, words)).to_numpy()
+        data, offsets = text_bytes(words)
+        borders = np.insert(offsets, np.arange(1, len(offsets)), offsets[:-1] + stem_sizes)
+        halves = pa.Array.from_buffers(pa.large_string(), 2 * len(words), [None, *map(pa.py_buffer, (borders, data))])
+        coded = pc.if_else(pc.utf8_is_alpha(halves), pc.ascii_lower(halves), halves).dictionary_encode()
+        ids = self._recalled(coded.dictionary).take(coded.indices)
+        return as_lists(ids.offsets.to_numpy()[::2], ids.values)
+
+    def _recalled(self, parts: pa.Array) -> pa.Array:
+        """Return the ids of distinct parts of words, encoding only those that are not remembered."""
+        known, encoded = len(self._known_parts), [self._known_ids]
+        places = pc.fill_null(pc.index_in(parts, self._known_parts), -1).to_numpy().copy()
+        is_letters = pc.utf8_is_alpha(parts).to_numpy(zero_copy_only=False)
+        letters, others = (np.flatnonzero((places < 0) & chosen) for chosen in (is_letters, ~is_letters))
+        for encode, new in ((self._letter_runs, letters), (self.whole, others)):
+            for first in range(0, len(new), _WORDS_PER_CALL):
+                chunk = parts.take(new[first : first + _WORDS_PER_CALL])
+                ids, counts = encode(chunk.to_numpy(zero_copy_only=False).tolist())
+                encoded.append(as_lists(np.append(0, np.cumsum(counts)), ids))
+
+        new, all_ids = np.append(letters, others), pa.concat_arrays(encoded)
+        places[new] = known + np.arange(len(new))
+        if known < _REMEMBERED_PARTS:
+            self._known_parts, self._known_ids = pa.concat_arrays([self._known_parts, parts.take(new)]), all_ids
+        return all_ids.take(places)
+
+    def _letter_runs(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode many words as one text and part their ids at the word ends, unless some word has more than one."""
+        firsts = range(0, len(words), _WORDS_PER_TEXT)
+        ids, _ = self.whole([" ".join(words[first : first + _WORDS_PER_TEXT]) for first in firsts])
+        ends = np.flatnonzero(self._ends_word[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self.whole(words)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, max_length: int) -> pa.RecordBatch:
@@ -109,8 +141,6 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, max_length:
     row, piece = np.repeat(np.arange(len(counts)), pieces), ranges(np.zeros_like(pieces), pieces)
     starts = piece * max_length
     lengths = np.minimum(counts[row] - starts, max_length)
-    offsets = (np.append(0, np.cumsum(lengths)) * _ID.itemsize).astype(np.int32)
-    packed = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
-    return pa.record_batch(
-        {"doc_id": doc_ids.take(row), "piece": piece.astype(np.int32), "start": starts, "length": lengths, "ids": packed}
-    )
+    places = {"piece": piece.astype(np.int32), "start": starts, "length": lengths}
+    packed = as_texts(np.append(0, np.cumsum(lengths)) * _ID.itemsize, ids)
+    return pa.record_batch({"doc_id": doc_ids.take(row), **places, "ids": packed})
