@@ -65,12 +65,15 @@ def one_edit_links(texts: DataFrame, within: Sequence[str]) -> DataFrame:
         texts: One row per `within` and `text`, with an orderable `node` that identifies it.
         within: Non-null columns that linked texts must agree on.
     """
+    texts, _ = number_rows(texts, ["node"], "rank")
     patterns = _patterns(texts)
     gapped = patterns.where(f"gap != {_WHOLE}")
-    hubs = gapped.groupBy(*within, "gap", "rest").agg(F.min("node").alias("b"))
-    replaced = gapped.join(hubs, [*within, "gap", "rest"])
-    shortened = patterns.where(f"gap = {_WHOLE}").join(hubs, [*within, "rest"])
-    return replaced.selectExpr("node AS a", "b").union(shortened.selectExpr("node AS a", "b"))
+    hubs = gapped.groupBy(*within, "gap", "rest").agg(F.min("rank").alias("hub"))
+    replaced = gapped.join(hubs, [*within, "gap", "rest"]).select("rank", "hub")
+    shortened = patterns.where(f"gap = {_WHOLE}").join(hubs, [*within, "rest"]).select("rank", "hub")
+    links = replaced.union(shortened).where("rank != hub").distinct()
+    links = links.join(texts.selectExpr("rank", "node AS a"), "rank")
+    return links.join(texts.selectExpr("rank AS hub", "node AS b"), "hub").select("a", "b")
 
 
 def _patterns(texts: DataFrame) -> DataFrame:

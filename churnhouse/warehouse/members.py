@@ -105,7 +105,7 @@ def service_members(*sources: DataFrame) -> DataFrame:
 
 
 def service_spellings(*sources: DataFrame) -> DataFrame:
-    """Return the first spelling, by source and then by row, of each of the `service_members` that differ when folded."""
+    """Return the first spelling, by source and then by row, of the `service_members` that differ when folded."""
     order, combinations = ["source_no", "sheet_id", "row_id"], []
     for number, source in enumerate(sources):
         names, position = [name for name in SERVICES if name in source.columns], source_order(source)

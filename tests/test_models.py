@@ -74,6 +74,13 @@ def test_risk_stays_finite_when_outcomes_are_uniform_or_separable(spark, last_la
         assert 0 < abs(outcome - chance) < 0.1
 
 
+def test_a_plan_of_one_customer_in_a_thousand_gets_its_own_risk(spark):
+    combinations = [("basic", 0.02, 999_000_000), ("rare", 0.2, 1_000_000)]
+    rows = frame(spark, combinations, "plan string, label double, weight bigint")
+    log_odds = CategoricalModel.fit("binomial", rows, ["plan"]).prediction()
+    assert values(rows, 1 / (1 + F.exp(-log_odds))) == pytest.approx([0.02, 0.2], rel=0.02)
+
+
 def test_a_mistyped_charge_does_not_pull_the_prices(spark):
     rows = [{"contract": name, "monthly_charges": fee} for name, fee in [("a", "10"), ("b", "30")] * 200]
     typo, unknown = {"contract": "a", "monthly_charges": "9999999"}, {"contract": " A", "monthly_charges": ""}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from churnhouse.model import DIM_CUSTOMER, QUARANTINE, STAGING
 from churnhouse.streaming import loads, monitors
-from churnhouse.streaming.runner import watch_table, watch_workbooks
+from churnhouse.streaming.runner import state_partitions, watch_table, watch_workbooks
 from churnhouse.warehouse.promotion import read_star
 from tests.support import FEB, JAN, MAR, extract, frame, values
 from tests.workbooks import workbook
@@ -84,8 +84,10 @@ def test_kpis_per_state(spark, warehouse, feed):
     assert report == [(1, None, 2, 0), (1, "S", 2, 50), (2, None, 1, 100), (3, "S", 1, 0)]
 
 
-def test_customer_status(warehouse, feed):
-    feed(monitors.track_customer_status)
+def test_customer_status(spark, warehouse, feed):
+    with state_partitions(spark, 3):
+        query = feed(monitors.track_customer_status)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
     assert values(monitors.CUSTOMER_STATUS.read(warehouse)) == [
         ("a", "won_back", JAN, MAR, JAN, 30, 2),
         ("b", "active", JAN, JAN, None, 10, 1),
