@@ -102,7 +102,9 @@ class _Encoder:
     def _spelt(self, words: pa.Array) -> pa.Array:
         """Return each word's ids. Words that differ only in case and closing punctuation share the work."""
         stems = pc.ascii_rtrim(words, string.punctuation)
-        stem_sizes = pc.binary_length(pc.if_else(pc.utf8_is_alpha(stems), stems, words)).to_numpy()
+        # Some letters beyond Latin-1, such as İ, normalise to end in a mark, which then joins the punctuation.
+        is_separable = pc.and_(pc.utf8_is_alpha(stems), pc.less(pc.utf8_slice_codeunits(stems, -1), "\u0100"))
+        stem_sizes = pc.binary_length(pc.if_else(is_separable, stems, words)).to_numpy()
         data, offsets = text_bytes(words)
         borders = np.insert(offsets, np.arange(1, len(offsets)), offsets[:-1] + stem_sizes)
         halves = pa.Array.from_buffers(pa.large_string(), 2 * len(words), [None, *map(pa.py_buffer, (borders, data))])

@@ -1,6 +1,7 @@
 """Packing loses no token, overfills no sequence, and improves on best-fit decreasing."""
 
 import os
+import random
 import zlib
 from collections import Counter
 from itertools import accumulate, groupby
@@ -16,7 +17,7 @@ from tests.support import frame, values
 
 PIECES = "doc_id bigint, piece int, length bigint"
 # Text that tokenizing word by word could get wrong.
-TRICKY = "It's  Á ́x ΟΔΟΣ\xa0İ <|endoftext|>a<|endoftext|> ' s \0 x\0 \x1c 12 dogs' Ab<|%% ..!\r\n"
+TRICKY = "It's  Á ́x ΟΔΟΣ\xa0İ <|endoftext|>a<|endoftext|> ' s \0 x\0 \x1c 12 Aİ. \u0958! dogs' Ab<|%% ..!\r\n"
 
 
 def plain_pieces(rows, file, length):
@@ -55,6 +56,13 @@ def test_every_piece_is_packed_once_into_nearly_full_sequences(spark, tmp_path):
     assert len(fills) <= 1.02 * sum(fills) / 2048 + 1
 
 
+def test_tokenizing_word_by_word_changes_no_id_in_any_script(spark):
+    draw = random.Random(8)
+    alphabet = [*"aAsté'.!<| \n" * 900, *map(chr, range(0x3100)), *map(chr, range(0xF900, 0x10000, 7))]
+    rows = [(number, "".join(draw.choices(alphabet, k=400))) for number in range(1000)]
+    assert values(jobs.standard_pieces(documents(spark, rows))) == list(plain_pieces(rows, jobs.TOKENIZER_FILE, 2048))
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark):
     rows = [(1, TRICKY), (2, None), (3, "a b c")]
     pieces = tokens.cut_pieces(documents(spark, rows), "byte_bpe_50k.json", 4, end_id=0)
