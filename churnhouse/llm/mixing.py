@@ -45,7 +45,9 @@ def plan_mix(docs: DataFrame, weigh: Weigher, *, volume: float = 1.0, max_epochs
     off at the budget, so every prefix of the mix has the target proportions too. No step gathers a source in one task.
 
     A null source is a source of its own, a null text has no words, and a null id is one more id. Repeated rows are
-    separate documents, no rows give no rows, and other columns are ignored. The same rows and seed give the same mix.
+    separate documents, no rows give no rows, and other columns are ignored. A text is never cut, however long, so a
+    source can miss its target by about one text. Equal finish times are served in order of source, so the same rows and
+    seed give the same mix.
 
     Args:
         docs: `doc_id`, `source` and `text`.

@@ -28,8 +28,9 @@ def assign_shards(
     of neighbouring ranges, so it misses an equal share by at most one range.
 
     Equal texts share a shard unless together they overfill a range. A null text counts as empty and a null id as one
-    more id. Repeated rows each get a slot, in the same shard. No rows give no rows. The result depends on neither the
-    order nor the partitioning of the input.
+    more id. Repeated rows each get a slot, in the same shard. No rows give no rows. A text is never cut, so one that is
+    longer than a shard can leave shards empty. Ties go by id, so the result depends on neither the order nor the
+    partitioning of the input.
 
     Args:
         docs: `doc_id` and `text`. Other columns are kept, unless they are named like the added ones.

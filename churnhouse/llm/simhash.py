@@ -45,9 +45,10 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     Copies collapse into one fingerprint before any are linked, so a large group costs no more than one text.
 
-    Null and empty texts have fingerprint zero and link like any other. A row with a null id links nothing, and has the
-    group of a document with its fingerprint, or else none. Repeated rows are each returned, no rows give no rows, and
-    columns other than `doc_id` and `text` are ignored.
+    Every shingle of a text votes, however long it is, and a tied vote gives 0. Null and empty texts have fingerprint
+    zero and link like any other. A row with a null id links nothing, and has the group of a document with its
+    fingerprint, or else none. Repeated rows are each returned, no rows give no rows, and columns other than `doc_id`
+    and `text` are ignored.
 
     Returns:
         One row per row of `docs`: `doc_id`, `fingerprint` (its 64 bits as a long) and `component_id`, the least id in
