@@ -27,6 +27,10 @@ _FIRST_VERSION = "v000000"
 _PUBLISHED = "_PUBLISHED"
 _HIGHEST_KEY = "_HIGHEST_KEY"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A writing task draws its keys in blocks of 2^22, interleaved with those of up to 2^21 tasks. Even the largest writes
+# then leave room for a thousand more below 2^53, where clients that hold keys as doubles begin to confuse them.
+_BLOCK_BITS = 22
+_TASK_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -264,9 +268,7 @@ class Warehouse:
             return _save([table], rows, path, mode)[0]
         highest, note = self.highest_key(table), f"{table.name}/{_HIGHEST_KEY}"
         self._folder.write_text(note, "")
-        # Keys are drawn in the writing task from a range of its own, so a repeated task cannot make duplicates.
-        keyed = rows.withColumn(key, F.expr(f"coalesce({key}, {highest + 1}L + monotonically_increasing_id())"))
-        (written,) = _save([table], keyed, path, mode)
+        (written,) = _save([table], _with_new_keys(rows, key, highest + 1), path, mode)
         self._folder.write_text(note, str(max(highest, written.highest_key or 0)))
         return written
 
@@ -283,6 +285,16 @@ def in_shape_of(table: Table, rows: DataFrame) -> DataFrame:
     return rows.selectExpr([f"CAST({sql} AS {table.frame_type(name)}) AS `{name}`" for name, sql in values.items()])
 
 
+def _with_new_keys(rows: DataFrame, key: str, first: int) -> DataFrame:
+    """Fill null keys in the writing task, from ranges of its own, so that a repeated task cannot make duplicates."""
+    task = F.spark_partition_id().cast("bigint")
+    placed = rows.withColumns({"_task": task, "_place": F.monotonically_increasing_id() - F.shiftleft(task, 33)})
+    block = f"shiftleft(shiftright(_place, {_BLOCK_BITS}), {_TASK_BITS}) + _task"
+    drawn = f"{first}L + shiftleft({block}, {_BLOCK_BITS}) + _place % {2**_BLOCK_BITS}"
+    checked = f"IF(_task < {2**_TASK_BITS}, {drawn}, raise_error('Too many tasks to draw distinct keys.'))"
+    return placed.withColumn(key, F.coalesce(key, F.expr(checked))).drop("_task", "_place")
+
+
 def _save(tables: Sequence[Table], rows: DataFrame, path: str, mode: str) -> list[Written]:
     """Write the rows of a table or a group, observing what each table gets. Overwriting affects only those folders."""
     layout, key, is_group = tables[0].layout, tables[0].surrogate_key, len(tables) > 1

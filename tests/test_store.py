@@ -102,6 +102,13 @@ def test_tasks_that_fail_halfway_leave_no_doubled_rows_or_keys(spark, warehouse,
     assert tuple(counts.first()) == (50_000,) * 3
 
 
+def test_keys_stay_distinct_across_blocks_and_small_over_many_tasks(spark, warehouse):
+    assert warehouse.append(PLAIN, spark.range(16, numPartitions=16)).highest_key < 2**26
+    warehouse.append(PLAIN, spark.range(2**22 + 5, numPartitions=1).union(spark.range(5, numPartitions=1)))
+    near_block_ends = values(warehouse.read(PLAIN).where(f"id < 16 OR id >= {2**22 - 5}"), "sk")
+    assert len(set(near_block_ends)) == len(near_block_ends) == 47
+
+
 def test_keys_of_replaced_rows_are_not_given_out_again(spark, warehouse):
     warehouse.append(PLAIN, frame(spark, [(50, 0)], "sk int, id int"))
     warehouse.replace(PLAIN, frame(spark, [(7, 0)], "sk int, id int"))
