@@ -2,8 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
 the columns that they were given, whatever those are called. Null and empty texts count as having no words, long ones
-are read whole, ties are settled by id, and no documents give no rows. Every result is written as Parquet to the cluster's
-shared folder and read back, so a lost executor costs part of one stage at most.
+are read whole, ties are settled by id, and no documents give no rows. Every result is written as Parquet to the
+cluster's shared folder and read back, so a lost executor costs part of one stage at most.
 """
 
 from pyspark.sql import DataFrame, SparkSession
