@@ -20,11 +20,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from churnhouse.llm.arrays import as_lists, ranges, run_borders, stretches, text_bytes
+from churnhouse.llm.arrays import as_lists, as_texts, ranges, run_borders, stretches, text_bytes
 from churnhouse.llm.frames import doc_id, spread, whole_text
 from churnhouse.llm.suffixes import packed_grams, repeated_windows, window_starts
 
@@ -32,7 +33,7 @@ _ADDRESS = "receiver int, sender int"
 _COUNTS = f"{_ADDRESS}, tag array<int>, runs array<int>"
 _SHARED = f"{_ADDRESS}, tag array<int>, is_hot array<boolean>"
 _CUTS = f"{_ADDRESS}, start array<int>, size array<int>"
-_RUNS = f"{_CUTS}, tag array<int>, owner array<bigint>, text array<binary>"
+_RUNS = f"{_CUTS}, tag array<int>, owner array<bigint>, is_copy array<boolean>, text binary"
 _RESULT = "doc_id bigint, kept binary, removed array<struct<start bigint, end bigint>>"
 
 _ROW_BYTES = 64
@@ -150,12 +151,12 @@ class _Steps:
 
         sent = runs.drop_columns("text").append_column("text", pc.if_else(is_copy, None, runs["text"]))
         buckets = np.where(is_copy, block.number, keys >> 32)
-        return _parcels(block.number, buckets, sent)
+        return _compressed(_parcels(block.number, buckets, sent.append_column("is_copy", pa.array(is_copy))))
 
     def find_cuts(self, parcels: pa.Table) -> pa.Table:
         """Step 4. Equal runs are sorted once, and runs with different tags need not be sorted together."""
-        runs = _opened(parcels)
-        is_copy = _later_copies(runs) | runs["text"].is_null().to_numpy()
+        runs = _opened_runs(parcels)
+        is_copy = _later_copies(runs) | runs["is_copy"].to_numpy()
         cuts = [runs.select(["sender", "start", "size"]).filter(is_copy)]
         runs = runs.filter(~is_copy).sort_by("tag")
         borders = run_borders(runs["tag"].to_numpy())
@@ -214,9 +215,7 @@ def _cut(rows: pa.Table, parcels: pa.Table) -> pa.Table:
     pieces = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(block.data))
     kept = block.data[np.repeat(np.arange(len(pieces)) % 2 == 0, pieces)]
     offsets = block.offsets - np.concatenate([[0], np.cumsum(ends - starts)])[first_span]
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(kept)]
-    texts = pa.Array.from_buffers(pa.binary(), len(rows), buffers)
-    return pa.table({"doc_id": block.doc_ids, "kept": texts, "removed": as_lists(first_span, spans)})
+    return pa.table({"doc_id": block.doc_ids, "kept": as_texts(offsets, kept), "removed": as_lists(first_span, spans)})
 
 
 def _anchors(data: np.ndarray, length: int) -> np.ndarray:
@@ -274,6 +273,21 @@ def _opened(parcels: pa.Table) -> pa.Table:
     return pa.table({"sender": senders, **{name: pc.list_flatten(lists[name]) for name in lists.column_names}})
 
 
+def _compressed(parcels: pa.Table) -> pa.Table:
+    """Replace each parcel's texts by one Zstandard frame, which is half the size that a shuffle's own codec leaves."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    frames = [compressor.compress(text_bytes(texts.values)[0]) for texts in parcels["text"]]
+    return parcels.drop_columns("text").append_column("text", pa.array(frames, pa.binary()))
+
+
+def _opened_runs(parcels: pa.Table) -> pa.Table:
+    """Return the runs of `_compressed` parcels, each with its text."""
+    runs, decompressor = _opened(parcels.drop_columns("text")), zstandard.ZstdDecompressor()
+    data = b"".join(decompressor.decompress(frame.as_py()) for frame in parcels["text"])
+    offsets = np.append(0, np.cumsum(runs["size"].to_numpy() * ~runs["is_copy"].to_numpy()))
+    return runs.append_column("text", as_texts(offsets, data))
+
+
 def _replies(parcels: pa.Table, items: pa.Table) -> pa.Table:
     """Address items from the receiver of `parcels` back to their senders."""
     return _parcels(parcels["receiver"][0].as_py(), items["sender"].to_numpy(), items.drop_columns("sender"))
