@@ -28,13 +28,14 @@ from pyspark.sql import functions as F
 from churnhouse.llm.arrays import as_lists, as_texts, ranges, run_borders, stretches, text_bytes
 from churnhouse.llm.frames import doc_id, spread, whole_text
 from churnhouse.llm.suffixes import packed_grams, repeated_windows, window_starts
+from churnhouse.scratch import materialize
 
 _ADDRESS = "receiver int, sender int"
 _COUNTS = f"{_ADDRESS}, tag array<int>, runs array<int>"
 _SHARED = f"{_ADDRESS}, tag array<int>, is_hot array<boolean>"
 _CUTS = f"{_ADDRESS}, start array<int>, size array<int>"
 _RUNS = f"{_CUTS}, tag array<int>, owner array<bigint>, is_copy array<boolean>, text binary"
-_RESULT = "doc_id bigint, kept binary, removed array<struct<start bigint, end bigint>>"
+_RESULT = "doc_id bigint, kept binary, removed array<struct<start bigint, end bigint>>, copies bigint"
 
 _ROW_BYTES = 64
 _HASHED_AT_ONCE = 1 << 15
@@ -52,7 +53,8 @@ def remove_repeats(
     and may overlap. A cut can fall inside a character, so what is kept is bytes.
 
     A null text is empty, and a text shorter than `length` stays whole. A null id counts as the largest. Rows that share
-    an id are each returned and take nothing from each other. No rows give no rows, and other columns are ignored.
+    an id are each returned and take nothing from each other; a row that is repeated very often is worked on once. No
+    rows give no rows, and other columns are ignored.
 
     Args:
         docs: `doc_id` and `text`.
@@ -68,9 +70,35 @@ def remove_repeats(
     if length < 2:
         raise ValueError("A repeat must be at least two bytes long.")
     texts = docs.select(doc_id(), whole_text().cast("binary").alias("text"))
-    total = texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0
+    total, most_repeated = _measure(texts)
     parts = max(math.ceil(total / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     steps = _Steps(length, parts, hot_runs)
+    if most_repeated <= block_bytes:
+        return _run_steps(texts.withColumn("copies", F.lit(1).cast("bigint")), steps).drop("copies")
+    # Equal rows fall into the same block, which these would overfill.
+    merged = materialize(texts.groupBy("doc_id", "text").agg(F.count("*").alias("copies")))
+    return _each_copy(_run_steps(merged, steps), block_bytes, parts)
+
+
+def _measure(texts: DataFrame) -> tuple[int, int]:
+    """Return the bytes of all rows, and the most bytes that the repeats of any one row add."""
+    size = F.length("text") + _ROW_BYTES
+    equal = texts.groupBy(F.xxhash64("doc_id", "text")).agg(F.sum(size).alias("total"), F.max(size).alias("once"))
+    return tuple(equal.selectExpr("zeroifnull(sum(total))", "zeroifnull(max(total - once))").first())
+
+
+def _each_copy(merged: DataFrame, block_bytes: int, parts: int) -> DataFrame:
+    """Return every result once for each of its `copies`, dealt out over the tasks a block at a time."""
+    at_once = F.ceil(block_bytes / (F.length("kept") + _ROW_BYTES))
+    shares = merged.withColumn("first", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies", at_once)))
+    numbers = F.sequence("first", F.least(F.col("first") + at_once - 1, "copies"))
+    dealt = spread(shares, "doc_id", "kept", "first", at_least=parts)
+    return dealt.withColumn("copy", F.explode(numbers)).drop("copies", "first", "copy")
+
+
+def _run_steps(texts: DataFrame, steps: "_Steps") -> DataFrame:
+    """Take rows of `doc_id`, `text` and `copies` through the five steps, with as many blocks as buckets."""
+    parts = steps.buckets
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")
     # The texts are shuffled once, and steps 1, 3 and 5 all read that shuffle.
     texts = spread(texts.withColumn("block", block), "block", at_least=parts)
@@ -93,7 +121,7 @@ class _Block:
 
     def __init__(self, rows: pa.Table) -> None:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.number, self.doc_ids = rows["block"][0].as_py(), rows["doc_id"]
+        self.number, self.doc_ids, self.copies = rows["block"][0].as_py(), rows["doc_id"], rows["copies"]
         self.data, self.offsets = text_bytes(rows["text"])
 
     def rows_at(self, places: np.ndarray) -> np.ndarray:
@@ -215,7 +243,8 @@ def _cut(rows: pa.Table, parcels: pa.Table) -> pa.Table:
     pieces = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(block.data))
     kept = block.data[np.repeat(np.arange(len(pieces)) % 2 == 0, pieces)]
     offsets = block.offsets - np.concatenate([[0], np.cumsum(ends - starts)])[first_span]
-    return pa.table({"doc_id": block.doc_ids, "kept": as_texts(offsets, kept), "removed": as_lists(first_span, spans)})
+    results = {"kept": as_texts(offsets, kept), "removed": as_lists(first_span, spans)}
+    return pa.table({"doc_id": block.doc_ids, **results, "copies": block.copies})
 
 
 def _anchors(data: np.ndarray, length: int) -> np.ndarray:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from churnhouse.llm import jobs
 from churnhouse.llm.repeats import remove_repeats
@@ -72,6 +73,16 @@ def test_small_blocks_and_hot_anchors_change_nothing(spark, length, hot_runs):
     assert Counter((*row[:2], tuple(map(tuple, row.removed))) for row in found) == Counter(plain_removal(rows, length))
 
 
+def test_a_row_that_is_repeated_very_often_is_spread_over_the_tasks(spark):
+    hot = (None, f"{prose(0, 40)} {prose('own', 10)}")
+    rows = [*borrowing_texts(), *[hot] * 301, *[(7, None)] * 3]
+    result = remove_repeats(documents(spark, rows), block_bytes=8000)
+    found = result.withColumn("task", F.spark_partition_id()).collect()
+    assert result.columns == ["doc_id", "kept", "removed"]
+    assert Counter((*row[:2], tuple(map(tuple, row.removed))) for row in found) == Counter(plain_removal(rows, 50))
+    assert len({row.task for row in found if row.doc_id is None}) > 2
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short"), (3, "short")]], ids=["no rows", "no windows"])
 def test_nothing_to_compare(spark, rows):
     assert values(remove_repeats(documents(spark, rows))) == [(n, (text or "").encode(), []) for n, text in rows]
