@@ -42,6 +42,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def looks_small(rows: DataFrame) -> bool:
+    """Tell whether Spark estimates a frame to be within the broadcast threshold. To broadcast, ask `fits_broadcast`."""
+    return estimated_bytes(rows) <= _broadcast_threshold(rows)
+
+
 def fits_broadcast(rows: DataFrame, max_rows: int = _BROADCAST_ROWS) -> bool:
     """Tell whether a frame is within the session's `spark.sql.autoBroadcastJoinThreshold` and within `max_rows`.
 
@@ -109,7 +114,7 @@ def lookup(
 
     if is_small:
         right = F.broadcast(right)
-    elif estimated_bytes(right) <= _broadcast_threshold(rows):
+    elif looks_small(right):
         # The count has shown the estimate to be wrong, but Spark would go by it.
         right = right.hint("merge")
     if spread_by and not is_small:

@@ -22,6 +22,7 @@ from churnhouse.functions.numbers import is_negative, is_non_negative, measure_o
 from churnhouse.functions.text import is_blank
 from churnhouse.model import CHURN_LABEL, CUSTOMER_ID, MEASURES, OBSERVATION, QUARANTINE, STAGING
 from churnhouse.operators.columns import require_columns
+from churnhouse.operators.joins import looks_small
 from churnhouse.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -107,7 +108,7 @@ def stage(
     dates: Collection[datetime.date] | None = None,
     *,
     strict: bool = False,
-    rebalance: bool = False,
+    rebalance: bool | None = None,
 ) -> StagingReport:
     """Replace the extracts' rows of some load dates in staging and quarantine, in one pass over `raw`.
 
@@ -119,7 +120,9 @@ def stage(
         dates: The dates to replace, even by no rows. By default those that `raw` has, so no input changes nothing.
         strict: Whether to quarantine rows with a missing id or unusable measure instead of staging zeros.
         rebalance: Whether to shuffle by date first. Input that mixes many dates otherwise gives many small files.
+            By default only a small input is shuffled, as its few tasks would write the files of all dates in turn.
     """
+    rebalance = looks_small(raw) if rebalance is None else rebalance
     rows = triage(of_dates(raw, dates), strict=strict)
     staged, set_aside = warehouse.deal_out([STAGING, QUARANTINE], rows, replace=True, rebalance=rebalance)
     replaced = {*map(key_of_day, dates or ()), *staged.partitions, *set_aside.partitions}
@@ -130,7 +133,8 @@ def stage(
 
 def stage_appending(warehouse: Warehouse, raw: DataFrame) -> StagingReport:
     """Add the facts of `raw` to staging without clearing anything. Loading the same rows twice stages them twice."""
-    staged, set_aside = warehouse.deal_out([STAGING, QUARANTINE], triage(raw), replace=False, rebalance=False)
+    rows = triage(raw)
+    staged, set_aside = warehouse.deal_out([STAGING, QUARANTINE], rows, replace=False, rebalance=looks_small(raw))
     return _reported(StagingReport(staged.rows, set_aside.rows, staged.partitions))
 
 

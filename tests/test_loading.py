@@ -59,6 +59,15 @@ def test_staging_a_date_again_replaces_its_rows_and_misfits(spark, warehouse):
     assert stored_files(warehouse, STAGING) == files
 
 
+@pytest.mark.parametrize(("rebalance", "files"), [(None, 3), (False, 6)])
+def test_a_small_extract_is_staged_as_one_file_per_date(spark, warehouse, core, tmp_path, rebalance, files):
+    folder = str(tmp_path / "extract")
+    for _ in range(2):
+        core.coalesce(1).write.mode("append").parquet(folder)
+    assert stage(warehouse, spark.read.parquet(folder), rebalance=rebalance).staged_rows == 12
+    assert len(stored_files(warehouse, STAGING)) == files
+
+
 def test_staging_checks_columns_and_counts(warehouse, core):
     with pytest.raises(MissingColumnsError, match="tenure_months"):
         stage(warehouse, core.drop("tenure_months"))
