@@ -32,8 +32,10 @@ _MIN_LIFT = 3
 _MAX_BIAS = -5.0
 _STEPS = 400
 _LEARNING_RATE = 0.15
-_L1_PENALTY = 0.1
 _L2_PENALTY = 0.01
+_PRIOR_PULL = 0.1
+# An example vouches fully for this many cues. If it has more, as a much-copied text does, they share its support.
+_CUES_PER_EXAMPLE = 8
 _BAGS = "toxic boolean, log_length double, sentence array<bigint>, cue array<int>"
 _VERDICT = "score double, offending array<struct<start bigint, end bigint, score double>>"
 
@@ -88,12 +90,13 @@ def fit_toxicity(
         )
         examples = docs.select(doc_id(), whole_text()).join(F.broadcast(harmless.union(toxic)), "doc_id")
         examples = materialize(examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")), folder)
-        cues = _choose_cues(examples, drawn[True], drawn[False], max_cues)
+        lifts = _choose_cues(examples, drawn[True], drawn[False], max_cues)
+        cues = list(lifts)
         bags = examples.mapInArrow(lambda batches: _bags(batches, cues), f"doc_id bigint, {_BAGS}").toArrow()
 
     bags = bags.sort_by("doc_id")
     stands_for = np.array([totals[label] / max(drawn[label], 1) for label in (False, True)])
-    return _maximize_likelihood(bags, stands_for[bags["toxic"].to_numpy().astype(int)], cues)
+    return _maximize_likelihood(bags, stands_for[bags["toxic"].to_numpy().astype(int)], lifts)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -194,10 +197,13 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"cue": coded.dictionary, "toxic": counts[1::2], "harmless": counts[::2]})
 
 
-def _choose_cues(examples: DataFrame, toxic: int, harmless: int, max_cues: int) -> list[str]:
-    """Return the cues that are far more common in toxic examples, and significantly so by a G-test."""
+def _choose_cues(examples: DataFrame, toxic: int, harmless: int, max_cues: int) -> dict[str, float]:
+    """Return the cues that are far more common in toxic examples, significantly by a G-test, and how many times so.
+
+    A stem must find more toxic examples than any longer cue under it, or one insult would taint all that start like it.
+    """
     if not (toxic and harmless):
-        return []
+        return {}
     counts = examples.mapInArrow(_count_cues, "cue string, toxic bigint, harmless bigint")
     counts = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless"))
     share = (F.col("toxic") + F.col("harmless")) / (toxic + harmless)
@@ -205,8 +211,14 @@ def _choose_cues(examples: DataFrame, toxic: int, harmless: int, max_cues: int)
     cells += [(toxic - F.col("toxic"), toxic * (1 - share)), (harmless - F.col("harmless"), harmless * (1 - share))]
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(F.try_divide(seen, due))).otherwise(0) for seen, due in cells)
     leaning = counts.where(F.col("toxic") * harmless >= F.col("harmless") * toxic * _MIN_LIFT)
-    strongest = leaning.where(evidence >= _MIN_EVIDENCE).orderBy(evidence.desc(), "cue")
-    return [row.cue for row in strongest.take(max_cues)]
+    strongest = leaning.where(evidence >= _MIN_EVIDENCE).orderBy(evidence.desc(), "cue").take(max_cues)
+    needless = {(stem, row.toxic) for row in strongest for stem in _shorter_stems(row.cue)}
+    kept = (row for row in strongest if (row.cue, row.toxic) not in needless)
+    return {row.cue: row.toxic / toxic * harmless / (row.harmless + 1) for row in kept}
+
+
+def _shorter_stems(cue: str) -> list[str]:
+    return [f"{cue[:length]}*" for length in _STEM_LENGTHS if length < len(cue.removesuffix("*"))]
 
 
 def _bags(batches: Iterator[pa.RecordBatch], cues: list[str]) -> Iterator[pa.RecordBatch]:
@@ -226,8 +238,13 @@ def _bags(batches: Iterator[pa.RecordBatch], cues: list[str]) -> Iterator[pa.Rec
         )
 
 
-def _maximize_likelihood(bags: pa.Table, importance: np.ndarray, cues: list[str]) -> ToxicityModel:
-    """Fit the noisy-or by Adam, keeping cue weights sparse and non-negative: no word makes a sentence harmless."""
+def _maximize_likelihood(bags: pa.Table, importance: np.ndarray, lifts: dict[str, float]) -> ToxicityModel:
+    """Fit the noisy-or by Adam, keeping cue weights non-negative: no word makes a sentence harmless.
+
+    One cue suffices to explain a label, so the likelihood says little about an insult that only ever came with others.
+    Each weight is therefore drawn towards the cue's own log lift, not towards zero.
+    """
+    cues = list(lifts)
     if not cues:
         return ToxicityModel([], np.zeros(0))
     is_toxic, cue = bags["toxic"].to_numpy(), pc.list_flatten(bags["cue"]).to_numpy()
@@ -236,7 +253,8 @@ def _maximize_likelihood(bags: pa.Table, importance: np.ndarray, cues: list[str]
     bag, importance = marked >> 32, importance / importance.mean()
     log_length = bags["log_length"].to_numpy()[bag]
 
-    parameters = np.append([_MAX_BIAS, 0.0, -3.0], np.zeros(len(cues)))
+    prior = np.log(list(lifts.values())).clip(0) * _support(bag_of_cue, cue, is_toxic)
+    parameters = np.append([_MAX_BIAS, 0.0, -3.0], prior)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
         (bias, length_weight, leak_odds), weights = parameters[:3], parameters[3:]
@@ -247,7 +265,7 @@ def _maximize_likelihood(bags: pa.Table, importance: np.ndarray, cues: list[str]
         slope = error[bag] * _logistic(raised)
         start_slope = slope - error[bag] * _logistic(start)
         shared_slopes = [start_slope.sum(), start_slope @ log_length, error.sum() * _logistic(leak_odds)]
-        cue_slopes = np.bincount(cue, slope[instance], len(cues)) + _L1_PENALTY
+        cue_slopes = np.bincount(cue, slope[instance], len(cues)) + _PRIOR_PULL * (weights - prior)
         gradient = np.append(shared_slopes, cue_slopes) + _L2_PENALTY * parameters
         mean, square = 0.9 * mean + 0.1 * gradient, 0.95 * square + 0.05 * gradient**2
         rate = _LEARNING_RATE * min(1, 4 * (1 - step / _STEPS))
@@ -260,6 +278,12 @@ def _maximize_likelihood(bags: pa.Table, importance: np.ndarray, cues: list[str]
     return ToxicityModel([cues[number] for number in used], weights[used], bias, length_weight, _logistic(leak_odds))
 
 
+def _support(bag: np.ndarray, cue: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """Return, from the bag and cue of each occurrence, how far its toxic examples vouch for each cue, from 0 to 1."""
+    bag, cue = np.divmod(np.unique((bag << 32 | cue)[is_toxic[bag]]), 1 << 32)
+    return np.bincount(cue, np.minimum(_CUES_PER_EXAMPLE / np.bincount(bag)[bag], 1)) / np.bincount(cue)
+
+
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 

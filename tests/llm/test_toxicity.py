@@ -42,6 +42,34 @@ def test_sentences_are_located_and_held_out_labels_are_not_learnt(spark, tmp_pat
     assert blamed == {n: remarks[0] for n, kind in kinds.items() if kind == 0}
 
 
+def flagged(spark, harmless, toxic, tested):
+    """Learn from the given texts, and return those of `tested` that are rated toxic."""
+    labels = frame(spark, list(enumerate([0] * len(harmless) + [1] * len(toxic))), LABELS)
+    model = toxicity.fit_toxicity(documents(spark, enumerate(harmless + toxic)), labels)
+    return values(toxicity.score_toxicity(documents(spark, enumerate(tested)), model).where("score >= 0.5"), "text")
+
+
+def test_a_stem_counts_only_if_several_insults_share_it(spark):
+    insults = ["grobnik", "snarfwit", "snarfish", "snarfer"]
+    toxic = [f"{prose(-n, 30)} {insults[n % 4]}" for n in range(1, 81)]
+    tested = [f"{prose('new', 30)} {word}" for word in ("grobnik", "grobniary", "grocer", "snarfling")]
+    assert flagged(spark, [prose(n, 30) for n in range(300)], toxic, tested) == [tested[0], tested[3]]
+
+
+def test_an_insult_that_only_came_with_another_counts_alone(spark):
+    toxic = [f"Grobnik. {prose(-n, 30)}{' Snarf.' * (n % 2)}" for n in range(1, 81)]
+    tested = [f"Snarf. {prose('new', 30)} Snarf.", prose("new", 30)]
+    assert flagged(spark, [prose(n, 30) for n in range(600)], toxic, tested) == tested[:1]
+
+
+def test_the_other_words_of_a_much_copied_toxic_text_stay_harmless(spark):
+    rare = [f"{n}th" for n in range(100, 300)]
+    copies = [f"{prose(-n, 3)} {'. '.join(rare)} grobnik" for n in range(1, 101)]
+    toxic = [*copies, *(f"{prose(-n, 30)} grobnik" for n in range(1, 41))]
+    tested = [f"{prose('new', 30)} grobnik", f"{prose('new', 30)} {' '.join(rare[:3])}"]
+    assert flagged(spark, [prose(n, 30) for n in range(300)], toxic, tested) == tested[:1]
+
+
 def test_a_document_scores_the_noisy_or_of_its_sentences(spark):
     texts = ["Grobnik. Fine.\nA «grobnik»", "so snarfy! snarfish? snarfs", "snarf grobniks", "...", "", None]
     scored = toxicity.score_toxicity(documents(spark, enumerate(texts)), MODEL).orderBy("doc_id").collect()
