@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from churnhouse.llm.frames import doc_id, long_array, spare_name, whole_text
+from churnhouse.llm.frames import doc_id, long_array, running_total, spare_name, whole_text
 from churnhouse.scratch import materialize, temporary_folder
 
 # A key is a hash of the text above a hash of the id. Equal texts are neighbours, yet a large group can be divided.
@@ -28,9 +28,9 @@ def assign_shards(
     of neighbouring ranges, so it misses an equal share by at most one range.
 
     Equal texts share a shard unless together they overfill a range. A null text counts as empty and a null id as one
-    more id. Repeated rows each get a slot, in the same shard. No rows give no rows. A text is never cut, so one that is
-    longer than a shard can leave shards empty. Ties go by id, so the result depends on neither the order nor the
-    partitioning of the input.
+    more id. Repeated rows each get a slot, and are parted like other copies. No rows give no rows. A text is never cut,
+    so one that is longer than a shard can leave shards empty. Ties go by id, so the places of an id and text depend on
+    neither the order nor the partitioning of the input.
 
     Args:
         docs: `doc_id` and `text`. Other columns are kept, unless they are named like the added ones.
@@ -43,27 +43,21 @@ def assign_shards(
     """
     if shards < 1 or tolerance <= 0:
         raise ValueError("The number of shards and the tolerance must be positive.")
-    size = F.octet_length(whole_text()).cast("bigint") + 1
-    key = F.shiftleft(_hash_bits(whole_text(), _TEXT_BITS), _ID_BITS) + _hash_bits(doc_id(), _ID_BITS)
-    with temporary_folder(docs.sparkSession) as folder:
-        keys = materialize(docs.select(key.alias("key"), size.alias("size")), folder)
-        splitters: list[int] = []
-        measured = _measure(keys, splitters)
-        limit = max(min(tolerance * sum(each.size for each in measured) / shards, max_range_bytes), 1)
-        while overfull := [each for each in measured if each.size > limit and each.least < each.greatest]:
-            splitters = sorted({*splitters, *_subdivide(keys, splitters, overfull, limit)})
-            measured = _measure(keys, splitters)
+    key, range_no = spare_name(docs, "key"), spare_name(docs, "range")
+    keyed = docs.withColumns({"size": F.octet_length(whole_text()).cast("bigint") + 1, key: _key(doc_id())})
+    measured, crowded = _cut_ranges(keyed.select(key, "size"), tolerance / shards, max_range_bytes)
+    if crowded:
+        keyed = _tell_apart(keyed, key, crowded)
+        measured, _ = _cut_ranges(keyed.select(key, "size"), tolerance / shards, max_range_bytes)
 
     shard_of, first_slot = _deal(measured, shards)
-    key_name, range_no = spare_name(docs, "key"), spare_name(docs, "range")
-    ranged = docs.withColumns({"size": size, key_name: key})
-    ranged = ranged.withColumn(range_no, _range_of(F.col(key_name), [each.least for each in measured[1:]]))
-    place = F.row_number().over(Window.partitionBy(range_no).orderBy(key_name, "doc_id")) - 1
+    ranged = keyed.withColumn(range_no, _range_of(F.col(key), [each.least for each in measured[1:]]))
+    place = F.row_number().over(Window.partitionBy(range_no).orderBy(key, "doc_id")) - 1
     placement = {
         "shard": F.get(long_array(shard_of), range_no).cast("int"),
         "slot": F.get(long_array(first_slot), range_no) + place,
     }
-    return ranged.withColumns(placement).drop(key_name, range_no)
+    return ranged.withColumns(placement).drop(key, range_no)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -76,6 +70,33 @@ def _hash_bits(value: Column, bits: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(value), 64 - bits)
 
 
+def _key(within_text: Column) -> Column:
+    return F.shiftleft(_hash_bits(whole_text(), _TEXT_BITS), _ID_BITS) + _hash_bits(within_text, _ID_BITS)
+
+
+def _cut_ranges(keys: DataFrame, max_share: float, max_bytes: int) -> tuple[list[Row], list[int]]:
+    """Cut sized keys into ranges within both limits. Returns those, and the keys whose several rows overfill one."""
+    with temporary_folder(keys.sparkSession) as folder:
+        keys = materialize(keys.toDF("key", "size"), folder)
+        splitters: list[int] = []
+        measured = _measure(keys, splitters)
+        limit = max(min(max_share * sum(each.size for each in measured), max_bytes), 1)
+        while overfull := [each for each in measured if each.size > limit and each.least < each.greatest]:
+            splitters = sorted({*splitters, *_subdivide(keys, splitters, overfull, limit)})
+            measured = _measure(keys, splitters)
+    return measured, [each.least for each in measured if each.size > limit and each.rows > 1]
+
+
+def _tell_apart(keyed: DataFrame, key: str, crowded: list[int]) -> DataFrame:
+    """Key the rows of crowded keys by their running size instead of their id, so that splitters can part them."""
+    row_no, reached = spare_name(keyed, "row"), spare_name(keyed, "reached")
+    is_crowded = F.col(key).isin(crowded)
+    # Row numbers depend on the partitioning, but the running sizes that they put in order do not.
+    repeated = materialize(keyed.where(is_crowded).withColumn(row_no, F.monotonically_increasing_id()))
+    parted = running_total(repeated, [key, "doc_id", row_no], "size", reached).withColumn(key, _key(F.col(reached)))
+    return keyed.where(~is_crowded).union(parted.drop(row_no, reached))
+
+
 def _range_of(key: Column, splitters: Sequence[int]) -> Column:
     """Count the ascending splitters that are at most `key`, by binary search."""
     borders = long_array(splitters)

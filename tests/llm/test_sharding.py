@@ -36,6 +36,16 @@ def test_bytes_are_balanced_and_only_a_large_group_of_copies_is_parted(spark, tm
     assert not any(step in plan for step in ("Python", "Arrow", "Pandas", "SinglePartition"))
 
 
+@pytest.mark.parametrize("repeated_id", [7, None])
+def test_one_row_repeated_as_a_third_of_all_is_spread_over_shards(spark, repeated_id):
+    rows = [(repeated_id, prose("copy", 30)) if n % 3 == 0 else (n, prose(n, 30)) for n in range(6000)]
+    placed = sharding.assign_shards(documents(spark, rows), 8).collect()
+    assert Counter(row[:2] for row in placed) == Counter(rows)
+    assert_gapless(placed)
+    sizes = [sum(row.size for row in placed if row.shard == shard) for shard in range(8)]
+    assert sizes == pytest.approx([sum(sizes) / 8] * 8, rel=0.01)
+
+
 def test_odd_rows_are_placed_alike_in_any_order_and_written_in_slot_order(spark, tmp_path):
     rows = [*odd_texts(), *((number, prose(number, 2000)) for number in range(60))]
     sharded, again = (sharding.assign_shards(documents(spark, each), 3, tolerance=0.5) for each in (rows, rows[::-1]))
