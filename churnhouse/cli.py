@@ -11,17 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnhouse.functions.dates import key_of_day
 from churnhouse.plans.inputs import read_core_or_fallback
+from churnhouse.reports import lifecycle, movements
 from churnhouse.session import build_session
 from churnhouse.sources.database import Database
 from churnhouse.sources.extracts import read_sources
 from churnhouse.warehouse import deliveries, monthly
 from churnhouse.warehouse.kpi_view import query_kpi_view
 from churnhouse.warehouse.publishing import publish_star
+from churnhouse.warehouse.snapshot_store import read_snapshots, refresh_snapshots
 from churnhouse.warehouse.store import Warehouse
 
 _JOB_MODULES = ("loading", "intake", "dimensions", "quality", "reports", "customers", "predictions")
 _SHOWN_ROWS = 240
 _FORMATS = {"xlsx": deliveries.WORKBOOKS, "csv": deliveries.CSV_FILES}
+_REPORTS = {
+    "retention": movements.retention,
+    "revenue_bridge": movements.revenue_bridge,
+    "cohort_retention": lifecycle.cohort_retention,
+    "subscription_spells": lifecycle.subscription_spells,
+    "winback_rates": lifecycle.winback_rates,
+    "value_deciles": lifecycle.value_deciles,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -74,6 +84,13 @@ def _kpis(spark: SparkSession, options: argparse.Namespace) -> None:
     query_kpi_view(_warehouse(spark, options)).show(_SHOWN_ROWS)
 
 
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring the warehouse's monthly snapshots up to date and run a customer report on them."""
+    warehouse = _warehouse(spark, options)
+    refresh_snapshots(warehouse)
+    _deliver(_REPORTS[options.name](read_snapshots(warehouse)), options)
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the star, with its keys and KPI view, to a relational database."""
     dates = options.dates and map(key_of_day, options.dates)
@@ -82,7 +99,10 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made job over a data folder."""
-    result = jobs()[options.name](spark, options.data)
+    _deliver(jobs()[options.name](spark, options.data), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -108,7 +128,9 @@ def _parser() -> argparse.ArgumentParser:
 
     etl, promotion, load = command("etl", _etl), command("promote", _promote), command("load", _load)
     kpis, publish, job = command("kpis", _kpis), command("publish", _publish), command("job", _job)
-    for each in (etl, promotion, load, kpis, publish):
+    report = command("report", _report)
+    report.add_argument("name", choices=_REPORTS, metavar="name", help="one of: %(choices)s")
+    for each in (etl, promotion, load, kpis, report, publish):
         each.add_argument("--warehouse", required=True, help="the warehouse's folder")
         each.add_argument("--database", help="the warehouse's name in the Spark catalog")
     for each in (etl, promotion):
@@ -125,5 +147,6 @@ def _parser() -> argparse.ArgumentParser:
     for each in (load, publish):
         each.add_argument("--dates", nargs="+", type=date.fromisoformat, help="the load dates (default: all)")
     publish.add_argument("url", help="the database's JDBC URL")
-    job.add_argument("--output", help="a new folder for the result (default: show its first rows)")
+    for each in (report, job):
+        each.add_argument("--output", help="a new folder for the result (default: show its first rows)")
     return parser

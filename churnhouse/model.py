@@ -244,5 +244,19 @@ REMOVED_FACTS = Table(
     natural_key=("fact_sk",),
     partition="date_sk",
 )
+# Each customer's last fact of each month, yyyymm. `facts_digest` tells which facts of the month it was drawn from.
+SNAPSHOTS = Table(
+    "customer_snapshots",
+    {
+        "customer_id": CUSTOMER_ID,
+        "month_start": DateType(),
+        "row_id": LongType(),
+        **MEASURES,
+        "churn_flag": ByteType(),
+        **dict.fromkeys(("fact_rows", "facts_digest", "month_sk"), LongType()),
+    },
+    natural_key=("customer_id", "month_sk"),
+    partition="month_sk",
+)
 
 STAR_TABLES = (STAGING, *FOREIGN_KEYS.values(), FACT)

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from churnhouse.model import ATTRIBUTES, PLAN_COLUMNS, SERVICES
-from churnhouse.plans.inputs import read_facts
+from churnhouse.plans.inputs import read_core, read_facts
 from churnhouse.quality.spellings import final_spellings, standardize
 from churnhouse.reports import associations, lifecycle, movements
 from churnhouse.reports.snapshots import latest_snapshots, monthly_snapshots
-from churnhouse.sources.extracts import read_table
+from churnhouse.sources.extracts import Sources, read_table
 from churnhouse.warehouse.members import customer_attributes, customer_places, customer_services
+from churnhouse.warehouse.promotion import promote
+from churnhouse.warehouse.snapshot_store import read_snapshots, refresh_snapshots
+from churnhouse.warehouse.staging import stage
 from churnhouse.warehouse.store import Warehouse
 
 
@@ -33,6 +36,16 @@ def retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.retention(read_facts(spark, data_dir))
 
 
+def incremental_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report retention from a warehouse's stored snapshots, of which the latest load rebuilds only its own month."""
+    warehouse = Warehouse.fresh(spark)
+    dates = sorted(stage(warehouse, read_core(spark, data_dir)).dates)
+    for run in (dates[:-1], dates[-1:]):
+        promote(warehouse, Sources(), run)
+        refresh_snapshots(warehouse, run)
+    return movements.retention(read_snapshots(warehouse))
+
+
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each month's change in recurring revenue by new, returned, growing, shrinking and lost customers."""
     return movements.revenue_bridge(read_facts(spark, data_dir))

@@ -49,6 +49,8 @@ RETENTION = statement(
     WHERE next_month IS NOT NULL GROUP BY s.month_start, next_month""",
 )
 
+INCREMENTAL_RETENTION = RETENTION
+
 REVENUE_BRIDGE = statement(
     SNAPSHOTS,
     f"""

@@ -24,14 +24,18 @@ def monthly_snapshots(facts: DataFrame, values: Sequence[str] = SNAPSHOT_VALUES)
     """Return each customer's last fact of each `month_start`, with its `row_id`, `values` and the month's `fact_rows`.
 
     Plan columns among the values are trimmed and lowercased. Ask only for the values needed, as all are shuffled.
+    Snapshots from a warehouse may stand in for the facts, and are not reduced again.
     """
+    if _are_snapshots(facts):
+        return facts.select("customer_id", "month_start", "row_id", *values, "fact_rows")
     monthly = facts.withColumn("month_start", month_start("load_date"))
     return _last_facts(monthly, ["customer_id", "month_start"], values, fact_rows=F.count("*"))
 
 
 def stored_snapshots(facts: DataFrame, values: Sequence[str]) -> DataFrame:
     """Store the snapshots' `values` for a report that needs them twice, so that the facts are read only once."""
-    return materialize(monthly_snapshots(facts, values).drop("row_id", "fact_rows"))
+    snapshots = monthly_snapshots(facts, values).drop("row_id", "fact_rows")
+    return snapshots if _are_snapshots(facts) else materialize(snapshots)
 
 
 def latest_snapshots(facts: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -76,6 +80,10 @@ def linked_snapshots(facts: DataFrame, values: Sequence[str]) -> DataFrame:
     return linked.join(F.broadcast(loaded_months(snapshots)), "month_start").withColumns(adjacent)
 
 
+def _are_snapshots(rows: DataFrame) -> bool:
+    return {"month_start", "fact_rows"} <= set(rows.columns)
+
+
 def _last_facts(facts: DataFrame, keys: list[str], values: Sequence[str], **totals: Column) -> DataFrame:
     identified = facts.where("customer_id IS NOT NULL").select(*keys, *_RECENCY, *values)
     last = last_per_key(identified, keys, _RECENCY, **totals).drop("load_date")
