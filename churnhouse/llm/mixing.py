@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnhouse.llm.frames import doc_id, running_total, spare_name, whole_text
+from churnhouse.llm.frames import doc_id, running_total, spare_name, spread, whole_text
 from churnhouse.operators.joins import lookup
 from churnhouse.operators.numbering import number_rows
 from churnhouse.scratch import materialize
@@ -87,17 +87,28 @@ def plan_mix(docs: DataFrame, weigh: Weigher, *, volume: float = 1.0, max_epochs
     )
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def apply_mix(docs: DataFrame, plan: DataFrame, *, repeats_per_task: int = 10_000) -> DataFrame:
     """Return each of `docs` once per appearance in their `plan_mix`, with its place in the mix as `mix_offset`.
 
-    Rows equal in id, source and text are interchangeable: one of them stands for all their appearances.
+    Rows equal in id, source and text are interchangeable: one of them stands for all their appearances. If there are
+    more than `repeats_per_task`, several tasks get a copy of it and share the appearances. The result is the same.
     """
-    identity, offsets = spare_name(docs, "identity"), spare_name(docs, "offsets")
+    identity, offsets, part = (spare_name(docs, stem) for stem in ("identity", "offsets", "part"))
     appearances = plan.where(F.size("offsets") > 0).select(
         F.struct("doc_id", "digest").alias(identity), F.col("offsets").alias(offsets)
     )
     distinct = docs.withColumn(identity, F.struct(doc_id(), _digest())).dropDuplicates([identity])
-    return distinct.join(appearances, identity).withColumn("mix_offset", F.explode(offsets)).drop(identity, offsets)
+
+    needed = appearances.groupBy(identity).agg(F.ceil(F.count("*") / repeats_per_task).alias(part))
+    crowded, keys = materialize(needed.where(F.col(part) > 1)), [identity]
+    if not crowded.isEmpty():
+        parts, keys = F.coalesce(part, F.lit(1)), [identity, part]
+        numbered = materialize(appearances.withColumn("row_no", F.monotonically_increasing_id()))
+        appearances = lookup(numbered, crowded, [identity], spread_by=["row_no"])
+        appearances = appearances.withColumn(part, F.pmod(F.xxhash64("row_no"), parts)).drop("row_no")
+        copies = distinct.join(crowded, identity, "left").withColumn(part, F.explode(F.sequence(F.lit(0), parts - 1)))
+        distinct = spread(copies, *keys)
+    return distinct.join(appearances, keys).withColumn("mix_offset", F.explode(offsets)).drop(*keys, offsets)
 
 
 def _source() -> Column:

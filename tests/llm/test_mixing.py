@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnhouse.llm import jobs, mixing
 from tests.llm.corpus import as_folder, documents, odd_texts
@@ -41,6 +42,24 @@ def test_every_prefix_is_fair_and_the_mix_does_not_depend_on_partitions(spark):
     assert seen == pytest.approx({"a": 400, "b": 1200}, abs=14)
 
 
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("repeated", [(7, "w w"), (None, None)])
+def test_a_much_repeated_row_is_shared_among_tasks(spark, repeated):
+    rows = [repeated] * 300 + [(number, "w") for number in range(600)]
+    docs = documents(spark, rows)
+    plan = mixing.plan_mix(docs, mixing.named_weights({"web": 1}), volume=2, max_epochs=2)
+
+    def most_in_one_task(repeats_per_task):
+        mixed = mixing.apply_mix(docs, plan, repeats_per_task=repeats_per_task)
+        assert mixed.columns == [*docs.columns, "mix_offset"]
+        placed = mixed.select("doc_id", "text", F.spark_partition_id()).collect()
+        assert Counter(row[:2] for row in placed) == Counter(rows * 2)
+        return max(Counter(row[2] for row in placed if row[:2] == repeated).values())
+
+    assert most_in_one_task(300) == 600
+    assert most_in_one_task(10) < 250
+
+
 def test_a_budget_beyond_all_epochs_takes_every_odd_row_in_each(spark):
     docs = documents(spark, odd_texts())
     mixed = mixing.apply_mix(docs, mixing.plan_mix(docs, mixing.named_weights({"web": 1}), volume=5, max_epochs=2))
