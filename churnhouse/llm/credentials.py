@@ -38,7 +38,23 @@ _USUAL_IDENTIFIERS = """
     Request Response Service Session Settings Signature System.getenv YOUR_API_KEY_HERE
 """.split()
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_SYMBOL = "[A-Za-z0-9+/_-]"
+_CANDIDATE = re.compile(_SYMBOL + "{16,}={0,2}")
+# A real or escaped line break, with the indentation, quotes and comment marks that wrapped strings have around it.
+_LINE_BREAK = r"""[\x20\t"'+,]*+(?:(?:\\?[\r\n]|\\++[rn])(?:[\x20\t"',#>*]|(?:\+|//)(?=[\s"']))*+)++"""
+# The next part of a dotted or wrapped string. An assigned name and the first word of a line of prose are none.
+_NEXT_PART = re.compile(
+    rf"""
+    (?: \.\.? | \.?{_LINE_BREAK}\.? | \x20(?={_SYMBOL}{{64}}|{_SYMBOL}++=*+\x20-----END) ) (?!-----(?:BEGIN|END))
+    ( {_SYMBOL}{{16,}}+ ={{0,2}}+ (?!["']?\w)
+    | {_SYMBOL}++ ={{0,2}}+ (?= \.\S | [<\\] | ["'](?!\w) | [\x20\t.,;]*+(?:[\r\n]|\Z|-----END) ) )
+    """,
+    re.ASCII | re.VERBOSE,
+)
+# Base64 that ends in padding. A word in one case before a single `=` is rather the name of a setting.
+_PADDED = re.compile(r"(?![A-Z]+=$|[a-z]+=$)[A-Za-z0-9+/]+==?")
+_PEM_BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]++)-----.*?(?=-----(?:BEGIN|END) |\Z)", re.DOTALL)
+_PEM_END = re.compile(rf"(?:{_LINE_BREAK}|\x20)-----END ")
 # Generated strings mix letters with digits or change case inside; words and plain numbers do not.
 _MIXED = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]")
 _IDENTIFIER = r"\b[A-Za-z][a-z]{1,20}+(?:_[a-z]{2,20}+|[A-Z][a-z]{2,20}+){1,8}+\b"
@@ -64,7 +80,12 @@ def scan_secrets(docs: DataFrame, identifiers: Sequence[str] = (), *, min_novelt
     A string's novelty is the bytes that it adds, per character, when Zstandard compresses it after the text around it,
     primed with a dictionary of identifiers. Names that the code or the corpus already uses cost little; random keys
     cost about a byte per character. Matches of `SHAPES` are always reported. Any other mixed string of 16 or more
-    characters is reported as `novel` if a sensitive word comes shortly before it or in it, and it is novel enough.
+    characters is reported as `novel` if it is novel enough and a sensitive word stands anywhere on its line, shortly
+    before it, on the line that it continues, or in the label of its PEM block.
+
+    Strings that only dots or line breaks part, as in a signed token or a wrapped key, share their context however many
+    they are. If one is a secret, or they are novel together, all from the first to the last that look generated are
+    reported, each as a span of its own, also those that are short or compress well.
 
     Each row is scanned whole and by itself, without a shuffle, so ids and repeated rows do not matter. A null or empty
     text has no secrets, and no rows give no rows.
@@ -127,13 +148,20 @@ class _SecretFinder:
                 if end - start >= _MIN_SECRET_LENGTH:
                     found.append((kind, match.start(), end, start, self._novelty(text, start, end)))
                     covered[start:end] = b"\1" * (end - start)
-        for match in _CANDIDATE.finditer(text):
-            start, end = match.span()
-            is_candidate = not all(covered[start:end]) and _MIXED.search(match[0])
-            if is_candidate and _SENSITIVE.search(text, max(start - _CUE_REACH, 0), end):
-                novelty = self._novelty(text, start, end)
-                if novelty >= self._min_novelty:
-                    found.append(("novel", start, end, start, novelty))
+        sensitive = None
+        for parts in _long_strings(text):
+            candidates = [part for part in parts if _CANDIDATE.fullmatch(text, *part) and _MIXED.search(text, *part)]
+            shaped = {(start, end) for start, end in parts if all(covered[start:end])}
+            if not candidates or len(shaped) == len(parts):
+                continue
+            sensitive = sensitive or _sensitive_places(text)
+            if any(sensitive[start] for start, _ in parts):
+                novelty = {part: self._novelty(text, *part) for part in parts if part not in shaped}
+                secret = shaped | {part for part in candidates if novelty.get(part, 0) >= self._min_novelty}
+                generated = _generated_parts(text, parts)
+                if secret or self._are_novel_together(text, generated):
+                    novel = secret.union(generated) - shaped
+                    found += [("novel", start, end, start, novelty[start, end]) for start, end in novel]
         return sorted(found, key=lambda span: span[1])
 
     def redact(self, text: str, mask: str) -> str:
@@ -145,9 +173,64 @@ class _SecretFinder:
             done = max(done, end)
         return "".join([*pieces, text[done:]])
 
+    def _are_novel_together(self, text: str, parts: list[tuple[int, int]]) -> bool:
+        return len(parts) > 1 and self._novelty(text, parts[0][0], parts[-1][1]) >= self._min_novelty
+
     def _novelty(self, text: str, start: int, end: int) -> float:
         value = text[start:end]
         # A key that is written twice is no less secret, so its other occurrences are no part of its context.
         around = text[max(start - _CONTEXT_REACH, 0) : end + _CONTEXT_REACH].replace(value, "").encode()
         compress = self._compressor.compress
         return max(len(compress(around + value.encode())) - len(compress(around)), 0) / len(value)
+
+
+def _long_strings(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Yield the span of each long string together with those of all parts that continue it."""
+    done = 0
+    while match := _CANDIDATE.search(text, done):
+        start, done = match.span()
+        # The letter of an escaped line break belongs to no string.
+        if text.endswith("\\n", 0, start + 1) and _CANDIDATE.match(text, start + 1):
+            start += 1
+        parts = [(start, done)]
+        while match := _NEXT_PART.match(text, done):
+            parts.append(match.span(1))
+            done = match.end()
+        yield parts
+
+
+def _generated_parts(text: str, parts: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Return the parts from the first to the last that looks generated."""
+    numbers = [number for number, part in enumerate(parts) if _looks_generated(text, *part)]
+    if not numbers:
+        return []
+    first, last = numbers[0], numbers[-1]
+    if first < last < len(parts) - 1:
+        # After full lines of Base64, whole groups of four on a line of their own end it, even if they spell a word.
+        before, width, rest = (end - start for start, end in parts[last - 1 : last + 2])
+        if before == width >= rest and rest % 4 == 0:
+            last += 1
+    return parts[first : last + 1]
+
+
+def _looks_generated(text: str, start: int, end: int) -> bool:
+    """Tell a piece of an encoded string from a word, a name or a file extension."""
+    value = text[start:end]
+    if _PEM_END.match(text, end) or _PADDED.fullmatch(value):
+        return True
+    is_extension = len(value) < _MIN_SECRET_LENGTH and text[start - 1] == "."
+    return bool(_MIXED.search(value)) and not is_extension and not re.fullmatch(_IDENTIFIER, value)
+
+
+def _sensitive_places(text: str) -> bytearray:
+    """Mark the places where a string that starts there has a sensitive context."""
+    reaches = [block.span() for block in _PEM_BLOCK.finditer(text) if _SENSITIVE.search(block[1])]
+    for line in re.finditer(r"[^\r\n]+", text):
+        cues = [cue.start() for cue in _SENSITIVE.finditer(text, *line.span())]
+        if cues:
+            continued = _NEXT_PART.match(text, line.end()) or line
+            reaches.append((line.start(), max(continued.end(), cues[-1] + _CUE_REACH + 1)))
+    places = bytearray(len(text))
+    for start, end in reaches:
+        places[start:end] = b"\1" * (end - start)
+    return places

@@ -1,5 +1,6 @@
 """License and secret scans against plain versions and hand-made cases. All credentials here are made up."""
 
+import base64
 import hashlib
 import random
 import re
@@ -115,6 +116,50 @@ def test_redaction_masks_values_and_leaves_the_rest(spark):
     assert values(redacted, "doc_id", "text", "secrets") == [(n, text, "extra") for n, text in enumerate(expected)]
 
 
+def masked(spark, texts):
+    return [row.text for row in credentials.redact_secrets(documents(spark, enumerate(texts))).sort("doc_id").collect()]
+
+
+def test_every_line_of_a_wrapped_key_is_masked(spark):
+    # The keys are made up for the test: random bytes around a run of zeros, with last lines of many lengths.
+    draw, texts, expected = random.Random(8), [], []
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = ["Proc-Type: 4,ENCRYPTED", "Comment: written out for the nightly backup job", ""]
+    layouts = [([begin], joint, [end]) for joint in ("\n", "\r\n", "\n    ", "\n# ", "\\n", '\\n" +\n  "', " ")]
+    layouts += [([begin, *headers], "\n", [end]), (["secret: |"], "\n  ", [])]
+    for size in range(900, 948):
+        body = base64.b64encode(draw.randbytes(96) + bytes(96) + draw.randbytes(size)).decode()
+        lines = re.findall(".{1,64}", body)
+        for before, joint, after in layouts:
+            for found, shown in ((texts, lines), (expected, [credentials.MASK] * len(lines))):
+                found.append(f"{joint.join([*before, *shown, *after])}\n{prose(1, 20)} Picture {MADE_UP_KEY}.")
+    assert masked(spark, texts) == expected
+
+
+def test_every_part_of_a_signed_token_is_masked(spark):
+    # The token is made up for the test. Its claims compress too well to be taken for a secret by themselves.
+    pieces = b'{"alg":"HS256","typ":"JWT"}', b'{"roles":[%s0]}' % (b'"reader",' * 40), random.Random(9).randbytes(32)
+    token = ".".join(base64.urlsafe_b64encode(piece).decode().rstrip("=") for piece in pieces)
+    forms = [token, *("\n".join(re.findall(f".{{1,{width}}}", token)) for width in (36, 37, 40, 64, 76))]
+    expected = [re.sub(r"[\w-]+", credentials.MASK, form) for form in forms]
+    header = "Authorization: Bearer {}\nAccept: text/plain"
+    assert masked(spark, map(header.format, forms)) == list(map(header.format, expected))
+
+
+def test_a_last_line_that_spells_a_word_is_masked_with_its_key(spark):
+    text = f"secret: |\n{MADE_UP_KEY}\n{MADE_UP_KEY[::-1]}\nKami\nThanks"
+    assert masked(spark, [text]) == ["secret: |\n[REDACTED]\n[REDACTED]\n[REDACTED]\nThanks"]
+
+
+def test_a_sensitive_word_holds_for_its_line_and_what_follows_a_secret_stays(spark):
+    secret = [f"The password {prose(1, 400)} is {{}}", "{} is the password", f"The password {prose(1, 40)}:\n  {{}}"]
+    following = (".\nThanks", ".mp4", "\nS3_BUCKET=photos", "\nVERBOSE=", "\n2nd try", "\nDefaultConnectionFactory")
+    secret += [f"{prose(1, 40)} Bearer {{}}{rest}" for rest in following]
+    harmless = [f"The password {prose(1, 40)}\nThe picture is called {MADE_UP_KEY}.{MADE_UP_KEY[::-1]}"]
+    found = masked(spark, [text.format(MADE_UP_KEY) for text in secret] + harmless)
+    assert found == [text.format(credentials.MASK) for text in secret] + harmless
+
+
 @pytest.mark.parametrize("job", [jobs.license_notices, jobs.secret_spans])
 def test_no_documents_give_no_rows(spark, tmp_path, job):
     assert values(job(spark, as_folder(tmp_path, documents=documents(spark, [])))) == []
