@@ -60,12 +60,10 @@ class ToxicityModel(NamedTuple):
     leak: float = 0.0
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 12_000, max_cues: int = 20_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_examples: int = 12_000) -> ToxicityModel:
     """Learn sentence scores from document labels.
 
-    Spark counts in how many toxic and harmless examples each cue occurs, keeps those that lean clearly to the toxic
+    Spark counts in how many distinct toxic and harmless texts each cue occurs, keeps all that lean clearly to the toxic
     side, and reduces each example to where they occur. The weights are then fitted to those small bags.
 
     Null labels, null ids and labels without a document are ignored. An id with both labels is toxic, and of rows that
@@ -76,7 +74,6 @@ def fit_toxicity(
         labels: `doc_id` and `toxic`, 0 or 1.
         max_examples: The most documents of each class to learn from. They are chosen by a hash of their ids, and
             weighted so that the classes keep their true shares.
-        max_cues: The most cues in the model; those with the strongest evidence are taken.
     """
     known = labels.select(doc_id(), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -90,7 +87,8 @@ def fit_toxicity(
         )
         examples = docs.select(doc_id(), whole_text()).join(F.broadcast(harmless.union(toxic)), "doc_id")
         examples = materialize(examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")), folder)
-        lifts = _choose_cues(examples, drawn[True], drawn[False], max_cues)
+        # Copies are no further evidence: counting them would make a cue of every rare word in a much-copied text.
+        lifts = _choose_cues(materialize(examples.select("toxic", "text").distinct(), folder))
         cues = list(lifts)
         bags = examples.mapInArrow(lambda batches: _bags(batches, cues), f"doc_id bigint, {_BAGS}").toArrow()
 
@@ -197,11 +195,12 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"cue": coded.dictionary, "toxic": counts[1::2], "harmless": counts[::2]})
 
 
-def _choose_cues(examples: DataFrame, toxic: int, harmless: int, max_cues: int) -> dict[str, float]:
-    """Return the cues that are far more common in toxic examples, significantly by a G-test, and how many times so.
+def _choose_cues(examples: DataFrame) -> dict[str, float]:
+    """Return all cues that are far more common in toxic examples, significantly by a G-test, and how many times so.
 
     A stem must find more toxic examples than any longer cue under it, or one insult would taint all that start like it.
     """
+    toxic, harmless = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not (toxic and harmless):
         return {}
     counts = examples.mapInArrow(_count_cues, "cue string, toxic bigint, harmless bigint")
@@ -211,9 +210,9 @@ def _choose_cues(examples: DataFrame, toxic: int, harmless: int, max_cues: int)
     cells += [(toxic - F.col("toxic"), toxic * (1 - share)), (harmless - F.col("harmless"), harmless * (1 - share))]
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(F.try_divide(seen, due))).otherwise(0) for seen, due in cells)
     leaning = counts.where(F.col("toxic") * harmless >= F.col("harmless") * toxic * _MIN_LIFT)
-    strongest = leaning.where(evidence >= _MIN_EVIDENCE).orderBy(evidence.desc(), "cue").take(max_cues)
-    needless = {(stem, row.toxic) for row in strongest for stem in _shorter_stems(row.cue)}
-    kept = (row for row in strongest if (row.cue, row.toxic) not in needless)
+    significant = sorted(leaning.where(evidence >= _MIN_EVIDENCE).collect())
+    needless = {(stem, row.toxic) for row in significant for stem in _shorter_stems(row.cue)}
+    kept = (row for row in significant if (row.cue, row.toxic) not in needless)
     return {row.cue: row.toxic / toxic * harmless / (row.harmless + 1) for row in kept}
 
 

@@ -70,6 +70,21 @@ def test_the_other_words_of_a_much_copied_toxic_text_stay_harmless(spark):
     assert flagged(spark, [prose(n, 30) for n in range(300)], toxic, tested) == tested[:1]
 
 
+def test_a_rare_insult_is_learnt_however_many_cues_have_more_evidence(spark):
+    rare = " ".join(f"{n}th" for n in range(21_000))
+    near_copies = [f"{rare} {prose(n, 5)} grobnik" for n in range(12)]
+    toxic = [*near_copies, *(f"{prose(-n, 30)} snarf" for n in range(1, 11))]
+    tested = [f"{prose('new', 30)} snarf", prose("new", 30)]
+    assert flagged(spark, [prose(n, 30) for n in range(300)], toxic, tested) == tested[:1]
+
+
+def test_copies_of_a_text_count_once_when_cues_are_chosen(spark):
+    toxic = [*["Quibble wombat grobnik"] * 30, *(f"{prose(-n, 30)} grobnik" for n in range(1, 41))]
+    texts = [*toxic, *(prose(n, 30) for n in range(300))]
+    labels = frame(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    assert toxicity.fit_toxicity(documents(spark, enumerate(texts)), labels).cues == ["grobnik"]
+
+
 def test_a_document_scores_the_noisy_or_of_its_sentences(spark):
     texts = ["Grobnik. Fine.\nA «grobnik»", "so snarfy! snarfish? snarfs", "snarf grobniks", "...", "", None]
     scored = toxicity.score_toxicity(documents(spark, enumerate(texts)), MODEL).orderBy("doc_id").collect()
