@@ -33,11 +33,15 @@ def fact_totals(facts: DataFrame, *groups: str, **of_customers: Column) -> DataF
     `of_customers` are further aggregates, over each group's distinct values of `customer_sk`.
     """
     sums = ("count(*) AS rows", "sum(churn_flag) AS churned", "sum(monthly_charges) AS charges")
-    per_customer = facts.groupBy(*groups, "customer_sk").agg(*map(F.expr, sums))
-    return per_customer.groupBy(*groups).agg(
+    # Neighbouring keys share a row, as the bits of one number, so that up to 64 times fewer rows are shuffled.
+    block = F.col("customer_sk") if of_customers else F.shiftright("customer_sk", 6)
+    members = "bit_or(shiftleft(1L, int(customer_sk & 63))) AS members"
+    per_block = facts.groupBy(*groups, block.alias("block")).agg(*map(F.expr, (*sums, members)))
+    by_group = per_block.withColumnRenamed("block", "customer_sk").groupBy(*groups)
+    return by_group.agg(
         F.sum("rows").alias("fact_rows"),
         F.expr("sum(IF(customer_sk IS NULL, rows, 0)) AS unkeyed_rows"),
-        F.count("customer_sk").alias("customers"),
+        F.zeroifnull(F.sum(F.bit_count("members"))).alias("customers"),
         *(value.alias(name) for name, value in of_customers.items()),
         F.sum("churned").alias("churned_rows"),
         money_sum("charges").alias("monthly_sum"),

@@ -117,10 +117,17 @@ def decode_csv_files(files: DataFrame) -> DataFrame:
 
 
 def extract_workbooks(
-    files: DataFrame, scratch: str | None = None, decode: Callable[[DataFrame], DataFrame] = decode_workbooks
+    files: DataFrame,
+    scratch: str | None = None,
+    decode: Callable[[DataFrame], DataFrame] = decode_workbooks,
+    *,
+    by_source: bool = False,
 ) -> DataFrame:
-    """Decode files once, into the folder `scratch` if given, warn of the unreadable ones and return the sheets."""
-    sheets = materialize(decode(files), scratch)
+    """Decode files once, into the folder `scratch` if given, warn of the unreadable ones and return the sheets.
+
+    With `by_source`, each source is stored apart, so that a step that wants one does not read the cells of all.
+    """
+    sheets = materialize(decode(files), scratch, "source_name" if by_source else None)
     count, example = sheets.where("error IS NOT NULL").agg(F.count("*"), F.min(F.struct("path", "error"))).first()
     if count:
         log.warning("%d workbooks are unreadable and count as empty, such as %s (%s).", count, *example)

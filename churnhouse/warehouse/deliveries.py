@@ -120,7 +120,7 @@ def promote_workbooks(
     """
     files = of_sources(_as_files(warehouse, workbooks, channel), list(LAYOUTS))
     with temporary_folder(warehouse.spark) as scratch:
-        sources = sources_of(extract_workbooks(files, scratch, channel.decode))
+        sources = sources_of(extract_workbooks(files, scratch, channel.decode, by_source=True))
         if append_as:
             return promote_appending(warehouse, sources, append_as)
         return promote(warehouse, sources, channel=channel.name, **matching)
@@ -130,15 +130,16 @@ def load_star(warehouse: Warehouse, workbooks: DataFrame | str, channel: Channel
     """Stage the deliveries and promote them, decoding each file once. Returns the number of facts added."""
     files = _as_files(warehouse, workbooks, channel)
     with temporary_folder(warehouse.spark) as scratch:
-        sheets = extract_workbooks(of_sources(files, list(LAYOUTS)), scratch, channel.decode)
+        sheets = extract_workbooks(of_sources(files, list(LAYOUTS)), scratch, channel.decode, by_source=True)
         due, due_files = _due_deliveries(warehouse, files, channel, scratch)
-        _stage_sheets(warehouse, due, sheets.join(due_files, "delivery_id", "left_semi"), channel, scratch)
+        due_sheets = sheets if due_files is files else sheets.join(due, "delivery_id", "left_semi")
+        _stage_sheets(warehouse, due, due_sheets, channel, scratch)
         return promote(warehouse, sources_of(sheets), channel=channel.name)
 
 
 def sources_of(sheets: DataFrame) -> Sources:
     """Return the rows that the dimensions are built from. Side sheets count even if their delivery failed."""
-    main = sheets.join(_main_sheets(sheet_heads(sheets)), "sheet_id", "left_semi")
+    main = of_sources(sheets, CORE_SOURCES).join(_main_sheets(sheet_heads(sheets)), "sheet_id", "left_semi")
     sides = [name for name in LAYOUTS if name not in CORE_SOURCES]
     rows = {name: matched_rows(of_sources(sheets, [name]), LAYOUTS[name]) for name in sides}
     return Sources(core=matched_rows(main, LAYOUTS["core"]), customers=_id_rows(sheets), **rows)
